@@ -54,10 +54,13 @@ def spending_ranks(purchases: DataFrame) -> DataFrame:
 
 def running_totals(purchases: DataFrame) -> DataFrame:
     """Each purchase with its customer's count, total and average so far."""
-    amount = F.col("purchase_amount")
     dated = purchases.dropna(subset=["customer_id", "purchase_date"])
     so_far = OrderedGroups(dated, ["customer_id"], ["purchase_date", "purchase_id"]).with_running(
-        {"running_count": running_count(), "priced": running_count(amount.isNotNull()), "total": Running(F.sum, amount)}
+        {
+            "running_count": running_count(),
+            "priced": running_count("purchase_amount IS NOT NULL"),
+            "total": Running(F.sum, "purchase_amount"),
+        }
     )
     return so_far.selectExpr(
         "purchase_id",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,11 +15,13 @@ from brookmill.plans.stages import cached
 from brookmill.session import scoped_settings
 from brookmill.sinks.catalog import create_database_for, create_table, describe_table, identifier
 from brookmill.sinks.files import MIB, file_size_settings
+from brookmill.sinks.table_formats import iceberg_daily_table
 from brookmill.sources.topics import ENVELOPE, Topic
-from brookmill.streaming.control import configure, start_batches
+from brookmill.streaming.control import DRAIN, configure, start_batches
+from brookmill.streaming.monitor import BacklogMonitor
 from brookmill.streaming.outputs import write_batch
 
-TRIGGER_SECONDS = 100
+DEFAULT_TRIGGER = "100 seconds"
 
 VALID = f"msg_partition int, msg_offset bigint, {READING}"
 QUARANTINED = f"{ENVELOPE}, client_id string, verdict string"
@@ -28,22 +32,46 @@ def start_ingest(
     topic: Topic,
     table: str,
     checkpoint: str,
-    trigger: str | None = f"{TRIGGER_SECONDS} seconds",
+    trigger: str | None = DEFAULT_TRIGGER,
     database_location: str | None = None,
     target_bytes: int = 512 * MIB,
+    table_format: Literal["parquet", "iceberg"] = "parquet",
 ) -> StreamingQuery:
     """Append every reading, exactly once, to a catalog table that is partitioned by the day of the reading.
 
     The table is created unless it exists, and its description is printed. Readings without a valid time are kept
     under a null day.
     """
-    readings = parse_readings(topic.stream(spark)).withColumn("reading_day", utc_day(F.col("reading_time")))
+    readings = parse_readings(topic.stream(spark))
     create_database_for(spark, table, database_location)
-    create_table(spark, table, readings.schema, ["reading_day"])
+    if table_format == "iceberg":
+        spark.sql(iceberg_daily_table(table, readings.schema, "reading_time", target_bytes))
+        writer = readings.writeStream.option("fanout-enabled", True)
+    else:
+        dated = readings.withColumn("reading_day", utc_day(F.col("reading_time")))
+        create_table(spark, table, dated.schema, ["reading_day"])
+        writer = dated.hint("rebalance", "reading_day").writeStream.partitionBy("reading_day")
     describe_table(spark, table).show(truncate=False)
-    writer = readings.hint("rebalance", "reading_day").writeStream.format("parquet").partitionBy("reading_day")
     with scoped_settings(spark, file_size_settings(target_bytes, partitioned=True)):
-        return configure(writer, "sensor-ingest", checkpoint, trigger).toTable(identifier(table))
+        return configure(writer.format(table_format), "sensor-ingest", checkpoint, trigger).toTable(identifier(table))
+
+
+def run_monitored_ingest(
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    log: str,
+    checkpoint: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+    database_location: str | None = None,
+) -> DataFrame:
+    """Run :func:`start_ingest` and log each batch's rows, duration and remaining backlog in the folder ``log``.
+
+    A trigger that is no interval is measured against the default one. Returns the log once the stream has ended.
+    """
+    monitor = BacklogMonitor(spark, topic, log, DEFAULT_TRIGGER if trigger in (None, DRAIN) else trigger)
+    monitor.watch(start_ingest(spark, topic, table, checkpoint, trigger, database_location))
+    return monitor.read()
 
 
 def start_validation(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brookmill.functions.names import field
+from brookmill.functions.names import Schema, field
 from brookmill.functions.times import from_epoch_millis, time_parts
 from brookmill.jobs.telemetry.uploads import PAYLOAD, TENANT_DIMENSION, UNIT_DIMENSION
 from brookmill.operators.payloads import parse_json
@@ -18,10 +19,13 @@ from brookmill.plans.stages import cached
 from brookmill.sinks.catalog import create_database_for, create_table, register_partitions
 from brookmill.sinks.files import DEFAULT_FILE_BYTES
 from brookmill.sinks.keyed import KeyedTable, lacks_key
+from brookmill.sinks.table_formats import hudi_options, upsert_hudi
 from brookmill.sources.topics import Topic
 from brookmill.streaming.control import DRAIN, start_batches
 from brookmill.streaming.outputs import write_batch
 
+Upsert = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class TelemetryLayout:
@@ -69,6 +73,7 @@ def start_ingest(
     database_location: str | None = None,
     layout: TelemetryLayout = TelemetryLayout(),
     trigger: str | None = DRAIN,
+    table_format: Literal["parquet", "hudi"] = "parquet",
 ) -> StreamingQuery:
     """Upsert the topic's backlog into a catalog table, which is created with its database if need be.
 
@@ -76,8 +81,19 @@ def start_ingest(
     Messages without a key go unchanged to the folder ``rejects``.
     """
     rows = table_rows(topic.stream(spark), layout)
-    schema = rows.drop("rejected").schema
     create_database_for(spark, table, database_location)
+    open_table = _hudi_table if table_format == "hudi" else _parquet_table
+    upsert = open_table(spark, table, rows.drop("rejected").schema, layout)
+
+    def store(batch: DataFrame, batch_name: str) -> None:
+        with cached(batch):
+            write_batch(batch.where("rejected IS NOT NULL").select("rejected.*"), rejects, batch_name)
+            upsert(batch.where("rejected IS NULL").drop("rejected"))
+
+    return start_batches(rows, store, "telemetry-ingest", checkpoint, trigger)
+
+
+def _parquet_table(spark: SparkSession, table: str, schema: Schema, layout: TelemetryLayout) -> Upsert:
     target = KeyedTable(
         path=create_table(spark, table, schema, layout.partition_by),
         schema=schema,
@@ -87,10 +103,11 @@ def start_ingest(
         target_bytes=layout.target_bytes,
         mostly_inserts=True,
     )
+    return lambda rows: register_partitions(spark, table, target.upsert(rows))
 
-    def upsert(batch: DataFrame, batch_name: str) -> None:
-        with cached(batch):
-            write_batch(batch.where("rejected IS NOT NULL").select("rejected.*"), rejects, batch_name)
-            register_partitions(spark, table, target.upsert(batch))
 
-    return start_batches(rows, upsert, "telemetry-ingest", checkpoint, trigger)
+def _hudi_table(spark: SparkSession, table: str, schema: Schema, layout: TelemetryLayout) -> Upsert:
+    database, _, name = table.rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    options = hudi_options(table, layout.keys, layout.order_by, layout.partition_by, layout.target_bytes)
+    return lambda rows: upsert_hudi(rows.to(schema), f"{location}/{name}", options)

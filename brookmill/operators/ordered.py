@@ -35,15 +35,15 @@ _PORTABLE = {
 
 
 class Running(NamedTuple):
-    """A running aggregate of ``value``. ``combine`` is ``F.sum``, ``F.min`` or ``F.max``."""
+    """A running aggregate of the SQL expression ``value``. ``combine`` is ``F.sum``, ``F.min`` or ``F.max``."""
 
     combine: Callable[[str], Column]
-    value: Column
+    value: str
 
 
-def running_count(condition: Column | None = None) -> Running:
-    """The number of rows so far, or of those that meet ``condition``."""
-    return Running(F.sum, (F.lit(1) if condition is None else F.when(condition, 1).otherwise(0)).cast("long"))
+def running_count(condition: str = "true") -> Running:
+    """The number of rows so far that meet a SQL condition."""
+    return Running(F.sum, f"if({condition}, 1L, 0L)")
 
 
 def descending(number: str) -> list[Column]:
@@ -88,7 +88,7 @@ class OrderedGroups:
         def combined(frame: WindowSpec) -> list[Column]:
             return [item.combine(f"_in_{name}").over(frame) for name, item in aggregates.items()]
 
-        inputs = {f"_in_{name}": item.value for name, item in aggregates.items()}
+        inputs = {f"_in_{name}": F.expr(item.value) for name, item in aggregates.items()}
         rows = self._rows.withColumns(inputs)
         if self._split_rows is not None:
             totals = (

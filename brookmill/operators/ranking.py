@@ -46,7 +46,7 @@ def with_ranks(
     levels = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_ties")), "rank-levels")
     ranks = (
         OrderedGroups(levels, by, descending(value) if greatest_first else [value])
-        .with_running({"_through": Running(F.sum, F.col("_ties")), dense_rank_as: running_count()})
+        .with_running({"_through": Running(F.sum, "_ties"), dense_rank_as: running_count()})
         .select(*keys, F.expr("_through - _ties + 1").alias(rank_as), dense_rank_as)
     )
     return balanced_join(rows, ranks, keys, null_safe=keys)
@@ -56,7 +56,7 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: M
     """Per group, the values at places ``ceil(q * n)`` among its ``n`` non-null values in ascending order."""
     present = rows.where(F.isnotnull(value))
     counts = materialize(present.groupBy(*by, value).agg(F.count("*").alias("_ties")), "value-counts")
-    cumulative = OrderedGroups(counts, by, [value]).with_running({"_through": Running(F.sum, F.col("_ties"))})
+    cumulative = OrderedGroups(counts, by, [value]).with_running({"_through": Running(F.sum, "_ties")})
     sizes = counts.groupBy(*by).agg(F.sum("_ties").alias("_size"))
     first_reaching = [
         F.min(F.when(F.expr(f"_through * {q.denominator} >= _size * {q.numerator}"), F.col(value))).alias(name)

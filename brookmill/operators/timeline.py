@@ -47,7 +47,7 @@ def as_of_join(left: DataFrame, right: DataFrame, by: Sequence[str], time: str,
     line = left.unionByName(known, allowMissingColumns=True)
     return (
         OrderedGroups(line, by, [time, F.col("_known").isNull()])
-        .with_running({"_last": Running(F.max, F.col("_known"))})
+        .with_running({"_last": Running(F.max, "_known")})
         .where("_known IS NULL")
         .select(*left.columns, "_last.*")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +25,15 @@ class BacklogMonitor:
     """Appends one row per finished micro-batch to the Parquet folder ``log``, also across restarts.
 
     ``backlog_rows`` is what the topic still held after the batch, and ``keeps_up`` tells whether the batch fitted
-    into ``interval``. A backlog that grows from row to row means that the stream needs more executors.
+    into the trigger ``interval``. A backlog that grows from row to row means that the stream needs more executors.
     """
 
-    def __init__(self, spark: SparkSession, topic: Topic, log: str, interval: timedelta):
+    def __init__(self, spark: SparkSession, topic: Topic, log: str, interval: str):
         self._spark = spark
         self._topic = topic
         self._log = log
-        self._interval_ms = interval // timedelta(milliseconds=1)
+        length = "SELECT unix_millis(timestamp_millis(0) + CAST(? AS INTERVAL))"
+        self._interval_ms = spark.sql(length, [interval]).first()[0]
         so_far = self.read().selectExpr("coalesce(max(batch_id), -1)", "coalesce(sum(input_rows), 0)")
         self._last_batch, self._rows_read = so_far.first()
 
