@@ -69,14 +69,8 @@ class OrderedGroups:
         placed = placed.withColumn("_place", _place(placed, [*by, *terms]))
         slices = slices or min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         cuts = _choose_cuts(placed, slices)
-        if cuts:
-            is_split = is_among("_group", sorted(set(cuts.values())))
-            slice_no = _count_cuts_up_to(list(cuts), placed.schema["_place"].dataType)
-            self._rows = placed.withColumn("_slice", F.when(is_split, slice_no).otherwise(0))
-            self._split_rows = self._rows.where(is_split)
-        else:
-            self._rows = placed.withColumn("_slice", F.lit(0))
-            self._split_rows = None
+        self._rows = _with_slice(placed, list(cuts))
+        self._split_rows = self._rows.where(is_among("_group", sorted(set(cuts.values())))) if cuts else None
 
     def numbered(self, name: str) -> DataFrame:
         """Add each row's place in its group, from 1, as a 64-bit number."""
@@ -161,12 +155,15 @@ def _choose_cuts(rows: DataFrame, slices: int) -> dict[str, int]:
     return {row.place: row.group for earlier, row in pairwise(spaced) if row.group == earlier.group}
 
 
-def _count_cuts_up_to(cuts: Sequence[str], place_type: T.DataType) -> Column:
-    """How many cuts lie at or before the row's place, by binary search."""
-    places = F.from_json(F.lit(f"[{','.join(cuts)}]"), T.ArrayType(place_type))
-    steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
+def _with_slice(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row's place.
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(places, found + step) <= F.col("_place"), found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    This is a binary search with one projection per bit of the result, which keeps it in generated code.
+    """
+    list_type = T.ArrayType(rows.schema["_place"].dataType)
+    place, doubled = F.col("_place"), F.expr("2 * _slice")
+    rows = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), list_type)
+        rows = rows.withColumn("_slice", doubled + F.when(F.get(pivots, "_slice") <= place, 1).otherwise(0))
+    return rows.drop("_place")
