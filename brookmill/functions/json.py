@@ -67,8 +67,8 @@ def is_absent_or_null(value: Column) -> Column:
 
 def is_written_as_integer(value: Column) -> Column:
     """Whether a variant was a number without point or exponent. Those beyond 64 bits arrive as decimals."""
-    integer_types = r"\A(?:BIGINT|DECIMAL\((?:19|[23][0-9]),0\))\z"
-    return F.coalesce(F.schema_of_variant(value).rlike(integer_types), F.lit(False))
+    stored_as = F.schema_of_variant(value)
+    return F.coalesce((stored_as == "BIGINT") | stored_as.rlike(r"\ADECIMAL\((?:19|[23][0-9]),0\)"), F.lit(False))
 
 
 def is_whole_number(value: Column) -> Column:

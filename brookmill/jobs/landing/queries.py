@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brookmill.operators.words import count_words, most_frequent_words
-from brookmill.sources.dataset import load_table
+from brookmill.sources.dataset import load_for_parsing
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent words of the table ``documents``, split at spaces and line feeds."""
-    return most_frequent_words(count_words(load_table(spark, data_dir, "documents"), "text", separators=" \n"))
+    return most_frequent_words(count_words(load_for_parsing(spark, data_dir, "documents"), "text", separators=" \n"))

@@ -12,7 +12,7 @@ from brookmill.formats.avro import AvroSchema, decode_avro
 from brookmill.formats.protobuf import MessageType, decode_protobuf
 from brookmill.functions.labels import first_label
 from brookmill.jobs.people.conversions import PERSON_DESCRIPTOR, PERSON_MESSAGE, PERSON_SCHEMA
-from brookmill.operators.payloads import with_json
+from brookmill.operators.payloads import payload_only_where, with_json
 from brookmill.plans.stages import materialize
 from brookmill.sinks.files import write_files
 from brookmill.sinks.keyed import KeyedTable, key_bucket
@@ -73,7 +73,6 @@ def merge_people(
 
     The table is partitioned into ``buckets`` by id; that number must stay the same for its lifetime.
     """
-    payload_if_rejected = F.when(F.isnotnull("reason"), F.col("msg_value"))
-    decoded = materialize(decode_people(messages, topics).withColumn("msg_value", payload_if_rejected), "people")
+    decoded = materialize(payload_only_where(decode_people(messages, topics), "reason IS NOT NULL"), "people")
     write_files(decoded.where("reason IS NOT NULL").select(*messages.columns, "reason"), quarantine, mode="append")
     people_table(table).upsert(decoded.where("reason IS NULL").withColumn("bucket", key_bucket("id", buckets)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brookmill.functions.names import Schema
+from brookmill.operators.reshape import stamp
 from brookmill.sinks.files import write_files
 from brookmill.sinks.keyed import KeyedTable, lacks_key
 
@@ -30,10 +31,10 @@ class RecordLayout:
 def load_records(records: DataFrame, location: str, rejects: str, layout: RecordLayout = RecordLayout()) -> DataFrame:
     """Replace a keyed table by the newest version of each record, and return the table as read back.
 
-    The folder ``rejects`` gets the rows of this load that have no key.
+    Rows without a key are appended to the folder ``rejects``, with the time of the load.
     """
     table = layout.table(location, records.schema)
-    write_files(table.rejected(records), rejects, mode="overwrite")
+    write_files(stamp(table.rejected(records), "rejected_at"), rejects, mode="append")
     table.load(records)
     return table.read(records.sparkSession)
 

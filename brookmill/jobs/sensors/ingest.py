@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brookmill.functions.names import as_type
 from brookmill.functions.times import utc_day
 from brookmill.jobs.sensors.readings import READING, judge_readings, parse_readings
+from brookmill.operators.payloads import payload_only_where
 from brookmill.plans.stages import cached
 from brookmill.session import scoped_settings
 from brookmill.sinks.catalog import create_database_for, create_table, describe_table, identifier
@@ -18,7 +19,7 @@ from brookmill.sinks.files import MIB, file_size_settings
 from brookmill.sinks.table_formats import iceberg_daily_table
 from brookmill.sources.topics import ENVELOPE, Topic
 from brookmill.streaming.control import DRAIN, configure, start_batches
-from brookmill.streaming.monitor import BacklogMonitor
+from brookmill.streaming.monitor import BacklogMonitor, counted
 from brookmill.streaming.outputs import write_batch
 
 DEFAULT_TRIGGER = "100 seconds"
@@ -42,7 +43,7 @@ def start_ingest(
     The table is created unless it exists, and its description is printed. Readings without a valid time are kept
     under a null day.
     """
-    readings = parse_readings(topic.stream(spark))
+    readings = parse_readings(counted(topic.stream(spark)))
     create_database_for(spark, table, database_location)
     if table_format == "iceberg":
         spark.sql(iceberg_daily_table(table, readings.schema, "reading_time", target_bytes))
@@ -87,4 +88,5 @@ def start_validation(
             write_batch(batch.where("verdict = 'valid'").select(as_type(VALID).names), valid, batch_name)
             write_batch(batch.where("verdict != 'valid'").select(as_type(QUARANTINED).names), quarantine, batch_name)
 
-    return start_batches(judge_readings(topic.stream(spark)), split, "sensor-validation", checkpoint, trigger)
+    judged = payload_only_where(judge_readings(topic.stream(spark)), "verdict != 'valid'")
+    return start_batches(judged, split, "sensor-validation", checkpoint, trigger)

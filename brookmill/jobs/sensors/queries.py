@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brookmill.jobs.sensors import ingest, reports, streams
 from brookmill.sinks.catalog import scratch_database
-from brookmill.sources.dataset import captured_topic, load_table
+from brookmill.sources.dataset import captured_topic, load_for_parsing
 from brookmill.sources.topics import MESSAGE_ID
 from brookmill.storage import scratch_path
 from brookmill.streaming.control import DRAIN, await_all
@@ -56,24 +56,24 @@ def stream_sensor_online_periods(spark: SparkSession, data_dir: str) -> DataFram
 
 def sensor_fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing measurements filled with the mean of their column."""
-    return reports.filled_measurements(load_table(spark, data_dir, TABLE))
+    return reports.filled_measurements(load_for_parsing(spark, data_dir, TABLE))
 
 
 def sensor_reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading compared with the same device's previous and next one."""
-    return reports.reading_changes(load_table(spark, data_dir, TABLE))
+    return reports.reading_changes(load_for_parsing(spark, data_dir, TABLE))
 
 
 def sensor_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's temperature, smoothed over three readings."""
-    return reports.moving_average(load_table(spark, data_dir, TABLE))
+    return reports.moving_average(load_for_parsing(spark, data_dir, TABLE))
 
 
 def sensor_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost messages, resent messages and restarts per device."""
-    return reports.lost_messages(load_table(spark, data_dir, TABLE))
+    return reports.lost_messages(load_for_parsing(spark, data_dir, TABLE))
 
 
 def sensor_humidity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Humidity predicted for the later readings from a model of the earlier ones."""
-    return reports.predicted_humidity(load_table(spark, data_dir, TABLE), TRAIN_BEFORE)
+    return reports.predicted_humidity(load_for_parsing(spark, data_dir, TABLE), TRAIN_BEFORE)

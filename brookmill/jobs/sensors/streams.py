@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brookmill.functions.labels import first_label
 from brookmill.functions.times import utc_day, utc_hour
 from brookmill.jobs.sensors.readings import RANGES, parse_readings, timed_readings
+from brookmill.operators.payloads import payload_only_where
 from brookmill.operators.timeline import gap_cell, number_sessions
 from brookmill.plans.stages import cached
 from brookmill.sinks.partitioned import PartitionedTable
@@ -53,13 +54,14 @@ def start_hourly(
         }
     )
     readings = parse_readings(messages, "client_id", "timestamp", *RANGES, keep=messages.columns)
+    judged = payload_only_where(readings.withColumn("reason", reason), "reason IS NOT NULL")
 
     def add_batch(batch: DataFrame, batch_name: str) -> None:
         with cached(batch):
             write_batch(batch.where("reason IS NOT NULL").select(*messages.columns, "reason"), set_aside, batch_name)
             table.merge(_as_hourly_rows(batch.where("reason IS NULL")), _add_up_hours, batch_name)
 
-    return start_batches(readings.withColumn("reason", reason), add_batch, "sensor-hourly", checkpoint, trigger)
+    return start_batches(judged, add_batch, "sensor-hourly", checkpoint, trigger)
 
 
 def read_hourly(spark: SparkSession, output: str) -> DataFrame:

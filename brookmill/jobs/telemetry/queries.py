@@ -9,7 +9,7 @@ from brookmill.jobs.telemetry.ingest import start_ingest
 from brookmill.jobs.telemetry.uploads import CHARGE, SPEED
 from brookmill.operators.payloads import parse_json
 from brookmill.sinks.catalog import scratch_database
-from brookmill.sources.dataset import captured_topic, load_table
+from brookmill.sources.dataset import captured_topic, load_for_parsing, load_table
 from brookmill.sources.topics import FolderTopic
 from brookmill.storage import scratch_path
 from brookmill.streaming.control import DRAIN, await_all
@@ -67,7 +67,7 @@ def telemetry_signal_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_signals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, charge, motor speed and gear as plain columns, one row per message."""
-    messages = load_table(spark, data_dir, TABLE)
+    messages = load_for_parsing(spark, data_dir, TABLE)
     return signals.wide_table(messages, numbers=[SPEED, CHARGE, "Vehicle.Motor.Rpm"], texts=["Vehicle.Gear"])
 
 
@@ -89,29 +89,29 @@ def telemetry_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per vehicle event, with the number of its copies."""
-    return delivery.distinct_events(load_table(spark, data_dir, TABLE))
+    return delivery.distinct_events(load_for_parsing(spark, data_dir, TABLE))
 
 
 def telemetry_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late telemetry arrives, per hour of sending."""
-    return delivery.arrival_lag(load_table(spark, data_dir, TABLE))
+    return delivery.arrival_lag(load_for_parsing(spark, data_dir, TABLE))
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's trips with their duration, top speed and distance."""
-    return vehicles.trips(load_table(spark, data_dir, TABLE))
+    return vehicles.trips(load_for_parsing(spark, data_dir, TABLE))
 
 
 def speed_with_last_charge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each speed reading with the vehicle's last known battery charge."""
-    return vehicles.speed_with_charge(load_table(spark, data_dir, TABLE))
+    return vehicles.speed_with_charge(load_for_parsing(spark, data_dir, TABLE))
 
 
 def vehicle_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle names that shared on-board units link together."""
-    return vehicles.identity_groups(load_table(spark, data_dir, TABLE))
+    return vehicles.identity_groups(load_for_parsing(spark, data_dir, TABLE))
 
 
 def vehicle_driving_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three driving profiles by mean speed and share of standing still."""
-    return vehicles.driving_profiles(load_table(spark, data_dir, TABLE))
+    return vehicles.driving_profiles(load_for_parsing(spark, data_dir, TABLE))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brookmill.jobs.users import records
 from brookmill.operators.evolution import schema_drift
+from brookmill.plans.sizes import on_all_cores
 from brookmill.sources.dataset import captured_topic, load_table
 from brookmill.sources.topics import MESSAGE_ID
 from brookmill.storage import scratch_path
@@ -42,4 +43,4 @@ def user_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return captured_topic(data_dir, "user_messages", topic).read(spark)
+    return on_all_cores(captured_topic(data_dir, "user_messages", topic).read(spark))

@@ -37,4 +37,4 @@ def split_by_contract(messages: DataFrame, output: str, contract: Contract = USE
     """
     checked = check_contract(messages, "msg_value", contract)
     sorted_out = checked.selectExpr("*", "if(reason IS NULL, 'valid', 'quarantine') AS outcome")
-    sorted_out.write.partitionBy("outcome").option("partitionOverwriteMode", "static").parquet(output, "overwrite")
+    sorted_out.write.partitionBy("outcome").parquet(output)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brookmill.jobs.viewing import reports, streams
 from brookmill.jobs.viewing.events import parse_events
 from brookmill.plans.stages import materialize
-from brookmill.sources.dataset import captured_topic, load_table
+from brookmill.sources.dataset import captured_topic, load_for_parsing
 from brookmill.sources.topics import FolderTopic
 from brookmill.storage import scratch_path
 from brookmill.streaming.control import DRAIN, await_all
@@ -28,7 +28,7 @@ def viewing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewing_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the readable events as JSON keyed by user, and return the topic's keys and values."""
     topic = FolderTopic(scratch_path(spark, "viewing-publish"), "viewing_typed")
-    streams.publish_events(parse_events(load_table(spark, data_dir, TABLE), drop_unreadable=True), topic)
+    streams.publish_events(parse_events(load_for_parsing(spark, data_dir, TABLE), drop_unreadable=True), topic)
     return topic.read(spark).selectExpr("string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
 
 
@@ -50,30 +50,30 @@ def stream_channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewing_impression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the viewers in each location rate each genre."""
-    return reports.impression_report(load_table(spark, data_dir, TABLE))
+    return reports.impression_report(load_for_parsing(spark, data_dir, TABLE))
 
 
 def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three titles with the most viewers in each genre and location."""
-    return reports.top_titles(load_table(spark, data_dir, TABLE))
+    return reports.top_titles(load_for_parsing(spark, data_dir, TABLE))
 
 
 def viewer_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each viewer watched first and last, and when."""
-    return reports.first_and_last(load_table(spark, data_dir, TABLE))
+    return reports.first_and_last(load_for_parsing(spark, data_dir, TABLE))
 
 
 def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's sessions, cut at pauses of more than 30 minutes."""
-    return reports.sessions(load_table(spark, data_dir, TABLE))
+    return reports.sessions(load_for_parsing(spark, data_dir, TABLE))
 
 
 def approx_distinct_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a viewer sketch per channel and day, and estimate daily and overall audiences from the sketches."""
-    sketches = reports.daily_viewer_sketches(load_table(spark, data_dir, TABLE))
+    sketches = reports.daily_viewer_sketches(load_for_parsing(spark, data_dir, TABLE))
     return reports.viewer_estimates(materialize(sketches, "viewer-sketches"))
 
 
 def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen titles per viewer. The last week is held out, so that the result can be scored against it."""
-    return reports.recommendations(load_table(spark, data_dir, TABLE), HELD_OUT_FROM)
+    return reports.recommendations(load_for_parsing(spark, data_dir, TABLE), HELD_OUT_FROM)

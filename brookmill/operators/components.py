@@ -10,14 +10,14 @@ from brookmill.plans.stages import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for the ends ``a`` and ``b`` of undirected edges; a component is named by a member.
+    """``node, component`` for a stored table of undirected edges ``a, b``; a component is named by a member.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with the least
     hash, and the edges between the resulting groups form the next, smaller graph. The number of steps grows with
     the logarithm of a chain's length, and a hub needs no more memory than any other node. Each step is stored.
     """
     steps = []
-    remaining = materialize(edges.select("a", "b").distinct(), "edges")
+    remaining = edges.select("a", "b")
     while True:
         leaders = materialize(_choose_leaders(remaining, seed=len(steps)), "leaders")
         steps.append(leaders)

@@ -54,6 +54,11 @@ def to_messages(rows: DataFrame, key: str | None = None, keep: Sequence[Column |
     )
 
 
+def payload_only_where(messages: DataFrame, condition: str) -> DataFrame:
+    """Blank the payloads that no quarantine will need, so that caching or storing parsed rows costs half."""
+    return messages.withColumn("msg_value", F.expr(f"if({condition}, msg_value, NULL)"))
+
+
 def decode_envelope(messages: DataFrame) -> DataFrame:
     """Add ``key_text`` and ``value_text``, null where the bytes are not UTF-8, and ``value_bytes``."""
     return messages.withColumns(

@@ -10,6 +10,9 @@ from brookmill.operators.ordered import OrderedGroups
 from brookmill.operators.ranking import top_per_group
 from brookmill.plans.stages import materialize
 
+# A shared account may have seen most items, so its chart places are listed in pieces of this size.
+_PLACES_PER_ROW = 10_000
+
 
 def recommend(views: DataFrame, limit: int = 10, passes: int = 1) -> DataFrame:
     """For each ``user`` of ``views``, the ``limit`` unseen items most popular in their taste group.
@@ -51,8 +54,11 @@ def best_unseen(edges: DataFrame, users: DataFrame, limit: int) -> DataFrame:
     )
     by_audience = OrderedGroups(materialize(audiences, "audiences"), ["taste"], [-F.col("audience"), "item"])
     charts = by_audience.numbered("place").select("taste", "place", "item")
-    wanted = users.withColumn("taste", F.expr("explode(array(taste, NULL))")).selectExpr(
-        "user", "taste", f"explode(sequence(1L, {limit} + degree)) AS place"
+    wanted = (
+        users.selectExpr("user", "explode(array(taste, NULL)) AS taste", f"{limit} + degree AS reach")
+        .selectExpr("*", f"explode(sequence(1, reach, {_PLACES_PER_ROW}L)) AS first")
+        .repartition("user", "first")
+        .selectExpr("user", "taste", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, reach))) AS place")
     )
     unseen = (
         balanced_join(wanted, charts, ["taste", "place"], null_safe=["taste"], spread_by=["user"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ def count_words(texts: DataFrame, text: str, separators: str = " ") -> DataFrame
 
     Nothing is trimmed or folded, and the empty piece between two separators counts like any other.
     """
-    pattern = "[" + "".join(rf"\x{{{ord(separator):x}}}" for separator in separators) + "]"
-    words = texts.select(F.explode(F.split(text, pattern)).alias("word"))
+    # The JVM splits at one plain character without running a regular expression.
+    first, unified = separators[0], F.col(text)
+    for other in separators[1:]:
+        unified = F.replace(unified, F.lit(other), F.lit(first))
+    words = texts.select(F.explode(F.split(unified, re.escape(first))).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("word_count"))
 
 

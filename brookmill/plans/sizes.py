@@ -1,4 +1,4 @@
-"""How large a DataFrame is, and whether the session would broadcast it."""
+"""How large a DataFrame is, and what follows from that for joins and parallelism."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 from brookmill.functions.names import quote
 
 FIELD_BYTES = 8
+# Between these sizes per file, a few files take longer to parse than to shuffle, and Spark may not split them.
+UNSPLIT_FILE_BYTES = range(2**21, 2**27)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -29,3 +31,17 @@ def measured_bytes(rows: DataFrame) -> int:
         elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             sizes.append(f"coalesce(octet_length(to_json({quote(field.name)})), 0L)")
     return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+
+
+def has_too_few_files(scan: DataFrame) -> bool:
+    """Whether a scan would leave most cores idle because its rows sit in a few mid-sized files."""
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    if size > cores * UNSPLIT_FILE_BYTES.stop:
+        return False
+    files = len(scan.inputFiles())
+    return 0 < files < cores / 2 and size // files in UNSPLIT_FILE_BYTES
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of too few files before costly work on each. Any other scan is left unshuffled."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if has_too_few_files(scan) else scan

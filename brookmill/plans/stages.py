@@ -24,7 +24,7 @@ def saved_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     if Location(spark, path).is_complete():
         return spark.read.parquet(path)
     rows = build()
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -17,7 +18,9 @@ from brookmill.sinks.files import DEFAULT_FILE_BYTES
 from brookmill.storage import Location
 
 MAX_OVERSHOOT = 1.25
-MAX_CORRECTIONS = 3
+MAX_ATTEMPTS = 4
+
+logger = logging.getLogger(__name__)
 
 
 def file_statistics(stored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -55,20 +58,22 @@ def compact(
         sizes = statistics.select("_partition", "total_file_bytes").collect()
         return {partition: math.ceil(size / target_bytes) for partition, size in sizes}
 
-    rows = read(source)
-    _write_planned(rows, plan(file_statistics(rows, ["_partition"])), target, partition_by, "static")
     too_large = F.col("largest_file_bytes") > MAX_OVERSHOOT * target_bytes
     too_many = (F.col("file_count") - 1) * (target_bytes / 2) > F.col("total_file_bytes")
-    for _ in range(MAX_CORRECTIONS):
-        corrected = plan(file_statistics(read(target), ["_partition"]).where(too_large | too_many))
-        if not corrected:
-            break
-        _write_planned(rows.where(F.col("_partition").isin(*corrected)), corrected, target, partition_by, "dynamic")
+    rows = read(source)
+    files = plan(file_statistics(rows, ["_partition"]))
+    Location(spark, target).make_folder()
+    for _ in range(MAX_ATTEMPTS):
+        if not files:
+            return
+        is_planned = F.col("_partition").isin(*files)
+        _write_planned(rows.where(is_planned), files, target, partition_by)
+        files = plan(file_statistics(read(target).where(is_planned), ["_partition"]).where(too_large | too_many))
+    if files:
+        logger.warning("the files of these partitions still miss the target size: %s", ", ".join(files))
 
 
-def _write_planned(
-    rows: DataFrame, files: Mapping[str, int], path: str, partition_by: Sequence[str], overwrite_mode: str
-) -> None:
+def _write_planned(rows: DataFrame, files: Mapping[str, int], path: str, partition_by: Sequence[str]) -> None:
     """Write exactly ``files[partition]`` equally filled files per partition, each from a task of its own."""
     *first_tasks, tasks = accumulate(files.values(), initial=0)
     layout = pa.table(
@@ -79,10 +84,10 @@ def _write_planned(
     placed = rows.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _index")
     planned = balanced_join(placed, rows.sparkSession.createDataFrame(layout), ["_partition"], spread_by=["_index"])
     (
-        planned.repartitionById(max(tasks, 1), F.expr("_first_task + pmod(hash(_file, _index), _files)"))
+        planned.repartitionById(tasks, F.expr("_first_task + pmod(hash(_file, _index), _files)"))
         .sortWithinPartitions(*partition_by, "_file", "_index")
         .drop("_partition", "_files", "_first_task", "_file", "_index")
         .write.partitionBy(*partition_by)
-        .options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=0)
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         .parquet(path, mode="overwrite")
     )

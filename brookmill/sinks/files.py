@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brookmill.functions.names import Schema
@@ -29,6 +30,15 @@ def file_size_settings(target_bytes: int, partitioned: bool) -> dict[str, object
     }
 
 
+def isolated_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that commits only its own files.
+
+    Hadoop's committer also publishes the finished tasks that a crashed job left under the same attempt number,
+    which would double their rows when an append is repeated.
+    """
+    return rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+
+
 def write_files(
     rows: DataFrame,
     path: str,
@@ -43,18 +53,18 @@ def write_files(
     ``overwrite_partitions``, which replaces only the partitions that occur in ``rows``.
     """
     selective = mode == "overwrite_partitions"
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer = isolated_writer(rows.hint("rebalance", *partition_by)).partitionBy(*partition_by)
     writer = writer.option("partitionOverwriteMode", "dynamic" if selective else "static")
     with scoped_settings(rows.sparkSession, file_size_settings(target_bytes, bool(partition_by))):
         writer.mode("overwrite" if selective else mode).parquet(path)
 
 
-def write_evenly(rows: DataFrame, path: str, files: int, mode: str = "overwrite") -> None:
+def write_evenly(rows: DataFrame, path: str, files: int, mode: str = "errorifexists") -> None:
     """Deal the rows out to ``files`` files. Unlike ``coalesce``, this leaves the earlier stages their tasks."""
     rows.repartition(files).write.mode(mode).option("maxRecordsPerFile", 0).parquet(path)
 
 
-def write_sorted(rows: DataFrame, path: str, order: Sequence[Column | str], mode: str = "overwrite") -> None:
+def write_sorted(rows: DataFrame, path: str, order: Sequence[Column | str], mode: str = "errorifexists") -> None:
     """Write files that hold the rows in ``order`` when taken by name. Each task sorts one range."""
     rows.orderBy(*order).write.mode(mode).parquet(path)
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from brookmill.functions.names import Schema, as_type, quote
 from brookmill.operators.joins import equi_join
+from brookmill.plans.stages import saved_stage
 from brookmill.sinks.files import DEFAULT_FILE_BYTES, write_files
 from brookmill.storage import Location, WorkFolder
 
@@ -87,7 +88,7 @@ class PartitionedTable:
             return partitions
         staged = WorkFolder(spark, f"{self.path}/{_STAGED}", f"batch{batch_name or ''}")
         combined = combine(batch.unionByName(self._read(spark, folders), allowMissingColumns=True))
-        self._stored_columns(combined).write.parquet(staged.path)
+        saved_stage(spark, staged.path, lambda: self._stored_columns(combined))
         self._publish(spark, staged)
         staged.remove()
         return partitions

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brookmill.plans.sizes import on_all_cores
 from brookmill.sources.topics import ENVELOPE, FolderTopic
 
 MESSAGE_TABLES = ("telemetry_messages", "viewing_messages", "sensor_messages", "person_messages", "user_messages")
@@ -36,6 +37,11 @@ def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """:func:`load_table` for queries whose first step takes apart a text in every row."""
+    return on_all_cores(load_table(spark, data_dir, table))
+
+
 def captured_topic(data_dir: str, table: str, name: str | None = None) -> FolderTopic:
     """A message table, or its topic ``name``, as a topic to replay or stream."""
     return FolderTopic(table_path(data_dir, table), name)

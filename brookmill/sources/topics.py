@@ -9,11 +9,14 @@ from dataclasses import dataclass, field
 from typing import Literal
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from brookmill.operators.ordered import OrderedGroups
+from brookmill.plans.sizes import has_too_few_files
+from brookmill.sinks.files import isolated_writer
 from brookmill.storage import Location
 
 ENVELOPE = (
@@ -21,6 +24,10 @@ ENVELOPE = (
 )
 MESSAGE_ID = ("msg_partition", "msg_offset")
 
+# Messages that were published without partition and offset form a lane of their own, ordered by time.
+_LANE = "coalesce(msg_partition, -1)"
+_POSITION = "coalesce(msg_offset, unix_micros(msg_timestamp))"
+
 Offsets = Mapping[int, int]
 Start = Literal["earliest", "latest"]
 
@@ -69,25 +76,26 @@ class FolderTopic(Topic):
 
     def read(self, spark: SparkSession, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         messages = self._own(spark.read.schema(ENVELOPE).parquet(self.path))
-        offset, partition = F.col("msg_offset"), F.col("msg_partition")
         if start:
-            messages = messages.where(F.coalesce(offset >= _per_partition(start, partition), F.lit(True)))
+            messages = _where_offset(messages, start, "msg_offset >= bound")
         if end:
-            messages = messages.where(F.coalesce(offset < _per_partition(end, partition), F.lit(True)))
+            messages = _where_offset(messages, end, "msg_offset < bound")
         return messages
 
     def stream(self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None) -> DataFrame:
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, _, file = self.path.rpartition("/")
-        pattern = f"{folder or '.'}/{{{file}}}" if Location(spark, self.path).is_file() else self.path
+        is_file = Location(spark, self.path).is_file()
+        pattern = f"{folder or '.'}/{{{file}}}" if is_file else self.path
         limits = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
         messages = self._own(spark.readStream.schema(ENVELOPE).options(**limits).parquet(pattern))
+        if is_file and has_too_few_files(self.read(spark)):
+            messages = messages.repartition(spark.sparkContext.defaultParallelism)
         if start == "earliest":
             return messages
         if start != "latest" or checkpoint is None:
             raise ValueError("start is 'earliest', or 'latest' together with the stream's checkpoint")
-        backlog_end = _per_partition(self._ends_at_first_start(spark, checkpoint), _lane())
-        return messages.where(F.coalesce(_position() >= backlog_end, F.lit(True)))
+        return _where_offset(messages, self._ends_at_first_start(spark, checkpoint), f"{_POSITION} >= bound")
 
     def publish(self, messages: DataFrame) -> None:
         self._append(self._enveloped(messages))
@@ -97,8 +105,7 @@ class FolderTopic(Topic):
         ends = self._ends(spark) if Location(spark, self.path).exists() else {}
         assigned = messages.withColumn("msg_partition", _partition_by_key(sequence, partitions))
         numbered = OrderedGroups(assigned, ["msg_partition"], [sequence]).numbered("place")
-        first_free = F.coalesce(_per_partition(ends, F.col("msg_partition")), F.lit(0))
-        self._append(self._enveloped(numbered, F.col("msg_partition"), first_free + F.col("place") - 1))
+        self._append(self._enveloped(_with_bound(numbered, ends), "msg_partition", "coalesce(bound, 0) + place - 1"))
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._enveloped(messages).writeStream.format("parquet").option("path", self.path)
@@ -109,15 +116,13 @@ class FolderTopic(Topic):
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages if self.name is None else messages.where(F.col("topic") == self.name)
 
-    def _enveloped(
-        self, messages: DataFrame, partition: Column | None = None, offset: Column | None = None
-    ) -> DataFrame:
+    def _enveloped(self, messages: DataFrame, partition: str = "NULL", offset: str = "NULL") -> DataFrame:
         if self.name is None:
             raise ValueError(f"publishing to {self.path} needs a topic name")
         return messages.select(
             F.lit(self.name).alias("topic"),
-            F.lit(partition).cast("int").alias("msg_partition"),
-            F.lit(offset).cast("long").alias("msg_offset"),
+            F.expr(partition).cast("int").alias("msg_partition"),
+            F.expr(offset).cast("long").alias("msg_offset"),
             F.current_timestamp().alias("msg_timestamp"),
             "msg_key",
             "msg_value",
@@ -127,10 +132,10 @@ class FolderTopic(Topic):
         # Readers of a streaming sink's folder follow its log and would never see other files.
         if (Location(envelopes.sparkSession, self.path) / "_spark_metadata").exists():
             raise ValueError(f"{self.path} is written by a stream and cannot take batch writes")
-        envelopes.write.mode("append").parquet(self.path)
+        isolated_writer(envelopes).parquet(self.path, mode="append")
 
     def _ends(self, spark: SparkSession) -> dict[int, int]:
-        return dict(self.read(spark).groupBy(_lane()).agg(F.max(_position()) + 1).collect())
+        return dict(self.read(spark).groupBy(F.expr(_LANE)).agg(F.expr(f"max({_POSITION}) + 1")).collect())
 
     def _ends_at_first_start(self, spark: SparkSession, checkpoint: str) -> dict[int, int]:
         saved = Location(spark, checkpoint) / "start-offsets.json"
@@ -203,19 +208,15 @@ def open_topic(address: str) -> Topic:
     return FolderTopic(place, name, int(max_files) if max_files else None)
 
 
-def _lane() -> Column:
-    """A message's partition; those published without one form a lane of their own."""
-    return F.expr("coalesce(msg_partition, -1)")
-
-
-def _position() -> Column:
-    """A message's offset; those published without one are ordered by their time."""
-    return F.expr("coalesce(msg_offset, unix_micros(msg_timestamp))")
+def _with_bound(messages: DataFrame, offsets: Offsets) -> DataFrame:
+    """Add as ``bound`` the offset that is given for each message's partition, or null."""
+    columns = {"_lane": list(offsets), "bound": list(offsets.values())}
+    bounds = messages.sparkSession.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.int64()))))
+    return messages.join(bounds, F.expr(f"{_LANE} = _lane"), "left").drop("_lane")
 
 
-def _per_partition(offsets: Offsets, partition: Column) -> Column:
-    table = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string, bigint>")
-    return F.try_element_at(table, partition.cast("string"))
+def _where_offset(messages: DataFrame, offsets: Offsets, condition: str) -> DataFrame:
+    return _with_bound(messages, offsets).where(f"bound IS NULL OR {condition}").drop("bound")
 
 
 def _partition_by_key(sequence: str, partitions: int) -> Column:

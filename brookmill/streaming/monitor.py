@@ -8,6 +8,7 @@ from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +22,11 @@ BATCH_LOG = """
     backlog_rows bigint, interval_ms bigint, keeps_up boolean"""
 
 
+def counted(messages: DataFrame) -> DataFrame:
+    """Have a stream report how many messages each batch held, apart from other topics' rows in the same files."""
+    return messages.observe("input", F.count("*").alias("messages"))
+
+
 class BacklogMonitor:
     """Appends one row per finished micro-batch to the Parquet folder ``log``, also across restarts.
 
@@ -54,21 +60,22 @@ class BacklogMonitor:
         for progress in (json.loads(report.json) for report in stream.recentProgress):
             # An idle stream also reports, under the number of the batch that it has not run yet.
             if progress["batchId"] > self._last_batch and "addBatch" in progress["durationMs"]:
+                rows = progress.get("observedMetrics", {}).get("input", {}).get("messages", progress["numInputRows"])
                 self._last_batch = progress["batchId"]
-                self._rows_read += progress["numInputRows"]
-                entries.append(self._entry(progress))
+                self._rows_read += rows
+                entries.append(self._entry(progress, rows))
         if entries:
             table = pa.Table.from_pylist(entries, to_arrow_schema(as_type(BATCH_LOG)))
             self._spark.createDataFrame(table).coalesce(1).write.mode("append").parquet(self._log)
 
-    def _entry(self, progress: Mapping) -> dict[str, object]:
+    def _entry(self, progress: Mapping, rows: int) -> dict[str, object]:
         duration_ms = progress["durationMs"]["triggerExecution"]
         return {
             "batch_id": progress["batchId"],
             "started_at": datetime.fromisoformat(progress["timestamp"]),
-            "input_rows": progress["numInputRows"],
+            "input_rows": rows,
             "duration_ms": duration_ms,
-            "rows_per_second": progress["numInputRows"] * 1000 / max(duration_ms, 1),
+            "rows_per_second": rows * 1000 / max(duration_ms, 1),
             "backlog_rows": self._topic.backlog(self._spark, progress, self._rows_read),
             "interval_ms": self._interval_ms,
             "keeps_up": duration_ms <= self._interval_ms,

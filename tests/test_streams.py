@@ -3,8 +3,9 @@
 import json
 import random
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,7 +33,7 @@ from tests.support import NOON, assert_matches_sql, assert_rows, deliver, messag
 class Rig:
     """A topic, an output folder, a side output and a checkpoint for one test."""
 
-    folder: object
+    folder: Path
     data_dir: str
 
     def __post_init__(self):
@@ -245,9 +246,11 @@ def test_a_timed_stream_runs_until_the_wait_ends(spark, rig):
 
 
 def test_the_monitor_counts_the_backlog_down_across_restarts(spark, rig):
+    topic = replace(rig.topic, name="test")
     for sizes in ([2, 2], [3, 3]):
         for size in sizes:
-            rig.deliver([message(offset, {}) for offset in range(size)])
-        log = sensor_ingest.run_monitored_ingest(spark, rig.topic, "watched.readings", rig.side, rig.checkpoint, DRAIN, rig.output)
+            rig.deliver([message(0, {}, topic="other"), *(message(offset, {}) for offset in range(size))])
+        arguments = spark, topic, "watched.readings", rig.side, rig.checkpoint, DRAIN, rig.output
+        log = sensor_ingest.run_monitored_ingest(*arguments)
     assert_rows(log.select("batch_id", "input_rows", "backlog_rows"), [(0, 2, 2), (1, 2, 0), (2, 3, 3), (3, 3, 0)])
     assert_rows(log.selectExpr("interval_ms", "keeps_up", "duration_ms > 0").distinct(), [(100_000, True, True)])

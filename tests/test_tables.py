@@ -107,6 +107,13 @@ def test_a_named_batch_is_added_once_wherever_it_was_interrupted(spark, tmp_path
     assert_rows(sums.read(spark), [(1, 2)])
 
 
+def test_files_that_a_crashed_append_left_behind_are_not_published(spark, table, tmp_path):
+    batch = frame(spark, [("a", "01", 1, "")], RECORD)
+    batch.write.partitionBy("day").parquet(str(tmp_path / "_temporary/0/task_202403010000_0001_m_000000"))
+    table.upsert(batch)
+    assert_rows(table.read(spark), rows_of(batch))
+
+
 def test_a_table_must_have_the_columns_that_it_is_keyed_by(table):
     with pytest.raises(ValueError, match="VID"):
         replace(table, keys=["VID"])
@@ -118,7 +125,7 @@ def test_a_load_leaves_nothing_of_earlier_content(spark, tmp_path):
     load_records(frame(spark, [("old", "01", "t", "", 1), (None, "01", "t", "", 1)], schema), *paths)
     loaded = load_records(frame(spark, [("new", "02", "t", "", 2), ("", "02", "t", "", 2)], schema), *paths)
     assert_rows(loaded, [("new", "02", "t", "", 2)])
-    assert_rows(spark.read.parquet(paths[1]), [("", "02", "t", "", 2)])
+    assert_rows(spark.read.parquet(paths[1]).drop("rejected_at"), [(None, "01", "t", "", 1), ("", "02", "t", "", 2)])
 
 
 def test_repeating_deliveries_repeats_no_rejects(spark, tmp_path):
