@@ -28,6 +28,7 @@ from brookmill.jobs.sensors import streams as sensor_streams
 from brookmill.jobs.telemetry import ingest as telemetry_ingest
 from brookmill.jobs.telemetry import streams as telemetry_streams
 from brookmill.jobs.topics import transport
+from brookmill.jobs.users.records import migrate_avro
 from brookmill.jobs.viewing import streams as viewing_streams
 from brookmill.session import get_session
 from brookmill.sources.topics import Offsets, Topic, open_topic
@@ -65,6 +66,7 @@ JOBS: dict[str, Callable] = {
     "avro-to-rows": conversions.start_avro_to_rows,
     "protobuf-to-rows": conversions.start_protobuf_to_rows,
     "merge-people": merge_people,
+    "migrate-avro": migrate_avro,
     "relay": transport.start_relay,
     "replay": transport.replay,
     "tail": transport.start_tail,

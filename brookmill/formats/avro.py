@@ -79,6 +79,11 @@ def encode_avro(schema: AvroSchema) -> Column:
     return to_avro(*(field(item.name).cast(item.dataType) for item in schema.spark_schema))
 
 
+def encode_versioned_avro(schema: AvroSchema, version: int) -> Column:
+    """:func:`encode_avro` behind the header that :func:`decode_versioned_avro` expects."""
+    return F.concat(F.lit(b"\0" + version.to_bytes(4, "big")), encode_avro(schema))
+
+
 def decode_avro(messages: DataFrame, schema: AvroSchema, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, the fields of the bare record in ``msg_value``, and ``is_corrupt``.
 

@@ -98,7 +98,8 @@ class _Reader:
             branch = self._varints(rows)
             self.intact &= (branch == 0) | (branch == 1)
             rows = self.intact & (branch != field.null_branch)
-        values = self._numbers(rows, field.kind) if field.kind not in ("string", "bytes") else self._texts(rows, field.kind)
+        read_values = self._texts if field.kind in ("string", "bytes") else self._numbers
+        values = read_values(rows, field.kind)
         return pc.if_else(rows & self.intact, values, None).cast(ARROW_TYPES[field.kind])
 
     def _numbers(self, rows: np.ndarray, kind: str) -> pa.Array:

@@ -17,7 +17,8 @@ from brookmill.operators.reshape import flatten_struct, project, sanitize_names
 def commits_per_project(commits: DataFrame, employees: DataFrame) -> DataFrame:
     """Distinct commits per employee and project."""
     counts = commits.groupBy("employee_id", "project").agg(F.count_distinct("commit_id").alias("commit_count"))
-    return counts.join(employees, "employee_id").select("employee_id", "project", "full_name", "job_role", "commit_count")
+    joined = counts.join(employees, "employee_id")
+    return joined.select("employee_id", "project", "full_name", "job_role", "commit_count")
 
 
 def commits_of_role(commits: DataFrame, employees: DataFrame, role: str) -> DataFrame:
@@ -44,9 +45,8 @@ def denormalized(commits: DataFrame, employees: DataFrame) -> DataFrame:
     """Each commit once, with its month and, where the author is known, the author's details."""
     columns = ["commit_id", "employee_id", "project", "committed_at", "lines_changed"]
     authors = employees.selectExpr("employee_id", "true AS known", "full_name", "job_role", "address.*")
-    joined = balanced_join(
-        commits.select(*columns).distinct(), authors, ["employee_id"], "left", spread_by=["commit_id"], keys_like=commits
-    )
+    distinct = commits.select(*columns).distinct()
+    joined = balanced_join(distinct, authors, ["employee_id"], "left", spread_by=["commit_id"], keys_like=commits)
     return joined.select(
         *columns,
         month_text(utc_day(F.col("committed_at"))).alias("commit_month"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brookmill.jobs.commits.reports import denormalized
-from brookmill.operators.joins import hot_values
+from brookmill.functions.times import month_text, utc_day
+from brookmill.operators.joins import balanced_join, hot_values
 from brookmill.plans.stages import saved_stage
 from brookmill.session import shuffle_partitions
 from brookmill.sinks.catalog import create_database, identifier, write_bucketed
@@ -55,11 +55,11 @@ def save_commits_with_roles(spark: SparkSession, commits: str, employees: str, s
     """The costly first stage of :func:`monthly_role_report`. The inputs are not opened if it is already saved."""
 
     def build() -> DataFrame:
-        wide = denormalized(
-            spark.read.schema(SCHEMAS["employee_commits"]).parquet(commits),
-            spark.read.schema(SCHEMAS["employees"]).parquet(employees),
-        )
-        return wide.where("author_known").select("commit_id", "employee_id", "job_role", "commit_month", "lines_changed")
+        log = spark.read.schema(SCHEMAS["employee_commits"]).parquet(commits)
+        roles = spark.read.schema(SCHEMAS["employees"]).parquet(employees).select("employee_id", "job_role")
+        month = month_text(utc_day(F.col("committed_at"))).alias("commit_month")
+        distinct = log.select("commit_id", "employee_id", month, "lines_changed").distinct()
+        return balanced_join(distinct, roles, ["employee_id"], spread_by=["commit_id"], keys_like=log)
 
     return saved_stage(spark, stage, build)
 

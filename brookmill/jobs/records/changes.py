@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brookmill.functions.names import Schema
-from brookmill.operators.reshape import stamp
+from brookmill.operators.latest import latest_per_key
+from brookmill.operators.ordered import OrderedGroups
+from brookmill.operators.reshape import empty_as_null, stamp
+from brookmill.plans.stages import materialize
 from brookmill.sinks.files import write_files
 from brookmill.sinks.keyed import KeyedTable, lacks_key
 
@@ -60,11 +63,11 @@ def audit_upserts(changes: DataFrame, layout: RecordLayout = RecordLayout(), bat
     No table is written. Each record is first reduced to one row per batch, so its window is as short as the list
     of batches.
     """
-    is_rejected = lacks_key(layout.keys)
-    places = [F.nullif(F.col(name).cast("string"), F.lit("")) for name in layout.partition_by]
-    record = F.when(~is_rejected, F.struct(*layout.keys, *places)).alias("record")
-    versions = changes.groupBy(batch, record).agg(
-        F.max(F.struct(*layout.order_by)).alias("version"), F.count("*").alias("rows")
+    record = F.when(~lacks_key(layout.keys), F.struct(*layout.keys, *layout.partition_by))
+    versions = (
+        empty_as_null(changes, layout.partition_by)
+        .groupBy(batch, record.alias("record"))
+        .agg(F.max(F.struct(*layout.order_by)).alias("version"), F.count("*").alias("rows"))
     )
     earlier_batches = Window.partitionBy("record").orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -79,3 +82,16 @@ def audit_upserts(changes: DataFrame, layout: RecordLayout = RecordLayout(), bat
         )
         .withColumn("table_rows", F.sum("inserted").over(Window.orderBy(batch)))
     )
+
+
+def version_history(changes: DataFrame, layout: RecordLayout = RecordLayout()) -> DataFrame:
+    """Every version that a record has had, with ``superseded_at`` the next one's time and null for the current.
+
+    The first ordering column is the time of a version; the others decide between rows of equal time.
+    """
+    time, identity = layout.order_by[0], [*layout.keys, *layout.partition_by]
+    accepted = empty_as_null(changes.where(~lacks_key(layout.keys)), layout.partition_by)
+    versions = materialize(latest_per_key(accepted, [*identity, time], layout.order_by), "record-versions")
+    return OrderedGroups(versions, identity, [time]).with_neighbours(
+        lambda in_order: {"superseded_at": F.lead(time).over(in_order)}, after=1
+    )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brookmill.jobs.records.changes import RecordLayout, audit_upserts, load_records, upsert_batches
+from brookmill.jobs.records.changes import RecordLayout, audit_upserts, load_records, upsert_batches, version_history
 from brookmill.sources.dataset import load_table
 from brookmill.storage import scratch_path
 
 TABLE = "record_updates"
+# Of equal times the later batch wins, and then the greater note.
+FULLY_ORDERED = RecordLayout(order_by=["last_update_time", "batch_no", "note"])
 
 
 def keyed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +21,16 @@ def keyed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the changes batch by batch. Of equal times the later batch wins, and then the greater note."""
+    """Upsert the changes batch by batch into a keyed table, and read it back."""
     work = scratch_path(spark, "keyed-upsert")
-    layout = RecordLayout(order_by=["last_update_time", "batch_no", "note"])
-    return upsert_batches(load_table(spark, data_dir, TABLE), f"{work}/table", f"{work}/rejects", layout)
+    return upsert_batches(load_table(spark, data_dir, TABLE), f"{work}/table", f"{work}/rejects", FULLY_ORDERED)
 
 
 def keyed_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch inserts, replaces, ignores and rejects."""
     return audit_upserts(load_table(spark, data_dir, TABLE))
+
+
+def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that an upsert overwrites, each with the time until which it held."""
+    return version_history(load_table(spark, data_dir, TABLE), FULLY_ORDERED)

@@ -30,3 +30,11 @@ SELECT batch_no, count(*) AS row_count, count(*) FILTER (coalesce(record_id, '')
        (SELECT count(*) FROM outcomes o WHERE o.batch_no = u.batch_no AND outcome = 'ignored') AS ignored,
        (SELECT count(*) FROM outcomes o WHERE o.batch_no <= u.batch_no AND outcome = 'inserted') AS table_rows
 FROM record_updates u GROUP BY batch_no"""
+
+VERSION_HISTORY = f"""{_ACCEPTED}, versions AS (
+    FROM accepted
+    QUALIFY row_number() OVER (PARTITION BY record_id, creation_date, last_update_time
+                               ORDER BY batch_no DESC, note DESC NULLS LAST) = 1
+)
+SELECT *, lead(last_update_time) OVER w AS superseded_at
+FROM versions WINDOW w AS (PARTITION BY record_id, creation_date ORDER BY last_update_time NULLS FIRST)"""

@@ -97,9 +97,14 @@ def start_online_periods(
     device_day = ["client_id", "reading_day"]
 
     def add_batch(batch: DataFrame, batch_name: str) -> None:
-        time = F.col("reading_time")
-        spans = batch.groupBy("client_id", utc_day(time).alias("reading_day"), gap_cell("reading_time", max_silence)).agg(
-            F.min(time).alias("online_from"), F.max(time).alias("online_to"), F.count("*").alias("reading_count")
+        spans = (
+            batch.withColumn("reading_day", utc_day(F.col("reading_time")))
+            .groupBy(*device_day, gap_cell("reading_time", max_silence))
+            .agg(
+                F.min("reading_time").alias("online_from"),
+                F.max("reading_time").alias("online_to"),
+                F.count("*").alias("reading_count"),
+            )
         )
         with cached(spans):
             table.merge(spans, lambda rows: _join_periods(rows, device_day, max_silence), batch_name)

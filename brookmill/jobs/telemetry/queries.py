@@ -112,6 +112,11 @@ def vehicle_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.identity_groups(load_for_parsing(spark, data_dir, TABLE))
 
 
+def vehicle_unit_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When on-board units moved from one vehicle to another."""
+    return vehicles.unit_moves(load_for_parsing(spark, data_dir, TABLE))
+
+
 def vehicle_driving_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three driving profiles by mean speed and share of standing still."""
     return vehicles.driving_profiles(load_for_parsing(spark, data_dir, TABLE))

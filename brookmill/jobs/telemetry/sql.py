@@ -137,6 +137,12 @@ IDENTITY_GROUPS = f"""{SAMPLES.replace("WITH", "WITH RECURSIVE", 1)}, links AS (
 )
 SELECT vehicle_name, group_name, vehicle_count, unit_count FROM members JOIN sizes USING (group_name)"""
 
+UNIT_MOVES = f"""{SAMPLES}
+SELECT vid, lag(vehicle_name) OVER w AS from_vehicle, epoch_ms(lag(collected_ms) OVER w) AS last_seen_at,
+       vehicle_name AS to_vehicle, epoch_ms(collected_ms) AS moved_at
+FROM uploads WHERE vehicle_name != '' AND vid != '' AND collected_ms IS NOT NULL
+WINDOW w AS (PARTITION BY vid ORDER BY collected_ms, vehicle_name) QUALIFY from_vehicle != to_vehicle"""
+
 DRIVING_FEATURES = f"""{SAMPLES}
 SELECT vehicle_name, avg(value_number) AS mean_speed, avg((value_number = 0)::INTEGER) AS stop_share
 FROM samples

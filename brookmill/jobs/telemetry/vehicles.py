@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from brookmill.functions.names import field, quote
-from brookmill.functions.times import HOUR, micros
+from brookmill.functions.times import HOUR, from_epoch_millis, micros
 from brookmill.jobs.telemetry.uploads import CHARGE, SPEED, UNIT_DIMENSION, parse_samples
 from brookmill.operators.components import connected_components
 from brookmill.operators.joins import balanced_join
@@ -81,13 +81,7 @@ def speed_with_charge(messages: DataFrame) -> DataFrame:
 
 def identity_groups(messages: DataFrame) -> DataFrame:
     """The groups of vehicle names that any chain of shared on-board units connects."""
-    schema = f"vehicleName string, dimensions struct<{quote(UNIT_DIMENSION)}: string>"
-    links = (
-        parse_json(messages, "msg_value", schema)
-        .select(F.col("vehicleName").alias("node"), field("dimensions", UNIT_DIMENSION).alias("unit"))
-        .where("node != '' AND unit != ''")
-    )
-    links = materialize(links.distinct(), "vehicle-units")
+    links = materialize(_unit_sightings(messages).selectExpr("vehicle_name AS node", "unit").distinct(), "links")
     # Linking a unit's vehicles to the first of them connects them without pairing them all.
     owners = links.groupBy("unit").agg(F.min("node").alias("owner"))
     owned = materialize(balanced_join(links, owners, ["unit"], spread_by=["node"]).drop("unit"), "unit-owners")
@@ -107,6 +101,21 @@ def identity_groups(messages: DataFrame) -> DataFrame:
     return balanced_join(members, groups, ["component"], spread_by=["vehicle_name"]).drop("component", "units")
 
 
+def unit_moves(messages: DataFrame) -> DataFrame:
+    """Each time that an on-board unit reports from another vehicle than it last did, by event time."""
+    sightings = materialize(_unit_sightings(messages).dropna().distinct(), "unit-sightings")
+
+    def last_sighting(in_order: WindowSpec) -> dict[str, Column]:
+        return {"from_vehicle": F.lag("vehicle_name").over(in_order), "last_seen_at": F.lag("time").over(in_order)}
+
+    return (
+        OrderedGroups(sightings, ["unit"], ["time", "vehicle_name"])
+        .with_neighbours(last_sighting, before=1)
+        .where("from_vehicle != vehicle_name")
+        .selectExpr("unit AS vid", "from_vehicle", "last_seen_at", "vehicle_name AS to_vehicle", "time AS moved_at")
+    )
+
+
 def driving_profiles(messages: DataFrame, profiles: int = 3) -> DataFrame:
     """Cluster the vehicles by mean speed and share of standing still; ``cluster_no`` rises with speed.
 
@@ -129,6 +138,16 @@ def driving_profiles(messages: DataFrame, profiles: int = 3) -> DataFrame:
     return clustered.select("vehicle_name", *features, cluster_no.cast("int").alias("cluster_no"))
 
 
+def _unit_sightings(messages: DataFrame) -> DataFrame:
+    schema = f"vehicleName string, collectionEventTime bigint, dimensions struct<{quote(UNIT_DIMENSION)}: string>"
+    sightings = parse_json(messages, "msg_value", schema).select(
+        F.col("vehicleName").alias("vehicle_name"),
+        field("dimensions", UNIT_DIMENSION).alias("unit"),
+        from_epoch_millis(F.col("collectionEventTime")).alias("time"),
+    )
+    return sightings.where("vehicle_name != '' AND unit != ''")
+
+
 def _plausible_speeds(messages: DataFrame) -> DataFrame:
     samples = parse_samples(messages, [SPEED])
     return samples.where(f"vehicle_name IS NOT NULL AND value_number BETWEEN 0 AND {MAX_SPEED_KMH}")

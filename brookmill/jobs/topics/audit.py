@@ -1,11 +1,14 @@
-"""Health reports on a captured topic. They read only the envelope, never the payloads."""
+"""Health reports on captured topics."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from brookmill.functions.json import is_json_object
+from brookmill.functions.labels import first_label
 from brookmill.functions.text import utf8_text
+from brookmill.functions.times import utc_day
 from brookmill.operators.latest import count_copies
 from brookmill.operators.ordered import OrderedGroups
 from brookmill.operators.ranking import top_rows
@@ -45,3 +48,29 @@ def key_skew(messages: DataFrame, limit: int = 20) -> DataFrame:
     ranked = top_rows(key_shares(messages, ["msg_key"]), [F.desc("row_count"), "msg_key"], limit, "key_rank")
     key_text = utf8_text(F.col("msg_key")).alias("key_text")
     return ranked.select("key_rank", key_text, "row_count", "row_share", "times_mean")
+
+
+def payload_health(messages: DataFrame) -> DataFrame:
+    """Per JSON topic and day, how many payloads are readable and what is wrong with the others.
+
+    Each row names one message of its kind, to replay and look at.
+    """
+    payload = F.col("msg_value")
+    state = first_label(
+        {
+            "missing": payload.isNull(),
+            "empty": F.octet_length(payload) == 0,
+            "readable": is_json_object(payload),
+            "not_utf8": utf8_text(payload).isNull(),
+            "broken_object": utf8_text(payload).rlike(r"\A\s*\{"),
+        },
+        otherwise="not_object",
+    )
+    whole_day = F.sum("row_count").over(Window.partitionBy("topic", "msg_day"))
+    return (
+        messages.groupBy("topic", utc_day(F.col("msg_timestamp")).alias("msg_day"), state.alias("payload_state"))
+        .agg(F.count("*").alias("row_count"), F.min(F.struct(*MESSAGE_ID)).alias("example"))
+        .withColumn("row_share", F.col("row_count") / whole_day)
+        .selectExpr("*", "example.msg_partition AS example_partition", "example.msg_offset AS example_offset")
+        .drop("example")
+    )

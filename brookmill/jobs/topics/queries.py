@@ -50,3 +50,9 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty heaviest keys of the telemetry topic."""
     return audit.key_skew(load_table(spark, data_dir, "telemetry_messages"))
+
+
+def topic_payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many telemetry, viewing and sensor payloads are unreadable each day, and why."""
+    tables = (load_table(spark, data_dir, f"{name}_messages") for name in ("telemetry", "viewing", "sensor"))
+    return audit.payload_health(functools.reduce(DataFrame.unionByName, tables))

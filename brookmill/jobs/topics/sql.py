@@ -1,6 +1,6 @@
 """What the topic queries return, as DuckDB SQL."""
 
-from brookmill.jobs.sql_parts import utc
+from brookmill.jobs.sql_parts import utc, with_payload
 from brookmill.sources.dataset import MESSAGE_TABLES
 
 RELAYED_MESSAGES = """
@@ -39,3 +39,15 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, msg_key NULLS FIRST)::INTEGER
        try(decode(msg_key)) AS key_text, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS row_share,
        count(*) / avg(count(*)) OVER () AS times_mean
 FROM telemetry_messages GROUP BY msg_key QUALIFY key_rank <= 20"""
+
+_JSON_TOPICS = "(FROM telemetry_messages UNION ALL FROM viewing_messages UNION ALL FROM sensor_messages)"
+
+PAYLOAD_HEALTH = f"""
+SELECT topic, {utc("msg_timestamp")}::DATE AS msg_day,
+       CASE WHEN msg_value IS NULL THEN 'missing' WHEN t IS NULL THEN 'not_utf8' WHEN t = '' THEN 'empty'
+            WHEN j IS NOT NULL THEN 'readable' WHEN ltrim(t) LIKE '{{%' THEN 'broken_object'
+            ELSE 'not_object' END AS payload_state,
+       count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY topic, msg_day) AS row_share,
+       min(msg_partition) AS example_partition,
+       first(msg_offset ORDER BY msg_partition, msg_offset) AS example_offset
+FROM {with_payload(_JSON_TOPICS)} GROUP BY topic, msg_day, payload_state"""

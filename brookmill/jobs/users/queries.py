@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brookmill.functions.text import lower_hex
 from brookmill.jobs.users import records
 from brookmill.operators.evolution import schema_drift
 from brookmill.plans.sizes import on_all_cores
 from brookmill.sources.dataset import captured_topic, load_table
-from brookmill.sources.topics import MESSAGE_ID
+from brookmill.sources.topics import MESSAGE_ID, FolderTopic
 from brookmill.storage import scratch_path
 
 
@@ -24,6 +25,14 @@ def user_avro_new_reads_old(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.read_avro_as(_messages(spark, data_dir, "user_avro"), registry, reader_version=2)
 
 
+def user_avro_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all Avro records that version 2 can read under that version, and return them in hexadecimal."""
+    work = scratch_path(spark, "avro-migration")
+    registry, target = load_table(spark, data_dir, "user_schemas"), FolderTopic(f"{work}/out", "user_avro_v2")
+    records.migrate_avro(_messages(spark, data_dir, "user_avro"), registry, 2, target, f"{work}/quarantine")
+    return target.read(spark).select(lower_hex("msg_value").alias("value_hex"))
+
+
 def user_json_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON records of all versions under one reader schema with defaults."""
     return records.conform_json(_messages(spark, data_dir, "user_json"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from brookmill.formats.avro import decode_versioned_avro, load_versions
+from brookmill.formats.avro import AvroSchema, decode_versioned_avro, encode_versioned_avro, load_versions
 from brookmill.operators.contracts import Contract, check_contract
 from brookmill.operators.evolution import conform
-from brookmill.sources.topics import ENVELOPE, MESSAGE_ID
+from brookmill.operators.payloads import payload_only_where
+from brookmill.plans.stages import cached
+from brookmill.sinks.files import write_files
+from brookmill.sources.topics import ENVELOPE, MESSAGE_ID, Topic
 
 VERSION_FIELD = "schemaVersion"
 READER_SCHEMA = "name string, age int, email string, country string"
@@ -20,9 +25,20 @@ CHECKED = f"{ENVELOPE}, reason string, outcome string"
 def read_avro_as(messages: DataFrame, registry: DataFrame, reader_version: int) -> DataFrame:
     """Decode versioned Avro messages as a consumer of ``reader_version`` sees them, each with a status."""
     versions = load_versions(registry)
-    if reader_version not in versions:
-        raise ValueError(f"schema version {reader_version} is not registered")
-    return decode_versioned_avro(messages, versions, versions[reader_version], keep=MESSAGE_ID)
+    return decode_versioned_avro(messages, versions, _registered(versions, reader_version), keep=MESSAGE_ID)
+
+
+def migrate_avro(messages: DataFrame, registry: DataFrame, version: int, target: Topic, quarantine: str) -> None:
+    """Publish Avro messages of mixed versions again under one version, so that the others can be retired.
+
+    Messages that this version cannot read are appended to ``quarantine`` with their status.
+    """
+    versions = load_versions(registry)
+    schema = _registered(versions, version)
+    decoded = decode_versioned_avro(messages, versions, schema, keep=messages.columns)
+    with cached(payload_only_where(decoded, "status != 'ok'")) as records:
+        write_files(records.where("status != 'ok'").select(*messages.columns, "status"), quarantine, mode="append")
+        target.publish(records.where("status = 'ok'").withColumn("msg_value", encode_versioned_avro(schema, version)))
 
 
 def conform_json(messages: DataFrame) -> DataFrame:
@@ -38,3 +54,9 @@ def split_by_contract(messages: DataFrame, output: str, contract: Contract = USE
     checked = check_contract(messages, "msg_value", contract)
     sorted_out = checked.selectExpr("*", "if(reason IS NULL, 'valid', 'quarantine') AS outcome")
     sorted_out.write.partitionBy("outcome").parquet(output)
+
+
+def _registered(versions: Mapping[int, AvroSchema], version: int) -> AvroSchema:
+    if version not in versions:
+        raise ValueError(f"schema version {version} is not registered")
+    return versions[version]

@@ -88,7 +88,8 @@ def schema_drift(rows: DataFrame, payload: str, version_field: str) -> DataFrame
         .where("later_version IS NOT NULL")
         .selectExpr("later_version AS schema_version", "field_name", "field_kind AS earlier_kind")
     )
-    compared = balanced_join(fields.join(inherited, ["schema_version", "field_name"], "full"), versions, ["schema_version"])
+    side_by_side = fields.join(inherited, ["schema_version", "field_name"], "full")
+    compared = balanced_join(side_by_side, versions, ["schema_version"], keys_like=fields)
     change = first_label(
         {
             "initial": F.isnull("earlier_version"),

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.functions.names import field
+from brookmill.functions.names import field, quote
 
 
 def project(rows: DataFrame, columns: str) -> DataFrame:
@@ -40,6 +40,12 @@ def promote_entries(rows: DataFrame, map_column: str, entries: Mapping[str, str]
     return rows.withColumns({name: F.try_element_at(source, F.lit(key)) for name, key in entries.items()})
 
 
+def empty_as_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn empty text into null in those of the columns that hold text."""
+    texts = [name for name, kind in rows.dtypes if name in columns and kind == "string"]
+    return rows.withColumns({name: F.expr(f"nullif({quote(name)}, '')") for name in texts}) if texts else rows
+
+
 def stamp(rows: DataFrame, name: str, now: datetime | None = None) -> DataFrame:
     """Add the processing time, which is the same for all rows of a batch."""
     return rows.withColumn(name, F.current_timestamp() if now is None else F.lit(now))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brookmill.functions.names import as_type, field, quote
 from brookmill.operators.joins import equi_join
 from brookmill.operators.latest import latest_per_key
+from brookmill.operators.reshape import empty_as_null
 from brookmill.plans.stages import cached
 from brookmill.sinks.partitioned import Partition, PartitionedTable
 
@@ -83,7 +84,7 @@ class KeyedTable(PartitionedTable):
 
     def _accepted(self, batch: DataFrame) -> DataFrame:
         rows = self._stored_columns(batch).where(~lacks_key(self.keys, self.allow_empty_keys))
-        return self._empty_as_null(rows).withColumn("_incoming", F.lit(True))
+        return empty_as_null(rows, self.partition_by).withColumn("_incoming", F.lit(True))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         # The hash settles remaining ties the same way in every run. Spark cannot hash maps or variants.

@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from brookmill.functions.names import Schema, as_type, quote
 from brookmill.operators.joins import equi_join
+from brookmill.operators.reshape import empty_as_null
 from brookmill.plans.stages import saved_stage
 from brookmill.sinks.files import DEFAULT_FILE_BYTES, write_files
 from brookmill.storage import Location, WorkFolder
@@ -50,14 +50,14 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
-        self._write(self._empty_as_null(rows), "overwrite")
+        self._write(rows, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self._empty_as_null(rows), "append")
+        self._write(rows, "append")
 
     def unseen(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``batch`` whose ``keys`` are not yet in their partition. Null equals null."""
-        batch = self._empty_as_null(batch)
+        batch = empty_as_null(batch, self.partition_by)
         folders = self._stored_folders(batch.sparkSession, self._partitions_of(batch))
         if not folders:
             return batch
@@ -78,7 +78,7 @@ class PartitionedTable:
         """
         spark = batch.sparkSession
         self._finish_interrupted(spark)
-        batch = self._empty_as_null(batch)
+        batch = empty_as_null(batch, self.partition_by)
         partitions = self._partitions_of(batch)
         if not partitions or (batch_name and batch_name == self._last_batch(spark)):
             return partitions
@@ -126,20 +126,12 @@ class PartitionedTable:
         return rows.selectExpr(*map(quote, as_type(self.schema).names))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        write_files(
-            self._stored_columns(rows), self.path, self.partition_by, mode=mode, target_bytes=self.target_bytes
-        )
+        write_files(self._stored_columns(rows), self.path, self.partition_by, mode=mode, target_bytes=self.target_bytes)
 
     def _stored_columns(self, rows: DataFrame) -> DataFrame:
         schema = as_type(self.schema).toNullable()
         return rows.selectExpr(*map(quote, schema.names)).to(schema)
 
-    def _empty_as_null(self, rows: DataFrame) -> DataFrame:
-        texts = {name for name in self.partition_by if isinstance(rows.schema[name].dataType, T.StringType)}
-        return rows.selectExpr(
-            *(f"nullif({quote(name)}, '') AS {quote(name)}" if name in texts else quote(name) for name in rows.columns)
-        )
-
     def _require_columns(self, names: Sequence[str]) -> None:
         missing = [name for name in names if name not in as_type(self.schema).names]
         if missing:

@@ -220,15 +220,17 @@ class _Builder(random.Random):
                 Tags=self.choice([[], [1], None]),
                 Owner=self.choice([{}, {"a": 1}]),
             )
-            return self.mostly(json.dumps(record, ensure_ascii=False), "", "  ", '{"City": "cu', "[]", '[{"Zipcode": 1}]')
+            odd_lines = ["", "  ", '{"City": "cu', "[]", '[{"Zipcode": 1}]']
+            return self.mostly(json.dumps(record, ensure_ascii=False), *odd_lines)
 
         def staff() -> str:
             number = self.mostly("12", "", "+3", "-4", " 5", "1.5", "n/a", "2147483648")
             fields = [number, self.choice(TEXTS), "", ' "b" ', "1990", number, "F", "100", "surplus"]
             return self.mostly("\t".join(fields[: self.mostly(8, 1, 7, 9)]), "", "\t\t", "  ")
 
+        people = ["a,1", '"b, c",2', '"d \\"e\\"",3', " f , 4", ",5", "g,", "h", "i,6,7", ",", ""]
         lines = {
-            "people": lambda: self.choice(["a,1", '"b, c",2', '"d \\"e\\"",3', " f , 4", ",5", "g,", "h", "i,6,7", ",", ""]),
+            "people": lambda: self.choice(people),
             "zipcodes": zipcode,
             "staff": staff,
             "words": lambda: " ".join(self.skewed("the", [*TEXTS, "a\tb", "a b"]) for _ in range(self.randrange(6))),
@@ -286,7 +288,8 @@ class _Builder(random.Random):
 
     def purchases(self) -> list[tuple]:
         def purchase(number: int) -> tuple:
-            day = self.choice([date(2023, 12, 25), date(2024, 2, 25), date(2024, 10, 20)]) + timedelta(self.randrange(14))
+            season = self.choice([date(2023, 12, 25), date(2024, 2, 25), date(2024, 10, 20)])
+            day = season + timedelta(self.randrange(14))
             return (
                 number,
                 self.skewed(1, [None, *range(2, 150)]),

@@ -8,7 +8,8 @@ from tests.support import assert_rows, deliver, frame, message
 
 def test_every_command_explains_itself(capsys):
     parser = cli.build_parser()
-    for command in [[], ["query"], *([name] for name in cli.JOBS), *(["query", name] for name in cli.ready_made_queries())]:
+    queries = [["query", name] for name in cli.ready_made_queries()]
+    for command in [[], ["query"], *([name] for name in cli.JOBS), *queries]:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*command, "--help"])
         assert "usage: brookmill" in capsys.readouterr().out
@@ -30,7 +31,7 @@ def test_a_failed_stream_ends_the_command_with_its_name(spark, tmp_path):
 
 def test_tables_and_column_lists_are_options(spark, tmp_path, capsys):
     frame(spark, [(1, "a", 1), (1, "a", 42)], "id int, part string, version int").write.parquet(str(tmp_path / "in"))
-    paths = [f"--{name}={tmp_path}/{folder}" for name, folder in [("records", "in"), ("location", "t"), ("rejects", "r")]]
+    paths = [f"--records={tmp_path}/in", f"--location={tmp_path}/table", f"--rejects={tmp_path}/rejects"]
     cli.main(["load-records", *paths, "--keys", "id", "--partition-by", "part", "--order-by", "version", "id"])
     assert "|  1|   a|     42|" in capsys.readouterr().out
 

@@ -31,7 +31,8 @@ def test_viewer_estimates_are_close(spark, data_dir):
 
 
 def test_signal_quantiles_occur_and_are_close_in_rank(spark, data_dir):
-    every_value = f"{SAMPLES} SELECT signal_name, list(value_number) FROM samples WHERE value_number NOT NULL GROUP BY 1"
+    every_value = f"""{SAMPLES}
+        SELECT signal_name, list(value_number) FROM samples WHERE value_number NOT NULL GROUP BY 1"""
     values = {name: np.array(numbers) for name, numbers in rows_of(run_sql(every_value, data_dir))}
     found = rows_of(telemetry.approx_signal_quantiles(spark, data_dir))
     assert {row[0]: row[1] for row in found} == {name: len(numbers) for name, numbers in values.items()}

@@ -17,6 +17,7 @@ from brookmill.jobs.people.merge import merge_people
 from brookmill.jobs.users import queries as users
 from brookmill.sources.topics import ENVELOPE
 from tests import wire
+from tests.odd_tables import USER_SCHEMAS
 from tests.support import assert_rows, frame, message, messages, rows_of, run_sql
 
 VALUES = {
@@ -57,7 +58,9 @@ def test_damaged_avro_payloads_do_not_disturb_their_neighbours():
     whole = wire.avro_record(fields, {"a": -(2**63), "b": "Ωmega", "c": 2**31 - 1, "d": True, "e": b"xy"})
     chance = random.Random(2)
     cuts = [chance.randrange(len(whole)) for _ in range(20_000)]
-    payloads = [whole[:at] + chance.randbytes(chance.randint(0, 2)) + whole[at + chance.choice([1, 99]) :] for at in cuts]
+    payloads = [
+        whole[:at] + chance.randbytes(chance.randint(0, 2)) + whole[at + chance.choice([1, 99]) :] for at in cuts
+    ]
     assert decoded_records(pa.array(payloads), fields) == [wire.read_avro(fields, payload) for payload in payloads]
 
 
@@ -143,7 +146,8 @@ DECODERS = {
 
 
 def payloads_of(data_dir, table, topic):
-    return rows_of(run_sql(f"SELECT msg_partition, msg_offset, msg_value FROM {table} WHERE topic = '{topic}'", data_dir))
+    sql = f"SELECT msg_partition, msg_offset, msg_value FROM {table} WHERE topic = '{topic}'"
+    return rows_of(run_sql(sql, data_dir))
 
 
 @pytest.mark.parametrize(
@@ -161,7 +165,8 @@ def test_encoding_a_topic(spark, data_dir, query, kinds, encode):
 
 
 @pytest.mark.parametrize(
-    ("query", "topic"), [(people.person_avro_to_rows, "person_avro"), (people.person_protobuf_to_rows, "person_protobuf")]
+    ("query", "topic"),
+    [(people.person_avro_to_rows, "person_avro"), (people.person_protobuf_to_rows, "person_protobuf")],
 )
 def test_decoding_a_topic(spark, data_dir, query, topic):
     expected = []
@@ -221,3 +226,9 @@ def test_reading_mixed_versions(spark, data_dir, query, wanted):
         version, status, record = read(payload)
         expected.append((partition, offset, version, status, *map(record.get, wanted)))
     assert_rows(query(spark, data_dir), expected)
+
+
+def test_migration_rewrites_exactly_the_readable_records(spark, data_dir):
+    readable = users.user_avro_new_reads_old(spark, data_dir).where("status = 'ok'").toArrow().to_pylist()
+    expected = [("0000000002" + wire.avro_record(USER_SCHEMAS[2], user).hex(),) for user in readable]
+    assert_rows(users.user_avro_migrate(spark, data_dir), expected)

@@ -43,6 +43,7 @@ STATEMENTS = {
     telemetry.vehicle_trips: telemetry_sql.TRIPS,
     telemetry.speed_with_last_charge: telemetry_sql.SPEED_WITH_CHARGE,
     telemetry.vehicle_identity_groups: telemetry_sql.IDENTITY_GROUPS,
+    telemetry.vehicle_unit_moves: telemetry_sql.UNIT_MOVES,
     sensors.sensor_ingest_by_day: sensors_sql.READINGS_BY_DAY,
     sensors.sensor_validate_stream: sensors_sql.VERDICTS,
     sensors.stream_sensor_hourly: sensors_sql.HOURLY_MEANS,
@@ -57,6 +58,7 @@ STATEMENTS = {
     records.keyed_table_load: records_sql.LOADED_TABLE,
     records.keyed_table_upsert: records_sql.UPSERTED_TABLE,
     records.keyed_upsert_audit: records_sql.UPSERT_AUDIT,
+    records.record_version_history: records_sql.VERSION_HISTORY,
     commits.commits_per_employee_project: commits_sql.COMMITS_PER_PROJECT,
     commits.architect_commits: commits_sql.ARCHITECT_COMMITS,
     commits.commits_skewed_join: commits_sql.COMMITS_WITH_AUTHORS,
@@ -85,6 +87,7 @@ STATEMENTS = {
     topics.topics_archive_all: topics_sql.ARCHIVE_VOLUME,
     topics.topic_offset_audit: topics_sql.OFFSET_AUDIT,
     topics.telemetry_key_skew: topics_sql.KEY_SKEW,
+    topics.topic_payload_health: topics_sql.PAYLOAD_HEALTH,
     landing.top_words: landing_sql.TOP_WORDS,
 }
 

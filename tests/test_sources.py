@@ -40,7 +40,7 @@ def test_batch_writes_into_a_streams_folder_are_refused(spark, tmp_path):
 
 def test_topic_addresses():
     assert open_topic("s3a://bucket/t?name=a&max_files=2") == FolderTopic("s3a://bucket/t", "a", 2)
-    assert open_topic("kafka://a:1,b:2/t?maxOffsetsPerTrigger=5") == KafkaTopic("a:1,b:2", "t", {"maxOffsetsPerTrigger": "5"})
+    assert open_topic("kafka://a:1,b:2/t?minPartitions=5") == KafkaTopic("a:1,b:2", "t", {"minPartitions": "5"})
     with pytest.raises(ValueError, match="nmae"):
         open_topic("/folder?nmae=a")
 
@@ -50,7 +50,8 @@ def test_kafka_options_and_backlog():
     topic = KafkaTopic("broker:9092", "events", {"kafka.sasl.jaas.config": "made-up-secret"})
     options = topic.source_options({0: 5}, "latest")
     assert json.loads(options.pop("startingOffsets")) == {"events": {"0": 5}}
-    assert options == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "events", "endingOffsets": "latest", **topic.options}
+    assert options.pop("endingOffsets") == "latest"
+    assert options == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "events", **topic.options}
     assert topic.sink_options()["kafka.acks"] == "all"
     assert "made-up-secret" not in repr(topic)
     source = {"endOffset": {"events": {"0": 5}}, "latestOffset": {"events": {"0": 9, "1": 2}}}
@@ -66,16 +67,18 @@ def test_word_count_keeps_empty_words_case_and_tabs(spark, tmp_path, capsys):
 
 def test_delimited_lines_are_flagged_not_dropped(spark, tmp_path):
     (tmp_path / "rows.txt").write_text('1| "a" |1.5\n\n  \n||\n+2|b\nx|c|2\n3|d|3|more\n')
-    rows = load_delimited(spark, str(tmp_path / "rows.txt"), str(tmp_path / "out"), "n int, s string, d decimal(3,1)", "|")
+    rows = load_delimited(spark, f"{tmp_path}/rows.txt", f"{tmp_path}/out", "n int, s string, d decimal(3,1)", "|")
     whole = [(1, ' "a" ', Decimal("1.5"), False), (None, None, None, False)]
     assert_rows(rows, [*whole, (2, "b", None, True), (None, "c", Decimal("2.0"), True), (3, "d", Decimal("3.0"), True)])
 
 
 def test_json_schema_is_inferred_from_all_lines(spark, tmp_path):
-    lines = ['{"n": 1, "x": 1, "mixed": "", "a.b": true}', '{"n": 2, "x": 1.0, "mixed": 1, "never": null}', " ", '[{"n": 3}]']
+    lines = ['{"n": 1, "x": 1, "mixed": "", "a.b": true}', '{"n": 2, "x": 1.0, "mixed": 1, "never": null}']
+    lines += [" ", '[{"n": 3}]']
     (tmp_path / "rows.json").write_text("\n".join(lines))
     rows, profile = read_json_lines(spark, str(tmp_path))
-    fields = [("a.b", "boolean", 1), ("mixed", "string", 2), ("n", "bigint", 2), ("never", "string", 0), ("x", "double", 2)]
+    fields = [("a.b", "boolean", 1), ("mixed", "string", 2), ("n", "bigint", 2)]
+    fields += [("never", "string", 0), ("x", "double", 2)]
     assert_rows(profile, [*fields, ("_corrupt_record", "string", 1)])
     assert rows.dtypes == [item[:2] for item in fields]
     assert_rows(rows, [(True, "", 1, None, 1.0), (None, "1", 2, None, 1.0), (None,) * 5])

@@ -72,7 +72,8 @@ def rig(tmp_path, odd_dir):
 
 
 def test_viewing_ingest(spark, rig):
-    rig.run_roughly("viewing_messages", lambda: viewing.start_ingest(spark, rig.topic, rig.output, rig.checkpoint, DRAIN))
+    arguments = spark, rig.topic, rig.output, rig.checkpoint, DRAIN
+    rig.run_roughly("viewing_messages", lambda: viewing.start_ingest(*arguments))
     rig.expect(spark.read.parquet(rig.output), viewing_sql.LABELLED_EVENTS)
 
 
@@ -106,7 +107,8 @@ def test_telemetry_ingest_under_another_layout(spark, rig):
     )
     for offset, time in enumerate([5, 9, 7]):
         rig.deliver([message(offset, {"eventId": time, "collectionEventTime": time, "dimensions": {"unit": "u"}})])
-    await_all(telemetry_ingest.start_ingest(spark, rig.topic, "units.latest", rig.side, rig.checkpoint, rig.output, layout))
+    arguments = spark, rig.topic, "units.latest", rig.side, rig.checkpoint, rig.output
+    await_all(telemetry_ingest.start_ingest(*arguments, layout))
     assert_rows(spark.table("units.latest").select("vid", "event_id", "event_year"), [("u", "9", 1970)])
 
 
@@ -209,7 +211,8 @@ def test_csv_files_are_published_one_per_batch_and_once(spark, rig, tmp_path):
 def test_json_files_are_cut_to_the_declared_fields(spark, rig, tmp_path):
     folder, topic = tmp_path / "landing", FolderTopic(rig.output, "zipcodes")
     folder.mkdir()
-    for name, content in [("a", '{"Lat": 17.96, "Other": 1, "RecordNumber": 1, "Zipcode": "704"}\n\n'), ("b", '{"City": "cu')]:
+    contents = {"a": '{"Lat": 17.96, "Other": 1, "RecordNumber": 1, "Zipcode": "704"}\n\n', "b": '{"City": "cu'}
+    for name, content in contents.items():
         (folder / name).write_text(content)
         await_all(files.start_json_to_topic(spark, str(folder), topic, rig.checkpoint, DRAIN))
     published = topic.read(spark).select("msg_key", "msg_value")
@@ -230,8 +233,9 @@ def test_a_failing_stream_is_named_and_stops_the_others(spark, rig, tmp_path, ex
     if exists:
         (tmp_path / "side").mkdir()
         (tmp_path / "side" / "damaged.parquet").write_text("made up for the test: not a Parquet file")
+    sources = {"fine": rig.topic, "broken": FolderTopic(rig.side)}
     with pytest.raises(StreamFailed, match="stream broken"):
-        transport.archive_topics(spark, {"fine": rig.topic, "broken": FolderTopic(rig.side)}, rig.output, rig.checkpoint)
+        transport.archive_topics(spark, sources, rig.output, rig.checkpoint)
     assert not spark.streams.active
 
 

@@ -91,12 +91,15 @@ def test_a_partition_that_a_crash_removed_comes_back(spark, table, tmp_path, mon
     assert_rows(table.read(spark).select("id", "version"), [("a", 2), ("b", 1), ("c", 1), ("d", 1)])
 
 
-@pytest.mark.parametrize("step", ["sinks.partitioned.write_files", "storage.Location.write_bytes", "storage.WorkFolder.remove"])
+@pytest.mark.parametrize(
+    "step", ["sinks.partitioned.write_files", "storage.Location.write_bytes", "storage.WorkFolder.remove"]
+)
 def test_a_named_batch_is_added_once_wherever_it_was_interrupted(spark, tmp_path, monkeypatch, step):
     sums = PartitionedTable(path=str(tmp_path), schema="day int, n bigint", partition_by=["day"])
 
     def add(batch_name):
-        sums.merge(frame(spark, [(1, 1)], sums.schema), lambda rows: rows.groupBy("day").sum("n").toDF("day", "n"), batch_name)
+        batch = frame(spark, [(1, 1)], sums.schema)
+        sums.merge(batch, lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")), batch_name)
 
     add("first")
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
@@ -149,7 +152,8 @@ def test_a_backfill_keeps_the_files_of_other_months(spark, tmp_path):
 
 @pytest.fixture
 def one_large_day(spark):
-    return spark.range(0, 60_000, 1, 30).selectExpr("id", "sha2(string(id), 256) AS text", "if(id % 50 = 0, NULL, 1) AS day")
+    ids = spark.range(0, 60_000, 1, 30)
+    return ids.selectExpr("id", "sha2(string(id), 256) AS text", "if(id % 50 = 0, NULL, 1) AS day")
 
 
 def test_a_large_partition_is_written_as_several_files(one_large_day, spark, tmp_path):

@@ -101,7 +101,8 @@ def test_quantiles_are_the_values_at_their_exact_places(spark):
 
 def test_as_of_join_takes_the_latest_row_at_or_before(spark):
     left = frame(spark, [("a", time) for time in range(6)] + [("b", 9)], "key string, time int")
-    right = frame(spark, [("a", 1, "x"), ("a", 3, None), ("a", 5, "z"), ("c", 0, "y")], "key string, time int, v string")
+    values = [("a", 1, "x"), ("a", 3, None), ("a", 5, "z"), ("c", 0, "y")]
+    right = frame(spark, values, "key string, time int, value string")
     known = [(None, None), (1, "x"), (1, "x"), (3, None), (3, None), (5, "z")]
     expected = [("a", time, *row) for time, row in enumerate(known)] + [("b", 9, None, None)]
     assert_rows(as_of_join(left, right, ["key"], "time", right_time_as="since"), expected)

@@ -28,7 +28,9 @@ _WIRE_TYPES = {"int": 0, "double": 1, "string": 2}
 
 def avro_schema(fields: Fields) -> str:
     """A record schema in which unions that start with null default to it."""
-    declared = [{"name": name, "type": kind, **({"default": None} if kind[0] == "null" else {})} for name, kind in fields]
+    declared = [
+        {"name": name, "type": kind, **({"default": None} if kind[0] == "null" else {})} for name, kind in fields
+    ]
     return json.dumps({"type": "record", "name": "Test", "fields": declared})
 
 
