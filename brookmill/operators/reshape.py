@@ -13,7 +13,7 @@ from brookmill.functions.names import field, quote
 
 
 def project(rows: DataFrame, columns: str) -> DataFrame:
-    """Select a comma-separated list of SQL expressions, such as ``"id, round(pay / 12, 2) AS monthly"``."""
+    """Select a comma-separated list of SQL expressions, such as ``"id, coalesce(pay, 0) / 12 AS monthly"``."""
     return rows.selectExpr(f"struct({columns}) AS chosen").select("chosen.*")
 
 

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brookmill.session import scoped_settings
 from brookmill.storage import Location, scratch_path
 
 
@@ -31,7 +32,9 @@ def saved_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 @contextmanager
 def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Lost parts are recomputed from their source."""
-    rows.persist(level)
+    # Without this setting, even a tiny batch would be kept in as many parts as a shuffle has.
+    with scoped_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+        rows.persist(level)
     try:
         yield rows
     finally:

@@ -69,7 +69,8 @@ class KeyedTable(PartitionedTable):
             self.append(self._newest(incoming))
             return partitions
         version = F.struct(*map(field, self.order_by))
-        stored = self._read(spark, folders).select(*map(field, self._identity), version.alias("_stored"))
+        known = self._stored_matches(incoming, folders, self._identity)
+        stored = known.select(*map(field, self._identity), version.alias("_stored"))
         compared = equi_join(self._newest(incoming), stored, self._identity, "left", null_safe=self.partition_by)
         with cached(compared.where(F.isnull("_stored") | (version > F.col("_stored")))) as changes:
             has_updates = not changes.where("_stored IS NOT NULL").isEmpty()

@@ -62,8 +62,8 @@ class PartitionedTable:
         if not folders:
             return batch
         identity = list(dict.fromkeys([*keys, *self.partition_by]))
-        stored = self._read(batch.sparkSession, folders).select(*identity)
-        return equi_join(batch, stored, identity, "left_anti", null_safe=identity)
+        known = self._stored_matches(batch, folders, identity).select(*map(quote, identity))
+        return equi_join(batch, known, identity, "left_anti", null_safe=identity)
 
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_name: str | None = None
@@ -120,6 +120,11 @@ class PartitionedTable:
         folders = (f"{self.path}/{_folder_name(partition)}" for partition in partitions)
         return [folder for folder in folders if Location(spark, folder).exists()]
 
+    def _stored_matches(self, batch: DataFrame, folders: Sequence[str], identity: Sequence[str]) -> DataFrame:
+        """The stored rows that a batch mentions. If Spark finds the batch small, the stored rows are not shuffled."""
+        wanted = batch.select(*map(quote, identity)).distinct()
+        return equi_join(self._read(batch.sparkSession, folders), wanted, identity, "left_semi", null_safe=identity)
+
     def _read(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         reader = spark.read.schema(self.schema)
         rows = reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from brookmill.operators.ordered import OrderedGroups
 from brookmill.plans.sizes import has_too_few_files
-from brookmill.sinks.files import isolated_writer
+from brookmill.sinks.files import MIB, isolated_writer
 from brookmill.storage import Location
 
 ENVELOPE = (
@@ -24,6 +24,10 @@ ENVELOPE = (
 )
 MESSAGE_ID = ("msg_partition", "msg_offset")
 
+# By default a backlog is worked off in micro-batches that the executors can keep at hand.
+BATCH_BYTES_PER_CORE = 256 * MIB
+BATCH_MESSAGES_PER_CORE = 2_000_000
+
 # Messages that were published without partition and offset form a lane of their own, ordered by time.
 _LANE = "coalesce(msg_partition, -1)"
 _POSITION = "coalesce(msg_offset, unix_micros(msg_timestamp))"
@@ -87,10 +91,12 @@ class FolderTopic(Topic):
         folder, _, file = self.path.rpartition("/")
         is_file = Location(spark, self.path).is_file()
         pattern = f"{folder or '.'}/{{{file}}}" if is_file else self.path
-        limits = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
+        cores = spark.sparkContext.defaultParallelism
+        by_size = {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
+        limits = {"maxFilesPerTrigger": self.max_files} if self.max_files else by_size
         messages = self._own(spark.readStream.schema(ENVELOPE).options(**limits).parquet(pattern))
         if is_file and has_too_few_files(self.read(spark)):
-            messages = messages.repartition(spark.sparkContext.defaultParallelism)
+            messages = messages.repartition(cores)
         if start == "earliest":
             return messages
         if start != "latest" or checkpoint is None:
@@ -151,7 +157,8 @@ class KafkaTopic(Topic):
     """A topic behind Spark's Kafka connector, which must be on the class path.
 
     ``options`` go to the connector unchanged, for example ``kafka.security.protocol`` or
-    ``maxOffsetsPerTrigger``. They may hold secrets and are never printed.
+    ``maxOffsetsPerTrigger``. They may hold secrets and are never printed. Offsets to read between must be given
+    for every partition of the topic.
     """
 
     servers: str
@@ -163,7 +170,9 @@ class KafkaTopic(Topic):
         return _from_kafka(spark.read.format("kafka").options(**options).load())
 
     def stream(self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None) -> DataFrame:
-        return _from_kafka(spark.readStream.format("kafka").options(**self.source_options(start)).load())
+        limit = spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE
+        options = {"maxOffsetsPerTrigger": limit, **self.source_options(start)}
+        return _from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         _to_kafka(messages).write.format("kafka").options(**self.sink_options()).save()

@@ -10,6 +10,7 @@ from brookmill.jobs.telemetry import queries as telemetry
 from brookmill.jobs.topics import queries as topics
 from brookmill.jobs.users import queries as users
 from brookmill.jobs.viewing import queries as viewing
+from brookmill.plans.sizes import on_all_cores
 from brookmill.sinks.catalog import write_bucketed
 from tests.support import physical_plan
 
@@ -55,3 +56,11 @@ def test_bucketed_tables_join_without_a_shuffle(spark):
         assert len(spark.table(name).inputFiles()) == 4
     joined = spark.table("bucketed_left").join(spark.table("bucketed_right"), "id")
     assert "Exchange" not in physical_plan(joined) and joined.count() == 100
+
+
+def test_only_a_few_mid_sized_files_are_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for name, rows, files in [("tiny", 10, 1), ("single", 100_000, 1), ("many", 100_000 * cores, cores)]:
+        spark.range(0, rows, 1, files).selectExpr("md5(string(id))").write.parquet(str(tmp_path / name))
+        plan = physical_plan(on_all_cores(spark.read.parquet(str(tmp_path / name))))
+        assert ("Exchange" in plan) == (name == "single" and cores > 2)

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -22,11 +23,12 @@ from brookmill.jobs.topics import transport
 from brookmill.jobs.viewing import sql as viewing_sql
 from brookmill.jobs.viewing import streams as viewing
 from brookmill.operators.payloads import parse_json
+from brookmill.session import scoped_settings
 from brookmill.sources.dataset import load_table, table_path
 from brookmill.sources.topics import MESSAGE_ID, FolderTopic
 from brookmill.streaming.control import DRAIN, StreamFailed, await_all
 from brookmill.streaming.outputs import read_batches
-from tests.support import NOON, assert_matches_sql, assert_rows, deliver, message, rows_of
+from tests.support import NOON, assert_matches_sql, assert_rows, data_files, deliver, message, rows_of
 
 
 @dataclass
@@ -131,6 +133,17 @@ def test_sensor_ingest(spark, rig):
     rig.expect(spark.table("plant.readings"), sensor_sql.READINGS_BY_DAY)
 
 
+def test_a_busy_day_is_streamed_into_several_files(spark, rig, tmp_path):
+    for file in range(4):
+        readings = ({"timestamp": "2024-03-01 12:00:00", "yaw": f"{file}-{no}"} for no in range(5000))
+        rig.deliver([message(0, {}), *(message(1, reading) for reading in readings)])
+    arguments = spark, FolderTopic(rig.topic.path), "busy.readings", rig.checkpoint, DRAIN, rig.output
+    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": 4}):
+        await_all(sensor_ingest.start_ingest(*arguments, target_bytes=50_000))
+    days = Counter(file.parent.name for file in data_files(tmp_path / "out"))
+    assert days["reading_day=2024-03-01"] > 1 == days["reading_day=__HIVE_DEFAULT_PARTITION__"]
+
+
 def test_sensor_validation(spark, rig):
     arguments = spark, rig.topic, rig.output, rig.side, rig.checkpoint, DRAIN
     rig.run_roughly("sensor_messages", lambda: sensor_ingest.start_validation(*arguments))
