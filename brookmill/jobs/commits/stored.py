@@ -1,4 +1,4 @@
-"""Commit reports that go through stored tables: bucketed ones, and a stage that survives a failure."""
+"""Commit reports that go through stored tables: bucketed ones, a folder tree, and a stage that survives a failure."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from brookmill.plans.stages import saved_stage
 from brookmill.session import shuffle_partitions
 from brookmill.sinks.catalog import create_database, identifier, write_bucketed
 from brookmill.sources.dataset import SCHEMAS
+from brookmill.sources.parquet import read_tree
 
 
 def store_bucketed(
@@ -51,6 +52,15 @@ def bucketed_role_totals(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+def totals_per_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and changed lines in each folder of a commit log that is filed in a tree of any shape."""
+    return (
+        read_tree(spark, root, SCHEMAS["employee_commits"])
+        .groupBy("folder_path")
+        .agg(F.count("*").alias("row_count"), F.expr("sum(coalesce(lines_changed, 0)) AS total_lines"))
+    )
+
+
 def save_commits_with_roles(spark: SparkSession, commits: str, employees: str, stage: str) -> DataFrame:
     """The costly first stage of :func:`monthly_role_report`. The inputs are not opened if it is already saved."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.functions.labels import first_label
+from brookmill.functions.names import field
 from brookmill.functions.text import plain_number
 from brookmill.functions.times import utc_hour
 from brookmill.jobs.telemetry.uploads import parse_samples, parse_signals, without_redeliveries
@@ -39,13 +40,10 @@ def wide_table(messages: DataFrame, numbers: Sequence[str], texts: Sequence[str]
         return F.array_max(ranked)["value"]
 
     chosen = [*numbers, *texts]
-    latest = parse_signals(messages, chosen).select(
-        *MESSAGE_ID, "vehicle_name", "tenant_id", *(latest_value(name).alias(name.lower()) for name in chosen)
-    )
-    # The few chosen values are far smaller than the payload, so redeliveries are dropped last.
-    rows = sanitize_names(latest).distinct()
-    numeric = rows.columns[-len(chosen) :][: len(numbers)]
-    return rows.withColumns({name: plain_number(F.col(name)) for name in numeric})
+    latest = parse_signals(messages, chosen).withColumns({name.lower(): latest_value(name) for name in chosen})
+    # The few chosen values are far smaller than the payload, so redeliveries are dropped only now.
+    rows = latest.drop("signals").distinct()
+    return sanitize_names(rows.withColumns({name.lower(): plain_number(field(name.lower())) for name in numbers}))
 
 
 def hourly_statistics(messages: DataFrame) -> DataFrame:

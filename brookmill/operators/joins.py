@@ -14,6 +14,7 @@ from brookmill.operators.skew import is_among, key_hash, planning_sample
 from brookmill.plans.sizes import broadcast_limit, estimated_bytes, measured_bytes
 from brookmill.session import shuffle_partitions
 
+MAX_LOOKUP_BYTES = 32 * 2**20
 SAMPLES_PER_TASK = 200
 # A key is hot from this fraction of a task's fair share, and is cut into pieces of about that size.
 HOT_TASK_FRACTION = 0.25
@@ -99,16 +100,14 @@ def lookup_join(
     how: str = "inner",
     *,
     null_safe: Sequence[str] = (),
-    max_bytes: int | None = None,
+    max_bytes: int = MAX_LOOKUP_BYTES,
     **salting: Unpack[Salting],
 ) -> DataFrame:
     """Broadcast ``right`` if it measures at most ``max_bytes``; otherwise fall back to :func:`salted_join`.
 
-    The default limit is the session's broadcast threshold. Measuring pays off where the optimizer's estimate is
-    far too high, as after a selective filter or an aggregation.
+    Measuring pays off where the optimizer's estimate is far too high, as after a selective filter or an aggregation.
     """
-    limit = broadcast_limit(left.sparkSession) if max_bytes is None else max_bytes
-    if limit >= 0 and measured_bytes(right) <= limit:
+    if measured_bytes(right) <= max_bytes:
         return equi_join(left, F.broadcast(right), on, how, null_safe=null_safe)
     return salted_join(left, right, on, how, null_safe=null_safe, **salting)
 

@@ -62,4 +62,5 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: M
         F.min(F.when(F.expr(f"_through * {q.denominator} >= _size * {q.numerator}"), F.col(value))).alias(name)
         for name, q in quantiles.items()
     ]
-    return lookup_join(cumulative, sizes, by, null_safe=by).groupBy(*by).agg(*first_reaching)
+    sized = lookup_join(cumulative, sizes, by, null_safe=by, spread_by=[value], keys_like=counts)
+    return sized.groupBy(*by).agg(*first_reaching)

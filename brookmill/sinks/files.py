@@ -24,6 +24,7 @@ def file_size_settings(target_bytes: int, partitioned: bool) -> dict[str, object
     """
     return {
         "spark.sql.adaptive.enabled": True,
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": True,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_bytes,
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": partitioned,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,

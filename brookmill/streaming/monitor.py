@@ -42,6 +42,7 @@ class BacklogMonitor:
         self._interval_ms = spark.sql(length, [interval]).first()[0]
         so_far = self.read().selectExpr("coalesce(max(batch_id), -1)", "coalesce(sum(input_rows), 0)")
         self._last_batch, self._rows_read = so_far.first()
+        self._last_report = None
 
     def read(self) -> DataFrame:
         paths = [self._log] if Location(self._spark, self._log).exists() else []
@@ -56,6 +57,10 @@ class BacklogMonitor:
 
     def record(self, stream: StreamingQuery) -> None:
         """Append the batches that have finished since the last call."""
+        latest = stream.lastProgress
+        if latest is None or latest.timestamp == self._last_report:
+            return
+        self._last_report = latest.timestamp
         entries = []
         for progress in (json.loads(report.json) for report in stream.recentProgress):
             # An idle stream also reports, under the number of the batch that it has not run yet.

@@ -61,7 +61,7 @@ def test_null_matches_null_only_where_asked(spark):
 def test_a_lookup_is_broadcast_only_within_its_limit(facts, details):
     small, large = (lookup_join(facts, details, ["key"], max_bytes=limit) for limit in (10_000, 100))
     assert "BroadcastHashJoin" in physical_plan(small)
-    assert "Broadcast" not in physical_plan(large) + physical_plan(lookup_join(facts, details, ["key"]))
+    assert "Broadcast" not in physical_plan(large)
     assert_rows(small, rows_of(large))
 
 
