@@ -7,6 +7,7 @@ import dataclasses
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -129,6 +130,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("brookmill").setLevel(logging.INFO)
     result = _call(options["function"], options, get_session())
     if isinstance(result, StreamingQuery):
         try:

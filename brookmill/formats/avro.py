@@ -1,7 +1,7 @@
 """Avro messages to typed columns and back, on tables and streams.
 
 Records are flat: each field is a primitive type or its union with null. No connector jar is needed, only the
-payload column leaves the JVM, and a payload that cannot be decoded is flagged instead of failing the job.
+payload column leaves the JVM, and a payload that cannot be decoded does not fail the job.
 """
 
 from __future__ import annotations
@@ -84,15 +84,9 @@ def encode_versioned_avro(schema: AvroSchema, version: int) -> Column:
     return F.concat(F.lit(b"\0" + version.to_bytes(4, "big")), encode_avro(schema))
 
 
-def decode_avro(messages: DataFrame, schema: AvroSchema, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, the fields of the bare record in ``msg_value``, and ``is_corrupt``.
-
-    Null and corrupt payloads give null fields. Bytes after a whole record are ignored.
-    """
-    record = _resolved_record(F.lit(0), F.col("msg_value"), {0: schema}, schema)
-    return with_column_once(messages, "_record", record).select(
-        *keep, "_record.*", F.expr("_record IS NULL AND msg_value IS NOT NULL AS is_corrupt")
-    )
+def decode_avro(payload: Column, schema: AvroSchema) -> Column:
+    """A bare record as a struct; null where it cannot be decoded. Bytes after a whole record are ignored."""
+    return _resolved_record(F.lit(0), payload, {0: schema}, schema)
 
 
 def decode_versioned_avro(

@@ -1,24 +1,23 @@
 """Protobuf messages to typed columns and back, on tables and streams.
 
 Messages are flat: each field is a single scalar. The ``protobuf`` Python package does the coding, batch by batch on
-the executors, so no connector jar is needed. A broken payload is flagged instead of failing the job.
+the executors, so no connector jar is needed. A broken payload does not fail the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.resources.abc import Traversable
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from brookmill.functions.names import field
-from brookmill.plans.stages import with_column_once
 from brookmill.storage import read_definition
 
 try:
@@ -87,40 +86,33 @@ def encode_protobuf(message_type: MessageType) -> Column:
     names = schema.names
 
     @F.arrow_udf("binary")
-    def to_protobuf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def to_protobuf(*columns: pa.Array) -> pa.Array:
         message = load_class()
-        for records in batches:
-            rows = zip(*(column.to_pylist() for column in records.flatten()))
-            yield pa.array([message(**dict(zip(names, row))).SerializeToString() for row in rows], pa.binary())
+        rows = zip(*(column.to_pylist() for column in columns))
+        return pa.array([message(**dict(zip(names, row))).SerializeToString() for row in rows], pa.binary())
 
-    return to_protobuf(F.struct(*(field(item.name).cast(item.dataType).alias(item.name) for item in schema)))
+    return to_protobuf(*(field(item.name).cast(item.dataType) for item in schema))
 
 
-def decode_protobuf(messages: DataFrame, message_type: MessageType, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, the fields of the message in ``msg_value``, and ``is_corrupt``.
-
-    Absent fields have their type's default, such as 0 or the empty string. Null and corrupt payloads give nulls.
-    """
+def decode_protobuf(payload: Column, message_type: MessageType) -> Column:
+    """A message as a struct; null where it cannot be decoded. Absent fields have their type's default, such as 0."""
     load_class = message_type.class_loader()
     schema = message_type.spark_schema
     fields = list(to_arrow_schema(schema))
 
-    def parse(message: type, payload: bytes | None) -> object | None:
-        try:
-            return None if payload is None else message.FromString(payload)
-        except DecodeError:
-            return None
-
     @F.arrow_udf(schema)
-    def from_protobuf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def from_protobuf(payloads: pa.Array) -> pa.Array:
         message = load_class()
-        for payloads in batches:
-            parsed = [parse(message, payload) for payload in payloads.to_pylist()]
-            failed = pa.array([record is None for record in parsed], pa.bool_())
-            records = [message() if record is None else record for record in parsed]
-            columns = [pa.array(list(map(attrgetter(item.name), records)), item.type) for item in fields]
-            yield pa.StructArray.from_arrays(columns, fields=fields, mask=failed)
-
-    return with_column_once(messages, "_record", from_protobuf("msg_value")).select(
-        *keep, "_record.*", F.expr("_record IS NULL AND msg_value IS NOT NULL AS is_corrupt")
-    )
+        records, places = [], []
+        for raw in payloads.to_pylist():
+            try:
+                record = None if raw is None else message.FromString(raw)
+            except DecodeError:
+                record = None
+            places.append(None if record is None else len(records))
+            if record is not None:
+                records.append(record)
+        columns = [pa.array(list(map(attrgetter(item.name), records)), item.type) for item in fields]
+        return pa.StructArray.from_arrays(columns, fields=fields).take(pa.array(places, pa.int32()))
+
+    return from_protobuf(payload)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brookmill.formats.avro import AvroSchema, decode_avro, encode_avro
 from brookmill.formats.protobuf import MessageType, decode_protobuf, encode_protobuf
 from brookmill.functions.names import Schema
-from brookmill.operators.payloads import parse_json
+from brookmill.operators.payloads import parse_json, unpack
 from brookmill.sources.topics import MESSAGE_ID, Topic
 from brookmill.streaming.control import configure
 from brookmill.streaming.outputs import start_with_preview
@@ -58,7 +58,8 @@ def start_avro_to_rows(
     schema_file: str | Traversable = PERSON_SCHEMA,
 ) -> StreamingQuery:
     """Decode Avro messages into a Parquet folder, flagging corrupt ones, and preview each batch."""
-    rows = decode_avro(source.stream(spark), AvroSchema.load(spark, schema_file), keep=MESSAGE_ID)
+    decoded = decode_avro(F.col("msg_value"), AvroSchema.load(spark, schema_file))
+    rows = unpack(source.stream(spark), decoded, keep=MESSAGE_ID)
     return start_with_preview(rows, output, "avro-to-rows", checkpoint, trigger)
 
 
@@ -72,7 +73,8 @@ def start_protobuf_to_rows(
     message: str = PERSON_MESSAGE,
 ) -> StreamingQuery:
     """Decode Protobuf messages into a Parquet folder, flagging corrupt ones, and preview each batch."""
-    rows = decode_protobuf(source.stream(spark), MessageType.load(spark, descriptor_file, message), keep=MESSAGE_ID)
+    decoded = decode_protobuf(F.col("msg_value"), MessageType.load(spark, descriptor_file, message))
+    rows = unpack(source.stream(spark), decoded, keep=MESSAGE_ID)
     return start_with_preview(rows, output, "protobuf-to-rows", checkpoint, trigger)
 
 

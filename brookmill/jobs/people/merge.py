@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import functools
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.formats.avro import AvroSchema, decode_avro
 from brookmill.formats.protobuf import MessageType, decode_protobuf
 from brookmill.functions.labels import first_label
+from brookmill.functions.names import as_type
 from brookmill.jobs.people.conversions import PERSON_DESCRIPTOR, PERSON_MESSAGE, PERSON_SCHEMA
 from brookmill.operators.payloads import payload_only_where, with_json
-from brookmill.plans.stages import materialize
+from brookmill.plans.stages import materialize, with_column_once
 from brookmill.sinks.files import write_files
 from brookmill.sinks.keyed import KeyedTable, key_bucket
 
@@ -43,27 +43,32 @@ def people_table(path: str) -> KeyedTable:
 
 def decode_people(messages: DataFrame, topics: PersonTopics = PersonTopics()) -> DataFrame:
     """Add the ``PERSON`` fields to messages of any of the topics, and a ``reason`` to those that are of no use."""
-    spark, envelope, topic = messages.sparkSession, messages.columns, F.col("topic")
-    message_type = MessageType.load(spark, PERSON_DESCRIPTOR, PERSON_MESSAGE)
-    parts = [
-        with_json(messages.where(topic == topics.json_topic), "msg_value", PERSON).selectExpr(
-            *envelope, "record.*", "record IS NULL AS is_corrupt"
-        ),
-        decode_avro(messages.where(topic == topics.avro_topic), AvroSchema.load(spark, PERSON_SCHEMA), envelope),
-        decode_protobuf(messages.where(topic == topics.protobuf_topic), message_type, envelope),
-        messages.where(~topic.isin(*astuple(topics))),
-    ]
+
+    def payload_in(topic: str) -> Column:
+        return F.when(F.col("topic") == topic, F.col("msg_value"))
+
+    schema = AvroSchema.load(messages.sparkSession, PERSON_SCHEMA)
+    message_type = MessageType.load(messages.sparkSession, PERSON_DESCRIPTOR, PERSON_MESSAGE)
+    person = F.coalesce(
+        "from_json",
+        decode_avro(payload_in(topics.avro_topic), schema).cast(as_type(PERSON)),
+        decode_protobuf(payload_in(topics.protobuf_topic), message_type),
+    )
     reason = first_label(
         {
-            "unknown_topic": F.isnull("is_corrupt"),
+            "unknown_topic": ~F.col("topic").isin(*astuple(topics)),
             "no_payload": F.isnull("msg_value"),
-            "corrupt": F.col("is_corrupt"),
+            "corrupt": F.isnull("person"),
             # Protobuf cannot tell a missing id from 0.
-            "no_id": F.expr("coalesce(id, 0) = 0"),
+            "no_id": F.expr("coalesce(person.id, 0) = 0"),
         }
     )
-    decoded = functools.reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-    return decoded.withColumn("reason", reason).drop("is_corrupt")
+    return (
+        messages.withColumn("json", payload_in(topics.json_topic))
+        .transform(with_json, "json", PERSON, "from_json")
+        .transform(with_column_once, "person", person)
+        .select(*messages.columns, "person.*", reason.alias("reason"))
+    )
 
 
 def merge_people(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import TypedDict, Unpack
 
@@ -14,6 +15,8 @@ from brookmill.operators.skew import is_among, key_hash, planning_sample
 from brookmill.plans.sizes import broadcast_limit, estimated_bytes, measured_bytes
 from brookmill.session import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 MAX_LOOKUP_BYTES = 32 * 2**20
 SAMPLES_PER_TASK = 200
 # A key is hot from this fraction of a task's fair share, and is cut into pieces of about that size.
@@ -68,6 +71,7 @@ def salted_join(
     pieces = _pieces_of_hot_keys(left if keys_like is None else keys_like, key_hash(on))
     if not pieces:
         return equi_join(left, right, on, how, null_safe=null_safe)
+    logger.info("spreading %d hot values of %s over %d salts", len(pieces), on, max(pieces.values()))
     salts = F.when(is_among("_key", list(pieces)), max(pieces.values())).otherwise(1)
     content = map(field, spread_by) if spread_by else [F.to_json(F.struct(*map(field, left.columns)))]
     salted = left.withColumns({"_key": key_hash(on), "_salt": F.hash(*content, _place_in_file(left))})

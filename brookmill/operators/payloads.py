@@ -1,4 +1,4 @@
-"""JSON payloads to typed rows and back. Works alike on tables and streams."""
+"""Payloads to typed rows and back. Works alike on tables and streams."""
 
 from __future__ import annotations
 
@@ -17,8 +17,9 @@ from brookmill.plans.stages import with_column_once
 def with_json(rows: DataFrame, payload: str, schema: str | T.DataType, into: str = "record") -> DataFrame:
     """Add the payload as a struct or map. It is null unless the payload is one complete UTF-8 JSON object.
 
-    Missing and mistyped fields are null and leave the others intact. A clean payload is parsed once; only
-    those with an error are scanned again, to tell a mistyped field from broken syntax.
+    Missing and mistyped fields are null and leave the others intact; a list or map with an element of the wrong
+    kind counts as mistyped. A clean payload is parsed once. Only those with an error are scanned again, to tell a
+    mistyped field from broken syntax.
     """
     framed = with_column_once(rows, "_frame", parse_framed(field(payload), as_type(schema)))
     frame = F.col("_frame")
@@ -44,6 +45,15 @@ def parse_json(
     return fields.withColumns({name: json_number(field(name), decimal) for name, decimal in decimals.items()})
 
 
+def unpack(messages: DataFrame, decoded: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace each message by the ``keep`` columns, the fields of its decoded payload, and ``is_corrupt``.
+
+    A payload is corrupt if it is there but ``decoded`` is null.
+    """
+    is_corrupt = "_record IS NULL AND msg_value IS NOT NULL AS is_corrupt"
+    return with_column_once(messages, "_record", decoded).selectExpr(*map(quote, keep), "_record.*", is_corrupt)
+
+
 def to_messages(rows: DataFrame, key: str | None = None, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One message per row: the whole row as JSON, under the text of column ``key`` or under no key."""
     key_text = (field(key) if key else F.lit(None)).cast("string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from brookmill.session import scoped_settings
 from brookmill.storage import Location, scratch_path
 
+logger = logging.getLogger(__name__)
+
 
 def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder, and return the stored table."""
@@ -23,6 +26,7 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
 def saved_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the stage stored at ``path``, calling ``build`` only if no earlier attempt completed it."""
     if Location(spark, path).is_complete():
+        logger.info("reusing what an earlier attempt saved in %s", path)
         return spark.read.parquet(path)
     rows = build()
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")

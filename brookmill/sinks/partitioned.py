@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from brookmill.plans.stages import saved_stage
 from brookmill.sinks.files import DEFAULT_FILE_BYTES, write_files
 from brookmill.storage import Location, WorkFolder
 
+logger = logging.getLogger(__name__)
+
 Partition = dict[str, str | None]
 
 # How Spark spells partition values in folder names: the name for null, and the characters it percent-encodes.
@@ -30,8 +33,7 @@ _LAST_BATCH = "_last_batch"
 class PartitionedTable:
     """``column=value`` folders under ``path``, changed by one writer at a time.
 
-    An empty partition value counts as null. Each partition changes at once, but a reader may see some partitions
-    of a batch before others.
+    An empty partition value counts as null. Readers are not isolated: they may see a batch half applied.
     """
 
     path: str
@@ -86,6 +88,7 @@ class PartitionedTable:
         if not folders and not batch_name:
             self.append(combine(batch))
             return partitions
+        logger.info("merging into %d partitions of %s, of which %d exist", len(partitions), self.path, len(folders))
         staged = WorkFolder(spark, f"{self.path}/{_STAGED}", f"batch{batch_name or ''}")
         combined = combine(batch.unionByName(self._read(spark, folders), allowMissingColumns=True))
         saved_stage(spark, staged.path, lambda: self._stored_columns(combined))
@@ -102,6 +105,7 @@ class PartitionedTable:
     def _finish_interrupted(self, spark: SparkSession) -> None:
         for staged in Location(spark, f"{self.path}/{_STAGED}").children():
             if staged.is_complete() and not (staged / _PUBLISHED).exists():
+                logger.warning("finishing an interrupted merge; %s can be removed afterwards", staged.path)
                 self._publish(spark, staged)
                 (staged / _PUBLISHED).write_bytes(b"")
 

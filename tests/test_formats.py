@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from brookmill.formats import avro_binary
 from brookmill.formats.avro import AvroSchema, decode_versioned_avro, encode_avro
@@ -15,6 +16,7 @@ from brookmill.jobs.people import queries as people
 from brookmill.jobs.people.conversions import PERSON_DESCRIPTOR
 from brookmill.jobs.people.merge import merge_people
 from brookmill.jobs.users import queries as users
+from brookmill.operators.payloads import unpack
 from brookmill.sources.topics import ENVELOPE
 from tests import wire
 from tests.odd_tables import USER_SCHEMAS
@@ -109,7 +111,8 @@ def test_protobuf_fields_may_be_reordered_repeated_or_unknown(spark, tmp_path):
     compiled = tmp_path / "person.desc"
     compiled.write_bytes(MessageType.load(spark, PERSON_DESCRIPTOR, "Person").descriptors)
     payloads = [bytes.fromhex("120141 0801 7805 0802"), b"", None, bytes.fromhex("1205 41")]
-    decoded = decode_protobuf(messages(spark, payloads), MessageType.load(spark, str(compiled), "Person"))
+    person = decode_protobuf(F.col("msg_value"), MessageType.load(spark, str(compiled), "Person"))
+    decoded = unpack(messages(spark, payloads), person)
     expected = [(2, "A", False), (0, "", False), (None, None, False), (None, None, True)]
     assert_rows(decoded.select("id", "firstname", "is_corrupt"), expected)
 

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from brookmill.jobs.commits import stored
@@ -181,15 +182,24 @@ def test_compaction_refuses_to_overwrite_its_source(spark, tmp_path):
 
 
 def test_rows_are_dealt_evenly_to_the_chosen_number_of_files(spark, tmp_path):
-    write_evenly(spark.range(0, 1000, 1, 2), str(tmp_path), files=10)
-    assert_rows(spark.read.parquet(str(tmp_path)).groupBy("_metadata.file_name").count().select("count"), [(100,)] * 10)
+    output = str(tmp_path / "out")
+    write_evenly(spark.range(0, 1000, 1, 2), output, files=10)
+    assert_rows(spark.read.parquet(output).groupBy("_metadata.file_name").count().select("count"), [(100,)] * 10)
 
 
 def test_positions_run_through_several_sorted_files(spark, tmp_path):
+    output = str(tmp_path / "out")
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        write_sorted(spark.range(500), str(tmp_path), [F.desc("id")])
+        write_sorted(spark.range(500), output, [F.desc("id")])
     assert len(data_files(tmp_path)) > 1
-    assert_rows(read_with_positions(spark, str(tmp_path), "id bigint", "place"), [(no, 500 - no) for no in range(500)])
+    assert_rows(read_with_positions(spark, output, "id bigint", "place"), [(no, 500 - no) for no in range(500)])
+
+
+def test_exports_do_not_replace_a_folder_unless_told_to(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_evenly(spark.range(1), str(tmp_path), files=1)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_sorted(spark.range(1), str(tmp_path), ["id"])
 
 
 def test_a_catalog_table_follows_its_folders(spark, tmp_path):
