@@ -118,6 +118,7 @@ _OPTION_KINDS: dict[object, dict] = {
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brookmill", description="Stream ingestion and table analytics.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         _add_command(commands, name, job)
@@ -132,7 +133,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("brookmill").setLevel(logging.INFO)
-    result = _call(options["function"], options, get_session())
+    settings = dict(setting.split("=", 1) for setting in options["conf"])
+    result = _call(options["function"], options, get_session(settings=settings))
     if isinstance(result, StreamingQuery):
         try:
             await_all(result)

@@ -34,26 +34,24 @@ _KINDS = """map(
     'STR', 'string', 'ARR', 'array', 'OBJ', 'object')"""
 
 
-def parse_framed(payload: Column, record_type: T.DataType) -> Column:
-    """Parse a payload as the only element of a list that is followed by an end mark.
+def parse_object(payload: Column, record_type: T.StructType | T.MapType) -> Column:
+    """Text or bytes as a struct or map; null unless they are exactly one complete JSON object in UTF-8.
 
-    The parser only reaches the mark if the payload is complete and nothing follows it, so one pass both reads
-    and checks it. Gives ``struct<records, ended, faulty>``; ``faulty`` is set by syntax and by type errors.
+    Missing and mistyped fields are null and leave the others intact; a list or map with an element of the wrong
+    kind counts as mistyped. A clean payload is parsed once. Only those with an error are scanned again, to tell a
+    mistyped field from broken syntax.
     """
-    frame = T.StructType().add("records", T.ArrayType(record_type)).add("ended", "boolean").add("faulty", "string")
-    text = F.concat(F.lit('{"records":['), utf8_text(payload), F.lit('],"ended":true}'))
-    return F.from_json(text, frame, _READ_OPTIONS)
 
+    def record_of(frame: Column) -> Column:
+        readable = _is_flawless(frame) | (frame["ended"] & is_json_object(payload))
+        return F.when(readable, F.get(frame["records"], 0))
 
-def is_flawless(frame: Column) -> Column:
-    """Whether a result of :func:`parse_framed` holds exactly one record that was read without any error."""
-    single = (F.array_size(frame["records"]) == 1) & F.get(frame["records"], 0).isNotNull()
-    return F.coalesce(frame["faulty"].isNull() & frame["ended"] & single, F.lit(False))
+    return F.transform(F.array(_parse_framed(payload, record_type)), record_of)[0]
 
 
 def is_json_object(payload: Column) -> Column:
     """Whether the text or bytes are exactly one complete JSON object in UTF-8. Never null."""
-    return F.exists(F.array(parse_framed(payload, _ANY_OBJECT)), is_flawless)
+    return F.exists(F.array(_parse_framed(payload, _ANY_OBJECT)), _is_flawless)
 
 
 def json_kind(value: Column) -> Column:
@@ -88,3 +86,20 @@ def json_number(value: Column, number_type: str | T.DataType) -> Column:
 def row_to_json(columns: Sequence[str]) -> Column:
     """The columns as one compact JSON object, in order, without null fields; times keep their microseconds."""
     return F.to_json(F.struct(*map(field, columns)), _WRITE_OPTIONS)
+
+
+def _parse_framed(payload: Column, record_type: T.DataType) -> Column:
+    """Parse a payload as the only element of a list that is followed by an end mark.
+
+    The parser only reaches the mark if the payload is complete and nothing follows it, so one pass both reads
+    and checks it. Gives ``struct<records, ended, faulty>``; ``faulty`` is set by syntax and by type errors.
+    """
+    frame = T.StructType().add("records", T.ArrayType(record_type)).add("ended", "boolean").add("faulty", "string")
+    text = F.concat(F.lit('{"records":['), utf8_text(payload), F.lit('],"ended":true}'))
+    return F.from_json(text, frame, _READ_OPTIONS)
+
+
+def _is_flawless(frame: Column) -> Column:
+    records = frame["records"]
+    single = (F.array_size(records) == 1) & F.get(records, 0).isNotNull()
+    return (frame["faulty"].isNull() & frame["ended"] & single).eqNullSafe(True)

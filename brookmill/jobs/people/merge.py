@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from brookmill.formats.avro import AvroSchema, decode_avro
 from brookmill.formats.protobuf import MessageType, decode_protobuf
+from brookmill.functions.json import parse_object
 from brookmill.functions.labels import first_label
 from brookmill.functions.names import as_type
 from brookmill.jobs.people.conversions import PERSON_DESCRIPTOR, PERSON_MESSAGE, PERSON_SCHEMA
-from brookmill.operators.payloads import payload_only_where, with_json
+from brookmill.operators.payloads import payload_only_where
 from brookmill.plans.stages import materialize, with_column_once
 from brookmill.sinks.files import write_files
 from brookmill.sinks.keyed import KeyedTable, key_bucket
@@ -50,7 +51,7 @@ def decode_people(messages: DataFrame, topics: PersonTopics = PersonTopics()) ->
     schema = AvroSchema.load(messages.sparkSession, PERSON_SCHEMA)
     message_type = MessageType.load(messages.sparkSession, PERSON_DESCRIPTOR, PERSON_MESSAGE)
     person = F.coalesce(
-        "from_json",
+        parse_object(payload_in(topics.json_topic), as_type(PERSON)),
         decode_avro(payload_in(topics.avro_topic), schema).cast(as_type(PERSON)),
         decode_protobuf(payload_in(topics.protobuf_topic), message_type),
     )
@@ -63,12 +64,7 @@ def decode_people(messages: DataFrame, topics: PersonTopics = PersonTopics()) ->
             "no_id": F.expr("coalesce(person.id, 0) = 0"),
         }
     )
-    return (
-        messages.withColumn("json", payload_in(topics.json_topic))
-        .transform(with_json, "json", PERSON, "from_json")
-        .transform(with_column_once, "person", person)
-        .select(*messages.columns, "person.*", reason.alias("reason"))
-    )
+    return with_column_once(messages, "person", person).select(*messages.columns, "person.*", reason.alias("reason"))
 
 
 def merge_people(

@@ -8,23 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brookmill.functions.json import is_flawless, is_json_object, json_number, parse_framed, row_to_json
+from brookmill.functions.json import json_number, parse_object, row_to_json
 from brookmill.functions.names import Schema, as_type, field, quote
 from brookmill.functions.text import utf8_text
 from brookmill.plans.stages import with_column_once
 
 
 def with_json(rows: DataFrame, payload: str, schema: str | T.DataType, into: str = "record") -> DataFrame:
-    """Add the payload as a struct or map. It is null unless the payload is one complete UTF-8 JSON object.
-
-    Missing and mistyped fields are null and leave the others intact; a list or map with an element of the wrong
-    kind counts as mistyped. A clean payload is parsed once. Only those with an error are scanned again, to tell a
-    mistyped field from broken syntax.
-    """
-    framed = with_column_once(rows, "_frame", parse_framed(field(payload), as_type(schema)))
-    frame = F.col("_frame")
-    readable = is_flawless(frame) | (frame["ended"].isNotNull() & is_json_object(field(payload)))
-    return with_column_once(framed, into, F.when(readable, F.get(frame["records"], 0))).drop("_frame")
+    """Add the payload as a struct or map, which is null if it is unreadable. See :func:`parse_object`."""
+    return with_column_once(rows, into, parse_object(field(payload), as_type(schema)))
 
 
 def parse_json(

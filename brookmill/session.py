@@ -25,8 +25,12 @@ DEFAULT_SETTINGS = {
 def get_session(
     app_name: str = "brookmill", master: str | None = None, settings: Mapping[str, object] | None = None
 ) -> SparkSession:
-    """Return a session with the library's defaults. Without ``master`` the launcher's choice applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    """Return the running session, or a new one with the library's defaults; ``settings`` apply to either.
+
+    Without ``master`` the launcher's choice applies.
+    """
+    defaults = {} if SparkSession.getActiveSession() else {"spark.app.name": app_name, **DEFAULT_SETTINGS}
+    builder = SparkSession.builder.config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

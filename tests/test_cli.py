@@ -3,6 +3,7 @@
 import pytest
 
 from brookmill import cli
+from brookmill.session import get_session
 from tests.support import assert_rows, deliver, frame, message
 
 
@@ -39,3 +40,8 @@ def test_tables_and_column_lists_are_options(spark, tmp_path, capsys):
 def test_a_query_result_can_be_saved(spark, sample_dir, tmp_path):
     cli.main(["query", "top_words", "--data-dir", sample_dir, "--save-to", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
+
+
+def test_a_running_session_keeps_its_settings(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    assert get_session().conf.get("spark.sql.session.timeZone") == zone != "UTC"

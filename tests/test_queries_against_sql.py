@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from brookmill.jobs.commits import queries as commits
@@ -92,6 +94,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """Start all selected comparisons, a few at a time: on such small tables one query leaves most cores idle."""
+
+    def compare(query, tables):
+        session = spark.newSession()
+        data_dir = sample_dir if tables == "sample" else odd_dir
+        if tables == "odd":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
+
+    selected = [item.callspec for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case.id: pool.submit(compare, **case.params) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_matches_its_sql(request, comparisons, query, tables):
+    comparisons[request.node.callspec.id].result()
