@@ -9,6 +9,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import re
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
@@ -147,7 +148,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_command(commands: argparse.Action, name: str, function: Callable) -> None:
-    description = inspect.getdoc(function)
+    description = re.sub(r":\w+:|`", "", inspect.getdoc(function))
     command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
     command.set_defaults(function=function)
     _add_options(command, function)

@@ -66,7 +66,7 @@ def run_monitored_ingest(
     trigger: str | None = DEFAULT_TRIGGER,
     database_location: str | None = None,
 ) -> DataFrame:
-    """Run :func:`start_ingest` and log each batch's rows, duration and remaining backlog in the folder ``log``.
+    """Ingest readings, and log each batch's rows, duration and remaining backlog in the folder ``log``.
 
     A trigger that is no interval is measured against the default one. Returns the log once the stream has ended.
     """

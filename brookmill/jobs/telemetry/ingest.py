@@ -16,7 +16,7 @@ from brookmill.jobs.telemetry.uploads import PAYLOAD, TENANT_DIMENSION, UNIT_DIM
 from brookmill.operators.payloads import parse_json
 from brookmill.operators.reshape import project, promote_entries, sanitize_names
 from brookmill.plans.stages import cached
-from brookmill.sinks.catalog import create_database_for, create_table, register_partitions
+from brookmill.sinks.catalog import create_database_for, create_table, default_location, register_partitions
 from brookmill.sinks.files import DEFAULT_FILE_BYTES
 from brookmill.sinks.keyed import KeyedTable, lacks_key
 from brookmill.sinks.table_formats import hudi_options, upsert_hudi
@@ -107,7 +107,6 @@ def _parquet_table(spark: SparkSession, table: str, schema: Schema, layout: Tele
 
 
 def _hudi_table(spark: SparkSession, table: str, schema: Schema, layout: TelemetryLayout) -> Upsert:
-    database, _, name = table.rpartition(".")
-    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    location = default_location(spark, table)
     options = hudi_options(table, layout.keys, layout.order_by, layout.partition_by, layout.target_bytes)
-    return lambda rows: upsert_hudi(rows.to(schema), f"{location}/{name}", options)
+    return lambda rows: upsert_hudi(rows.to(schema), location, options)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from brookmill.functions.names import Schema, as_type, quote
 from brookmill.session import scoped_settings
 from brookmill.sinks.files import DEFAULT_FILE_BYTES, file_size_settings, write_files
-from brookmill.storage import scratch_path
+from brookmill.storage import Location, scratch_path
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -31,6 +32,13 @@ def scratch_database(spark: SparkSession) -> tuple[str, str]:
     return "brookmill_" + location.rpartition("-")[2], location
 
 
+def default_location(spark: SparkSession, table: str) -> str:
+    """The folder of the table's name inside its database's folder."""
+    database, _, name = table.rpartition(".")
+    uri = spark.catalog.getDatabase(identifier(database or spark.catalog.currentDatabase())).locationUri
+    return f"{unquote(uri).rstrip('/')}/{name.lower()}"
+
+
 def create_table_statement(
     name: str,
     schema: Schema,
@@ -55,8 +63,19 @@ def create_table_statement(
 def create_table(
     spark: SparkSession, name: str, schema: Schema, partition_by: Sequence[str] = (), location: str | None = None
 ) -> str:
-    """Create a Parquet table unless it exists, and return the folder that holds its files."""
-    spark.sql(create_table_statement(name, schema, [quote(column) for column in partition_by], location))
+    """Create a Parquet table unless it exists, and return the folder that holds its files.
+
+    The table is external and adopts what its folder already holds. A job can therefore be restarted in a session
+    whose catalog has forgotten the table.
+    """
+    if not spark.catalog.tableExists(identifier(name)):
+        folder = Location(spark, location or default_location(spark, name))
+        has_partitions = partition_by and folder.exists() and not folder.is_stream_output()
+        folder.make_folder()
+        spark.sql(create_table_statement(name, schema, [quote(column) for column in partition_by], folder.path))
+        if has_partitions:
+            register_partitions(spark, name)
+        return folder.path
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(name)}").collect()
     return [row.data_type for row in details if row.col_name == "Location"][-1]
 
@@ -102,7 +121,7 @@ def write_bucketed(
     gathered = rows.withColumn("_bucket", F.pmod(F.hash(*keys), buckets)).hint("rebalance", "_bucket")
     writer = gathered.drop("_bucket").write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
     with scoped_settings(rows.sparkSession, file_size_settings(target_bytes, partitioned=True)):
-        writer.saveAsTable(identifier(table), mode="overwrite")
+        writer.saveAsTable(identifier(table), mode="overwrite", path=default_location(rows.sparkSession, table))
 
 
 def identifier(name: str) -> str:

@@ -135,8 +135,7 @@ class FolderTopic(Topic):
         )
 
     def _append(self, envelopes: DataFrame) -> None:
-        # Readers of a streaming sink's folder follow its log and would never see other files.
-        if (Location(envelopes.sparkSession, self.path) / "_spark_metadata").exists():
+        if Location(envelopes.sparkSession, self.path).is_stream_output():
             raise ValueError(f"{self.path} is written by a stream and cannot take batch writes")
         isolated_writer(envelopes).parquet(self.path, mode="append")
 

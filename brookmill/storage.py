@@ -43,6 +43,10 @@ class Location:
         """Whether a Spark write into this folder has committed."""
         return (self / SUCCESS_MARKER).exists()
 
+    def is_stream_output(self) -> bool:
+        """Whether a streaming file sink writes here. Readers then follow its log and see no other files."""
+        return (self / "_spark_metadata").exists()
+
     def children(self) -> list[Location]:
         if not self.exists():
             return []

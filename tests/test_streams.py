@@ -114,6 +114,21 @@ def test_telemetry_ingest_under_another_layout(spark, rig):
     assert_rows(spark.table("units.latest").select("vid", "event_id", "event_year"), [("u", "9", 1970)])
 
 
+def test_ingest_resumes_after_the_catalog_has_forgotten_its_table(spark, rig):
+    for day in (1, 2):
+        upload = {"collectionEventTime": day * 86_400_000, "dimensions": {"TestVehicle.virtualId": "u"}}
+        rig.deliver([message(day, {**upload, "timestamp": f"2024-03-0{day} 00:00:00", "count": day})])
+        spark.sql("DROP TABLE IF EXISTS forgetful.uploads")
+        spark.sql("DROP TABLE IF EXISTS forgetful.readings")
+        location = f"{rig.output}/50% full"
+        uploads = rig.topic, "forgetful.uploads", rig.side, f"{rig.checkpoint}/uploads", location
+        readings = rig.topic, "forgetful.readings", f"{rig.checkpoint}/readings", DRAIN, location
+        await_all(telemetry_ingest.start_ingest(spark, *uploads), sensor_ingest.start_ingest(spark, *readings))
+    assert_rows(spark.table("forgetful.uploads").select("msg_offset"), [(1,), (2,)])
+    assert_rows(spark.table("forgetful.readings").select("message_count"), [(1,), (2,)])
+    assert sorted(folder.name for folder in Path(location).iterdir()) == ["readings", "uploads"]
+
+
 def test_vehicle_state(spark, rig):
     arguments = spark, rig.topic, rig.output, rig.checkpoint, DRAIN
     rig.run_roughly("telemetry_messages", lambda: telemetry.start_vehicle_state(*arguments, buckets=3))
