@@ -32,6 +32,12 @@ def pick(schema: Schema, *names: str) -> T.StructType:
     return T.StructType([fields[name] for name in names or fields.names])
 
 
+def hashable_names(schema: Schema) -> list[str]:
+    """The fields that Spark can hash, which leaves out those with maps or variants inside."""
+    types = {item.name: item.dataType.simpleString() for item in as_type(schema)}
+    return [name for name, kind in types.items() if "map<" not in kind and "variant" not in kind]
+
+
 @functools.lru_cache(maxsize=256)
 def _from_ddl(ddl: str) -> T.DataType:
     return T.DataType.fromDDL(ddl)

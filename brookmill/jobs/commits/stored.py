@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.times import month_text, utc_day
-from brookmill.operators.joins import balanced_join, hot_values
+from brookmill.operators.joins import balanced_join
+from brookmill.operators.skew import hot_values
 from brookmill.plans.stages import saved_stage
 from brookmill.session import shuffle_partitions
 from brookmill.sinks.catalog import create_database, identifier, write_bucketed
@@ -32,7 +33,8 @@ def bucketed_role_totals(spark: SparkSession, database: str) -> DataFrame:
     """
     commits = spark.table(identifier(f"{database}.employee_commits")).where("employee_id IS NOT NULL")
     employees = spark.table(identifier(f"{database}.employees"))
-    is_busy = F.col("employee_id").isin(hot_values(commits, "employee_id"))
+    author = F.col("employee_id")
+    is_busy = author.isin(list(hot_values(commits, author)))
 
     def per_author(distinct_commits: DataFrame) -> DataFrame:
         totals = [F.count("*").alias("commits"), F.expr("sum(coalesce(lines_changed, 0)) AS lines")]

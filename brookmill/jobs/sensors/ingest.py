@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.functions.names import as_type
 from brookmill.functions.times import utc_day
-from brookmill.jobs.sensors.readings import READING, judge_readings, parse_readings
+from brookmill.jobs.sensors.readings import READING, parse_readings, with_verdict
 from brookmill.operators.payloads import payload_only_where
 from brookmill.plans.stages import cached
 from brookmill.session import scoped_settings
@@ -88,5 +88,5 @@ def start_validation(
             write_batch(batch.where("verdict = 'valid'").select(as_type(VALID).names), valid, batch_name)
             write_batch(batch.where("verdict != 'valid'").select(as_type(QUARANTINED).names), quarantine, batch_name)
 
-    judged = payload_only_where(judge_readings(topic.stream(spark)), "verdict != 'valid'")
-    return start_batches(judged, split, "sensor-validation", checkpoint, trigger)
+    checked = payload_only_where(with_verdict(topic.stream(spark)), "verdict != 'valid'")
+    return start_batches(checked, split, "sensor-validation", checkpoint, trigger)

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brookmill.functions.json import is_absent_or_null, is_written_as_integer
+from brookmill.functions.json import is_absent_or_null, is_written_as_integer, parse_object
 from brookmill.functions.labels import first_label
 from brookmill.functions.names import as_type, pick
 from brookmill.functions.times import parse_plain_time
-from brookmill.operators.payloads import parse_json, with_json
+from brookmill.operators.payloads import parse_json
 from brookmill.plans.stages import with_column_once
 
 PAYLOAD = """
@@ -48,32 +48,34 @@ def is_plausible(measurement: str) -> Column:
     return F.col(measurement).between(*RANGES[measurement])
 
 
-def judge_readings(messages: DataFrame) -> DataFrame:
+def with_verdict(messages: DataFrame) -> DataFrame:
     """Add the columns of ``READING`` and a ``verdict``: ``valid``, or the first rule that the message breaks.
 
-    Every field but ``timestamp`` is required. Integers are read as variants, which tells a mistyped one from a
-    missing one.
+    Every field but ``timestamp`` is required. Only a reading with a null column is parsed again, as it was written,
+    to tell a mistyped field from a missing one.
     """
     fields = as_type(PAYLOAD)
-    integers = {item.name: item.dataType for item in fields if isinstance(item.dataType, T.IntegralType)}
-    texts = [name for name in fields.names if name not in integers]
-    record = F.col("record")
-    typed = {name: record[name].try_cast(integers[name]) if name in integers else record[name] for name in fields.names}
-    typed["timestamp"] = parse_plain_time(record["timestamp"])
+    required = [name for name in fields.names if name != "timestamp"]
+    integers = [item.name for item in fields if isinstance(item.dataType, T.IntegralType)]
+    has_null = _any(map(F.isnull, as_type(READING).names))
+    as_variants = T.StructType([T.StructField(name, T.VariantType()) for name in fields.names])
+    written = F.col("written")
     verdict = first_label(
         {
-            "unreadable": record.isNull(),
-            "missing_field": _any(is_absent_or_null(record[name]) for name in integers)
-            | _any(record[name].isNull() for name in texts if name != "timestamp"),
-            "wrong_type": _any(~is_written_as_integer(record[name]) for name in integers),
-            "bad_time": record["timestamp"].isNotNull() & F.isnull("timestamp"),
+            "unreadable": has_null & written.isNull(),
+            "missing_field": has_null & _any(is_absent_or_null(written[name]) for name in required),
+            "wrong_type": has_null & _any(~is_written_as_integer(written[name]) for name in integers),
+            "bad_time": F.isnull("reading_time") & ~is_absent_or_null(written["timestamp"]),
             "out_of_range": _any(F.isnull(name) | ~is_plausible(name) for name in RANGES),
         },
         otherwise="valid",
     )
-    schema = ", ".join(f"{name} {'variant' if name in integers else 'string'}" for name in fields.names)
-    judged = with_json(messages, "msg_value", schema).withColumns(typed).withColumn("verdict", verdict)
-    return judged.drop("record").withColumnsRenamed(_COLUMN_NAMES)
+    return (
+        parse_readings(messages, keep=messages.columns)
+        .transform(with_column_once, "written", F.when(has_null, parse_object(F.col("msg_value"), as_variants)))
+        .withColumn("verdict", verdict)
+        .drop("written")
+    )
 
 
 def _any(conditions: Iterable[Column]) -> Column:

@@ -53,14 +53,14 @@ def start_hourly(
         }
     )
     readings = parse_readings(messages, "client_id", "timestamp", *RANGES, keep=messages.columns)
-    judged = payload_only_where(readings.withColumn("reason", reason), "reason IS NOT NULL")
+    checked = payload_only_where(readings.withColumn("reason", reason), "reason IS NOT NULL")
 
     def add_batch(batch: DataFrame, batch_name: str) -> None:
         with cached(batch):
             write_batch(batch.where("reason IS NOT NULL").select(*messages.columns, "reason"), set_aside, batch_name)
             table.merge(_as_hourly_rows(batch.where("reason IS NULL")), _add_up_hours, batch_name)
 
-    return start_batches(judged, add_batch, "sensor-hourly", checkpoint, trigger)
+    return start_batches(checked, add_batch, "sensor-hourly", checkpoint, trigger)
 
 
 def read_hourly(spark: SparkSession, output: str) -> DataFrame:

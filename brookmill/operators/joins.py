@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from typing import TypedDict, Unpack
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.functions.names import field, quote
-from brookmill.operators.skew import is_among, key_hash, planning_sample
+from brookmill.operators.skew import Salts
 from brookmill.plans.sizes import broadcast_limit, estimated_bytes, measured_bytes
-from brookmill.session import shuffle_partitions
-
-logger = logging.getLogger(__name__)
 
 MAX_LOOKUP_BYTES = 32 * 2**20
-SAMPLES_PER_TASK = 200
-# A key is hot from this fraction of a task's fair share, and is cut into pieces of about that size.
-HOT_TASK_FRACTION = 0.25
 
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
 
-class Salting(TypedDict, total=False):
+class SaltOptions(TypedDict, total=False):
     """The options of :func:`salted_join` that other joins pass on to it."""
 
     spread_by: Sequence[str]
@@ -62,24 +54,17 @@ def salted_join(
     """:func:`equi_join` with the frequent keys of ``left`` divided among several tasks.
 
     A sample finds those keys. It is drawn from ``left``, or from ``keys_like`` where ``left`` is costly to compute
-    and a stored table has much the same keys. Their rows get a salt from the hash of ``spread_by`` (all columns by
-    default), which a retried task reproduces; only their partners in ``right`` are copied, once per salt. Null
-    counts as a key, since outer joins shuffle those rows too.
+    and a stored table has much the same keys. Their rows are spread by the hash of ``spread_by`` (all columns by
+    default), and only their partners in ``right`` are copied. Null counts as a key, since outer joins shuffle those
+    rows too.
     """
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"a salted join is one of {_LEFT_DRIVEN}, not {how!r}")
-    pieces = _pieces_of_hot_keys(left if keys_like is None else keys_like, key_hash(on))
-    if not pieces:
+    salts = Salts(left if keys_like is None else keys_like, on)
+    if salts.count == 1:
         return equi_join(left, right, on, how, null_safe=null_safe)
-    logger.info("spreading %d hot values of %s over %d salts", len(pieces), on, max(pieces.values()))
-    salts = F.when(is_among("_key", list(pieces)), max(pieces.values())).otherwise(1)
-    content = map(field, spread_by) if spread_by else [F.to_json(F.struct(*map(field, left.columns)))]
-    salted = left.withColumns({"_key": key_hash(on), "_salt": F.hash(*content, _place_in_file(left))})
-    salted = salted.withColumn("_salt", F.pmod("_salt", salts)).drop("_key")
-    # Equal keys must hash alike even where one side stores them in a wider type.
-    copied = right.withColumn("_key", key_hash([field(name).try_cast(left.schema[name].dataType) for name in on]))
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key")
-    return equi_join(salted, copied, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
+    joined = equi_join(salts.spread(left, spread_by), salts.copy(right), [*on, "_salt"], how, null_safe=null_safe)
+    return joined.drop("_salt")
 
 
 def balanced_join(
@@ -89,7 +74,7 @@ def balanced_join(
     how: str = "inner",
     *,
     null_safe: Sequence[str] = (),
-    **salting: Unpack[Salting],
+    **salting: Unpack[SaltOptions],
 ) -> DataFrame:
     """:func:`salted_join`, unless Spark will broadcast ``right`` anyway and ``left`` is never shuffled."""
     if estimated_bytes(right) <= broadcast_limit(left.sparkSession):
@@ -105,7 +90,7 @@ def lookup_join(
     *,
     null_safe: Sequence[str] = (),
     max_bytes: int = MAX_LOOKUP_BYTES,
-    **salting: Unpack[Salting],
+    **salting: Unpack[SaltOptions],
 ) -> DataFrame:
     """Broadcast ``right`` if it measures at most ``max_bytes``; otherwise fall back to :func:`salted_join`.
 
@@ -124,24 +109,3 @@ def matched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
 def unmatched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that :func:`matched` leaves out."""
     return rows.join(others.select(*on).distinct(), list(on), "left_anti")
-
-
-def hot_values(rows: DataFrame, key: str) -> list:
-    """The values of a column that would overload a task. There are at most a few per task."""
-    return list(_pieces_of_hot_keys(rows, field(key)))
-
-
-def _pieces_of_hot_keys(rows: DataFrame, key: Column) -> dict[object, int]:
-    size = SAMPLES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    pieces = F.ceil(F.count("*") / (SAMPLES_PER_TASK * HOT_TASK_FRACTION)).alias("pieces")
-    sample = planning_sample(rows.select(key.alias("key")), size)
-    return dict(sample.groupBy("key").agg(pieces).where("pieces > 1").collect())
-
-
-def _place_in_file(rows: DataFrame) -> Column:
-    """What tells even identical rows apart, the same way in every attempt, if they come straight from Parquet."""
-    try:
-        metadata = rows.metadataColumn("_metadata")
-    except AnalysisException:
-        return F.lit(0)
-    return metadata["row_index"] if "row_index" in rows.select(metadata).schema[0].dataType.names else F.lit(0)

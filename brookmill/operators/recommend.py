@@ -33,11 +33,10 @@ def taste_groups(edges: DataFrame, passes: int) -> DataFrame:
     favourite = F.max_by("item", F.struct("weight", F.xxhash64("item")))
     users = edges.groupBy("user").agg(favourite.alias("taste"), F.count("*").alias("degree"))
     users = materialize(users, "user-tastes")
-    items = materialize(edges.groupBy("item").agg(F.count("*").alias("degree")), "item-degrees")
     links = edges.count()
     for _ in range(passes):
-        items = _adopt_tastes(edges, links, (users, "user"), (items, "item"))
-        users = _adopt_tastes(edges, links, (items, "item"), (users, "user"))
+        items = _adopt_tastes(edges, links, users, voter="user", chooser="item")
+        users = _adopt_tastes(edges, links, items, voter="item", chooser="user")
     return users
 
 
@@ -73,22 +72,21 @@ def best_unseen(edges: DataFrame, users: DataFrame, limit: int) -> DataFrame:
     return top_per_group(unseen, ["user"], order, limit, "rank").select("user", "rank", "item")
 
 
-def _adopt_tastes(
-    edges: DataFrame, links: int, voters: tuple[DataFrame, str], choosers: tuple[DataFrame, str]
-) -> DataFrame:
+def _adopt_tastes(edges: DataFrame, links: int, tastes: DataFrame, voter: str, chooser: str) -> DataFrame:
     """Give each node of one side the taste with the greatest surplus among its neighbours on the other."""
-    (voting, voter), (choosing, chooser) = voters, choosers
     votes = (
-        balanced_join(edges, voting.select(voter, "taste"), [voter], spread_by=[chooser])
+        balanced_join(edges, tastes.select(voter, "taste"), [voter], spread_by=[chooser])
         .groupBy(chooser, "taste")
         .agg(F.count("*").alias("votes"))
+        .transform(materialize, "votes")
     )
-    votes = materialize(votes.join(choosing.select(chooser, "degree"), chooser), "votes")
-    shares = voting.groupBy("taste").agg((F.sum("degree") / links).alias("share"))
+    degrees = votes.groupBy(chooser).agg(F.sum("votes").alias("degree"))
+    shares = tastes.groupBy("taste").agg((F.sum("degree") / links).alias("share"))
     best = F.max_by("taste", F.expr("struct(votes - degree * share, taste)"))
-    chosen = (
+    return (
         balanced_join(votes, shares, ["taste"], spread_by=[chooser])
+        .transform(balanced_join, degrees, [chooser], spread_by=["taste"], keys_like=votes)
         .groupBy(chooser)
         .agg(best.alias("taste"), F.max("degree").alias("degree"))
+        .transform(materialize, f"{chooser}-tastes")
     )
-    return materialize(chosen, f"{chooser}-tastes")

@@ -1,13 +1,22 @@
-"""Finding the keys that hold a large share of a table."""
+"""Finding the keys that hold a large share of a table, and dividing their rows."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.functions.names import field
+from brookmill.functions.names import field, hashable_names
+from brookmill.session import shuffle_partitions
+
+logger = logging.getLogger(__name__)
+
+SAMPLES_PER_TASK = 200
+# A key is hot from this fraction of a task's fair share, and is cut into pieces of about that size.
+HOT_TASK_FRACTION = 0.25
 
 _SAMPLE_SEED = 20240229
 
@@ -24,7 +33,38 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
 
 def is_among(name: str, hashes: Sequence[int]) -> Column:
     """``isin`` for a long list of key hashes, handed to Spark in one call."""
-    return F.expr(f"{name} IN ({', '.join(f'{value}L' for value in hashes)})")
+    return F.expr(f"{name} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
+
+
+def hot_values(rows: DataFrame, key: Column) -> dict[object, int]:
+    """The values that would overload a task, each with the number of pieces to cut it into. At most four per task."""
+    size = SAMPLES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    pieces = F.ceil(F.count("*") / (SAMPLES_PER_TASK * HOT_TASK_FRACTION)).alias("pieces")
+    sample = planning_sample(rows.select(key.alias("key")), size)
+    return dict(sample.groupBy("key").agg(pieces).where("pieces > 1").collect())
+
+
+class Salts:
+    """A second shuffle key, ``_salt``, that varies for the hot keys of a table and is 0 for all others."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        # Equal keys must hash alike even where another table stores them in a wider type.
+        self._key = key_hash([field(name).try_cast(rows.schema[name].dataType) for name in keys])
+        hot = hot_values(rows, self._key)
+        self.count = max(hot.values(), default=1)
+        self._salts_of_key = F.when(is_among("_key", list(hot)), self.count).otherwise(1)
+        logger.info("%d hot values of %s get %d salts", len(hot), keys, self.count)
+
+    def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Give each row one salt from the hash of ``by``, or of all its columns. A retried task gives the same."""
+        content = map(field, by or hashable_names(rows.schema))
+        hashed = rows.withColumns({"_key": self._key, "_salt": F.hash(*content, _place_in_file(rows))})
+        return hashed.withColumn("_salt", F.pmod("_salt", self._salts_of_key)).drop("_key")
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every salt that its key can have."""
+        every_salt = F.explode(F.sequence(F.lit(0), self._salts_of_key - 1))
+        return rows.withColumn("_key", self._key).withColumn("_salt", every_salt).drop("_key")
 
 
 def key_shares(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,3 +96,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
         .agg(F.count("*").alias("row_count"))
         .where(F.col("row_count") >= rows.agg(F.count("*")).scalar() * min_share)
     )
+
+
+def _place_in_file(rows: DataFrame) -> Column:
+    """What tells even identical rows apart, the same way in every attempt, if they come straight from Parquet."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(0)
+    return metadata["row_index"] if "row_index" in rows.select(metadata).schema[0].dataType.names else F.lit(0)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.names import Schema, as_type, quote
+from brookmill.operators.skew import Salts
 from brookmill.session import scoped_settings
 from brookmill.sinks.files import DEFAULT_FILE_BYTES, file_size_settings, write_files
 from brookmill.storage import Location, scratch_path
@@ -116,10 +117,12 @@ def write_bucketed(
 ) -> None:
     """Replace a table by one that is bucketed and sorted by ``keys``, so that joins on them need no shuffle.
 
-    Rows are gathered by bucket first: a small bucket becomes one file, and a large one is written by many tasks.
+    Rows are gathered by bucket first, so a small bucket becomes one file. Hot keys and large buckets are written
+    by several tasks.
     """
-    gathered = rows.withColumn("_bucket", F.pmod(F.hash(*keys), buckets)).hint("rebalance", "_bucket")
-    writer = gathered.drop("_bucket").write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+    placed = Salts(rows, keys).spread(rows).withColumn("_bucket", F.pmod(F.hash(*keys), buckets))
+    gathered = placed.hint("rebalance", "_bucket", "_salt").drop("_bucket", "_salt")
+    writer = gathered.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
     with scoped_settings(rows.sparkSession, file_size_settings(target_bytes, partitioned=True)):
         writer.saveAsTable(identifier(table), mode="overwrite", path=default_location(rows.sparkSession, table))
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.functions.names import as_type, field, quote
+from brookmill.functions.names import field, hashable_names, quote
 from brookmill.operators.joins import equi_join
 from brookmill.operators.latest import latest_per_key
 from brookmill.operators.reshape import empty_as_null
@@ -88,8 +88,6 @@ class KeyedTable(PartitionedTable):
         return empty_as_null(rows, self.partition_by).withColumn("_incoming", F.lit(True))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        # The hash settles remaining ties the same way in every run. Spark cannot hash maps or variants.
-        types = {item.name: item.dataType.simpleString() for item in as_type(self.schema)}
-        hashable = [quote(name) for name, kind in types.items() if "map<" not in kind and "variant" not in kind]
-        tie_break = F.expr(f"xxhash64({', '.join(hashable)})")
+        # The hash settles remaining ties the same way in every run.
+        tie_break = F.xxhash64(*map(quote, hashable_names(self.schema)))
         return latest_per_key(rows, self._identity, [*map(field, self.order_by), "_incoming", tie_break])

@@ -58,6 +58,13 @@ def test_bucketed_tables_join_without_a_shuffle(spark):
     assert "Exchange" not in physical_plan(joined) and joined.count() == 100
 
 
+def test_a_hot_key_is_bucketed_by_several_tasks(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    write_bucketed(rows, "bucketed_hot", ["key"], buckets=8)
+    hot_rows = spark.table("bucketed_hot").where("key = 0").groupBy("_metadata.file_name").count()
+    assert tuple(hot_rows.selectExpr("sum(count)", "max(count) < 6000").first()) == (15_000, True)
+
+
 def test_only_a_few_mid_sized_files_are_dealt_out(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for name, rows, files in [("tiny", 10, 1), ("single", 100_000, 1), ("many", 100_000 * cores, cores)]:

@@ -162,13 +162,14 @@ def test_a_busy_day_is_streamed_into_several_files(spark, rig, tmp_path):
 def test_sensor_validation(spark, rig):
     arguments = spark, rig.topic, rig.output, rig.side, rig.checkpoint, DRAIN
     rig.run_roughly("sensor_messages", lambda: sensor_ingest.start_validation(*arguments))
-    judged = f"{sensor_sql.READINGS} SELECT {{}} FROM readings NATURAL JOIN sensor_messages NATURAL JOIN"
-    judged += f" (SELECT msg_partition, msg_offset, verdict FROM ({sensor_sql.VERDICTS})) WHERE verdict"
-    for folder, test, columns in [
-        (rig.output, "= 'valid'", [*MESSAGE_ID, "reading_time", "humidity", "pitch", "message_count"]),
-        (rig.side, "!= 'valid'", [*MESSAGE_ID, "msg_value", "verdict"]),
+    verdicts = f"(SELECT msg_partition, msg_offset, verdict FROM ({sensor_sql.VERDICTS}))"
+    for folder, condition, columns in [
+        (rig.output, "verdict = 'valid'", [*MESSAGE_ID, "reading_time", "humidity", "pitch", "message_count"]),
+        (rig.side, "verdict != 'valid'", [*MESSAGE_ID, "msg_value", "verdict"]),
     ]:
-        rig.expect(read_batches(spark, folder).select(columns), judged.replace("{}", ", ".join(columns)) + f" {test}")
+        expected = f"""{sensor_sql.READINGS} SELECT {", ".join(columns)}
+            FROM readings NATURAL JOIN sensor_messages NATURAL JOIN {verdicts} WHERE {condition}"""
+        rig.expect(read_batches(spark, folder).select(columns), expected)
 
 
 def test_sensor_hourly(spark, rig):
