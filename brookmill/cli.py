@@ -82,6 +82,7 @@ JOBS: dict[str, Callable] = {
     "load-records": changes.load_records,
     "upsert-records": changes.upsert_batches,
     "select-employees": select_employees,
+    "denormalize-commits": stored.store_denormalized,
     "bucket-commits": stored.store_bucketed,
     "commit-report": stored.monthly_role_report,
     "store-purchases": exports.store_by_month_and_region,

@@ -40,9 +40,7 @@ def commits_null_safe_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commits_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table of commits and author details, stored and read back."""
-    wide, output = reports.denormalized(*_tables(spark, data_dir)), scratch_path(spark, "wide-commits")
-    wide.write.parquet(output, mode="overwrite")
-    return spark.read.schema(wide.schema).parquet(output)
+    return stored.store_denormalized(*_tables(spark, data_dir), scratch_path(spark, "wide-commits"))
 
 
 def commits_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Commit reports that go through stored tables: bucketed ones, a folder tree, and a stage that survives a failure."""
+"""Commits in stored tables: wide, bucketed, filed in a tree, or saved as a stage that survives a failure."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.functions.times import month_text, utc_day
+from brookmill.jobs.commits.reports import denormalized
 from brookmill.operators.joins import balanced_join
 from brookmill.operators.skew import hot_values
 from brookmill.plans.stages import saved_stage
@@ -13,6 +14,15 @@ from brookmill.session import shuffle_partitions
 from brookmill.sinks.catalog import create_database, identifier, write_bucketed
 from brookmill.sources.dataset import SCHEMAS
 from brookmill.sources.parquet import read_tree
+from brookmill.storage import Location
+
+
+def store_denormalized(commits: DataFrame, employees: DataFrame, output: str) -> DataFrame:
+    """Replace the wide table of commits and author details, and return it as read back."""
+    spark, wide = commits.sparkSession, denormalized(commits, employees)
+    Location(spark, output).require_replaceable()
+    wide.write.parquet(output, mode="overwrite")
+    return spark.read.schema(wide.schema).parquet(output)
 
 
 def store_bucketed(

@@ -11,6 +11,7 @@ from brookmill.functions.names import field, quote
 from brookmill.functions.text import plain_number
 from brookmill.functions.times import from_epoch_millis
 from brookmill.operators.payloads import parse_json
+from brookmill.plans.stages import with_column_once
 from brookmill.sources.topics import MESSAGE_ID
 
 SAMPLE_LIST = "array<struct<value: string, time: bigint, dataType: string>>"
@@ -53,7 +54,7 @@ def parse_samples(messages: DataFrame, only: Sequence[str] = (), keep: Sequence[
     """One row per sample. ``value_number`` is the value where that is a plain decimal number."""
     return (
         parse_signals(messages, only, keep)
-        .selectExpr("*", "explode(signals) AS (signal_name, samples)")
+        .selectExpr("*", "explode_outer(signals) AS (signal_name, samples)")
         .selectExpr("*", "posexplode(samples) AS (sample_no, sample)")
         .select(
             *keep,
@@ -64,6 +65,6 @@ def parse_samples(messages: DataFrame, only: Sequence[str] = (), keep: Sequence[
             from_epoch_millis(F.col("sample.time")).alias("sample_time"),
             F.col("sample.dataType").alias("data_type"),
             F.col("sample.value").alias("value_text"),
-            plain_number(F.col("sample.value")).alias("value_number"),
         )
+        .transform(with_column_once, "value_number", plain_number(F.col("value_text")))
     )

@@ -36,7 +36,8 @@ def trips(messages: DataFrame, pause: timedelta = timedelta(minutes=5)) -> DataF
     )
     before = F.lag("point").over(Window.partitionBy("vehicle_name", "cell").orderBy("point.time"))
     cells = (
-        points.withColumn("km", _kilometres(before, F.col("point")))
+        points.withColumn("before", before)
+        .withColumn("km", _kilometres(F.col("before"), F.col("point")))
         .groupBy("vehicle_name", "cell")
         .agg(
             F.min("point").alias("entry"),
@@ -45,15 +46,16 @@ def trips(messages: DataFrame, pause: timedelta = timedelta(minutes=5)) -> DataF
             F.max("point.speed").alias("top_speed"),
             F.sum("km").alias("km"),
         )
+        .selectExpr("*", "entry.time AS start", "exit.time AS end")
     )
-    numbered = number_sessions(cells, ["vehicle_name"], "entry.time", "exit.time", pause, "trip_no")
+    numbered = number_sessions(cells, ["vehicle_name"], "start", "end", pause, "trip_no")
     last_exit = F.lag("exit").over(Window.partitionBy("vehicle_name", "trip_no").orderBy("cell"))
     return (
         numbered.withColumn("km", F.col("km") + _kilometres(last_exit, F.col("entry")))
         .groupBy("vehicle_name", "trip_no")
         .agg(
-            F.min("entry.time").alias("trip_start"),
-            F.max("exit.time").alias("trip_end"),
+            F.min("start").alias("trip_start"),
+            F.max("end").alias("trip_end"),
             F.sum("points").alias("point_count"),
             F.max("top_speed").alias("top_speed"),
             F.sum("km").alias("distance_km"),

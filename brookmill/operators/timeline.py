@@ -65,8 +65,8 @@ def trailing_totals(daily: DataFrame, by: Sequence[str], day: str, value: str, d
 def fill_calendar(daily: DataFrame, by: Sequence[str], day: str) -> DataFrame:
     """Complete a stored table of daily sums with zeros, for every key and every day from its first to its last."""
     measures = [name for name in daily.columns if name != day and name not in by]
-    calendar = daily.agg(F.sequence(F.min(day), F.max(day))).scalar()
-    grid = daily.select(*by).distinct().withColumn(day, calendar).withColumn(day, F.explode(day))
+    first, last = (F.lit(limit).cast("date") for limit in daily.agg(F.min(day), F.max(day)).first())
+    grid = daily.select(*by).distinct().withColumn(day, F.explode(F.sequence(first, last)))
     return (
         daily.unionByName(grid, allowMissingColumns=True)
         .groupBy(*by, day)

@@ -25,9 +25,11 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
 
 def saved_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the stage stored at ``path``, calling ``build`` only if no earlier attempt completed it."""
-    if Location(spark, path).is_complete():
+    folder = Location(spark, path)
+    if folder.is_complete():
         logger.info("reusing what an earlier attempt saved in %s", path)
         return spark.read.parquet(path)
+    folder.require_replaceable()
     rows = build()
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)

@@ -120,11 +120,13 @@ def write_bucketed(
     Rows are gathered by bucket first, so a small bucket becomes one file. Hot keys and large buckets are written
     by several tasks.
     """
+    folder = Location(rows.sparkSession, default_location(rows.sparkSession, table))
+    folder.require_replaceable()
     placed = Salts(rows, keys).spread(rows).withColumn("_bucket", F.pmod(F.hash(*keys), buckets))
     gathered = placed.hint("rebalance", "_bucket", "_salt").drop("_bucket", "_salt")
     writer = gathered.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
     with scoped_settings(rows.sparkSession, file_size_settings(target_bytes, partitioned=True)):
-        writer.saveAsTable(identifier(table), mode="overwrite", path=default_location(rows.sparkSession, table))
+        writer.saveAsTable(identifier(table), mode="overwrite", path=folder.path)
 
 
 def identifier(name: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brookmill.functions.names import Schema
 from brookmill.operators.joins import lookup_join
 from brookmill.session import scoped_settings
+from brookmill.storage import Location
 
 MIB = 2**20
 DEFAULT_FILE_BYTES = 128 * MIB
@@ -50,9 +51,11 @@ def write_files(
 ) -> None:
     """Write ``column=value`` folders: one file for a small partition, many tasks and files for a large one.
 
-    ``mode`` is one of Spark's save modes, where ``overwrite`` replaces the whole folder, or
+    ``mode`` is one of Spark's save modes, where ``overwrite`` replaces a whole earlier table, or
     ``overwrite_partitions``, which replaces only the partitions that occur in ``rows``.
     """
+    if mode == "overwrite":
+        Location(rows.sparkSession, path).require_replaceable(partition_by)
     selective = mode == "overwrite_partitions"
     writer = isolated_writer(rows.hint("rebalance", *partition_by)).partitionBy(*partition_by)
     writer = writer.option("partitionOverwriteMode", "dynamic" if selective else "static")

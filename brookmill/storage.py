@@ -6,6 +6,7 @@ import functools
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
@@ -47,10 +48,19 @@ class Location:
         """Whether a streaming file sink writes here. Readers then follow its log and see no other files."""
         return (self / "_spark_metadata").exists()
 
+    def child_names(self) -> list[str]:
+        listing = self._fs.listStatus(self._hadoop_path) if self.exists() else []
+        return [status.getPath().getName() for status in listing]
+
     def children(self) -> list[Location]:
-        if not self.exists():
-            return []
-        return [self / status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path)]
+        return [self / name for name in self.child_names()]
+
+    def require_replaceable(self, partition_by: Sequence[str] = ()) -> None:
+        """Refuse a folder that holds anything but an earlier write of this layout, as a mistyped path would."""
+        expected = ("_", ".", f"{partition_by[0]}=" if partition_by else "part-")
+        foreign = [name for name in self.child_names() if not name.startswith(expected)]
+        if foreign:
+            raise FileExistsError(f"{self.path} is not replaced because it holds other things, such as {foreign[0]}")
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)

@@ -13,6 +13,7 @@ from brookmill.jobs.commits import stored
 from brookmill.jobs.commits.sql import MONTHLY_ROLE_TOTALS
 from brookmill.jobs.purchases.exports import backfill_months, load_months
 from brookmill.jobs.records.changes import load_records, upsert_batches
+from brookmill.plans.stages import saved_stage
 from brookmill.session import scoped_settings
 from brookmill.sinks import catalog
 from brookmill.sinks.compaction import compact, file_statistics
@@ -202,6 +203,16 @@ def test_exports_do_not_replace_a_folder_unless_told_to(spark, tmp_path):
         write_sorted(spark.range(1), str(tmp_path), ["id"])
 
 
+def test_a_mistyped_path_is_not_wiped(spark, table, tmp_path):
+    (tmp_path / "another_table").mkdir()
+    rows = frame(spark, [("a", "01", 1, "")], RECORD)
+    with pytest.raises(FileExistsError, match="another_table"):
+        table.load(rows)
+    with pytest.raises(FileExistsError, match="another_table"):
+        saved_stage(spark, str(tmp_path), lambda: rows)
+    assert (tmp_path / "another_table").exists()
+
+
 def test_a_catalog_table_follows_its_folders(spark, tmp_path):
     catalog.create_database(spark, "shop", str(tmp_path / "it's here"))
     for rows in ([(1, "a"), (2, None)], [(3, "b/c"), (4, None)]):
