@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from brookmill.functions.json import row_to_json
 from brookmill.functions.names import Schema
 from brookmill.operators.joins import balanced_join
+from brookmill.session import scoped_settings
 from brookmill.sinks.files import DEFAULT_FILE_BYTES
 from brookmill.storage import Location
 
 MAX_OVERSHOOT = 1.25
-MAX_ATTEMPTS = 4
+# Whether each attempt may pack whole files. The last ones shuffle, which also cuts up oversized row groups.
+ATTEMPTS = (True, True, False, False)
 
 logger = logging.getLogger(__name__)
 
@@ -43,9 +45,10 @@ def compact(
 ) -> None:
     """Copy a partitioned Parquet folder into files of half to all of ``target_bytes``.
 
-    The source is only read, so an interrupted run loses nothing and can simply be repeated. The number of files
-    is planned from the source's bytes. Small files compress worse than large ones, so the result is measured,
-    and partitions that miss the target are written again from their true size.
+    The source is only read, so an interrupted run loses nothing and can simply be repeated. A partition that is
+    large enough to keep all cores busy has its files packed together without a shuffle; the smaller ones share one
+    shuffle. Small files compress worse than large ones, so the result is measured, and partitions that miss the
+    target are written again from their true size.
     """
     first, second = sorted(Location(spark, path).absolute_path() + "/" for path in (source, target))
     if second.startswith(first):
@@ -54,26 +57,43 @@ def compact(
     def read(path: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path).withColumn("_partition", row_to_json(partition_by))
 
-    def plan(statistics: DataFrame) -> dict[str, int]:
-        sizes = statistics.select("_partition", "total_file_bytes").collect()
-        return {partition: math.ceil(size / target_bytes) for partition, size in sizes}
+    def total_bytes(statistics: DataFrame) -> dict[str, int]:
+        return dict(statistics.select("_partition", "total_file_bytes").collect())
 
+    partition = F.col("_partition")
     too_large = F.col("largest_file_bytes") > MAX_OVERSHOOT * target_bytes
     too_many = (F.col("file_count") - 1) * (target_bytes / 2) > F.col("total_file_bytes")
     rows = read(source)
-    files = plan(file_statistics(rows, ["_partition"]))
+    source_bytes = pending = total_bytes(file_statistics(rows, ["_partition"]))
     Location(spark, target).make_folder()
-    for _ in range(MAX_ATTEMPTS):
-        if not files:
+    for may_pack in ATTEMPTS:
+        if not pending:
             return
-        is_planned = F.col("_partition").isin(*files)
-        _write_planned(rows.where(is_planned), files, target, partition_by)
-        files = plan(file_statistics(read(target).where(is_planned), ["_partition"]).where(too_large | too_many))
-    if files:
-        logger.warning("the files of these partitions still miss the target size: %s", ", ".join(files))
-
-
-def _write_planned(rows: DataFrame, files: Mapping[str, int], path: str, partition_by: Sequence[str]) -> None:
+        files = {name: math.ceil(size / target_bytes) for name, size in pending.items()}
+        for name in pending:
+            if may_pack and files[name] >= spark.sparkContext.defaultParallelism:
+                bytes_per_file = math.ceil(source_bytes[name] / files.pop(name))
+                _write_packed(rows.where(partition == name), bytes_per_file, target, partition_by)
+        if files:
+            _write_shuffled(rows.where(partition.isin(*files)), files, target, partition_by)
+        written = file_statistics(read(target).where(partition.isin(*pending)), ["_partition"])
+        pending = total_bytes(written.where(too_large | too_many))
+    if pending:
+        logger.warning("the files of these partitions still miss the target size: %s", ", ".join(pending))
+
+
+def _write_packed(rows: DataFrame, source_bytes_per_file: int, path: str, partition_by: Sequence[str]) -> None:
+    """Let the scan group one partition's files into tasks of the given size, each of which writes one file."""
+    packing = {
+        "spark.sql.files.maxPartitionBytes": source_bytes_per_file,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    with scoped_settings(rows.sparkSession, packing):
+        _replace_partitions(rows, path, partition_by)
+
+
+def _write_shuffled(rows: DataFrame, files: Mapping[str, int], path: str, partition_by: Sequence[str]) -> None:
     """Write exactly ``files[partition]`` equally filled files per partition, each from a task of its own."""
     *first_tasks, tasks = accumulate(files.values(), initial=0)
     layout = pa.table(
@@ -83,11 +103,11 @@ def _write_planned(rows: DataFrame, files: Mapping[str, int], path: str, partiti
     # Rows keep their original order within a file, which is what made them compress well.
     placed = rows.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _index")
     planned = balanced_join(placed, rows.sparkSession.createDataFrame(layout), ["_partition"], spread_by=["_index"])
-    (
-        planned.repartitionById(tasks, F.expr("_first_task + pmod(hash(_file, _index), _files)"))
-        .sortWithinPartitions(*partition_by, "_file", "_index")
-        .drop("_partition", "_files", "_first_task", "_file", "_index")
-        .write.partitionBy(*partition_by)
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        .parquet(path, mode="overwrite")
-    )
+    dealt = planned.repartitionById(tasks, F.expr("_first_task + pmod(hash(_file, _index), _files)"))
+    ordered = dealt.sortWithinPartitions(*partition_by, "_file", "_index")
+    _replace_partitions(ordered.drop("_files", "_first_task", "_file", "_index"), path, partition_by)
+
+
+def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = rows.drop("_partition").write.partitionBy(*partition_by)
+    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).parquet(path, mode="overwrite")

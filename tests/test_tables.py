@@ -164,11 +164,11 @@ def test_a_large_partition_is_written_as_several_files(one_large_day, spark, tmp
     assert days[None][0] == 1 and days[1][0] > 4 and days[1][2] <= 1.25 * 500_000
 
 
-@pytest.mark.parametrize("codec", ["snappy", "uncompressed", "gzip"])
-def test_compaction_meets_its_target_however_the_source_was_compressed(one_large_day, spark, tmp_path, codec):
+@pytest.mark.parametrize(("codec", "files"), [("snappy", 30), ("uncompressed", 30), ("gzip", 30), ("snappy", 1)])
+def test_compaction_meets_its_target_however_the_source_was_written(one_large_day, spark, tmp_path, codec, files):
     source, target, size = str(tmp_path / "small"), str(tmp_path / "compact"), 400_000
     rows = one_large_day.withColumn("text", F.repeat("text", 4))
-    rows.write.partitionBy("day").parquet(source, compression=codec)
+    rows.coalesce(files).write.partitionBy("day").parquet(source, compression=codec)
     before = data_files(tmp_path / "small")
     compact(spark, source, target, rows.schema, ["day"], size)
     for _, count, total, largest in rows_of(file_statistics(spark.read.parquet(target), ["day"])):
@@ -177,6 +177,16 @@ def test_compaction_meets_its_target_however_the_source_was_compressed(one_large
     assert data_files(tmp_path / "small") == before
 
 
+def test_a_large_partition_is_compacted_without_a_shuffle(spark, tmp_path, monkeypatch):
+    source, target, cores = str(tmp_path / "small"), str(tmp_path / "compact"), spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 6000 * cores, 1, 6 * cores).selectExpr("sha2(string(id), 256) AS text", "1 AS day")
+    rows.write.partitionBy("day").parquet(source)
+    monkeypatch.setattr("brookmill.sinks.compaction._write_shuffled", interrupt)
+    compact(spark, source, target, rows.schema, ["day"], target_bytes=250_000)
+    assert len(data_files(tmp_path / "compact")) <= 3 * cores
+    assert spark.read.parquet(target).count() == 6000 * cores
+
+
 def test_compaction_refuses_to_overwrite_its_source(spark, tmp_path):
     with pytest.raises(ValueError, match="contain each other"):
         compact(spark, str(tmp_path / "archive"), str(tmp_path), "id int, day int", ["day"])
