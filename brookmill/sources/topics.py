@@ -23,6 +23,7 @@ ENVELOPE = (
     "topic string, msg_partition int, msg_offset bigint, msg_timestamp timestamp, msg_key binary, msg_value binary"
 )
 MESSAGE_ID = ("msg_partition", "msg_offset")
+KAFKA_FORMAT = "kafka"
 
 # By default a backlog is worked off in micro-batches that the executors can keep at hand.
 BATCH_BYTES_PER_CORE = 256 * MIB
@@ -166,24 +167,24 @@ class KafkaTopic(Topic):
 
     def read(self, spark: SparkSession, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         options = self.source_options(start or "earliest", end or "latest")
-        return _from_kafka(spark.read.format("kafka").options(**options).load())
+        return _from_kafka(spark.read.format(KAFKA_FORMAT).options(**options).load())
 
     def stream(self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None) -> DataFrame:
         limit = spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE
         options = {"maxOffsetsPerTrigger": limit, **self.source_options(start)}
-        return _from_kafka(spark.readStream.format("kafka").options(**options).load())
+        return _from_kafka(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
-        _to_kafka(messages).write.format("kafka").options(**self.sink_options()).save()
+        _to_kafka(messages).write.format(KAFKA_FORMAT).options(**self.sink_options()).save(mode="append")
 
     def publish_in_order(self, messages: DataFrame, sequence: str, partitions: int) -> None:
         # A broker numbers messages as they arrive, so order needs exactly one producer per partition.
         assigned = messages.withColumn("partition", _partition_by_key(sequence, partitions))
         ordered = assigned.repartitionById(partitions, "partition").sortWithinPartitions(sequence)
-        _to_kafka(ordered, "partition").write.format("kafka").options(**self.sink_options()).save()
+        _to_kafka(ordered, "partition").write.format(KAFKA_FORMAT).options(**self.sink_options()).save(mode="append")
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return _to_kafka(messages).writeStream.format("kafka").options(**self.sink_options())
+        return _to_kafka(messages).writeStream.format(KAFKA_FORMAT).options(**self.sink_options())
 
     def backlog(self, spark: SparkSession, progress: Mapping, rows_read: int) -> int:
         source = progress["sources"][0]
