@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from importlib.resources.abc import Traversable
 from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ def encode_protobuf(message_type: MessageType) -> Column:
         rows = zip(*(column.to_pylist() for column in columns))
         return pa.array([message(**dict(zip(names, row))).SerializeToString() for row in rows], pa.binary())
 
-    return to_protobuf(*(field(item.name).cast(item.dataType) for item in schema))
+    return to_protobuf(*map(_field_value, schema))
 
 
 def decode_protobuf(payload: Column, message_type: MessageType) -> Column:
@@ -100,19 +101,26 @@ def decode_protobuf(payload: Column, message_type: MessageType) -> Column:
     schema = message_type.spark_schema
     fields = list(to_arrow_schema(schema))
 
+    def parse(message: type, raw: bytes | None) -> object | None:
+        try:
+            return None if raw is None else message.FromString(raw)
+        except DecodeError:
+            return None
+
     @F.arrow_udf(schema)
     def from_protobuf(payloads: pa.Array) -> pa.Array:
         message = load_class()
-        records, places = [], []
-        for raw in payloads.to_pylist():
-            try:
-                record = None if raw is None else message.FromString(raw)
-            except DecodeError:
-                record = None
-            places.append(None if record is None else len(records))
-            if record is not None:
-                records.append(record)
+        parsed = [parse(message, raw) for raw in payloads.to_pylist()]
+        records = [record for record in parsed if record is not None]
         columns = [pa.array(list(map(attrgetter(item.name), records)), item.type) for item in fields]
-        return pa.StructArray.from_arrays(columns, fields=fields).take(pa.array(places, pa.int32()))
+        failed = np.array([record is None for record in parsed], bool)
+        places = pa.array(np.cumsum(~failed) - 1, mask=failed)
+        return pa.StructArray.from_arrays(columns, fields=fields).take(places)
 
     return from_protobuf(payload)
+
+
+def _field_value(item: T.StructField) -> Column:
+    value = field(item.name).cast(item.dataType)
+    # Adding 0 turns -0.0 into 0.0, which is then left out like any other zero.
+    return value + 0 if isinstance(item.dataType, T.FractionalType) else value

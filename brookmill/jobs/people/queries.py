@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brookmill.functions.text import lower_hex
 from brookmill.jobs.people import conversions
 from brookmill.jobs.people.merge import PersonTopics, merge_people, people_table
-from brookmill.sources.dataset import captured_topic, load_table
+from brookmill.sources.dataset import captured_topic, load_for_parsing
 from brookmill.sources.topics import MESSAGE_ID, FolderTopic
 from brookmill.storage import scratch_path
 from brookmill.streaming.control import DRAIN, await_all
@@ -52,5 +52,5 @@ def person_protobuf_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_topics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's latest state, upserted from the JSON, Avro and Protobuf topics."""
     work = scratch_path(spark, "people")
-    merge_people(load_table(spark, data_dir, TABLE), f"{work}/table", f"{work}/quarantine")
+    merge_people(load_for_parsing(spark, data_dir, TABLE), f"{work}/table", f"{work}/quarantine")
     return people_table(f"{work}/table").read(spark).drop(*MESSAGE_ID, "bucket")

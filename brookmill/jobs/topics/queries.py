@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brookmill.functions.text import lower_hex
 from brookmill.jobs.topics import audit, transport
-from brookmill.sources.dataset import MESSAGE_TABLES, captured_topic, load_table
+from brookmill.sources.dataset import MESSAGE_TABLES, captured_topic, load_for_parsing, load_table
 from brookmill.sources.topics import FolderTopic
 from brookmill.storage import scratch_path
 from brookmill.streaming.control import DRAIN, await_all
@@ -54,5 +54,5 @@ def telemetry_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many telemetry, viewing and sensor payloads are unreadable each day, and why."""
-    tables = (load_table(spark, data_dir, f"{name}_messages") for name in ("telemetry", "viewing", "sensor"))
+    tables = (load_for_parsing(spark, data_dir, f"{name}_messages") for name in ("telemetry", "viewing", "sensor"))
     return audit.payload_health(functools.reduce(DataFrame.unionByName, tables))

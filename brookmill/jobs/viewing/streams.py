@@ -71,18 +71,21 @@ def start_channel_activity(
     trigger: str | None = None,
     length: str = "1 hour",
     slide: str = "15 minutes",
+    max_lateness: str | None = None,
     state_partitions: int = 8,
 ) -> StreamingQuery:
     """Keep a table of events per channel and sliding window up to date.
 
-    Late events must still count, so there is no watermark. The state holds two counters per channel and window:
-    it grows with the calendar and not with the traffic, which is why a few partitions are enough for it.
+    The state holds two counters per channel and window: it grows with the calendar and not with the traffic, which
+    is why a few partitions are enough for it. By default an event counts however late it is. A ``max_lateness``
+    such as ``"30 days"`` lets Spark forget older windows and ignore events for them.
     """
     table = channel_activity_table(output)
+    events = timed_events(topic.stream(spark), "channelid", "watchfrequency").where("channelid IS NOT NULL")
+    if max_lateness:
+        events = events.withWatermark("event_time", max_lateness)
     counts = (
-        timed_events(topic.stream(spark), "channelid", "watchfrequency")
-        .where("channelid IS NOT NULL")
-        .groupBy("channelid", F.window("event_time", length, slide))
+        events.groupBy("channelid", F.window("event_time", length, slide))
         .agg(F.count("*").alias("event_count"), F.count_if(F.col("watchfrequency") > LIKE_TO).alias("favorite_count"))
         .withColumns({"window_start": F.col("window.start"), "week": F.trunc(utc_day(F.col("window.start")), "week")})
     )

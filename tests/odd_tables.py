@@ -161,7 +161,8 @@ class _Builder(random.Random):
             }
 
         def as_json() -> dict:
-            odd = {"salary": self.mostly(1000, 10.25, 2**32, "5", "NaN", ABSENT), "dob_month": self.number(1, 12)}
+            salary = self.choice([1000, 10.25, -0.0, 2**32, "5", "NaN", ABSENT])
+            odd = {"salary": salary, "dob_month": self.number(1, 12)}
             return self.record(**{**person(), **odd})
 
         return [

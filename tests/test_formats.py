@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brookmill.formats import avro_binary
-from brookmill.formats.avro import AvroSchema, decode_versioned_avro, encode_avro
+from brookmill.formats.avro import AvroSchema, decode_avro, decode_versioned_avro, encode_avro
 from brookmill.formats.protobuf import MessageType, decode_protobuf, encode_protobuf
 from brookmill.jobs.people import queries as people
 from brookmill.jobs.people.conversions import PERSON_DESCRIPTOR
@@ -117,6 +117,13 @@ def test_protobuf_fields_may_be_reordered_repeated_or_unknown(spark, tmp_path):
     assert_rows(decoded.select("id", "firstname", "is_corrupt"), expected)
 
 
+def test_a_batch_without_any_readable_payload(spark):
+    payload = F.col("msg_value")
+    as_avro = decode_avro(payload, schema_of(EVERY_TYPE))
+    as_protobuf = decode_protobuf(payload, MessageType.load(spark, PERSON_DESCRIPTOR, "Person"))
+    assert_rows(messages(spark, [None, b"\xff"]).select(as_avro, as_protobuf), [(None, None)] * 2)
+
+
 def test_missing_definitions_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Avro schema file not found.*gone.avsc"):
         AvroSchema.load(spark, str(tmp_path / "gone.avsc"))

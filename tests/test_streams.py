@@ -91,6 +91,15 @@ def test_channel_activity(spark, rig):
     rig.expect(viewing.channel_activity_table(rig.output).read(spark).drop("week"), viewing_sql.CHANNEL_ACTIVITY)
 
 
+def test_channel_activity_can_be_told_to_forget_old_windows(spark, rig):
+    for days in (["01", "20"], ["20"], ["01"]):
+        rig.deliver([message(0, {"channelid": int(day), "lastactive": f"2024-03-{day}T12:00:00"}) for day in days])
+        arguments = spark, rig.topic, rig.output, rig.checkpoint, DRAIN
+        await_all(viewing.start_channel_activity(*arguments, max_lateness="2 days", state_partitions=1))
+    counts = viewing.channel_activity_table(rig.output).read(spark).select("channelid", "event_count")
+    assert_rows(counts, [(1, 1), (20, 2)] * 4)
+
+
 def test_telemetry_ingest(spark, rig):
     arguments = spark, rig.topic, "fleet.uploads", rig.side, rig.checkpoint, rig.output
     rig.run_roughly("telemetry_messages", lambda: telemetry_ingest.start_ingest(*arguments))
