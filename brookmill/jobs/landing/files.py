@@ -15,6 +15,7 @@ from brookmill.sources.topics import Topic
 from brookmill.streaming.control import configure
 from brookmill.streaming.outputs import preview
 
+# The columns of the people CSV files and of the tab-separated staff files.
 PEOPLE = "name string, age string"
 STAFF = """
     id int, firstname string, middlename string, lastname string, dob_year int, dob_month int,

@@ -18,6 +18,7 @@ from brookmill.plans.stages import materialize, with_column_once
 from brookmill.sinks.files import write_files
 from brookmill.sinks.keyed import KeyedTable, key_bucket
 
+# The fields of a person, with the widest type that any of the formats gives them.
 PERSON = """
     id int, firstname string, middlename string, lastname string, dob_year int, dob_month int,
     gender string, salary double"""

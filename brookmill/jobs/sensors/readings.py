@@ -17,6 +17,7 @@ from brookmill.functions.times import parse_plain_time
 from brookmill.operators.payloads import parse_json
 from brookmill.plans.stages import with_column_once
 
+# The fields that devices send, and the typed columns that they become.
 PAYLOAD = """
     client_id string, timestamp string, humidity int, temperature int, pressure int,
     pitch string, roll string, yaw string, count bigint"""

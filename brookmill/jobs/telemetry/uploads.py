@@ -14,6 +14,7 @@ from brookmill.operators.payloads import parse_json
 from brookmill.plans.stages import with_column_once
 from brookmill.sources.topics import MESSAGE_ID
 
+# The fields that vehicles send. Times are epoch milliseconds.
 SAMPLE_LIST = "array<struct<value: string, time: bigint, dataType: string>>"
 PAYLOAD = f"""
     campaignName string, vehicleName string, eventId string, collectionEventTime bigint,

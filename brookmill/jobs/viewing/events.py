@@ -12,6 +12,7 @@ from brookmill.functions.times import parse_iso_time
 from brookmill.operators.payloads import parse_json
 from brookmill.plans.stages import with_column_once
 
+# The fields that producers send.
 PAYLOAD = """
     userid string, user_location string, channelid int, genre string, lastactive string, title string,
     watchfrequency int, etags string"""

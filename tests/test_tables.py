@@ -1,5 +1,6 @@
 """Keyed tables, sized files, compaction, catalog tables and saved stages."""
 
+import random
 import shutil
 from dataclasses import replace
 from datetime import UTC, date, datetime
@@ -53,6 +54,17 @@ def test_upsert_replaces_newer_and_tied_versions_and_ignores_stale_ones(spark, t
     assert_rows(table.rejected(batch).select("id"), [("",), (None,)])
 
 
+@pytest.mark.parametrize("mostly_inserts", [False, True])
+def test_distinct_versions_give_the_same_table_in_any_batch_order(spark, table, mostly_inserts):
+    chance = random.Random(6)
+    changes = [(str(chance.randrange(15)), chance.choice(["01", "02", None]), no, "") for no in range(120)]
+    newest = {change[:2]: change for change in changes}
+    chance.shuffle(changes)
+    for first in range(3):
+        replace(table, mostly_inserts=mostly_inserts).upsert(frame(spark, changes[first::3], RECORD))
+    assert_rows(table.read(spark), newest.values())
+
+
 def test_upsert_finds_partitions_whatever_their_values_hold(spark, table):
     days = ["01", "1", None, "a/b", "x=y", "50%", "%41", " ", "[1]{2}*?", "a,b}", "back\\slash", "t:1#'\"^", "é+"]
     table.upsert(frame(spark, [("kept", day, 1, "") for day in days], RECORD))
