@@ -10,7 +10,7 @@ from brookmill.jobs.commits.reports import denormalized
 from brookmill.operators.joins import balanced_join
 from brookmill.operators.skew import hot_values
 from brookmill.plans.stages import saved_stage
-from brookmill.session import shuffle_partitions
+from brookmill.session import scoped_settings, shuffle_partitions
 from brookmill.sinks.catalog import create_database, identifier, write_bucketed
 from brookmill.sources.dataset import SCHEMAS
 from brookmill.sources.parquet import read_tree
@@ -44,7 +44,9 @@ def bucketed_role_totals(spark: SparkSession, database: str) -> DataFrame:
     commits = spark.table(identifier(f"{database}.employee_commits")).where("employee_id IS NOT NULL")
     employees = spark.table(identifier(f"{database}.employees"))
     author = F.col("employee_id")
-    is_busy = author.isin(list(hot_values(commits, author)))
+    # Read by bucket, even the search for those authors would put each of them into one task.
+    with scoped_settings(spark, {"spark.sql.sources.bucketing.enabled": False}):
+        is_busy = author.isin(list(hot_values(commits, author)))
 
     def per_author(distinct_commits: DataFrame) -> DataFrame:
         totals = [F.count("*").alias("commits"), F.expr("sum(coalesce(lines_changed, 0)) AS lines")]
