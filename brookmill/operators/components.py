@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.operators.joins import balanced_join
-from brookmill.plans.stages import materialize
+from brookmill.plans.stages import Stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,24 +14,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with the least
     hash, and the edges between the resulting groups form the next, smaller graph. The number of steps grows with
-    the logarithm of a chain's length, and a hub needs no more memory than any other node. Each step is stored.
+    the logarithm of a chain's length, and a hub needs no more memory than any other node. Each step is stored,
+    and freed as soon as it is spent.
     """
-    steps = []
-    remaining = edges.select("a", "b")
-    while True:
-        leaders = materialize(_choose_leaders(remaining, seed=len(steps)), "leaders")
-        steps.append(leaders)
-        remaining = materialize(_contract(remaining, leaders), "edges")
-        if remaining.isEmpty():
-            break
+    steps: list[Stage] = []
+    graph = None
+    while graph is None or not graph.rows.isEmpty():
+        spent, remaining = graph, graph.rows if graph else edges.select("a", "b")
+        steps.append(Stage(_choose_leaders(remaining, seed=len(steps)), "leaders"))
+        graph = Stage(_contract(remaining, steps[-1].rows), "edges")
+        if spent:
+            spent.release()
+    graph.release()
     components = steps.pop()
-    while steps:
-        later = components.selectExpr("node AS leader", "leader AS final")
-        resolved = balanced_join(steps.pop(), later, ["leader"], "left", spread_by=["node"])
-        components = resolved.selectExpr("node", "coalesce(final, leader) AS leader")
-        if steps:
-            components = materialize(components, "components")
-    return components.withColumnRenamed("leader", "component")
+    for step in reversed(steps):
+        later = components.rows.selectExpr("node AS leader", "leader AS final")
+        resolved = balanced_join(step.rows, later, ["leader"], "left", spread_by=["node"])
+        spent, components = components, Stage(resolved.selectExpr("node", "coalesce(final, leader) AS leader"))
+        spent.release()
+        step.release()
+    return components.rows.withColumnRenamed("leader", "component")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -4,23 +4,52 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.session import scoped_settings
-from brookmill.storage import Location, scratch_path
+from brookmill.storage import Location, scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# Small row groups need little memory to write, and let several tasks share a file when it is read.
+STAGE_ROW_GROUP_BYTES = 16 * 2**20
+
+
+class Stage:
+    """``rows``, computed once into Parquet in the shared folder. The shuffle files that led to them are freed."""
+
+    def __init__(self, rows: DataFrame, label: str = "stage"):
+        spark = rows.sparkSession
+        self._folder = scratch_folder(spark, label)
+        with scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+            rows.write.option("parquet.block.size", STAGE_ROW_GROUP_BYTES).parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def release(self) -> None:
+        """Free the stored rows, once nothing that is still to be computed reads them."""
+        self._folder.remove()
+
 
 def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
-    """Compute ``rows`` once, into Parquet in the shared folder, and return the stored table."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """The rows of a :class:`Stage` that lasts until the application ends."""
+    return Stage(rows, label).rows
+
+
+@contextmanager
+def temporary_stages() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Yield a function like :func:`materialize` whose tables are freed when the block ends."""
+    with ExitStack() as cleanup:
+
+        def store(rows: DataFrame, label: str) -> DataFrame:
+            stage = Stage(rows, label)
+            cleanup.callback(stage.release)
+            return stage.rows
+
+        yield store
 
 
 def saved_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import functools
 import os
-import tempfile
 import uuid
 from collections.abc import Sequence
 from importlib.resources.abc import Traversable
@@ -102,22 +101,19 @@ class WorkFolder(Location):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors share, as named by ``spark.checkpoint.dir``.
+    """The folder that all executors share: ``spark.checkpoint.dir`` or, where that is unset, one in the warehouse."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/brookmill-stages"
 
-    Only a local session may do without the setting; it falls back to the machine's temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master == "local" or context.master.startswith("local["):
-        return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
+    """An unused folder in the shared one. Unless it is removed earlier, it lasts until the application ends."""
+    return WorkFolder(spark, _application_folder(shared_root(spark)), label)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_application_folder(shared_root(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """The path of a new :func:`scratch_folder`."""
+    return scratch_folder(spark, label).path
 
 
 @functools.cache
