@@ -2,43 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+from brookmill.functions.names import as_type
 
 PIECE_SIZE = 4 * 2**20
 
 
-def pieces(batches: Iterable[Rows], size: int = PIECE_SIZE) -> Iterator[Rows]:
+def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_SIZE) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts or lists in a piece's last column have about ``size`` bytes or items.
 
     A value is never cut: one that is larger ends its piece.
     """
     for batch in batches:
-        values = batch.columns[-1] if isinstance(batch, pa.RecordBatch) else batch
+        values = batch.columns[-1]
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         for start, stop in weighed_ranges(measure(values).fill_null(0).to_numpy(), size):
             yield batch.slice(start, stop - start)
 
 
 def piecewise_udf(
-    function: Callable[[pa.Array], pa.Array], result_type: str, size: int = PIECE_SIZE
-) -> Callable[[Column], Column]:
-    """A column function that applies ``function`` to :func:`pieces` of a column of texts or lists."""
+    function: Callable[..., pa.Array | Sequence], result_type: str, size: int = PIECE_SIZE
+) -> Callable[..., Column]:
+    """A column function that applies ``function`` to :func:`pieces` of its arguments, given as Arrow arrays."""
+    arrow_type = to_arrow_type(as_type(result_type))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(function, pieces(batches, size))
+        for piece in pieces(map(pa.RecordBatch.from_struct_array, batches), size):
+            yield pa.array(function(*piece.columns), arrow_type)
 
     # Otherwise the optimizer runs the function once more for each filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+    udf = F.arrow_udf(apply, as_type(result_type)).asNondeterministic()
+    return lambda *columns: udf(F.struct(*(column.alias(f"c{no}") for no, column in enumerate(columns))))
+
+
+def with_fields(rows: DataFrame, struct: Column, fallbacks: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add the fields of ``struct`` as columns, in place of any of the same names. ``fallbacks`` stand in for nulls."""
+    holder = "_" * (max(map(len, rows.columns)) + 1)
+    extended = rows.withColumn(holder, struct)
+    fields = {name: F.col(holder)[name] for name in extended.schema[holder].dataType.names}
+    fields |= {name: F.coalesce(fields[name], fallback) for name, fallback in (fallbacks or {}).items()}
+    return extended.withColumns(fields).drop(holder)
+
+
+def as_text(contents: pa.Array) -> pa.Array:
+    """Valid strings from strings or bytes, with U+FFFD for whatever is not UTF-8."""
+    contents = contents.cast(pa.large_binary())
+    try:
+        return contents.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([content and content.decode(errors="replace") for content in contents.to_pylist()], pa.string())
 
 
 def weighed_ranges(weights: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -5,13 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brookmill.llm.html_text import main_text, train_weights
 from brookmill.llm.jaccard import similar_groups
+from brookmill.llm.licences import scan_licences
 from brookmill.llm.mixing import plan_mix, word_count
+from brookmill.llm.neighbours import nearest_neighbours
+from brookmill.llm.piece_model import load_model, whole_words
+from brookmill.llm.pieces import encode
+from brookmill.llm.projections import CollisionSearch, near_duplicate_vectors
+from brookmill.llm.quality import quality_score, train_quality_model
+from brookmill.llm.recipe import HELD_OUT, LEAST_QUALITY, MIX
 from brookmill.llm.repeats import remove_repeats
+from brookmill.llm.secret_scan import scan_secrets, starter_classifier
 from brookmill.llm.tables import load_table
 from brookmill.plans.stages import materialize
 
-MIX_RECIPE = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = encode(load_table(spark, data_dir, "documents"), load_model(), verify=True)
+    return encoded.selectExpr("doc_id", "coalesce(array_size(token_ids), 0) AS n_tokens", "token_ids", "round_trip")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +47,45 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 3, 1, 2 in turn and share 150% of the corpus."""
     sizes = load_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    planned = plan_mix(materialize(sizes, "sizes"), size=F.col("size"), **MIX_RECIPE)
+    planned = plan_mix(materialize(sizes, "sizes"), size=F.col("size"), **MIX)
     return planned.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document, and its text without them."""
+    scanned = scan_secrets(load_table(spark, data_dir, "documents"), starter_classifier(whole_words()), "text", "source")
+    return scanned.selectExpr("doc_id", "n_candidates", "size(secrets) AS n_secrets", "secrets", "redacted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, with weights learned from the pages that mark their article."""
+    pages = load_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text(train_weights(pages), F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned from four fifths of the labels."""
+    documents = load_table(spark, data_dir, "documents")
+    model = train_quality_model(documents, load_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    score = quality_score(model, F.col("text"))
+    scored = documents.select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the sentences that state them."""
+    scanned = scan_licences(load_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licences", "licence_category", "licence_sentences")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label with a cosine of 0.98 or more."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(embeddings, label_column="label", search=CollisionSearch(threshold=0.98))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all vectors to each vector whose id is divisible by 100."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
