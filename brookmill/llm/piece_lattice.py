@@ -57,7 +57,8 @@ def _viterbi(model: PieceModel, characters: np.ndarray, lengths: np.ndarray) ->
             words, sizes = np.nonzero(options[:, : before.shape[1]] != NO_PIECE)
             merge = _would_merge(model, backpointers[before[words, sizes]], options[words, sizes])
             scores[words[merge], sizes[merge]] = -np.inf
-        best = np.arange(n_words), scores.argmax(axis=1)
+        # Of equal scores the longest piece wins.
+        best = np.arange(n_words), scores.shape[1] - 1 - scores[:, ::-1].argmax(axis=1)
         totals[ends], backpointers[ends] = scores[best], options[best]
     endings, ends = np.full(len(characters), INSIDE, np.int32), starts + lengths - 1
     while len(ends):
