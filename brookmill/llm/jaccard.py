@@ -83,8 +83,9 @@ def similar_groups(
     with temporary_stages() as store:
         profile_schema = "id bigint, size bigint, hash1 bigint, hash2 bigint, prefix array<bigint>"
         profiles = store(texts.mapInArrow(functools.partial(_profile, join=join), profile_schema), "profiles")
-        firsts = profiles.groupBy("hash1", "hash2").agg(F.min("id").alias("first"))
-        copies = balanced_join(profiles.drop("prefix"), firsts, ["hash1", "hash2"], spread_by=["id"])
+        firsts = profiles.where("size > 0").groupBy("hash1", "hash2").agg(F.min("id").alias("first"))
+        copies = balanced_join(profiles.drop("prefix"), firsts, ["hash1", "hash2"], "left", spread_by=["id"])
+        copies = copies.withColumn("first", F.coalesce("first", "id"))
         members = store(_families(store(_shared_prefix_tokens(profiles, firsts, join), "postings")), "families")
         member_texts = store(texts.join(members.select("id").distinct(), "id", "left_semi"), "texts")
         links = _link_families(members, member_texts, join, store)
