@@ -135,8 +135,8 @@ def _choose_splitters(texts: DataFrame, length: int, bucket_bytes: int) -> Split
     run_bytes = length + windows_per_run
     n_runs = max((texts.selectExpr("sum(octet_length(text))").first()[0] or 0) / windows_per_run, 1)
     n_buckets = math.ceil(n_runs * run_bytes / bucket_bytes)
-    n_ranges = min(n_buckets, int(MAX_SAMPLE_BYTES / run_bytes / SAMPLES_PER_BUCKET))
-    n_ranges = max(n_ranges, 4 * texts.sparkSession.sparkContext.defaultParallelism)
+    n_ranges = max(n_buckets, BUCKETS_PER_TASK * texts.sparkSession.sparkContext.defaultParallelism)
+    n_ranges = min(n_ranges, int(MAX_SAMPLE_BYTES / run_bytes / SAMPLES_PER_BUCKET))
     rate = min(1.0, n_ranges * SAMPLES_PER_BUCKET / n_runs)
     document_rate = min(1.0, rate * _RUNS_PER_SAMPLE)
     draw = functools.partial(_draw, rate=rate / document_rate, length=length)
