@@ -32,7 +32,7 @@ from brookmill.llm.jaccard_tiles import link_similar
 from brookmill.llm.links import smallest_reachable
 from brookmill.llm.shingles import HASH_BITS, counter_of, frequency_levels, prefix_lengths, prefixes, shingle_sets
 from brookmill.llm.tiles import TILE_KEY, into_tiles, map_groups
-from brookmill.operators.joins import balanced_join
+from brookmill.operators.joins import balanced_join, lookup_join
 from brookmill.plans.stages import materialize, temporary_stages
 
 BLOCK_SHINGLES = 2**18
@@ -83,14 +83,13 @@ def similar_groups(
     with temporary_stages() as store:
         profile_schema = "id bigint, size bigint, hash1 bigint, hash2 bigint, prefix array<bigint>"
         profiles = store(texts.mapInArrow(functools.partial(_profile, join=join), profile_schema), "profiles")
-        firsts = profiles.where("size > 0").groupBy("hash1", "hash2").agg(F.min("id").alias("first"))
-        copies = balanced_join(profiles.drop("prefix"), firsts, ["hash1", "hash2"], "left", spread_by=["id"])
-        copies = copies.withColumn("first", F.coalesce("first", "id"))
-        members = store(_families(store(_shared_prefix_tokens(profiles, firsts, join), "postings")), "families")
-        member_texts = store(texts.join(members.select("id").distinct(), "id", "left_semi"), "texts")
+        copies = materialize(_first_copies(profiles.drop("prefix")), "copies")
+        distinct = lookup_join(profiles, copies.where("id != first").select("id", "hash1"), ["id", "hash1"], "left_anti")
+        members = store(_families(store(_shared_prefix_tokens(distinct, join), "postings"), join), "families")
+        member_texts = store(lookup_join(texts, members.select("id").distinct(), ["id"], "left_semi"), "texts")
         links = _link_families(members, member_texts, join, store)
         components = smallest_reachable(links).withColumnRenamed("id", "first")
-        labelled = balanced_join(materialize(copies, "copies"), components, ["first"], "left", spread_by=["id"])
+        labelled = balanced_join(copies, components, ["first"], "left", spread_by=["id"])
     levels.unpersist()
     per_id = labelled.groupBy("id").agg(F.max("size"), F.min(F.coalesce("component_id", "first")))
     return per_id.toDF(id_column, "n_shingles", "component_id")
@@ -145,27 +144,43 @@ def _profile(batches: Iterator[pa.RecordBatch], join: _Join) -> Iterator[pa.Reco
         yield pa.record_batch(columns, ["id", "size", "hash1", "hash2", "prefix"])
 
 
-def _shared_prefix_tokens(profiles: DataFrame, firsts: DataFrame, join: _Join) -> DataFrame:
-    """``token, id, size`` for the distinct sets that share enough prefix tokens with others to have a partner.
+def _first_copies(profiles: DataFrame) -> DataFrame:
+    """Add as ``first`` the smallest id with the same set. Empty sets are no copies of each other."""
+    firsts = profiles.where("size > 0").groupBy("hash1", "hash2").agg(F.min("id").alias("first"))
+    joined = balanced_join(profiles, firsts, ["hash1", "hash2"], "left", spread_by=["id"])
+    return joined.withColumn("first", F.coalesce("first", "id"))
+
+
+def _spare_tokens(join: _Join) -> Column:
+    """A set of ``size`` shares more than so many tokens of the first order's prefix with each of its partners."""
+    smallest_partner = f"size * {join.threshold.numerator} div {join.threshold.denominator}"
+    return F.expr(f"{smallest_partner} div {_SHINGLES_PER_SPARE}")
+
+
+def _shared_prefix_tokens(profiles: DataFrame, join: _Join) -> DataFrame:
+    """``token, id, size`` for the sets that share enough prefix tokens with others to have a partner.
 
     Tokens that the counters call frequent pass as shared uncounted, so only rare ones are a shuffle key here.
     """
-    distinct = profiles.join(firsts.selectExpr("first AS id"), "id", "left_semi")
-    postings = distinct.selectExpr("explode(prefix) AS token", "id", "size")
+    postings = profiles.selectExpr("explode(prefix) AS token", "id", "size")
     is_rare = F.col("token") < 2**HASH_BITS
     rare = postings.where(is_rare).withColumn("holders", F.count("*").over(Window.partitionBy("token")))
     shared = rare.where("holders > 1").drop("holders").union(postings.where(~is_rare))
-    smallest_partner = f"size * {join.threshold.numerator} div {join.threshold.denominator}"
-    return (
-        shared.withColumn("n_shared", F.count("*").over(Window.partitionBy("id")))
-        .where(f"n_shared > {smallest_partner} div {_SHINGLES_PER_SPARE}")
-        .drop("n_shared")
-    )
+    counted = shared.withColumn("n_shared", F.count("*").over(Window.partitionBy("id")))
+    return counted.where(F.col("n_shared") > _spare_tokens(join)).drop("n_shared")
 
 
-def _families(postings: DataFrame) -> DataFrame:
+def _families(postings: DataFrame, join: _Join) -> DataFrame:
+    """``group, id, size`` for each member of each family.
+
+    Most of a long document's families come from a token or two that it shares by chance. It leaves those in which it
+    has the fewest, up to half its spare tokens. Its partners do the same, so each pair still has a token left.
+    """
     hubs = postings.groupBy("token").agg(F.min("id").alias("group"), F.max("id").alias("last")).where("group < last")
-    return balanced_join(postings, hubs, ["token"], spread_by=["id"]).select("group", "id", "size").distinct()
+    memberships = balanced_join(postings, hubs, ["token"], spread_by=["id"]).groupBy("group", "id", "size").count()
+    given_up = F.sum("count").over(Window.partitionBy("id").orderBy("count", "group"))
+    kept = memberships.withColumn("given_up", given_up).where(2 * F.col("given_up") > _spare_tokens(join))
+    return kept.select("group", "id", "size")
 
 
 def _link_families(
@@ -195,7 +210,7 @@ def _blocks_with_pilots(members: DataFrame, weight: Column, join: _Join) -> Data
     is_pilot = f"pmod(xxhash64(id), n_members) < least({PILOTS}, n_members div n_blocks)"
     blocks = "if(pilot, sequence(0, n_blocks - 1), array(pmod(hash(id), n_blocks)))"
     return (
-        balanced_join(members, sizes, ["group"], spread_by=["id"])
+        balanced_join(members, sizes.where("n_members > 1"), ["group"], spread_by=["id"])
         .withColumn("pilot", F.expr(is_pilot))
         .selectExpr("group", "id", "pilot", "n_blocks > 1 AS divided", f"explode({blocks}) AS block")
         .withColumns({"low_block": F.col("block"), "high_block": F.col("block")})
