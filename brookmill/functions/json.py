@@ -6,13 +6,15 @@ hides whether a field was absent, null or of another type. These expressions mak
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import secrets
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brookmill.functions.names import field
+from brookmill.functions.names import field, using
 from brookmill.functions.text import utf8_text
 
 _READ_OPTIONS = {
@@ -27,6 +29,11 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 _ANY_OBJECT = T.StructType([T.StructField("unused", T.StringType())])
+# A name that no payload can know, and so cannot use to imitate the frame in which it is parsed.
+_MARK = f"m{secrets.token_hex(8)}"
+# A JSON number that ends a member of an object and that Spark would spell anew when reading it as text.
+_UNPLAIN_NUMBER = r"(?=\s*(?:-?\d+[.eE]|-0))"
+_NUMBER = r"\s*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?)(?=\s*[,}])".replace(r"\s", r"[ \t\r\n]")
 
 # JSON kinds by the first letters of the type name that Spark reports for a variant.
 _KINDS = """map(
@@ -37,21 +44,23 @@ _KINDS = """map(
 def parse_object(payload: Column, record_type: T.StructType | T.MapType) -> Column:
     """Text or bytes as a struct or map; null unless they are exactly one complete JSON object in UTF-8.
 
-    Missing and mistyped fields are null and leave the others intact; a list or map with an element of the wrong
-    kind counts as mistyped. A clean payload is parsed once. Only those with an error are scanned again, to tell a
-    mistyped field from broken syntax.
+    Missing and mistyped fields are null and leave the others intact, also the other entries of a list or map of
+    records. A list or map of scalars with an element of the wrong kind counts as mistyped. A string field takes a
+    number as it is spelled. A clean payload is parsed once. Only those with an error are scanned again, to tell a
+    mistyped field from broken syntax, and taken apart level by level.
     """
+    text = _with_numbers_quoted(utf8_text(payload), record_type)
 
     def record_of(frame: Column) -> Column:
-        readable = _is_flawless(frame) | (frame["ended"] & is_json_object(payload))
-        return F.when(readable, F.get(frame["records"], 0))
+        salvaged = _parse_by_level(text, record_type) if _has_nested_entries(record_type) else _record_in(frame)
+        return F.when(_is_flawless(frame), _record_in(frame)).when(is_json_object(payload), salvaged)
 
-    return F.transform(F.array(_parse_framed(payload, record_type)), record_of)[0]
+    return using(_parse_framed(text, record_type), record_of)
 
 
 def is_json_object(payload: Column) -> Column:
     """Whether the text or bytes are exactly one complete JSON object in UTF-8. Never null."""
-    return F.exists(F.array(_parse_framed(payload, _ANY_OBJECT)), _is_flawless)
+    return F.exists(F.array(_parse_framed(utf8_text(payload), _ANY_OBJECT)), _is_flawless)
 
 
 def json_kind(value: Column) -> Column:
@@ -88,18 +97,102 @@ def row_to_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*map(field, columns)), _WRITE_OPTIONS)
 
 
-def _parse_framed(payload: Column, record_type: T.DataType) -> Column:
-    """Parse a payload as the only element of a list that is followed by an end mark.
+def _parse_framed(text: Column, record_type: T.DataType) -> Column:
+    """Parse a payload as the first value of a map whose second key is an end mark.
 
-    The parser only reaches the mark if the payload is complete and nothing follows it, so one pass both reads
-    and checks it. Gives ``struct<records, ended, faulty>``; ``faulty`` is set by syntax and by type errors.
+    The mark only comes second if the payload is complete and nothing follows it, so one pass both reads and checks
+    it. Gives a struct of the map and ``faulty``, which is set by syntax and by type errors.
     """
-    frame = T.StructType().add("records", T.ArrayType(record_type)).add("ended", "boolean").add("faulty", "string")
-    text = F.concat(F.lit('{"records":['), utf8_text(payload), F.lit('],"ended":true}'))
-    return F.from_json(text, frame, _READ_OPTIONS)
+    frame = T.StructType().add(_MARK, T.MapType(T.StringType(), record_type)).add("faulty", "string")
+    framed = F.concat(F.lit(f'{{"{_MARK}":{{"record":'), text, F.lit(f',"{_MARK}":null}}}}'))
+    return F.from_json(framed, frame, _READ_OPTIONS)
+
+
+def _record_in(frame: Column) -> Column:
+    return F.get(F.map_values(frame[_MARK]), 0)
 
 
 def _is_flawless(frame: Column) -> Column:
-    records = frame["records"]
-    single = (F.array_size(records) == 1) & F.get(records, 0).isNotNull()
-    return (frame["faulty"].isNull() & frame["ended"] & single).eqNullSafe(True)
+    reaches_mark = F.get(F.map_keys(frame[_MARK]), 1).eqNullSafe(_MARK)
+    return frame["faulty"].isNull() & _record_in(frame).isNotNull() & reaches_mark
+
+
+def _is_container(kind: T.DataType) -> bool:
+    return isinstance(kind, (T.StructType, T.MapType, T.ArrayType))
+
+
+def _members(kind: T.DataType) -> Iterator[tuple[T.DataType, str | None, T.DataType]]:
+    """Everything inside a type, at any depth: its container, its name if it has one, and its own type."""
+    if isinstance(kind, T.StructType):
+        direct = [(item.name, item.dataType) for item in kind]
+    elif isinstance(kind, T.MapType):
+        direct = [(None, kind.valueType)]
+    else:
+        direct = [(None, kind.elementType)] if isinstance(kind, T.ArrayType) else []
+    for name, member in direct:
+        yield kind, name, member
+        yield from _members(member)
+
+
+def _has_nested_entries(kind: T.DataType) -> bool:
+    """Whether there is a list or map of containers, all of which Spark would lose if one had the wrong kind."""
+    return any(name is None and _is_container(member) for _, name, member in _members(kind))
+
+
+def _outer_level(kind: T.DataType) -> T.DataType:
+    """The type with its nested entries, or the fields that hold such, left as JSON text."""
+    if isinstance(kind, T.StructType):
+        types = (T.StringType() if _has_nested_entries(item.dataType) else item.dataType for item in kind)
+        return T.StructType(list(map(T.StructField, kind.names, types)))
+    return T.MapType(T.StringType(), T.StringType()) if isinstance(kind, T.MapType) else T.ArrayType(T.StringType())
+
+
+def _parse_by_level(text: Column, kind: T.DataType) -> Column:
+    """Parse valid JSON so that each nested entry stands or falls by itself."""
+    if not _has_nested_entries(kind):
+        return _record_in(_parse_framed(text, kind))
+    outer = _record_in(_parse_framed(text, _outer_level(kind)))
+    if isinstance(kind, T.MapType):
+        entries = F.map_entries(outer)
+        return using(entries, lambda found: _map_of(found, lambda value: _parse_by_level(value, kind.valueType)))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(outer, lambda value: _parse_by_level(value, kind.elementType))
+
+    def completed(record: Column) -> Column:
+        values = (
+            _parse_by_level(record[f.name], f.dataType) if _has_nested_entries(f.dataType) else record[f.name]
+            for f in kind
+        )
+        return F.when(record.isNotNull(), F.struct(*(value.alias(name) for value, name in zip(values, kind.names))))
+
+    return using(outer, completed)
+
+
+def _map_of(entries: Column, convert: Callable[[Column], Column]) -> Column:
+    """A map of the converted values. Of a key that the payload repeats, the first stays."""
+    firsts = F.filter(entries, lambda entry, no: F.array_position(entries["key"], entry["key"]) == no + 1)
+    return F.map_from_entries(F.transform(firsts, lambda entry: F.struct(entry["key"], convert(entry["value"]))))
+
+
+def _with_numbers_quoted(text: Column, record_type: T.DataType) -> Column:
+    """Put quotes around those numbers in string fields that Spark would otherwise spell anew, such as 1.50 or 1e3."""
+    members = list(_members(record_type))
+    strings = {name for _, name, kind in members if name and kind == T.StringType()}
+    others = {name for _, name, kind in members if name and kind != T.StringType()}
+    has_any_keys = any(isinstance(outer, T.MapType) and kind == T.StringType() for outer, _, kind in members)
+    has_any_values = any(
+        kind == T.VariantType() or isinstance(outer, T.MapType) and isinstance(kind, T.NumericType)
+        for outer, _, kind in members
+    )
+
+    def key(names: set[str]) -> str:
+        return f'"(?:{"|".join(map(re.escape, sorted(names)))})"\\s{{0,9}}:'
+
+    if has_any_keys and not has_any_values:
+        # The quote before the colon must close a key. One that opens a string follows one of these characters.
+        follows_key = rf'(?<=[^\s{{\[,:\\]"\s{{0,9}}:)(?<!{key(others)})'
+    elif strings - others:
+        follows_key = f"(?<={key(strings - others)})"
+    else:
+        return text
+    return F.regexp_replace(text, f":{_UNPLAIN_NUMBER}{follows_key}{_NUMBER}", ':"$1"')

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +22,11 @@ def field(*path: str) -> Column:
     return F.col(".".join(map(quote, path)))
 
 
+def using(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with the value computed once however often the function mentions it."""
+    return F.transform(F.array(value), function)[0]
+
+
 def as_type(schema: str | T.DataType) -> T.DataType:
     """Accept a type or a list of fields as DDL text."""
     return _from_ddl(schema) if isinstance(schema, str) else schema
@@ -32,6 +38,25 @@ def pick(schema: Schema, *names: str) -> T.StructType:
     return T.StructType([fields[name] for name in names or fields.names])
 
 
+def widest(spark: SparkSession, schemas: Iterable[Schema]) -> T.StructType:
+    """All columns of the schemas, each in the narrowest type that holds all its types. Text holds any scalar."""
+    types: dict[str, list[T.DataType]] = {}
+    for schema in schemas:
+        for item in as_type(schema).toNullable():
+            if item.dataType not in types.setdefault(item.name, []):
+                types[item.name].append(item.dataType)
+
+    def common(kinds: list[T.DataType]) -> T.DataType:
+        if len(kinds) == 1:
+            return kinds[0]
+        if T.StringType() in kinds and all(isinstance(kind, T.AtomicType) for kind in kinds):
+            return T.StringType()
+        samples = (spark.range(0).select(F.lit(None).cast(kind).alias("value")) for kind in kinds)
+        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), samples).schema[0].dataType
+
+    return T.StructType([T.StructField(name, common(kinds)) for name, kinds in types.items()])
+
+
 def hashable_names(schema: Schema) -> list[str]:
     """The fields that Spark can hash, which leaves out those with maps or variants inside."""
     types = {item.name: item.dataType.simpleString() for item in as_type(schema)}

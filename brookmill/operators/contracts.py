@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brookmill.functions.json import is_whole_number, json_kind
+from brookmill.functions.json import is_whole_number, json_kind, parse_object
 from brookmill.functions.labels import first_label
 from brookmill.functions.names import field
 from brookmill.operators.payloads import with_json
+from brookmill.plans.stages import with_column_once
 
 JSON_TYPES = ("null", "boolean", "integer", "number", "string", "array", "object")
 
@@ -43,17 +46,21 @@ class Contract:
 def check_contract(rows: DataFrame, payload: str, contract: Contract) -> DataFrame:
     """Add the first broken rule as ``reason``: ``not_object``, ``<field>_missing`` or ``<field>_type``; else null."""
     names = list(dict.fromkeys([*contract.types, *contract.required]))
-    rules = {"not_object": F.isnull("_record")}
+    variants = {name: T.StructField(name, T.VariantType()) for name in names}
+    parsed = with_json(rows, payload, T.StructType(list(variants.values())), "_record")
+    # A field that seems absent may hold a container that no variant takes, such as an object with a repeated key.
+    in_doubt = functools.reduce(operator.or_, (field("_record", name).isNull() for name in names), F.isnull("_record"))
+    as_texts = parse_object(field(payload), T.MapType(T.StringType(), T.StringType()))
+    rules = {"not_object": F.isnull("_record") & F.isnull("_texts")}
     for name in names:
-        value = field("_record", name)
+        text = F.try_element_at("_texts", F.lit(name))
+        alone = parse_object(field(payload), T.StructType([variants[name]]))[name]
+        value = F.coalesce(field("_record", name), F.when(F.map_contains_key("_texts", name), alone))
         if name in contract.required:
-            rules[f"{name}_missing"] = value.isNull()
+            rules[f"{name}_missing"] = value.isNull() & text.isNull()
         if name in contract.types:
-            rules[f"{name}_type"] = value.isNotNull() & ~_has_type(value, contract.types[name])
-    schema = T.StructType([T.StructField(name, T.VariantType()) for name in names])
-    return with_json(rows, payload, schema, "_record").withColumn("reason", first_label(rules)).drop("_record")
-
-
-def _has_type(value: Column, kinds: Sequence[str]) -> Column:
-    fits = json_kind(value).isin(*kinds)
-    return is_whole_number(value) | fits if "integer" in kinds else fits
+            kind = F.coalesce(json_kind(value), F.when(text.startswith("["), "array").when(text.isNotNull(), "object"))
+            fits = kind.isin(*contract.types[name])
+            rules[f"{name}_type"] = ~(is_whole_number(value) | fits if "integer" in contract.types[name] else fits)
+    checked = with_column_once(parsed, "_texts", F.when(in_doubt, as_texts))
+    return checked.withColumn("reason", first_label(rules)).drop("_record", "_texts")
