@@ -1 +1,8 @@
 """Conversion between typed columns and Avro or Protobuf message payloads."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the codecs with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,12 +1,15 @@
 """Avro messages to typed columns and back, on tables and streams.
 
-Records are flat: each field is a primitive type or its union with null. No connector jar is needed, only the
-payload column leaves the JVM, and a payload that cannot be decoded does not fail the job.
+Records are flat: each field is a primitive type or its union with null. A writer's enum, fixed and wider union fields
+are skipped. No connector jar is needed, only the payload column leaves the JVM, and a payload that cannot be decoded
+does not fail the job. Spark's own encoder is used where the ``spark-avro`` module is loaded. Its decoder is not,
+because it gives the same row for a broken payload as for a record of nulls.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from importlib.resources.abc import Traversable
@@ -16,32 +19,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.avro import functions as built_in
 from pyspark.sql.pandas.types import from_arrow_type
 
-from brookmill.formats.avro_binary import ARROW_TYPES, AvroField, decode, encode
+from brookmill.formats.avro_binary import ARROW_TYPES, AvroField, SkippedField, decode, encode
 from brookmill.functions.labels import first_label
 from brookmill.functions.names import field
 from brookmill.plans.stages import with_column_once
+from brookmill.session import has_jvm_class
 from brookmill.storage import read_definition
 
-MAX_SCHEMA_VERSIONS = 10_000
+logger = logging.getLogger(__name__)
 
+_BUILT_IN_CLASS = "org.apache.spark.sql.avro.CatalystDataToAvro"
 # The numeric types in the order in which Avro widens a writer's type to a reader's.
 _WIDENING = ("int", "long", "float", "double")
 
 
 @dataclass(frozen=True)
 class AvroSchema:
-    fields: tuple[AvroField, ...]
+    fields: tuple[AvroField | SkippedField, ...]
     defaults: Mapping[str, object]
+    text: str
 
     @classmethod
-    def parse(cls, text: str | bytes) -> AvroSchema:
+    def parse(cls, text: str | bytes, *, as_writer: bool = False) -> AvroSchema:
+        """Only a schema that is read ``as_writer``, to resolve it against another, may have fields to skip."""
         record = json.loads(text)
         if not isinstance(record, dict) or record.get("type") != "record":
             raise ValueError("an Avro message schema must be a record")
-        defaults = {item["name"]: item["default"] for item in record["fields"] if "default" in item}
-        return cls(tuple(_parse_field(item["name"], item["type"]) for item in record["fields"]), defaults)
+        defaults, named = {item["name"]: item["default"] for item in record["fields"] if "default" in item}, {}
+        fields = tuple(_parse_field(item["name"], item["type"], named, as_writer) for item in record["fields"])
+        return cls(fields, defaults, json.dumps(record))
 
     @classmethod
     def load(cls, spark: SparkSession, file: str | Traversable) -> AvroSchema:
@@ -60,23 +69,38 @@ class AvroSchema:
         )
 
 
-def load_versions(registry: DataFrame) -> dict[int, AvroSchema]:
-    """The schemas in a table of ``schema_version`` and ``avro_schema``."""
-    rows = registry.select("schema_version", "avro_schema").take(MAX_SCHEMA_VERSIONS + 1)
-    if len(rows) > MAX_SCHEMA_VERSIONS:
-        raise ValueError(f"a subject with over {MAX_SCHEMA_VERSIONS} schema versions is not supported")
-    return {version: AvroSchema.parse(text) for version, text in rows}
+def load_reader(registry: DataFrame, version: int) -> AvroSchema:
+    """One schema from a table of ``schema_version`` and ``avro_schema``."""
+    found = registry.where(F.col("schema_version") == version).first()
+    if found is None:
+        raise ValueError(f"schema version {version} is not registered")
+    return AvroSchema.parse(found.avro_schema)
+
+
+def load_writers(registry: DataFrame, messages: DataFrame) -> dict[int, AvroSchema | None]:
+    """The registered schemas that the messages name. One that is not flat is None: no reader fits it."""
+    stated = messages.select(_stated_version().alias("schema_version")).distinct()
+    writers = {}
+    for row in registry.join(stated, "schema_version", "left_semi").collect():
+        try:
+            writers[row.schema_version] = AvroSchema.parse(row.avro_schema, as_writer=True)
+        except ValueError as error:
+            logger.warning("schema version %d cannot be read: %s", row.schema_version, error)
+            writers[row.schema_version] = None
+    return writers
 
 
 def encode_avro(schema: AvroSchema) -> Column:
     """The columns that ``schema`` names, as one bare Avro record."""
-    fields = schema.fields
+    fields, values = schema.fields, [field(f.name).cast(f.dataType).alias(f.name) for f in schema.spark_schema]
+    if has_jvm_class(_BUILT_IN_CLASS):
+        return built_in.to_avro(F.struct(*values), schema.text)
 
     @F.arrow_udf("binary")
     def to_avro(*columns: pa.Array) -> pa.Array:
         return encode(columns, fields)
 
-    return to_avro(*(field(item.name).cast(item.dataType) for item in schema.spark_schema))
+    return to_avro(*values)
 
 
 def encode_versioned_avro(schema: AvroSchema, version: int) -> Column:
@@ -90,17 +114,14 @@ def decode_avro(payload: Column, schema: AvroSchema) -> Column:
 
 
 def decode_versioned_avro(
-    messages: DataFrame, versions: Mapping[int, AvroSchema], reader: AvroSchema, keep: Sequence[str] = ()
+    messages: DataFrame, versions: Mapping[int, AvroSchema | None], reader: AvroSchema, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Read records of mixed versions under one reader schema, in a single pass.
 
     A payload is a zero byte, the ``writer_version`` in four big-endian bytes, and a record. Fields are matched by
     name. They are null unless ``status`` is ``ok`` rather than ``corrupt``, ``unknown_schema`` or ``incompatible``.
     """
-    readable = {version: writer for version, writer in versions.items() if reader.can_read(writer)}
-    stated_version = F.expr("""
-        CASE WHEN length(msg_value) >= 5 AND substring(msg_value, 1, 1) = X'00'
-             THEN bigint(conv(hex(substring(msg_value, 2, 4)), 16, 10)) END""")
+    readable = {version: writer for version, writer in versions.items() if writer and reader.can_read(writer)}
     version = F.col("writer_version")
     record = _resolved_record(F.coalesce(version, F.lit(-1)), F.expr("substring(msg_value, 6)"), readable, reader)
     status = first_label(
@@ -111,10 +132,16 @@ def decode_versioned_avro(
         },
         otherwise="unknown_schema",
     )
-    decoded = with_column_once(messages.withColumn("writer_version", stated_version), "_record", record)
+    decoded = with_column_once(messages.withColumn("writer_version", _stated_version()), "_record", record)
     return decoded.select(*keep, "writer_version", status.alias("status"), "_record.*")
 
 
+def _stated_version() -> Column:
+    return F.expr("""
+        CASE WHEN length(msg_value) >= 5 AND substring(msg_value, 1, 1) = X'00'
+             THEN bigint(conv(hex(substring(msg_value, 2, 4)), 16, 10)) END""")
+
+
 def _resolved_record(version: Column, body: Column, writers: Mapping[int, AvroSchema], reader: AvroSchema) -> Column:
     """Each body, decoded under its version's schema, as a struct of the reader's fields; null where that fails."""
     layouts = {number: writer.fields for number, writer in writers.items()}
@@ -145,17 +172,27 @@ def _resolved_record(version: Column, body: Column, writers: Mapping[int, AvroSc
     return from_avro(version, body)
 
 
-def _parse_field(name: str, declared: object) -> AvroField:
+def _parse_field(name: str, declared: object, named: dict[str, str | int], may_skip: bool) -> AvroField | SkippedField:
+    """``named`` holds how each enum and fixed type that has been declared so far is written."""
     branches = declared if isinstance(declared, list) else [declared]
-    kinds = [branch["type"] if isinstance(branch, dict) else branch for branch in branches]
+    kinds = []
+    for branch in branches:
+        kind = branch["type"] if isinstance(branch, dict) else branch
+        if kind in ("enum", "fixed"):
+            kind = branch["name"]
+            named[kind.rpartition(".")[2]] = branch.get("size", "int")
+        kinds.append(str(kind).rpartition(".")[2])
     values = [kind for kind in kinds if kind != "null"]
-    if len(values) != 1 or values[0] not in ARROW_TYPES:
+    if len(values) == 1 and values[0] in ARROW_TYPES and (len(kinds) == 2) == isinstance(declared, list):
+        return AvroField(name, values[0], kinds.index("null") if "null" in kinds else None)
+    written_as = {"null": 0, **{kind: kind for kind in ARROW_TYPES}, **named}
+    if not may_skip or not written_as.keys() >= set(kinds):
         raise ValueError(f"field {name} is not a primitive Avro type or its union with null: {declared}")
-    return AvroField(name, values[0], kinds.index("null") if "null" in kinds else None)
+    return SkippedField(name, tuple(written_as[kind] for kind in kinds), isinstance(declared, list))
 
 
-def _fits(written: AvroField, wanted: AvroField) -> bool:
-    if written.null_branch is not None and wanted.null_branch is None:
+def _fits(written: AvroField | SkippedField, wanted: AvroField) -> bool:
+    if isinstance(written, SkippedField) or written.null_branch is not None and wanted.null_branch is None:
         return False
     if written.kind in _WIDENING and wanted.kind in _WIDENING:
         return _WIDENING.index(written.kind) <= _WIDENING.index(wanted.kind)

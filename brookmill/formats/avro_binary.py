@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from brookmill.formats.wire import Cursors, fixed_width, is_utf8, unzigzag, varints, zigzag
 
 ARROW_TYPES = {
     "boolean": pa.bool_(),
@@ -34,117 +31,72 @@ class AvroField(NamedTuple):
     null_branch: int | None = None
 
 
+class SkippedField(NamedTuple):
+    """A writer's field that is only stepped over. Each branch is a primitive type or a fixed number of bytes."""
+
+    name: str
+    branches: tuple[str | int, ...]
+    is_union: bool
+
+
 def encode(columns: Sequence[pa.Array], fields: Sequence[AvroField]) -> pa.Array:
     """One payload per row of ``columns``."""
     pieces = []
     for column, field in zip(columns, fields):
         if field.null_branch is not None:
             is_null = column.is_null().to_numpy(zero_copy_only=False)
-            pieces.append(_varints(np.where(is_null, field.null_branch, 1 - field.null_branch)))
+            pieces.append(varints(zigzag(np.where(is_null, field.null_branch, 1 - field.null_branch))))
         elif column.null_count:
             raise ValueError(f"field {field.name} is null, which its Avro type does not allow")
         pieces += [pc.if_else(column.is_valid(), piece, b"") for piece in _encode_values(column, field.kind)]
     return pc.binary_join_element_wise(*pieces, b"")
 
 
-def decode(payloads: pa.Array, fields: Sequence[AvroField]) -> tuple[dict[str, pa.Array], np.ndarray]:
-    """The fields by name, and for each payload whether it starts with a whole record."""
-    reader = _Reader(payloads)
-    return {field.name: reader.read(field) for field in fields}, reader.intact
+def decode(payloads: pa.Array, fields: Sequence[AvroField | SkippedField]) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """The primitive fields by name, and for each payload whether it starts with a whole record."""
+    cursors, columns = Cursors(payloads), {}
+    for field in fields:
+        if isinstance(field, SkippedField):
+            for kind, rows in zip(field.branches, _rows_by_branch(cursors, len(field.branches), field.is_union)):
+                _read_values(cursors, rows, kind)
+            continue
+        rows = _rows_by_branch(cursors, 2, field.null_branch is not None)[field.null_branch == 0]
+        values, places = _read_values(cursors, rows, field.kind), np.full(len(payloads), -1)
+        places[rows] = np.arange(len(rows))
+        found = values.take(pa.array(places, mask=(places < 0) | ~cursors.intact))
+        columns[field.name] = found.cast(ARROW_TYPES[field.kind])
+    return columns, cursors.intact
 
 
 def _encode_values(column: pa.Array, kind: str) -> list[pa.Array]:
     if kind in ("string", "bytes"):
         content = column.cast(pa.binary()).fill_null(b"")
-        return [_varints(pc.binary_length(content).to_numpy()), content]
+        return [varints(zigzag(pc.binary_length(content).to_numpy())), content]
     numbers = (column.cast(pa.uint8()) if kind == "boolean" else column).fill_null(0).to_numpy()
-    if kind in ("int", "long"):
-        return [_varints(numbers)]
-    layout = _FIXED_WIDTH[kind]
-    return [_binary(numbers.astype(layout).view(np.uint8), np.full(len(numbers), layout.itemsize))]
-
-
-def _varints(numbers: np.ndarray) -> pa.Array:
-    """Zigzag numbers in groups of seven bits, lowest first; the eighth bit says that another follows."""
-    numbers = numbers.astype(np.int64)
-    zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
-    bits = max(int(zigzag.max(initial=0)).bit_length(), 1)
-    remaining = zigzag[:, None] >> np.arange(0, bits, 7, dtype=np.uint64)
-    needed = remaining > 0
-    needed[:, 0] = True
-    groups = np.where(remaining > 0x7F, remaining | 0x80, remaining).astype(np.uint8)
-    return _binary(groups[needed], needed.sum(axis=1))
-
-
-def _binary(content: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
-
-
-class _Reader:
-    """One read position per payload. A payload that runs out or makes no sense stops being ``intact``."""
-
-    def __init__(self, payloads: pa.Array):
-        payloads = payloads.cast(pa.large_binary())
-        _, offsets, content = payloads.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[payloads.offset : payloads.offset + len(payloads) + 1]
-        self._content = np.frombuffer(content or b"", np.uint8)
-        self._at, self._end = bounds[:-1].copy(), bounds[1:]
-        self.intact = payloads.is_valid().to_numpy(zero_copy_only=False, writable=True)
-
-    def read(self, field: AvroField) -> pa.Array:
-        rows = self.intact.copy()
-        if field.null_branch is not None:
-            branch = self._varints(rows)
-            self.intact &= (branch == 0) | (branch == 1)
-            rows = self.intact & (branch != field.null_branch)
-        read_values = self._texts if field.kind in ("string", "bytes") else self._numbers
-        values = read_values(rows, field.kind)
-        return pc.if_else(rows & self.intact, values, None).cast(ARROW_TYPES[field.kind])
-
-    def _numbers(self, rows: np.ndarray, kind: str) -> pa.Array:
-        if kind in _FIXED_WIDTH:
-            layout = _FIXED_WIDTH[kind]
-            starts, ends = self._advance(np.where(rows, layout.itemsize, 0))
-            numbers = np.zeros(len(rows), layout)
-            places = starts[ends > starts, None] + np.arange(layout.itemsize)
-            numbers[ends > starts] = self._content[places].view(layout).ravel()
-        else:
-            numbers = self._varints(rows)
-        if kind == "int":
-            self.intact &= numbers == numbers.astype(np.int32)
-        if kind == "boolean":
-            self.intact &= numbers <= 1
-        return pa.array(numbers)
-
-    def _texts(self, rows: np.ndarray, kind: str) -> pa.Array:
-        starts, ends = self._advance(self._varints(rows))
-        # Seen as one array, values alternate with the bytes that lie between them.
-        bounds = np.append(np.column_stack([starts, ends]).ravel(), len(self._content))
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self._content)]
-        values = pa.Array.from_buffers(pa.large_binary(), 2 * len(rows), buffers).take(2 * np.arange(len(rows)))
-        if kind == "string":
-            try:
-                values.cast(pa.large_string())
-            except pa.ArrowInvalid:
-                self.intact &= [raw.decode(errors="ignore").encode() == raw for raw in values.to_pylist()]
-        return values
-
-    def _varints(self, rows: np.ndarray) -> np.ndarray:
-        zigzag = np.zeros(len(rows), np.uint64)
-        reading = np.flatnonzero(rows)
-        for shift in range(0, 64, 7):
-            exhausted = self._at[reading] >= self._end[reading]
-            self.intact[reading[exhausted]] = False
-            reading = reading[~exhausted]
-            group = self._content[self._at[reading]]
-            self._at[reading] += 1
-            zigzag[reading] |= (group & 0x7F).astype(np.uint64) << np.uint64(shift)
-            reading = reading[group > (0x7F if shift < 63 else 1)]
-        self.intact[reading] = False
-        return (zigzag >> np.uint64(1)).view(np.int64) ^ -(zigzag & np.uint64(1)).view(np.int64)
-
-    def _advance(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        self.intact &= (lengths >= 0) & (lengths <= self._end - self._at)
-        starts, self._at = self._at, self._at + np.where(self.intact, lengths, 0)
-        return starts, self._at
+    return [fixed_width(numbers, _FIXED_WIDTH[kind]) if kind in _FIXED_WIDTH else varints(zigzag(numbers))]
+
+
+def _rows_by_branch(cursors: Cursors, branches: int, is_union: bool) -> list[np.ndarray]:
+    rows = np.flatnonzero(cursors.intact)
+    if not is_union:
+        return [rows]
+    chosen = unzigzag(cursors.varints(rows))
+    cursors.intact[rows] &= (0 <= chosen) & (chosen < branches)
+    return [rows[chosen == branch] for branch in range(branches)]
+
+
+def _read_values(cursors: Cursors, rows: np.ndarray, kind: str | int) -> pa.Array:
+    if isinstance(kind, int):
+        return cursors.take(rows, np.full(len(rows), kind))
+    if kind in _FIXED_WIDTH:
+        numbers = cursors.fixed_width(rows, _FIXED_WIDTH[kind])
+    else:
+        numbers = unzigzag(cursors.varints(rows))
+    values = cursors.take(rows, numbers) if kind in ("string", "bytes") else pa.array(numbers)
+    if kind == "string":
+        cursors.intact[rows] &= is_utf8(values)
+    if kind == "int":
+        cursors.intact[rows] &= numbers == numbers.astype(np.int32)
+    if kind == "boolean":
+        cursors.intact[rows] &= numbers <= 1
+    return values

@@ -1,41 +1,33 @@
 """Protobuf messages to typed columns and back, on tables and streams.
 
-Messages are flat: each field is a single scalar. The ``protobuf`` Python package does the coding, batch by batch on
-the executors, so no connector jar is needed. A broken payload does not fail the job.
+Messages are flat: each field is a single scalar. Spark's own functions do the coding where the ``spark-protobuf``
+module is loaded, and :mod:`brookmill.formats.protobuf_binary` does it elsewhere. A broken payload fails no job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.resources.abc import Traversable
-from operator import attrgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.protobuf import functions as built_in
 
+from brookmill.formats.protobuf_binary import SCALARS, ProtobufField, decode, encode
 from brookmill.functions.names import field
+from brookmill.session import has_jvm_class
 from brookmill.storage import read_definition
 
 try:
     from google.protobuf import descriptor_pb2, message_factory, text_format
-    from google.protobuf.message import DecodeError
 except ImportError:
     descriptor_pb2 = None
 
-_SPARK_TYPES = {
-    **dict.fromkeys(["TYPE_INT32", "TYPE_SINT32", "TYPE_SFIXED32", "TYPE_ENUM"], T.IntegerType()),
-    **dict.fromkeys(["TYPE_INT64", "TYPE_SINT64", "TYPE_SFIXED64", "TYPE_UINT32", "TYPE_FIXED32"], T.LongType()),
-    "TYPE_FLOAT": T.FloatType(),
-    "TYPE_DOUBLE": T.DoubleType(),
-    "TYPE_BOOL": T.BooleanType(),
-    "TYPE_STRING": T.StringType(),
-    "TYPE_BYTES": T.BinaryType(),
-}
+_BUILT_IN_CLASS = "org.apache.spark.sql.protobuf.ProtobufDataToCatalyst"
+_OPTIONS = {"enums.as.ints": "true", "upcast.unsigned.ints": "true"}
 
 
 @dataclass(frozen=True)
@@ -49,73 +41,57 @@ class MessageType:
     def load(cls, spark: SparkSession, file: str | Traversable, name: str) -> MessageType:
         """Read the output of ``protoc --descriptor_set_out``, or the same in text form from a ``.txtpb`` file."""
         if descriptor_pb2 is None:
-            raise ImportError("Protobuf messages need the 'protobuf' package")
+            raise ImportError("Protobuf descriptors need the 'protobuf' package")
         content = read_definition(spark, file, "Protobuf descriptor")
         if str(file).endswith(".txtpb"):
             content = text_format.Parse(content, descriptor_pb2.FileDescriptorSet()).SerializeToString()
         return cls(content, name)
 
     @property
-    def spark_schema(self) -> T.StructType:
-        declared = descriptor_pb2.DescriptorProto()
-        self.class_loader()().DESCRIPTOR.CopyToProto(declared)
-        columns = []
-        for item in declared.field:
-            kind = descriptor_pb2.FieldDescriptorProto.Type.Name(item.type)
-            if kind not in _SPARK_TYPES or item.label == item.LABEL_REPEATED:
+    def fields(self) -> list[ProtobufField]:
+        classes = message_factory.GetMessages(descriptor_pb2.FileDescriptorSet.FromString(self.descriptors).file)
+        if self.name not in classes:
+            raise ValueError(f"the descriptor has no message {self.name}, only {sorted(classes)}")
+        fields = []
+        for item in classes[self.name].DESCRIPTOR.fields:
+            kind = descriptor_pb2.FieldDescriptorProto.Type.Name(item.type).removeprefix("TYPE_").lower()
+            if kind not in SCALARS or isinstance(item.default_value, list):
                 raise ValueError(f"field {item.name} of {self.name} is not a single scalar")
-            columns.append(T.StructField(item.name, _SPARK_TYPES[kind]))
-        return T.StructType(columns)
-
-    def class_loader(self) -> Callable[[], type]:
-        """A function that builds the message class. It can be sent to executors, which the class cannot."""
-        descriptors, name = self.descriptors, self.name
+            oneof = item.containing_oneof and item.containing_oneof.name
+            fields.append(ProtobufField(item.name, item.number, kind, item.default_value, item.has_presence, oneof))
+        return fields
 
-        def load() -> type:
-            classes = message_factory.GetMessages(descriptor_pb2.FileDescriptorSet.FromString(descriptors).file)
-            if name not in classes:
-                raise ValueError(f"the descriptor has no message {name}, only {sorted(classes)}")
-            return classes[name]
-
-        return load
+    @property
+    def spark_schema(self) -> T.StructType:
+        return T.StructType([T.StructField(f.name, from_arrow_type(SCALARS[f.kind].column_type)) for f in self.fields])
 
 
 def encode_protobuf(message_type: MessageType) -> Column:
     """The columns that the message names, as one payload. Null fields are left out, as are proto3 defaults."""
-    load_class = message_type.class_loader()
-    schema = message_type.spark_schema
-    names = schema.names
+    fields, values = message_type.fields, [_field_value(item) for item in message_type.spark_schema]
+    if has_jvm_class(_BUILT_IN_CLASS):
+        record, descriptors = F.struct(*values), message_type.descriptors
+        return built_in.to_protobuf(record, message_type.name, options=_OPTIONS, binaryDescriptorSet=descriptors)
 
     @F.arrow_udf("binary")
     def to_protobuf(*columns: pa.Array) -> pa.Array:
-        message = load_class()
-        rows = zip(*(column.to_pylist() for column in columns))
-        return pa.array([message(**dict(zip(names, row))).SerializeToString() for row in rows], pa.binary())
+        return encode(columns, fields)
 
-    return to_protobuf(*map(_field_value, schema))
+    return to_protobuf(*values)
 
 
 def decode_protobuf(payload: Column, message_type: MessageType) -> Column:
     """A message as a struct; null where it cannot be decoded. Absent fields have their type's default, such as 0."""
-    load_class = message_type.class_loader()
-    schema = message_type.spark_schema
-    fields = list(to_arrow_schema(schema))
-
-    def parse(message: type, raw: bytes | None) -> object | None:
-        try:
-            return None if raw is None else message.FromString(raw)
-        except DecodeError:
-            return None
-
-    @F.arrow_udf(schema)
+    fields = message_type.fields
+    if has_jvm_class(_BUILT_IN_CLASS):
+        options = {**_OPTIONS, "mode": "PERMISSIVE", "emit.default.values": "true"}
+        return built_in.from_protobuf(
+            payload, message_type.name, options=options, binaryDescriptorSet=message_type.descriptors
+        )
+
+    @F.arrow_udf(message_type.spark_schema)
     def from_protobuf(payloads: pa.Array) -> pa.Array:
-        message = load_class()
-        parsed = [parse(message, raw) for raw in payloads.to_pylist()]
-        records = [record for record in parsed if record is not None]
-        columns = [pa.array(list(map(attrgetter(item.name), records)), item.type) for item in fields]
-        failed = np.array([record is None for record in parsed], bool)
-        places = pa.array(np.cumsum(~failed) - 1, mask=failed)
-        return pa.StructArray.from_arrays(columns, fields=fields).take(places)
+        return decode(payloads, fields)
 
     return from_protobuf(payload)
 
@@ -123,4 +99,4 @@ def decode_protobuf(payload: Column, message_type: MessageType) -> Column:
 def _field_value(item: T.StructField) -> Column:
     value = field(item.name).cast(item.dataType)
     # Adding 0 turns -0.0 into 0.0, which is then left out like any other zero.
-    return value + 0 if isinstance(item.dataType, T.FractionalType) else value
+    return ((value + 0).cast(item.dataType) if isinstance(item.dataType, T.FractionalType) else value).alias(item.name)

@@ -54,3 +54,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts a shuffle before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def has_jvm_class(name: str) -> bool:
+    """Whether the running session can load the class, as it can those of an optional module on its class path."""
+    return getattr(SparkSession.active()._jvm, "org.apache.spark.util.Utils").classIsLoadable(name)
