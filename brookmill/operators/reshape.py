@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.functions.names import field, quote
+from brookmill.functions.names import Schema, as_type, field, quote
 
 
 def project(rows: DataFrame, columns: str) -> DataFrame:
@@ -17,6 +17,16 @@ def project(rows: DataFrame, columns: str) -> DataFrame:
     return rows.selectExpr(f"struct({columns}) AS chosen").select("chosen.*")
 
 
+def cast_to(rows: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> DataFrame:
+    """The schema's columns in its types, null where ``rows`` lack them, and then the ``keep`` columns."""
+    given = set(rows.columns)
+    columns = (
+        (field(item.name) if item.name in given else F.lit(None)).cast(item.dataType).alias(item.name)
+        for item in as_type(schema).toNullable()
+    )
+    return rows.select(*columns, *map(field, keep))
+
+
 def flatten_struct(rows: DataFrame, struct: str, *, prefixed: bool = True) -> DataFrame:
     """Replace a struct column by its fields, named ``struct.field`` or just ``field``."""
     prefix = f"{struct}." if prefixed else ""

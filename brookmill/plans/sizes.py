@@ -33,6 +33,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
+def sampled_bytes(rows: DataFrame, fraction: float = 0.02) -> float:
+    """An estimate of :func:`measured_bytes` from a share of the rows."""
+    return measured_bytes(rows.sample(fraction=fraction, seed=0)) / fraction
+
+
 def has_too_few_files(scan: DataFrame) -> bool:
     """Whether a scan would leave most cores idle because its rows sit in a few mid-sized files."""
     cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)

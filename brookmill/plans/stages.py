@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark import StorageLevel
@@ -22,11 +22,12 @@ STAGE_ROW_GROUP_BYTES = 16 * 2**20
 class Stage:
     """``rows``, computed once into Parquet in the shared folder. The shuffle files that led to them are freed."""
 
-    def __init__(self, rows: DataFrame, label: str = "stage"):
+    def __init__(self, rows: DataFrame, label: str = "stage", partition_by: Sequence[str] = ()):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, label)
         with scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
-            rows.write.option("parquet.block.size", STAGE_ROW_GROUP_BYTES).parquet(self._folder.path)
+            writer = rows.write.option("parquet.block.size", STAGE_ROW_GROUP_BYTES)
+            writer.partitionBy(*partition_by).parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
     def release(self) -> None:

@@ -14,6 +14,8 @@ from brookmill.session import scoped_settings
 from brookmill.sinks.files import DEFAULT_FILE_BYTES, file_size_settings, write_files
 from brookmill.storage import Location, scratch_path
 
+_PARTITIONS_PER_STATEMENT = 500
+
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
@@ -30,7 +32,7 @@ def create_database_for(spark: SparkSession, table: str, location: str | None =
 def scratch_database(spark: SparkSession) -> tuple[str, str]:
     """An unused database name, and a location for it in the shared folder."""
     location = scratch_path(spark, "database")
-    return "brookmill_" + location.rpartition("-")[2], location
+    return "brookmill_" + location.rpartition(".")[2], location
 
 
 def default_location(spark: SparkSession, table: str) -> str:
@@ -81,6 +83,22 @@ def create_table(
     return [row.data_type for row in details if row.col_name == "Location"][-1]
 
 
+def declare_folder(spark: SparkSession, name: str, schema: Schema, location: str) -> None:
+    """Make all Parquet files below ``location`` readable as the external table ``name``, under this schema.
+
+    Spark cannot retype a column, so a declaration with other columns is replaced. That touches no file.
+    """
+    table, columns = identifier(name), as_type(schema).toNullable()
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        if spark.table(table).schema.simpleString() != columns.simpleString():
+            spark.sql(f"DROP TABLE {table}")
+    source = f"USING parquet OPTIONS (recursiveFileLookup true) {_location_clause(location)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns.toDDL()}) {source}")
+    spark.catalog.refreshTable(table)
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """A table's columns, their types and its partitioning, as rows."""
     return spark.sql(f"DESCRIBE TABLE {identifier(name)}")
@@ -95,9 +113,9 @@ def register_partitions(
     """
     if partitions is None:
         spark.sql(f"REPAIR TABLE {identifier(table)} SYNC PARTITIONS")
-    elif partitions:
-        values = (", ".join(f"{quote(key)} = {_literal(value)}" for key, value in each.items()) for each in partitions)
-        clauses = " ".join(f"PARTITION ({each})" for each in values)
+    values = [", ".join(f"{quote(key)} = {_literal(value)}" for key, value in p.items()) for p in partitions or ()]
+    for first in range(0, len(values), _PARTITIONS_PER_STATEMENT):
+        clauses = " ".join(f"PARTITION ({each})" for each in values[first : first + _PARTITIONS_PER_STATEMENT])
         spark.sql(f"ALTER TABLE {identifier(table)} ADD IF NOT EXISTS {clauses}")
     spark.catalog.refreshTable(identifier(table))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -22,8 +21,6 @@ MAX_OVERSHOOT = 1.25
 # Whether each attempt may pack whole files. The last ones shuffle, which also cuts up oversized row groups.
 ATTEMPTS = (True, True, False, False)
 
-logger = logging.getLogger(__name__)
-
 
 def file_statistics(stored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of a table read from files: ``file_count``, ``total_file_bytes``, ``largest_file_bytes``."""
@@ -48,7 +45,7 @@ def compact(
     The source is only read, so an interrupted run loses nothing and can simply be repeated. A partition that is
     large enough to keep all cores busy has its files packed together without a shuffle; the smaller ones share one
     shuffle. Small files compress worse than large ones, so the result is measured, and partitions that miss the
-    target are written again from their true size.
+    target are written again from their true size. If some still miss it, an error names them.
     """
     first, second = sorted(Location(spark, path).absolute_path() + "/" for path in (source, target))
     if second.startswith(first):
@@ -79,7 +76,7 @@ def compact(
         written = file_statistics(read(target).where(partition.isin(*pending)), ["_partition"])
         pending = total_bytes(written.where(too_large | too_many))
     if pending:
-        logger.warning("the files of these partitions still miss the target size: %s", ", ".join(pending))
+        raise ValueError(f"all rows are copied, but these partitions cannot meet the size: {', '.join(pending)}")
 
 
 def _write_packed(rows: DataFrame, source_bytes_per_file: int, path: str, partition_by: Sequence[str]) -> None:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brookmill.functions.names import Schema
+from brookmill.functions.names import Schema, field
 from brookmill.operators.joins import lookup_join
-from brookmill.session import scoped_settings
+from brookmill.plans.sizes import sampled_bytes
+from brookmill.session import scoped_settings, shuffle_partitions
 from brookmill.storage import Location
 
 MIB = 2**20
@@ -63,6 +65,32 @@ def write_files(
         writer.mode("overwrite" if selective else mode).parquet(path)
 
 
+def append_one_per_key(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    keys: Sequence[str],
+    order: Sequence[Column],
+    target_bytes: int = DEFAULT_FILE_BYTES,
+) -> None:
+    """Append the greatest row by ``order`` of each key within its partition, in one shuffle.
+
+    The rows are cut into ranges of partition and key, in which copies meet and from which files are written. That
+    suits wide rows with few copies; where keys repeat a lot, aggregate first and use :func:`write_files`.
+    """
+    identity = [field(name) for name in dict.fromkeys([*partition_by, *keys])]
+    place = F.row_number().over(Window.partitionBy(*identity).orderBy(*map(F.desc, order)))
+    winners = rows.repartitionByRange(*identity).withColumn("_place", place).where("_place = 1")
+    # Adaptive execution joins neighbouring ranges that are too small, but cannot cut one that is too large.
+    ranges = max(shuffle_partitions(rows.sparkSession), math.ceil(sampled_bytes(rows) / target_bytes))
+    sizing = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": ranges,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_bytes,
+    }
+    with scoped_settings(rows.sparkSession, sizing):
+        isolated_writer(winners.drop("_place")).partitionBy(*partition_by).parquet(path, mode="append")
+
+
 def write_evenly(rows: DataFrame, path: str, files: int, mode: str = "errorifexists") -> None:
     """Deal the rows out to ``files`` files. Unlike ``coalesce``, this leaves the earlier stages their tasks."""
     rows.repartition(files).write.mode(mode).option("maxRecordsPerFile", 0).parquet(path)

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from brookmill.functions.names import field, hashable_names, quote
-from brookmill.operators.joins import equi_join
+from brookmill.functions.names import as_type, field, hashable_names, quote, widest
+from brookmill.operators.joins import balanced_join, equi_join
 from brookmill.operators.latest import latest_per_key
-from brookmill.operators.reshape import empty_as_null
-from brookmill.plans.stages import cached
+from brookmill.operators.reshape import cast_to, empty_as_null
+from brookmill.plans.stages import saved_stage, temporary_stages
+from brookmill.sinks.files import append_one_per_key
 from brookmill.sinks.partitioned import Partition, PartitionedTable
+from brookmill.storage import Location, WorkFolder
 
+logger = logging.getLogger(__name__)
 
-def lacks_key(keys: Sequence[str], allow_empty: bool = False) -> Column:
-    """Whether a key column is null or empty. A keyed table takes no such rows."""
-    test = "{} IS NULL" if allow_empty else "coalesce(string({}), '') = ''"
-    return F.expr(" OR ".join(test.format(quote(name)) for name in keys))
+_LAYOUT = "_layout.json"
+_STAGED = "_staged"
+# Marks in a staged change: its partitions have been overwritten, and it has been finished by a later run.
+_OVERWRITTEN = "_OVERWRITTEN"
+_PUBLISHED = "_PUBLISHED"
 
 
-def key_bucket(key: str, buckets: int) -> Column:
-    """A partition value for tables that have no natural one."""
-    return F.pmod(F.xxhash64(key), buckets).cast("int")
+def lacks_key(keys: Sequence[str]) -> Column:
+    """Whether a key column is null or empty. A keyed table takes no such rows."""
+    return F.expr(" OR ".join(f"coalesce(string({quote(name)}), '') = ''" for name in keys))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -33,61 +40,188 @@ class KeyedTable(PartitionedTable):
 
     Nulls are lowest, and a tie goes to the incoming row. Every write can be repeated without effect.
 
+    ``schema`` is that of the batches. The table remembers its own columns, keys, partitioning and ``buckets``, and
+    refuses a writer that disagrees about the last three. Columns may change: new ones are added, retyped ones are
+    widened, and those that a batch lacks keep their stored values.
+
+    With ``buckets``, the only partition column is filled with a hash of the keys. A row whose ``deletion_mark``
+    column is true deletes its record; it is kept, unseen, so that older versions cannot bring the record back.
+
     Set ``mostly_inserts`` for feeds whose records are redelivered but seldom change. A tie then goes to the stored
-    row, new records are appended, and a partition is only rewritten when one of its records gets a newer version.
+    row, and new records reach their files in a single shuffle.
     """
 
     keys: Sequence[str]
     order_by: Sequence[str]
+    buckets: int | None = None
+    deletion_mark: str | None = None
     mostly_inserts: bool = False
-    allow_empty_keys: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._require_columns([*self.keys, *self.order_by])
+        self._require_columns([*self.keys, *self.order_by, *filter(None, [self.deletion_mark])])
+
+    def read(self, spark: SparkSession, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The records that are not deleted, with all columns that the table has ever been given."""
+        table = self._as_stored(spark) or self
+        rows, mark = PartitionedTable.read(table, spark, partitions), table.deletion_mark
+        return rows.where(~field(mark).eqNullSafe(True)).drop(field(mark)) if mark else rows
+
+    def stored_schema(self, spark: SparkSession) -> T.StructType:
+        """The columns that the table has so far; none before the first write."""
+        stored = self._as_stored(spark)
+        return stored.schema if stored else T.StructType()
 
     def rejected(self, batch: DataFrame) -> DataFrame:
         """The rows that :meth:`load` and :meth:`upsert` leave out."""
-        return batch.where(lacks_key(self.keys, self.allow_empty_keys))
+        return batch.where(lacks_key(self.keys))
 
     def load(self, batch: DataFrame) -> None:
-        """Replace the table by the newest version of each record in ``batch``."""
+        """Replace the table, and its layout, by the newest version of each record in ``batch``."""
         self.overwrite(self._newest(self._accepted(batch)))
+        self._save_layout(Location(batch.sparkSession, self.path))
 
     def upsert(self, batch: DataFrame) -> list[Partition]:
-        """Insert new records and replace outdated ones. Returns the partitions that the batch touches."""
-        incoming = self._accepted(batch)
-        return self._insert_or_merge(incoming) if self.mostly_inserts else self.merge(incoming, self._newest)
+        """Insert new records and replace outdated ones. Returns the partitions that the batch touches.
 
-    def _insert_or_merge(self, incoming: DataFrame) -> list[Partition]:
-        """Compare with only the key and ordering columns of the stored rows, then write what differs."""
-        spark = incoming.sparkSession
+        The batch, which is read several times, is compared with only the keys and versions of the stored rows. A
+        partition is rewritten only if one of its records is replaced.
+        """
+        spark = batch.sparkSession
         self._finish_interrupted(spark)
+        table, incoming = self._widened(spark), self._accepted(batch)
         partitions = self._partitions_of(incoming)
         folders = self._stored_folders(spark, partitions)
-        if not folders:
-            self.append(self._newest(incoming))
-            return partitions
-        version = F.struct(*map(field, self.order_by))
-        known = self._stored_matches(incoming, folders, self._identity)
-        stored = known.select(*map(field, self._identity), version.alias("_stored"))
-        compared = equi_join(self._newest(incoming), stored, self._identity, "left", null_safe=self.partition_by)
-        with cached(compared.where(F.isnull("_stored") | (version > F.col("_stored")))) as changes:
-            has_updates = not changes.where("_stored IS NOT NULL").isEmpty()
-            self.append(changes.where("_stored IS NULL"))
-            if has_updates:
-                self.merge(changes.where("_stored IS NOT NULL").drop("_stored"), self._newest)
+        if folders and self.mostly_inserts:
+            table._insert_and_update(incoming, folders)
+        elif folders:
+            table._apply(incoming, folders)
+        else:
+            table._insert(incoming)
         return partitions
 
+    def _insert(self, incoming: DataFrame) -> None:
+        rows = cast_to(incoming, self.schema)
+        if self.mostly_inserts:
+            append_one_per_key(rows, self.path, self.partition_by, self.keys, self._precedence(rows), self.target_bytes)
+        else:
+            self.append(self._newest(rows))
+
+    def _insert_and_update(self, incoming: DataFrame, folders: Sequence[str]) -> None:
+        """Few records are known. Once stored, their list is small enough to join without shuffling the batch."""
+        with temporary_stages() as store:
+            known = store(self._stored_versions(incoming, folders), "known-records")
+            compared = balanced_join(incoming, known, self._identity, "left", null_safe=self.partition_by)
+            newer = compared.where(self._version > F.col("_stored")).select(*map(field, incoming.columns))
+            if not newer.isEmpty():
+                self._apply(newer, folders)
+            self._insert(compared.where("_stored IS NULL"))
+
+    def _apply(self, incoming: DataFrame, folders: Sequence[str]) -> None:
+        spark, identity = incoming.sparkSession, self._identity
+        known = self._stored_versions(incoming, folders)
+        compared = equi_join(self._newest(incoming), known, identity, "left", null_safe=self.partition_by)
+        winners = compared.where(F.isnull("_stored") | (self._version >= F.col("_stored")))
+        staged = WorkFolder(spark, f"{self.path}/{_STAGED}", "batch")
+        changes = self._stage_changes(staged, winners.withColumn("_replaces", F.isnotnull("_stored")))
+        updates = changes.where("_replaces").select(*map(field, identity))
+        rewritten = self._stored_folders(spark, self._partitions_of(updates))
+        logger.info("rewriting %d of the %d stored partitions that a batch touches", len(rewritten), len(folders))
+        unchanged = equi_join(self._read(spark, rewritten), updates, identity, "left_anti", null_safe=identity)
+        inserts = changes.where("NOT _replaces").drop("_replaces")
+        replace(self, path=f"{staged.path}/files").append(unchanged.unionByName(inserts))
+        if not rewritten:
+            (staged / _OVERWRITTEN).write_bytes(b"")
+        self._commit(spark, staged)
+
+    def _stage_changes(self, staged: Location, rows: DataFrame) -> DataFrame:
+        changes = cast_to(rows, self.schema, keep=["_replaces"])
+        return saved_stage(rows.sparkSession, f"{staged.path}/changes", lambda: changes)
+
+    def _commit(self, spark: SparkSession, staged: WorkFolder) -> None:
+        """Once it has a layout, a staged change is whole, and whoever writes next finishes it if need be."""
+        self._save_layout(staged)
+        self._publish(spark, staged)
+        staged.remove(first=_LAYOUT)
+
+    def _publish(self, spark: SparkSession, staged: Location) -> None:
+        """The replacing rows overwrite their partitions. All other rows are in finished files, which are moved in."""
+        if not (staged / _OVERWRITTEN).exists():
+            schema = T.StructType([*as_type(self.schema), T.StructField("_replaces", T.BooleanType())])
+            self.overwrite_partitions(spark.read.schema(schema).parquet(f"{staged.path}/changes").where("_replaces"))
+            (staged / _OVERWRITTEN).write_bytes(b"")
+        (staged / "files").move_files_into(Location(spark, self.path), depth=len(self.partition_by))
+        self._save_layout(Location(spark, self.path))
+
+    def _finish_interrupted(self, spark: SparkSession) -> None:
+        for staged in Location(spark, f"{self.path}/{_STAGED}").children():
+            table = self._with_layout_in(staged)
+            if table and not (staged / _PUBLISHED).exists():
+                logger.warning("finishing an interrupted batch; %s can be removed afterwards", staged.path)
+                table._publish(spark, staged)
+                (staged / _PUBLISHED).write_bytes(b"")
+
+    def _widened(self, spark: SparkSession) -> KeyedTable:
+        """This table with the columns of both the stored rows and the batches, after making the files fit them."""
+        stored = self._as_stored(spark)
+        if stored and stored._addressing != self._addressing:
+            raise ValueError(f"{self.path} has {stored._addressing}, not {self._addressing}")
+        table = self
+        if stored:
+            schema = widest(spark, [stored.schema, self.schema])
+            table = replace(self, schema=schema, deletion_mark=self.deletion_mark or stored.deletion_mark)
+        if stored and any(item.dataType != table.schema[item.name].dataType for item in stored.schema):
+            logger.info("rewriting %s because a column changes its type", self.path)
+            staged = WorkFolder(spark, f"{self.path}/{_STAGED}", "retyped")
+            table._stage_changes(staged, PartitionedTable.read(stored, spark).withColumn("_replaces", F.lit(True)))
+            table._commit(spark, staged)
+        else:
+            table._save_layout(Location(spark, self.path))
+        return table
+
+    def _as_stored(self, spark: SparkSession) -> KeyedTable | None:
+        return self._with_layout_in(Location(spark, self.path))
+
+    def _with_layout_in(self, folder: Location) -> KeyedTable | None:
+        layout = (folder / _LAYOUT).read_json()
+        return layout and replace(self, **layout | {"schema": T.StructType.fromJson(layout["schema"])})
+
+    def _save_layout(self, folder: Location) -> None:
+        schema = json.loads(as_type(self.schema).toNullable().json())
+        layout = {**self._addressing, "deletion_mark": self.deletion_mark, "schema": schema}
+        if (folder / _LAYOUT).read_json() != layout:
+            (folder / _LAYOUT).write_json(layout)
+
+    @property
+    def _addressing(self) -> dict[str, object]:
+        return {"keys": list(self.keys), "partition_by": list(self.partition_by), "buckets": self.buckets}
+
     @property
     def _identity(self) -> list[str]:
         return list(dict.fromkeys([*self.keys, *self.partition_by]))
 
+    @property
+    def _version(self) -> Column:
+        return F.struct(*map(field, self.order_by))
+
+    def _stored_versions(self, incoming: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """The ``_stored`` version of each record that the batch mentions, and the columns that the batch lacks."""
+        lacking = [name for name in as_type(self.schema).names if name not in incoming.columns]
+        known = self._stored_matches(incoming, folders, self._identity)
+        return known.select(*map(field, [*self._identity, *lacking]), self._version.alias("_stored"))
+
     def _accepted(self, batch: DataFrame) -> DataFrame:
-        rows = self._stored_columns(batch).where(~lacks_key(self.keys, self.allow_empty_keys))
-        return empty_as_null(rows, self.partition_by).withColumn("_incoming", F.lit(True))
+        if self.buckets:
+            # Hashing the text keeps a key in its bucket when its type is widened.
+            hashed = F.xxhash64(*(field(name).cast("string") for name in self.keys))
+            batch = batch.withColumn(self.partition_by[0], F.pmod(hashed, self.buckets))
+        if self.deletion_mark:
+            batch = batch.withColumn(self.deletion_mark, F.when(field(self.deletion_mark), True))
+        return empty_as_null(self._stored_columns(batch).where(~lacks_key(self.keys)), self.partition_by)
+
+    def _precedence(self, rows: DataFrame) -> list[Column]:
+        # The hash settles remaining ties the same way in every run.
+        return [*map(field, self.order_by), F.xxhash64(*map(quote, hashable_names(rows.schema)))]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        # The hash settles remaining ties the same way in every run.
-        tie_break = F.xxhash64(*map(quote, hashable_names(self.schema)))
-        return latest_per_key(rows, self._identity, [*map(field, self.order_by), "_incoming", tie_break])
+        return latest_per_key(rows, self._identity, self._precedence(rows))

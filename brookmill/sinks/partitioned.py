@@ -1,10 +1,9 @@
-"""A partitioned Parquet folder that batches are merged into, reading and rewriting only what they touch."""
+"""A partitioned Parquet folder that batches change, reading and rewriting only what they touch."""
 
 from __future__ import annotations
 
-import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from brookmill.functions.names import Schema, as_type, quote
 from brookmill.operators.joins import equi_join
 from brookmill.operators.reshape import empty_as_null
-from brookmill.plans.stages import saved_stage
 from brookmill.sinks.files import DEFAULT_FILE_BYTES, write_files
-from brookmill.storage import Location, WorkFolder
-
-logger = logging.getLogger(__name__)
+from brookmill.storage import Location
 
 Partition = dict[str, str | None]
 
@@ -24,10 +20,6 @@ Partition = dict[str, str | None]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
-_STAGED = "_staged"
-_PUBLISHED = "_PUBLISHED"
-_LAST_BATCH = "_last_batch"
-
 
 @dataclass(frozen=True, kw_only=True)
 class PartitionedTable:
@@ -46,83 +38,48 @@ class PartitionedTable:
             raise ValueError("name at least one partition column; a hash bucket of the key will do")
         self._require_columns(self.partition_by)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current content; no rows before the first write."""
+    def read(self, spark: SparkSession, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The current content, or that of some ``partitions``; no rows before the first write."""
+        if partitions is not None:
+            return self._read(spark, self._stored_folders(spark, partitions))
         return self._read(spark, [self.path] if Location(spark, self.path).exists() else [])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
         self._write(rows, "overwrite")
 
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``."""
+        self._write(rows, "overwrite_partitions")
+
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
     def unseen(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``batch`` whose ``keys`` are not yet in their partition. Null equals null."""
-        batch = empty_as_null(batch, self.partition_by)
-        folders = self._stored_folders(batch.sparkSession, self._partitions_of(batch))
+        spark, batch = batch.sparkSession, empty_as_null(batch, self.partition_by)
+        folders = self._stored_folders(spark, self._partitions_of(batch)) if Location(spark, self.path).exists() else []
         if not folders:
             return batch
         identity = list(dict.fromkeys([*keys, *self.partition_by]))
         known = self._stored_matches(batch, folders, identity).select(*map(quote, identity))
         return equi_join(batch, known, identity, "left_anti", null_safe=identity)
 
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_name: str | None = None
-    ) -> list[Partition]:
-        """Replace each partition that ``batch`` touches by ``combine`` of its stored and its new rows.
-
-        The combined rows are stored in full before any partition is replaced, and the next call finishes an
-        interrupted replacement from that copy, so no failure loses rows. Where merging a batch twice would do
-        harm, as with sums, give it a ``batch_name``: a repeat of the last name is skipped.
-
-        ``batch`` is read twice. Returns the partitions that it touches.
-        """
-        spark = batch.sparkSession
-        self._finish_interrupted(spark)
-        batch = empty_as_null(batch, self.partition_by)
-        partitions = self._partitions_of(batch)
-        if not partitions or (batch_name and batch_name == self._last_batch(spark)):
-            return partitions
-        folders = self._stored_folders(spark, partitions)
-        if not folders and not batch_name:
-            self.append(combine(batch))
-            return partitions
-        logger.info("merging into %d partitions of %s, of which %d exist", len(partitions), self.path, len(folders))
-        staged = WorkFolder(spark, f"{self.path}/{_STAGED}", f"batch{batch_name or ''}")
-        combined = combine(batch.unionByName(self._read(spark, folders), allowMissingColumns=True))
-        saved_stage(spark, staged.path, lambda: self._stored_columns(combined))
-        self._publish(spark, staged)
-        staged.remove()
-        return partitions
-
-    def _publish(self, spark: SparkSession, staged: Location) -> None:
-        self._write(spark.read.schema(self.schema).parquet(staged.path), "overwrite_partitions")
-        batch_name = staged.name.removeprefix("batch").rpartition(".")[0]
-        if batch_name:
-            Location(spark, f"{self.path}/{_LAST_BATCH}").write_bytes(batch_name.encode())
-
-    def _finish_interrupted(self, spark: SparkSession) -> None:
-        for staged in Location(spark, f"{self.path}/{_STAGED}").children():
-            if staged.is_complete() and not (staged / _PUBLISHED).exists():
-                logger.warning("finishing an interrupted merge; %s can be removed afterwards", staged.path)
-                self._publish(spark, staged)
-                (staged / _PUBLISHED).write_bytes(b"")
-
-    def _last_batch(self, spark: SparkSession) -> str | None:
-        marker = Location(spark, f"{self.path}/{_LAST_BATCH}")
-        return marker.read_bytes().decode() if marker.exists() else None
-
     def _partitions_of(self, batch: DataFrame) -> list[Partition]:
         values = batch.selectExpr(*(f"string({quote(name)}) AS {quote(name)}" for name in self.partition_by))
         return [row.asDict() for row in values.distinct().collect()]
 
     def _stored_folders(self, spark: SparkSession, partitions: Sequence[Partition]) -> list[str]:
-        """The folders of those partitions that exist. Naming them spares a listing of the whole table."""
-        if not Location(spark, self.path).exists():
-            return []
-        folders = (f"{self.path}/{_folder_name(partition)}" for partition in partitions)
-        return [folder for folder in folders if Location(spark, folder).exists()]
+        """The folders of those partitions that exist, from one listing of each folder above them."""
+        wanted, found = [_folder_names(partition) for partition in partitions], {()}
+        for depth in range(1, len(self.partition_by) + 1):
+            listed = {
+                (*parent, name)
+                for parent in found
+                for name in Location(spark, "/".join([self.path, *parent])).child_names()
+            }
+            found = listed & {names[:depth] for names in wanted}
+        return sorted("/".join([self.path, *names]) for names in found)
 
     def _stored_matches(self, batch: DataFrame, folders: Sequence[str], identity: Sequence[str]) -> DataFrame:
         """The stored rows that a batch mentions. If Spark finds the batch small, the stored rows are not shuffled."""
@@ -147,8 +104,8 @@ class PartitionedTable:
             raise ValueError(f"the table has no columns {missing}")
 
 
-def _folder_name(partition: Partition) -> str:
+def _folder_names(partition: Partition) -> tuple[str, ...]:
     def escape(text: str) -> str:
         return _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", text)
 
-    return "/".join(f"{escape(name)}={escape(value or _NULL_PARTITION)}" for name, value in partition.items())
+    return tuple(f"{escape(name)}={escape(value or _NULL_PARTITION)}" for name, value in partition.items())

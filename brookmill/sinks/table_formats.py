@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from brookmill.functions.names import Schema, quote
 from brookmill.sinks.catalog import create_table_statement
@@ -17,8 +18,9 @@ def hudi_options(
     order_by: Sequence[str],
     partition_by: Sequence[str],
     target_bytes: int = DEFAULT_FILE_BYTES,
+    in_metastore: bool = True,
 ) -> dict[str, str]:
-    """The connector's options for a latest-wins, copy-on-write table that is kept in the metastore as ``table``."""
+    """The connector's options for a latest-wins, copy-on-write table named ``table``."""
     database, _, name = table.rpartition(".")
     return {
         "hoodie.table.name": name,
@@ -28,19 +30,33 @@ def hudi_options(
         "hoodie.datasource.write.precombine.field": ",".join(order_by),
         "hoodie.datasource.write.partitionpath.field": ",".join(partition_by),
         "hoodie.datasource.write.hive_style_partitioning": "true",
-        "hoodie.datasource.hive_sync.enable": "true",
+        "hoodie.datasource.hive_sync.enable": str(in_metastore).lower(),
         "hoodie.datasource.hive_sync.database": database or "default",
         "hoodie.datasource.hive_sync.mode": "hms",
         "hoodie.parquet.max.file.size": str(target_bytes),
     }
 
 
-def upsert_hudi(rows: DataFrame, path: str, options: dict[str, str], *, replace: bool = False) -> None:
-    """Upsert rows under :func:`hudi_options`; with ``replace``, into a table that starts empty."""
-    rows.write.format("hudi").options(**options).save(path, mode="overwrite" if replace else "append")
+@dataclass(frozen=True)
+class HudiTable:
+    """A table under :func:`hudi_options`, used like a :class:`brookmill.sinks.keyed.KeyedTable`."""
 
+    path: str
+    options: dict[str, str]
 
-def iceberg_daily_table(table: str, schema: Schema, time: str, target_bytes: int) -> str:
+    def load(self, rows: DataFrame) -> None:
+        rows.write.format("hudi").options(**self.options).save(self.path, mode="overwrite")
+
+    def upsert(self, rows: DataFrame) -> None:
+        rows.write.format("hudi").options(**self.options).save(self.path, mode="append")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current snapshot, without the connector's own columns."""
+        rows = spark.read.format("hudi").load(self.path)
+        return rows.drop(*(name for name in rows.columns if name.startswith("_hoodie_")))
+
+
+def iceberg_daily_table(table: str, schema: Schema, time: str, target_bytes: int, location: str | None = None) -> str:
     """The statement that creates an Iceberg table with hidden day partitions, unless it exists."""
     properties = {"format-version": 2, "write.target-file-size-bytes": target_bytes}
-    return create_table_statement(table, schema, [f"days({quote(time)})"], None, "iceberg", properties)
+    return create_table_statement(table, schema, [f"days({quote(time)})"], location, "iceberg", properties)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
 import uuid
 from collections.abc import Sequence
@@ -39,6 +40,13 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the location."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
+
     def is_complete(self) -> bool:
         """Whether a Spark write into this folder has committed."""
         return (self / SUCCESS_MARKER).exists()
@@ -69,6 +77,14 @@ class Location:
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def move_files_into(self, target: Location, depth: int) -> None:
+        """Move the data files that lie ``depth`` folders deep to the same places below ``target``."""
+        for child in self.children():
+            if depth and "=" in child.name:
+                child.move_files_into(target / child.name, depth - 1)
+            elif not depth and child.name.startswith("part-"):
+                child.rename(target / child.name)
+
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._hadoop_path)
         try:
@@ -83,6 +99,20 @@ class Location:
         finally:
             stream.close()
 
+    def read_json(self) -> object | None:
+        """The file's value, or None if there is no file."""
+        return json.loads(self.read_bytes()) if self.exists() else None
+
+    def write_json(self, value: object) -> None:
+        """Write a draft and rename it over the file, as Spark does with checkpoints, so that it is never half there."""
+        draft = Location(self._spark, f"{self.path}.draft")
+        draft.write_bytes(json.dumps(value).encode())
+        gateway, hadoop = self._spark.sparkContext._gateway, self._spark._jvm.org.apache.hadoop.fs
+        overwrite = gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(draft._hadoop_path, self._hadoop_path, overwrite)
+
 
 class WorkFolder(Location):
     """A new, uniquely named folder below ``parent``: the only kind of folder the library ever removes."""
@@ -90,9 +120,9 @@ class WorkFolder(Location):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}.{uuid.uuid4().hex}")
 
-    def remove(self) -> None:
-        """Remove the commit marker first, so that a half-removed folder never looks complete."""
-        self._fs.delete((self / SUCCESS_MARKER)._hadoop_path, False)
+    def remove(self, first: str = SUCCESS_MARKER) -> None:
+        """Remove the commit marker ``first``, so that a half-removed folder never looks complete."""
+        self._fs.delete((self / first)._hadoop_path, False)
         self._fs.delete(self._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
