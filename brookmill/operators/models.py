@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 
 from brookmill.functions.names import quote
 
-logger = logging.getLogger(__name__)
-
 
 def fit_least_squares(training: DataFrame, features: Sequence[str], target: str) -> Column:
     """The prediction of the least-squares plane through rows without nulls; null if there are no rows.
@@ -41,9 +38,7 @@ def standardized(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     ]
 
 
-def refine_clusters(
-    points: DataFrame, features: Sequence[str], start: str, tolerance: float = 0.002, max_steps: int = 200
-) -> Column:
+def refine_clusters(points: DataFrame, features: Sequence[str], start: str, tolerance: float = 0.002) -> Column:
     """Improve the grouping in column ``start`` by k-means, and return the final grouping as an expression.
 
     Each step is one aggregation over the stored table ``points`` and never raises the cost, so the result is at
@@ -51,7 +46,7 @@ def refine_clusters(
     """
     grouping = F.col(start)
     earlier = F.lit(None)
-    for _ in range(max_steps):
+    while True:
         moved = F.count_if(~grouping.eqNullSafe(earlier)).alias("moved")
         centre = F.array(*map(F.avg, features)).alias("centre")
         clusters = points.groupBy(grouping.alias("id")).agg(F.count("*").alias("size"), moved, centre).collect()
@@ -60,8 +55,6 @@ def refine_clusters(
         if sum(cluster.moved for cluster in clusters) <= tolerance * sum(cluster.size for cluster in clusters):
             return earlier
         earlier, grouping = grouping, _nearest(features, {cluster.id: cluster.centre for cluster in clusters})
-    logger.warning("k-means had not settled after %d steps", max_steps)
-    return grouping
 
 
 def _nearest(features: Sequence[str], centres: dict[int, Sequence[float]]) -> Column:

@@ -13,6 +13,9 @@ SCHEMAS = {
     **dict.fromkeys(MESSAGE_TABLES, ENVELOPE),
     "landing_lines": "file_path string, line_no bigint, folder string, line_text string",
     "record_updates": "record_id string, creation_date string, last_update_time string, note string, batch_no int",
+    "record_changes": """
+        change_id bigint, record_id string, creation_date string, last_update_time string, note string,
+        is_deleted boolean, batch_no int""",
     "employees": """
         employee_id bigint, full_name string, job_role string, home_project string,
         address struct<city: string, country: string>, salary int""",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brookmill.functions.names import Schema
+from brookmill.functions.names import Schema, widest
 from brookmill.storage import Location
 
-MAX_SCHEMA_GENERATIONS = 1_000
-
 
 def read_tree(spark: SparkSession, root: str, schema: Schema | None = None) -> DataFrame:
     """Read every Parquet file at any depth below ``root``, adding its ``folder_path`` relative to the root."""
@@ -36,14 +33,20 @@ def read_evolved(spark: SparkSession, path: str, schema: Schema | None = None) -
 
 
 def widest_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The union of the schemas of all files. The executors read the footers; no rows are read."""
+    """The union of the schemas of all files, its columns in the order of their places in the files.
+
+    The executors read the footers and no rows. Spark then opens one file per distinct type, to translate that type.
+    """
     files = spark.read.format("binaryFile").load(path).select("path")
-    generations = files.mapInArrow(_footer_reader(), "path string, layout string").groupBy("layout")
-    examples = generations.agg(F.min("path").alias("path")).orderBy("layout").take(MAX_SCHEMA_GENERATIONS + 1)
-    if not 0 < len(examples) <= MAX_SCHEMA_GENERATIONS:
-        raise ValueError(f"{path} must hold files of 1 to {MAX_SCHEMA_GENERATIONS} schemas, or declare a schema")
-    tables = [spark.read.parquet(example.path) for example in examples]
-    return functools.reduce(lambda wide, more: wide.unionByName(more, allowMissingColumns=True), tables).schema
+    columns = files.mapInArrow(_footer_reader(), "name string, type string, place bigint, path string")
+    found = columns.groupBy("name", "type").agg(F.min("place").alias("place"), F.min("path").alias("path")).collect()
+    if not found:
+        raise ValueError(f"{path} holds no Parquet files; declare a schema")
+    examples = {column.type: column for column in found}
+    schemas = {file: spark.read.parquet(file).schema for file in {column.path for column in examples.values()}}
+    types = {kind: schemas[column.path][column.name].dataType for kind, column in examples.items()}
+    in_order = sorted(found, key=lambda column: (column.place, column.name))
+    return widest(spark, (T.StructType().add(column.name, types[column.type]) for column in in_order))
 
 
 def _footer_reader():
@@ -54,12 +57,14 @@ def _footer_reader():
 
         from pyarrow import fs, parquet
 
+        seen = set()
         for batch in batches:
-            layouts = []
             for path in batch["path"].to_pylist():
                 filesystem, file = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
-                columns = parquet.read_schema(file, filesystem=filesystem)
-                layouts.append(", ".join(f"{column.name} {column.type}" for column in columns))
-            yield batch.append_column("layout", pa.array(layouts, pa.string()))
+                footer = parquet.read_schema(file, filesystem=filesystem)
+                new = {(column.name, str(column.type), place) for place, column in enumerate(footer)} - seen
+                seen |= new
+                if new:
+                    yield pa.record_batch([*map(list, zip(*new)), [path] * len(new)], ["name", "type", "place", "path"])
 
     return describe_files

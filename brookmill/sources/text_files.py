@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +17,6 @@ from brookmill.operators.evolution import CORRUPT_RECORD, profile_fields
 from brookmill.operators.payloads import parse_json
 from brookmill.plans.stages import materialize
 
-MAX_INFERRED_FIELDS = 10_000
-
 
 class InferredJson(NamedTuple):
     rows: DataFrame
@@ -27,16 +28,19 @@ def stream_csv(
 ) -> DataFrame:
     """Stream the CSV files that appear in a folder, ``max_files`` per batch.
 
-    Empty and missing fields are null, surplus fields are ignored, and a backslash escapes a quote.
+    Blank lines are skipped, and the header is a file's first other line. Empty and missing fields are null, surplus
+    fields are ignored, and a backslash escapes a quote.
     """
-    options = {"header": header, "escape": "\\", "mode": "PERMISSIVE", "maxFilesPerTrigger": max_files}
-    return spark.readStream.schema(schema).options(**options).csv(folder)
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(folder)
+    records = _without_headers(lines) if header else without_blank_lines(lines)
+    fields = F.from_csv("value", as_type(schema).toDDL(), {"escape": "\\", "mode": "PERMISSIVE"})
+    return records.select(F.inline(F.array(fields)))
 
 
 def stream_json_lines(spark: SparkSession, folder: str, schema: Schema, *, max_files: int = 1) -> DataFrame:
     """Stream the JSON-lines files that appear in a folder. A line that is no JSON object gives a row of nulls."""
     lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(folder)
-    return parse_json(_without_blank_lines(lines), "value", schema)
+    return parse_json(without_blank_lines(lines), "value", schema)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> InferredJson:
@@ -45,14 +49,16 @@ def read_json_lines(spark: SparkSession, path: str) -> InferredJson:
     Gives the typed rows and the profile of all lines from which their schema follows. Objects and arrays are
     read as variants.
     """
-    lines = _without_blank_lines(spark.read.text(path))
+    lines = without_blank_lines(spark.read.text(path))
     profile = materialize(profile_fields(lines, "value"), "json-profile")
-    fields = profile.where(F.col("field_name") != CORRUPT_RECORD).orderBy("field_name").take(MAX_INFERRED_FIELDS + 1)
-    if len(fields) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"{path} has over {MAX_INFERRED_FIELDS} field names; declare a schema or read it as a map")
+    return InferredJson(parse_json(lines, "value", implied_schema(profile)), profile)
+
+
+def implied_schema(profile: DataFrame) -> T.StructType:
+    """A column for each field of a profile."""
+    fields = sorted(profile.where(F.col("field_name") != CORRUPT_RECORD).collect())
     types = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
-    schema = [T.StructField(row.field_name, types.get(row.field_type, T.VariantType())) for row in fields]
-    return InferredJson(parse_json(lines, "value", T.StructType(schema)), profile)
+    return T.StructType([T.StructField(row.field_name, types.get(row.field_type, T.VariantType())) for row in fields])
 
 
 def read_delimited(spark: SparkSession, path: str, schema: Schema, separator: str = "\t") -> DataFrame:
@@ -62,7 +68,7 @@ def read_delimited(spark: SparkSession, path: str, schema: Schema, separator: st
     fields, or one that is not empty and cannot be read.
     """
     fields = as_type(schema)
-    lines = _without_blank_lines(spark.read.text(path))
+    lines = without_blank_lines(spark.read.text(path))
     parts = lines.select(F.split("value", rf"\Q{separator}\E").alias("parts"))
     malformed = F.array_size("parts") != len(fields)
     columns = []
@@ -81,5 +87,20 @@ def _read_field(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _without_blank_lines(lines: DataFrame) -> DataFrame:
-    return lines.select("value").where(~is_blank(F.col("value")))
+def without_blank_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(~is_blank(F.col("value")))
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop blank lines and each file's first other line. Spark's CSV reader knows only ASCII white space."""
+
+    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            files = pa.concat_arrays([pa.array([before or ""], batch["file"].type), batch["file"]])
+            yield batch.filter(pc.equal(files[1:], files[:-1].fill_null("")).fill_null(True)).select(["value"])
+            before = files[-1].as_py()
+
+    # Only the first split of a file can hold its header.
+    marked = lines.selectExpr("value", "if(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS file")
+    return without_blank_lines(marked).mapInArrow(drop_first_lines, "value string")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 from urllib.parse import parse_qsl, urlsplit
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from brookmill.operators.ordered import OrderedGroups
-from brookmill.plans.sizes import has_too_few_files
 from brookmill.sinks.files import MIB, isolated_writer
+from brookmill.sources.waiting_files import WaitingFiles
 from brookmill.storage import Location
 
 ENVELOPE = (
@@ -35,6 +35,8 @@ _POSITION = "coalesce(msg_offset, unix_micros(msg_timestamp))"
 
 Offsets = Mapping[int, int]
 Start = Literal["earliest", "latest"]
+# Given what a stream reports about its source after a batch, tells how many messages lie beyond its ``endOffset``.
+BacklogMeter = Callable[[Mapping], int]
 
 
 class Topic(ABC):
@@ -63,8 +65,8 @@ class Topic(ABC):
         """A writer, not yet started, that publishes a stream of messages."""
 
     @abstractmethod
-    def backlog(self, spark: SparkSession, progress: Mapping, rows_read: int) -> int:
-        """How many messages wait after the batch that ``progress`` reports, ``rows_read`` rows into the stream."""
+    def backlog_meter(self, spark: SparkSession, checkpoint: str) -> BacklogMeter:
+        """A meter for the stream that has this checkpoint, to be called for its batches in order."""
 
 
 @dataclass(frozen=True)
@@ -90,14 +92,11 @@ class FolderTopic(Topic):
     def stream(self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None) -> DataFrame:
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, _, file = self.path.rpartition("/")
-        is_file = Location(spark, self.path).is_file()
-        pattern = f"{folder or '.'}/{{{file}}}" if is_file else self.path
+        pattern = f"{folder or '.'}/{{{file}}}" if Location(spark, self.path).is_file() else self.path
         cores = spark.sparkContext.defaultParallelism
         by_size = {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
         limits = {"maxFilesPerTrigger": self.max_files} if self.max_files else by_size
         messages = self._own(spark.readStream.schema(ENVELOPE).options(**limits).parquet(pattern))
-        if is_file and has_too_few_files(self.read(spark)):
-            messages = messages.repartition(cores)
         if start == "earliest":
             return messages
         if start != "latest" or checkpoint is None:
@@ -117,8 +116,8 @@ class FolderTopic(Topic):
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._enveloped(messages).writeStream.format("parquet").option("path", self.path)
 
-    def backlog(self, spark: SparkSession, progress: Mapping, rows_read: int) -> int:
-        return self.read(spark).count() - rows_read
+    def backlog_meter(self, spark: SparkSession, checkpoint: str) -> BacklogMeter:
+        return WaitingFiles(lambda: self.read(spark), Location(spark, checkpoint))
 
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages if self.name is None else messages.where(F.col("topic") == self.name)
@@ -146,10 +145,8 @@ class FolderTopic(Topic):
     def _ends_at_first_start(self, spark: SparkSession, checkpoint: str) -> dict[int, int]:
         saved = Location(spark, checkpoint) / "start-offsets.json"
         if not saved.exists():
-            draft = Location(spark, checkpoint) / "start-offsets.draft"
-            draft.write_bytes(json.dumps(self._ends(spark)).encode())
-            draft.rename(saved)
-        return {int(partition): end for partition, end in json.loads(saved.read_bytes()).items()}
+            saved.write_json(self._ends(spark))
+        return {int(partition): end for partition, end in saved.read_json().items()}
 
 
 @dataclass(frozen=True)
@@ -186,11 +183,13 @@ class KafkaTopic(Topic):
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return _to_kafka(messages).writeStream.format(KAFKA_FORMAT).options(**self.sink_options())
 
-    def backlog(self, spark: SparkSession, progress: Mapping, rows_read: int) -> int:
-        source = progress["sources"][0]
-        reached = source["endOffset"][self.name]
-        latest = (source.get("latestOffset") or source["endOffset"])[self.name]
-        return sum(end - reached.get(partition, 0) for partition, end in latest.items())
+    def backlog_meter(self, spark: SparkSession, checkpoint: str) -> BacklogMeter:
+        def backlog(source: Mapping) -> int:
+            reached = source["endOffset"][self.name]
+            latest = (source.get("latestOffset") or source["endOffset"])[self.name]
+            return sum(end - reached.get(partition, 0) for partition, end in latest.items())
+
+        return backlog
 
     def source_options(self, start: Offsets | Start, end: Offsets | Start | None = None) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from datetime import datetime
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from brookmill.functions.names import as_type
+from brookmill.sinks.files import isolated_writer
 from brookmill.sources.topics import Topic
 from brookmill.storage import Location
 from brookmill.streaming.control import await_all
@@ -30,58 +34,92 @@ def counted(messages: DataFrame) -> DataFrame:
 class BacklogMonitor:
     """Appends one row per finished micro-batch to the Parquet folder ``log``, also across restarts.
 
-    ``backlog_rows`` is what the topic still held after the batch, and ``keeps_up`` tells whether the batch fitted
-    into the trigger ``interval``. A backlog that grows from row to row means that the stream needs more executors.
+    ``backlog_rows`` is what the topic holds beyond the position that the batch committed, and ``keeps_up`` tells
+    whether the batch fitted into the trigger ``interval``. A backlog that grows from row to row means that the stream
+    needs more executors. Batches that ran unwatched, or just before a crash, are added from what the checkpoint still
+    knows of them; their ``input_rows`` is null.
     """
 
-    def __init__(self, spark: SparkSession, topic: Topic, log: str, interval: str):
+    def __init__(self, spark: SparkSession, topic: Topic, checkpoint: str, log: str, interval: str):
         self._spark = spark
-        self._topic = topic
+        self._backlog = topic.backlog_meter(spark, checkpoint)
+        self._checkpoint = Location(spark, checkpoint)
         self._log = log
         length = "SELECT unix_millis(timestamp_millis(0) + CAST(? AS INTERVAL))"
         self._interval_ms = spark.sql(length, [interval]).first()[0]
-        so_far = self.read().selectExpr("coalesce(max(batch_id), -1)", "coalesce(sum(input_rows), 0)")
-        self._last_batch, self._rows_read = so_far.first()
-        self._last_report = None
+        self._last_batch = self.read().selectExpr("coalesce(max(batch_id), -1)").first()[0]
 
     def read(self) -> DataFrame:
         paths = [self._log] if Location(self._spark, self._log).exists() else []
         return self._spark.read.schema(BATCH_LOG).parquet(*paths)
 
-    def watch(self, stream: StreamingQuery, timeout: float | None = None) -> None:
-        """Wait for the stream like ``await_all``, and record its batches as they finish."""
-        try:
-            await_all(stream, timeout=timeout, meanwhile=lambda: self.record(stream))
-        finally:
-            self.record(stream)
-
-    def record(self, stream: StreamingQuery) -> None:
-        """Append the batches that have finished since the last call."""
-        latest = stream.lastProgress
-        if latest is None or latest.timestamp == self._last_report:
-            return
-        self._last_report = latest.timestamp
+    def watch(self, start: Callable[[], StreamingQuery], timeout: float | None = None) -> None:
+        """Start the stream, wait for it like ``await_all``, and record the report that each of its batches sends."""
+        self._record(self._unwatched_batches())
+        reports = _Reports()
+        with ExitStack() as finish:
+            self._spark.streams.addListener(reports)
+            finish.callback(self._spark.streams.removeListener, reports)
+            stream = start()
+            # The last reports may still be on their way when the stream ends, but the stream itself has them.
+            finish.callback(lambda: self._record([*reports.take(stream), *(r.json for r in stream.recentProgress)]))
+            await_all(stream, timeout=timeout, meanwhile=lambda: self._record(reports.take(stream)))
+
+    def _unwatched_batches(self) -> Iterator[str]:
+        committed = (int(name) for name in (self._checkpoint / "commits").child_names() if name.isdigit())
+        for batch in sorted(batch for batch in committed if batch > self._last_batch):
+            _, settings, position = (self._checkpoint / f"offsets/{batch}").read_bytes().splitlines()
+            started = json.loads(settings)["batchTimestampMs"]
+            duration = (self._checkpoint / f"commits/{batch}").modified_millis() - started
+            report = {
+                "batchId": batch,
+                "timestamp": datetime.fromtimestamp(started / 1000, UTC).isoformat(),
+                "durationMs": {"addBatch": None, "triggerExecution": duration},
+                "sources": [{"endOffset": json.loads(position)}],
+            }
+            yield json.dumps(report)
+
+    def _record(self, reports: Iterable[str]) -> None:
         entries = []
-        for progress in (json.loads(report.json) for report in stream.recentProgress):
+        for progress in map(json.loads, reports):
             # An idle stream also reports, under the number of the batch that it has not run yet.
             if progress["batchId"] > self._last_batch and "addBatch" in progress["durationMs"]:
-                rows = progress.get("observedMetrics", {}).get("input", {}).get("messages", progress["numInputRows"])
                 self._last_batch = progress["batchId"]
-                self._rows_read += rows
-                entries.append(self._entry(progress, rows))
+                entries.append(self._entry(progress))
         if entries:
             table = pa.Table.from_pylist(entries, to_arrow_schema(as_type(BATCH_LOG)))
-            self._spark.createDataFrame(table).coalesce(1).write.mode("append").parquet(self._log)
+            isolated_writer(self._spark.createDataFrame(table).coalesce(1)).parquet(self._log, mode="append")
 
-    def _entry(self, progress: Mapping, rows: int) -> dict[str, object]:
+    def _entry(self, progress: Mapping) -> dict[str, object]:
+        rows = progress.get("observedMetrics", {}).get("input", {}).get("messages", progress.get("numInputRows"))
         duration_ms = progress["durationMs"]["triggerExecution"]
         return {
             "batch_id": progress["batchId"],
             "started_at": datetime.fromisoformat(progress["timestamp"]),
             "input_rows": rows,
             "duration_ms": duration_ms,
-            "rows_per_second": rows * 1000 / max(duration_ms, 1),
-            "backlog_rows": self._topic.backlog(self._spark, progress, self._rows_read),
+            "rows_per_second": rows and rows * 1000 / max(duration_ms, 1),
+            "backlog_rows": self._backlog(progress["sources"][0]),
             "interval_ms": self._interval_ms,
             "keeps_up": duration_ms <= self._interval_ms,
         }
+
+
+class _Reports(StreamingQueryListener):
+    """Holds every batch's report until it is taken. A stream itself remembers only its last hundred."""
+
+    def __init__(self) -> None:
+        self._waiting: deque[tuple[str, str]] = deque()
+
+    def take(self, stream: StreamingQuery) -> list[str]:
+        taken = [self._waiting.popleft() for _ in range(len(self._waiting))]
+        return [report for run, report in taken if run == stream.runId]
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self._waiting.append((str(event.progress.runId), event.progress.json))
+
+    def onQueryStarted(self, event: object) -> None:
+        """Nothing has run yet."""
+
+    def onQueryTerminated(self, event: object) -> None:
+        """The monitor learns of the end by waiting for the stream."""
