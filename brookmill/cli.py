@@ -26,11 +26,15 @@ from brookmill.jobs.people.merge import merge_people
 from brookmill.jobs.purchases import exports
 from brookmill.jobs.records import changes
 from brookmill.jobs.sensors import ingest as sensor_ingest
+from brookmill.jobs.sensors import replay as sensor_replay
 from brookmill.jobs.sensors import streams as sensor_streams
 from brookmill.jobs.telemetry import ingest as telemetry_ingest
 from brookmill.jobs.telemetry import streams as telemetry_streams
 from brookmill.jobs.topics import transport
+from brookmill.jobs.telemetry.archive import archive_as_avro
+from brookmill.jobs.telemetry.daily import start_refresh
 from brookmill.jobs.users.records import migrate_avro
+from brookmill.jobs.users.table import evolve_table
 from brookmill.jobs.viewing import streams as viewing_streams
 from brookmill.session import get_session
 from brookmill.sources.topics import Offsets, Topic, open_topic
@@ -56,11 +60,15 @@ JOBS: dict[str, Callable] = {
     "viewing-deduplicate": viewing_streams.start_deduplication,
     "channel-activity": viewing_streams.start_channel_activity,
     "telemetry-ingest": telemetry_ingest.start_ingest,
+    "telemetry-refresh": start_refresh,
+    "telemetry-archive": archive_as_avro,
     "vehicle-state": telemetry_streams.start_vehicle_state,
     "signal-alerts": telemetry_streams.start_signal_alerts,
     "sensor-ingest": sensor_ingest.start_ingest,
     "sensor-ingest-monitored": sensor_ingest.run_monitored_ingest,
     "sensor-validate": sensor_ingest.start_validation,
+    "sensor-load": sensor_replay.load_readings,
+    "sensor-replay": sensor_replay.replay_quarantine,
     "sensor-hourly": sensor_streams.start_hourly,
     "sensor-online-periods": sensor_streams.start_online_periods,
     "json-to-avro": conversions.start_json_to_avro,
@@ -69,6 +77,7 @@ JOBS: dict[str, Callable] = {
     "protobuf-to-rows": conversions.start_protobuf_to_rows,
     "merge-people": merge_people,
     "migrate-avro": migrate_avro,
+    "evolve-users": evolve_table,
     "relay": transport.start_relay,
     "replay": transport.replay,
     "tail": transport.start_tail,
@@ -81,6 +90,8 @@ JOBS: dict[str, Callable] = {
     "word-count": files.rank_words_in_files,
     "load-records": changes.load_records,
     "upsert-records": changes.upsert_batches,
+    "apply-change-feed": changes.apply_change_feed,
+    "diff-snapshots": changes.diff_snapshots,
     "select-employees": select_employees,
     "denormalize-commits": stored.store_denormalized,
     "bucket-commits": stored.store_bucketed,

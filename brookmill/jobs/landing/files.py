@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from brookmill.operators.payloads import to_messages
+from brookmill.operators.evolution import profile_fields
+from brookmill.operators.payloads import parse_json, to_messages
 from brookmill.operators.reshape import stamp
 from brookmill.operators.words import count_words, most_frequent_words, rank_words
 from brookmill.plans.stages import materialize
 from brookmill.sinks.files import write_evenly
-from brookmill.sources.text_files import read_delimited, read_json_lines, stream_csv, stream_json_lines
+from brookmill.sources.text_files import (
+    implied_schema,
+    read_delimited,
+    stream_csv,
+    stream_json_lines,
+    without_blank_lines,
+)
 from brookmill.sources.topics import Topic
 from brookmill.streaming.control import configure
-from brookmill.streaming.outputs import preview
+from brookmill.streaming.outputs import PREVIEW_ROWS, preview
 
 # The columns of the people CSV files and of the tab-separated staff files.
 PEOPLE = "name string, age string"
@@ -56,10 +63,14 @@ def start_json_to_topic(
 
 
 def describe_json(spark: SparkSession, path: str) -> DataFrame:
-    """Preview JSON-lines files under the schema that they imply, and return that schema with each field's fill."""
-    rows, profile = read_json_lines(spark, path)
-    preview(rows)
-    return profile
+    """Return the schema that all lines of JSON-lines files imply, with each field's fill, and preview the first.
+
+    The preview has only the fields of its own lines, so it stays small however many the files have.
+    """
+    lines = without_blank_lines(spark.read.text(path))
+    first = spark.createDataFrame(lines.limit(PREVIEW_ROWS).toArrow(), lines.schema)
+    preview(parse_json(first, "value", implied_schema(profile_fields(first, "value"))))
+    return profile_fields(lines, "value")
 
 
 def load_delimited(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.formats.avro import AvroSchema, decode_avro
@@ -13,10 +13,11 @@ from brookmill.functions.json import parse_object
 from brookmill.functions.labels import first_label
 from brookmill.functions.names import as_type
 from brookmill.jobs.people.conversions import PERSON_DESCRIPTOR, PERSON_MESSAGE, PERSON_SCHEMA
+from brookmill.operators.latest import latest_per_key
 from brookmill.operators.payloads import payload_only_where
-from brookmill.plans.stages import materialize, with_column_once
-from brookmill.sinks.files import write_files
-from brookmill.sinks.keyed import KeyedTable, key_bucket
+from brookmill.plans.stages import temporary_stages, with_column_once
+from brookmill.sinks.layered import LayeredTable
+from brookmill.sinks.ledger import enter, with_entry
 
 # The fields of a person, with the widest type that any of the formats gives them.
 PERSON = """
@@ -33,48 +34,47 @@ class PersonTopics:
     protobuf_topic: str = "person_protobuf"
 
 
-def people_table(path: str) -> KeyedTable:
-    return KeyedTable(
+def people_table(path: str) -> LayeredTable:
+    return LayeredTable(
         path=path,
-        schema=f"{PERSON}, topic string, msg_timestamp timestamp, msg_partition int, msg_offset bigint, bucket int",
-        partition_by=["bucket"],
-        keys=["id"],
-        order_by=["msg_timestamp", "topic", "msg_partition", "msg_offset"],
+        schema=f"{PERSON}, topic string, msg_timestamp timestamp, msg_partition int, msg_offset bigint",
+        combine=lambda rows: latest_per_key(rows, ["id"], ["msg_timestamp", "topic", "msg_partition", "msg_offset"]),
     )
 
 
 def decode_people(messages: DataFrame, topics: PersonTopics = PersonTopics()) -> DataFrame:
-    """Add the ``PERSON`` fields to messages of any of the topics, and a ``reason`` to those that are of no use."""
+    """Add the ``PERSON`` fields to messages of any of the topics, and a ``reason`` to those that are of no use.
 
-    def payload_in(topic: str) -> Column:
-        return F.when(F.col("topic") == topic, F.col("msg_value"))
-
-    schema = AvroSchema.load(messages.sparkSession, PERSON_SCHEMA)
-    message_type = MessageType.load(messages.sparkSession, PERSON_DESCRIPTOR, PERSON_MESSAGE)
-    person = F.coalesce(
-        parse_object(payload_in(topics.json_topic), as_type(PERSON)),
-        decode_avro(payload_in(topics.avro_topic), schema).cast(as_type(PERSON)),
-        decode_protobuf(payload_in(topics.protobuf_topic), message_type),
-    )
+    Each decoder sees only the messages of its own topic.
+    """
+    spark, payload, person = messages.sparkSession, F.col("msg_value"), as_type(PERSON)
+    decoders = {
+        topics.json_topic: parse_object(payload, person),
+        topics.avro_topic: decode_avro(payload, AvroSchema.load(spark, PERSON_SCHEMA)).cast(person),
+        topics.protobuf_topic: decode_protobuf(payload, MessageType.load(spark, PERSON_DESCRIPTOR, PERSON_MESSAGE)),
+    }
+    decoded = messages.where(~F.col("topic").isin(*decoders)).withColumn("person", F.lit(None).cast(person))
+    for topic, decoder in decoders.items():
+        decoded = decoded.union(with_column_once(messages.where(F.col("topic") == topic), "person", decoder))
     reason = first_label(
         {
-            "unknown_topic": ~F.col("topic").isin(*astuple(topics)),
+            "unknown_topic": ~F.col("topic").isin(*decoders),
             "no_payload": F.isnull("msg_value"),
             "corrupt": F.isnull("person"),
             # Protobuf cannot tell a missing id from 0.
             "no_id": F.expr("coalesce(person.id, 0) = 0"),
         }
     )
-    return with_column_once(messages, "person", person).select(*messages.columns, "person.*", reason.alias("reason"))
+    return decoded.select(*messages.columns, "person.*", reason.alias("reason"))
 
 
-def merge_people(
-    messages: DataFrame, table: str, quarantine: str, topics: PersonTopics = PersonTopics(), buckets: int = 16
-) -> None:
-    """Upsert the messages into a table keyed by person, and append the rejected ones to ``quarantine``.
+def merge_people(messages: DataFrame, table: str, quarantine: str, topics: PersonTopics = PersonTopics()) -> None:
+    """Upsert the messages into a table keyed by person, and add the rejected ones to ``quarantine``.
 
-    The table is partitioned into ``buckets`` by id; that number must stay the same for its lifetime.
+    Merging the same messages again changes neither.
     """
-    decoded = materialize(payload_only_where(decode_people(messages, topics), "reason IS NOT NULL"), "people")
-    write_files(decoded.where("reason IS NOT NULL").select(*messages.columns, "reason"), quarantine, mode="append")
-    people_table(table).upsert(decoded.where("reason IS NULL").withColumn("bucket", key_bucket("id", buckets)))
+    people = people_table(table)
+    with temporary_stages() as store:
+        decoded = store(payload_only_where(decode_people(messages, topics), "reason IS NOT NULL"), "people")
+        enter(with_entry(decoded.where("reason IS NOT NULL").select(*messages.columns, "reason")), quarantine)
+        people.add(decoded.where("reason IS NULL").select(as_type(people.schema).names))

@@ -53,4 +53,4 @@ def person_topics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's latest state, upserted from the JSON, Avro and Protobuf topics."""
     work = scratch_path(spark, "people")
     merge_people(load_for_parsing(spark, data_dir, TABLE), f"{work}/table", f"{work}/quarantine")
-    return people_table(f"{work}/table").read(spark).drop(*MESSAGE_ID, "bucket")
+    return people_table(f"{work}/table").read(spark).drop(*MESSAGE_ID)

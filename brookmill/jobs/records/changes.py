@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brookmill.functions.names import Schema
+from brookmill.operators.differences import changes_between
 from brookmill.operators.latest import latest_per_key
 from brookmill.operators.ordered import OrderedGroups
 from brookmill.operators.reshape import empty_as_null, stamp
-from brookmill.plans.stages import materialize
+from brookmill.plans.stages import Stage, materialize
 from brookmill.sinks.files import write_files
 from brookmill.sinks.keyed import KeyedTable, lacks_key
+from brookmill.sinks.table_formats import HudiTable, hudi_options
+
+TableFormat = Literal["parquet", "hudi"]
 
 
 @dataclass(frozen=True)
@@ -25,36 +30,90 @@ class RecordLayout:
     partition_by: Sequence[str] = ("creation_date",)
     order_by: Sequence[str] = ("last_update_time",)
 
-    def table(self, location: str, schema: Schema) -> KeyedTable:
-        return KeyedTable(
-            path=location, schema=schema, keys=self.keys, partition_by=self.partition_by, order_by=self.order_by
-        )
+    def table(self, location: str, schema: Schema, deletion_mark: str | None = None) -> KeyedTable:
+        return KeyedTable(path=location, schema=schema, deletion_mark=deletion_mark, **asdict(self))
+
+    def open(self, location: str, schema: Schema, table_format: TableFormat) -> KeyedTable | HudiTable:
+        if table_format == "parquet":
+            return self.table(location, schema)
+        name = location.rstrip("/").rpartition("/")[2]
+        return HudiTable(location, hudi_options(name, **asdict(self), in_metastore=False))
 
 
-def load_records(records: DataFrame, location: str, rejects: str, layout: RecordLayout = RecordLayout()) -> DataFrame:
+def load_records(
+    records: DataFrame,
+    location: str,
+    rejects: str,
+    layout: RecordLayout = RecordLayout(),
+    table_format: TableFormat = "parquet",
+) -> DataFrame:
     """Replace a keyed table by the newest version of each record, and return the table as read back.
 
     Rows without a key are appended to the folder ``rejects``, with the time of the load.
     """
-    table = layout.table(location, records.schema)
-    write_files(stamp(table.rejected(records), "rejected_at"), rejects, mode="append")
-    table.load(records)
+    table, is_rejected = layout.open(location, records.schema, table_format), lacks_key(layout.keys)
+    write_files(stamp(records.where(is_rejected), "rejected_at"), rejects, mode="append")
+    table.load(records.where(~is_rejected))
     return table.read(records.sparkSession)
 
 
 def upsert_batches(
-    changes: DataFrame, location: str, rejects: str, layout: RecordLayout = RecordLayout(), batch: str = "batch_no"
+    changes: DataFrame,
+    location: str,
+    rejects: str,
+    layout: RecordLayout = RecordLayout(),
+    batch: str = "batch_no",
+    table_format: TableFormat = "parquet",
 ) -> DataFrame:
     """Upsert the deliveries in ``changes`` one after another, in the order of column ``batch``.
 
     Rows without a key go to ``rejects``, in a partition per batch. Returns the table as read back. After an
     interruption, run it again with the same input.
     """
-    table = layout.table(location, changes.schema)
-    write_files(table.rejected(changes), rejects, [batch], mode="overwrite_partitions")
-    for (number,) in sorted(changes.select(batch).distinct().collect()):
-        table.upsert(changes.where(F.col(batch) == number))
-    return table.read(changes.sparkSession)
+    return _deliver(changes, layout.open(location, changes.schema, table_format), layout, rejects, batch)
+
+
+def apply_change_feed(
+    changes: DataFrame,
+    location: str,
+    rejects: str,
+    layout: RecordLayout = RecordLayout(),
+    batch: str = "batch_no",
+    deletion_mark: str = "is_deleted",
+) -> DataFrame:
+    """:func:`upsert_batches` for a feed in which rows whose ``deletion_mark`` is true delete their record.
+
+    A deletion competes like any other version; name the mark among the ordering columns to let it win ties. The table
+    remembers it, even for an unknown record, so an older row that arrives later stays out and a newer one gets in.
+    """
+    return _deliver(changes, layout.table(location, changes.schema, deletion_mark), layout, rejects, batch)
+
+
+def _deliver(
+    changes: DataFrame, table: KeyedTable | HudiTable, layout: RecordLayout, rejects: str, batch: str
+) -> DataFrame:
+    """One pass over ``changes`` sorts them into a folder per delivery, so that each upsert reads only its own."""
+    spark, is_rejected = changes.sparkSession, lacks_key(layout.keys)
+    deliveries = Stage(changes, "deliveries", partition_by=[batch])
+    write_files(deliveries.rows.where(is_rejected), rejects, [batch], mode="overwrite_partitions")
+    for (number,) in deliveries.rows.select(batch).distinct().orderBy(batch).collect():
+        table.upsert(deliveries.rows.where(F.col(batch).eqNullSafe(number) & ~is_rejected))
+    deliveries.release()
+    return table.read(spark)
+
+
+def snapshot_of(changes: DataFrame, layout: RecordLayout, deletion_mark: str = "is_deleted") -> DataFrame:
+    """The newest version of each record that has a key, unless that version is a deletion."""
+    accepted = empty_as_null(changes.where(~lacks_key(layout.keys)), layout.partition_by).fillna(False, [deletion_mark])
+    winners = latest_per_key(accepted, [*layout.keys, *layout.partition_by], layout.order_by)
+    return winners.where(~F.col(deletion_mark)).drop(deletion_mark)
+
+
+def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str], feed: str) -> DataFrame:
+    """Replace the folder ``feed`` by the inserts, updates and deletions that turn one snapshot into the other."""
+    changes = changes_between(old, new, keys)
+    write_files(changes, feed, mode="overwrite")
+    return old.sparkSession.read.schema(changes.schema).parquet(feed)
 
 
 def audit_upserts(changes: DataFrame, layout: RecordLayout = RecordLayout(), batch: str = "batch_no") -> DataFrame:

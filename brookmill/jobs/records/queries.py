@@ -1,16 +1,29 @@
-"""The keyed-table jobs, run over the table ``record_updates``."""
+"""The keyed-table jobs, run over the tables ``record_updates`` and ``record_changes``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brookmill.jobs.records.changes import RecordLayout, audit_upserts, load_records, upsert_batches, version_history
+from brookmill.jobs.records.changes import (
+    RecordLayout,
+    apply_change_feed,
+    audit_upserts,
+    diff_snapshots,
+    load_records,
+    snapshot_of,
+    upsert_batches,
+    version_history,
+)
+from brookmill.plans.stages import temporary_stages
 from brookmill.sources.dataset import load_table
 from brookmill.storage import scratch_path
 
 TABLE = "record_updates"
 # Of equal times the later batch wins, and then the greater note.
 FULLY_ORDERED = RecordLayout(order_by=["last_update_time", "batch_no", "note"])
+# Within a batch, a deletion wins before the note decides.
+WITH_DELETIONS = RecordLayout(order_by=["last_update_time", "batch_no", "is_deleted", "note"])
 
 
 def keyed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +39,24 @@ def keyed_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_batches(load_table(spark, data_dir, TABLE), f"{work}/table", f"{work}/rejects", FULLY_ORDERED)
 
 
+def keyed_table_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the updates into a keyed table, apply the change feed with its deletions, and read the table back."""
+    work = scratch_path(spark, "keyed-delete")
+    load_records(load_table(spark, data_dir, TABLE), f"{work}/table", f"{work}/load-rejects", FULLY_ORDERED)
+    feed = load_table(spark, data_dir, "record_changes").drop("change_id")
+    return apply_change_feed(feed, f"{work}/table", f"{work}/feed-rejects", WITH_DELETIONS)
+
+
+def keyed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store snapshots from before and after the change feed, and derive the changes from those two alone."""
+    updates = load_table(spark, data_dir, TABLE).withColumn("is_deleted", F.lit(False))
+    histories = updates, updates.unionByName(load_table(spark, data_dir, "record_changes").drop("change_id"))
+    with temporary_stages() as store:
+        old, new = (store(snapshot_of(rows, WITH_DELETIONS).drop("batch_no"), "snapshot") for rows in histories)
+        feed = diff_snapshots(old, new, ["record_id", "creation_date"], scratch_path(spark, "change-feed"))
+    return feed.withColumnsRenamed({"old_last_update_time": "old_time", "new_last_update_time": "new_time"})
+
+
 def keyed_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch inserts, replaces, ignores and rejects."""
     return audit_upserts(load_table(spark, data_dir, TABLE))

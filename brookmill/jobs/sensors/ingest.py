@@ -17,7 +17,7 @@ from brookmill.session import scoped_settings
 from brookmill.sinks.catalog import create_database_for, create_table, describe_table, identifier
 from brookmill.sinks.files import MIB, file_size_settings
 from brookmill.sinks.table_formats import iceberg_daily_table
-from brookmill.sources.topics import ENVELOPE, Topic
+from brookmill.sources.topics import ENVELOPE, Start, Topic
 from brookmill.streaming.control import DRAIN, configure, start_batches
 from brookmill.streaming.monitor import BacklogMonitor, counted
 from brookmill.streaming.outputs import write_batch
@@ -37,20 +37,22 @@ def start_ingest(
     database_location: str | None = None,
     target_bytes: int = 512 * MIB,
     table_format: Literal["parquet", "iceberg"] = "parquet",
+    table_location: str | None = None,
+    start: Start = "earliest",
 ) -> StreamingQuery:
     """Append every reading, exactly once, to a catalog table that is partitioned by the day of the reading.
 
     The table is created unless it exists, and its description is printed. Readings without a valid time are kept
-    under a null day.
+    under a null day. ``start`` is where the first run under a checkpoint begins.
     """
-    readings = parse_readings(counted(topic.stream(spark)))
+    readings = parse_readings(counted(topic.stream(spark, start, checkpoint)))
     create_database_for(spark, table, database_location)
     if table_format == "iceberg":
-        spark.sql(iceberg_daily_table(table, readings.schema, "reading_time", target_bytes))
+        spark.sql(iceberg_daily_table(table, readings.schema, "reading_time", target_bytes, table_location))
         writer = readings.writeStream.option("fanout-enabled", True)
     else:
         dated = readings.withColumn("reading_day", utc_day(F.col("reading_time")))
-        create_table(spark, table, dated.schema, ["reading_day"])
+        create_table(spark, table, dated.schema, ["reading_day"], table_location)
         writer = dated.hint("rebalance", "reading_day").writeStream.partitionBy("reading_day")
     describe_table(spark, table).show(truncate=False)
     with scoped_settings(spark, file_size_settings(target_bytes, partitioned=True)):
@@ -70,8 +72,8 @@ def run_monitored_ingest(
 
     A trigger that is no interval is measured against the default one. Returns the log once the stream has ended.
     """
-    monitor = BacklogMonitor(spark, topic, log, DEFAULT_TRIGGER if trigger in (None, DRAIN) else trigger)
-    monitor.watch(start_ingest(spark, topic, table, checkpoint, trigger, database_location))
+    monitor = BacklogMonitor(spark, topic, checkpoint, log, DEFAULT_TRIGGER if trigger in (None, DRAIN) else trigger)
+    monitor.watch(lambda: start_ingest(spark, topic, table, checkpoint, trigger, database_location))
     return monitor.read()
 
 

@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brookmill.jobs.sensors import ingest, reports, streams
+from brookmill.jobs.sensors import ingest, replay, reports, streams
+from brookmill.jobs.sensors.readings import RANGES
 from brookmill.sinks.catalog import scratch_database
 from brookmill.sources.dataset import captured_topic, load_for_parsing
 from brookmill.sources.topics import MESSAGE_ID
@@ -38,6 +39,17 @@ def sensor_validate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.unionByName(refused, allowMissingColumns=True).select(*MESSAGE_ID, "client_id", "verdict")
 
 
+def sensor_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the readings, rescue those whose time only has stray spaces, and return table and quarantine together."""
+    work = scratch_path(spark, "sensor-replay")
+    table, quarantine = f"{work}/readings", f"{work}/quarantine"
+    replay.load_readings(load_for_parsing(spark, data_dir, TABLE), table, quarantine)
+    replay.replay_quarantine(spark, quarantine, table)
+    held = replay.quarantine_table(quarantine).read(spark).select(*MESSAGE_ID, F.lit("quarantined").alias("status"))
+    together = replay.readings_table(table).read(spark).unionByName(held, allowMissingColumns=True)
+    return together.select(*MESSAGE_ID, "status", "reading_time", "reading_day", "client_id", *RANGES)
+
+
 def stream_sensor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means per device, kept up on the stream, without the readings that came over two hours late."""
     work = scratch_path(spark, "sensor-hourly")

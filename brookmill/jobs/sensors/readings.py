@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +31,16 @@ RANGES = {"humidity": (0, 120), "temperature": (0, 60), "pressure": (0, 1600)}
 _COLUMN_NAMES = {"timestamp": "reading_time", "count": "message_count"}
 
 
-def parse_readings(messages: DataFrame, *fields: str, keep: Sequence[str] = ()) -> DataFrame:
+def parse_readings(
+    messages: DataFrame,
+    *fields: str,
+    keep: Sequence[str] = (),
+    read_time: Callable[[Column], Column] = parse_plain_time,
+) -> DataFrame:
     """One row per message with the named payload fields, or all of them, as the columns of ``READING``."""
     readings = parse_json(messages, "msg_value", pick(PAYLOAD, *fields), keep=keep)
     if "timestamp" in readings.columns:
-        readings = with_column_once(readings, "timestamp", parse_plain_time(F.col("timestamp")))
+        readings = with_column_once(readings, "timestamp", read_time(F.col("timestamp")))
     return readings.withColumnsRenamed(_COLUMN_NAMES)
 
 

@@ -83,3 +83,14 @@ SELECT client_id, count(*) AS reading_count, (sum(copies) - count(*))::BIGINT AS
        coalesce(sum(rise - 1) FILTER (rise > 1), 0)::BIGINT AS lost_messages,
        count(*) FILTER (rise < 0) AS restart_count
 FROM steps GROUP BY ALL"""
+
+_SQUEEZED = f"replace({text('timestamp')}, ' ', '')"
+
+REPLAYED_READINGS = f"""{READINGS}, accepted AS (
+    SELECT *, {strict_time(f"(left({_SQUEEZED}, 10) || ' ' || substr({_SQUEEZED}, 11))", " ", fraction=False)} AS mended
+    FROM readings
+)
+SELECT msg_partition, msg_offset, if(reading_time IS NULL, 'repaired', 'loaded') AS status, mended AS reading_time,
+       mended::DATE AS reading_day, client_id, humidity, temperature, pressure
+FROM accepted WHERE mended IS NOT NULL
+UNION ALL BY NAME SELECT msg_partition, msg_offset, 'quarantined' AS status FROM accepted WHERE mended IS NULL"""

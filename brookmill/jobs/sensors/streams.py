@@ -1,12 +1,11 @@
 """Live aggregates of the sensor topic.
 
 Messages may arrive in any order, so no watermark could ever close an hour or a period. These jobs keep their state
-in the day-partitioned result table instead, and a batch reads and rewrites only the days that it mentions.
+in a layered result table instead: a batch stores just its own sums or periods, and reading merges them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.functions.labels import first_label
-from brookmill.functions.times import utc_day, utc_hour
+from brookmill.functions.times import utc_hour
 from brookmill.jobs.sensors.readings import RANGES, parse_readings, timed_readings
 from brookmill.operators.payloads import payload_only_where
 from brookmill.operators.timeline import gap_cell, number_sessions
 from brookmill.plans.stages import cached
-from brookmill.sinks.partitioned import PartitionedTable
+from brookmill.sinks.layered import LayeredTable
 from brookmill.sources.topics import Topic
 from brookmill.streaming.control import start_batches
 from brookmill.streaming.outputs import write_batch
 
 MAX_SILENCE = timedelta(minutes=15)
 
-_HOUR_KEY = ("client_id", "hour_start", "reading_day")
+_HOUR_KEY = ("client_id", "hour_start")
 _SUMS = ("reading_count", *(f"{name}_{part}" for name in RANGES for part in ("sum", "count")))
 
 
@@ -58,7 +57,7 @@ def start_hourly(
     def add_batch(batch: DataFrame, batch_name: str) -> None:
         with cached(batch):
             write_batch(batch.where("reason IS NOT NULL").select(*messages.columns, "reason"), set_aside, batch_name)
-            table.merge(_as_hourly_rows(batch.where("reason IS NULL")), _add_up_hours, batch_name)
+            table.add(_as_hourly_rows(batch.where("reason IS NULL")), batch_name)
 
     return start_batches(checked, add_batch, "sensor-hourly", checkpoint, trigger)
 
@@ -88,38 +87,29 @@ def start_online_periods(
     trigger: str | None = None,
     max_silence: timedelta = MAX_SILENCE,
 ) -> StreamingQuery:
-    """Keep the periods in which each device was online. A late reading extends a period or joins two.
-
-    Periods are stored cut at midnight, so that days stay independent; :func:`read_online_periods` mends the cuts.
-    """
-    table = _periods_table(output)
-    device_day = ["client_id", "reading_day"]
+    """Keep the periods in which each device was online. A late reading extends a period or joins two."""
+    table = _periods_table(output, max_silence)
 
     def add_batch(batch: DataFrame, batch_name: str) -> None:
-        spans = (
-            batch.withColumn("reading_day", utc_day(F.col("reading_time")))
-            .groupBy(*device_day, gap_cell("reading_time", max_silence))
-            .agg(
-                F.min("reading_time").alias("online_from"),
-                F.max("reading_time").alias("online_to"),
-                F.count("*").alias("reading_count"),
-            )
+        spans = batch.groupBy("client_id", gap_cell("reading_time", max_silence)).agg(
+            F.min("reading_time").alias("online_from"),
+            F.max("reading_time").alias("online_to"),
+            F.count("*").alias("reading_count"),
         )
-        with cached(spans):
-            table.merge(spans, lambda rows: _join_periods(rows, device_day, max_silence), batch_name)
+        table.add(spans, batch_name)
 
     return start_batches(timed_readings(topic.stream(spark)), add_batch, "sensor-online", checkpoint, trigger)
 
 
 def read_online_periods(spark: SparkSession, output: str, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
     """The current result of :func:`start_online_periods`."""
-    return _join_periods(_periods_table(output).read(spark), ["client_id"], max_silence)
+    return _periods_table(output, max_silence).read(spark)
 
 
-def _hourly_table(path: str) -> PartitionedTable:
+def _hourly_table(path: str) -> LayeredTable:
     sums = ", ".join(f"{name} bigint" for name in _SUMS)
-    schema = f"client_id string, hour_start timestamp, {sums}, max_temperature int, reading_day date"
-    return PartitionedTable(path=path, schema=schema, partition_by=["reading_day"])
+    schema = f"client_id string, hour_start timestamp, {sums}, max_temperature int"
+    return LayeredTable(path=path, schema=schema, combine=_add_up_hours)
 
 
 def _as_hourly_rows(readings: DataFrame) -> DataFrame:
@@ -127,7 +117,6 @@ def _as_hourly_rows(readings: DataFrame) -> DataFrame:
     return readings.select(
         "client_id",
         utc_hour(F.col("reading_time")).alias("hour_start"),
-        utc_day(F.col("reading_time")).alias("reading_day"),
         F.lit(1).alias("reading_count"),
         F.col("temperature").alias("max_temperature"),
         *(F.expr(f"{name} AS {name}_sum") for name in RANGES),
@@ -140,15 +129,15 @@ def _add_up_hours(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_HOUR_KEY).agg(*sums, F.max("max_temperature").alias("max_temperature"))
 
 
-def _periods_table(path: str) -> PartitionedTable:
-    schema = "client_id string, online_from timestamp, online_to timestamp, reading_count bigint, reading_day date"
-    return PartitionedTable(path=path, schema=schema, partition_by=["reading_day"])
+def _periods_table(path: str, max_silence: timedelta) -> LayeredTable:
+    schema = "client_id string, online_from timestamp, online_to timestamp, reading_count bigint"
+    return LayeredTable(path=path, schema=schema, combine=lambda periods: _join_periods(periods, max_silence))
 
 
-def _join_periods(periods: DataFrame, by: Sequence[str], max_silence: timedelta) -> DataFrame:
+def _join_periods(periods: DataFrame, max_silence: timedelta) -> DataFrame:
     return (
-        number_sessions(periods, by, "online_from", "online_to", max_silence, "period")
-        .groupBy(*by, "period")
+        number_sessions(periods, ["client_id"], "online_from", "online_to", max_silence, "period")
+        .groupBy("client_id", "period")
         .agg(
             F.min("online_from").alias("online_from"),
             F.max("online_to").alias("online_to"),

@@ -19,8 +19,8 @@ from brookmill.plans.stages import cached
 from brookmill.sinks.catalog import create_database_for, create_table, default_location, register_partitions
 from brookmill.sinks.files import DEFAULT_FILE_BYTES
 from brookmill.sinks.keyed import KeyedTable, lacks_key
-from brookmill.sinks.table_formats import hudi_options, upsert_hudi
-from brookmill.sources.topics import Topic
+from brookmill.sinks.table_formats import HudiTable, hudi_options
+from brookmill.sources.topics import Start, Topic
 from brookmill.streaming.control import DRAIN, start_batches
 from brookmill.streaming.outputs import write_batch
 
@@ -74,13 +74,14 @@ def start_ingest(
     layout: TelemetryLayout = TelemetryLayout(),
     trigger: str | None = DRAIN,
     table_format: Literal["parquet", "hudi"] = "parquet",
+    start: Start = "earliest",
 ) -> StreamingQuery:
     """Upsert the topic's backlog into a catalog table, which is created with its database if need be.
 
     Redelivered messages collapse into one row, and late ones are appended to their own hour without rewriting it.
-    Messages without a key go unchanged to the folder ``rejects``.
+    Messages without a key go unchanged to the folder ``rejects``. ``start`` is where the first run begins.
     """
-    rows = table_rows(topic.stream(spark), layout)
+    rows = table_rows(topic.stream(spark, start, checkpoint), layout)
     create_database_for(spark, table, database_location)
     open_table = _hudi_table if table_format == "hudi" else _parquet_table
     upsert = open_table(spark, table, rows.drop("rejected").schema, layout)
@@ -109,4 +110,4 @@ def _parquet_table(spark: SparkSession, table: str, schema: Schema, layout: Tele
 def _hudi_table(spark: SparkSession, table: str, schema: Schema, layout: TelemetryLayout) -> Upsert:
     location = default_location(spark, table)
     options = hudi_options(table, layout.keys, layout.order_by, layout.partition_by, layout.target_bytes)
-    return lambda rows: upsert_hudi(rows.to(schema), location, options)
+    return lambda rows: HudiTable(location, options).upsert(rows.to(schema))

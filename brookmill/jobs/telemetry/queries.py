@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brookmill.jobs.telemetry import delivery, signals, streams, vehicles
+from brookmill.formats.avro_files import read_avro_files
+from brookmill.jobs.telemetry import archive, delivery, signals, streams, vehicles
 from brookmill.jobs.telemetry.ingest import start_ingest
 from brookmill.jobs.telemetry.uploads import CHARGE, SPEED
 from brookmill.operators.payloads import parse_json
@@ -43,12 +44,19 @@ def telemetry_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def telemetry_avro_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the readable messages as nested Avro records, and describe each record as read back."""
+    work = scratch_path(spark, "avro-archive")
+    archive.archive_as_avro(load_for_parsing(spark, data_dir, TABLE), f"{work}/archive", f"{work}/rejects")
+    return archive.describe_uploads(read_avro_files(spark, f"{work}/archive"))
+
+
 def stream_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value of every signal of every vehicle, maintained from the stream."""
     work = scratch_path(spark, "vehicle-state")
     topic = captured_topic(data_dir, TABLE)
     await_all(streams.start_vehicle_state(spark, topic, f"{work}/state", f"{work}/checkpoint", DRAIN))
-    return streams.vehicle_state_table(f"{work}/state").read(spark).drop("bucket")
+    return streams.vehicle_state_table(f"{work}/state").read(spark)
 
 
 def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +70,7 @@ def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_signal_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested telemetry as a long table of samples."""
-    return signals.long_table(load_table(spark, data_dir, TABLE))
+    return signals.long_table(load_for_parsing(spark, data_dir, TABLE))
 
 
 def telemetry_signals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,18 +81,18 @@ def telemetry_signals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per tenant and signal."""
-    return signals.hourly_statistics(load_table(spark, data_dir, TABLE))
+    return signals.hourly_statistics(load_for_parsing(spark, data_dir, TABLE))
 
 
 def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail quantiles of every numeric signal."""
-    return signals.approximate_quantiles(load_table(spark, data_dir, TABLE))
+    return signals.approximate_quantiles(load_for_parsing(spark, data_dir, TABLE))
 
 
 def telemetry_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each signal's samples break the rules of the signal catalog."""
     catalog = load_table(spark, data_dir, "signal_catalog")
-    return signals.check_against_catalog(load_table(spark, data_dir, TABLE), catalog)
+    return signals.check_against_catalog(load_for_parsing(spark, data_dir, TABLE), catalog)
 
 
 def telemetry_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:

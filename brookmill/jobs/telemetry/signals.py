@@ -11,7 +11,7 @@ from brookmill.functions.labels import first_label
 from brookmill.functions.names import field
 from brookmill.functions.text import plain_number
 from brookmill.functions.times import utc_hour
-from brookmill.jobs.telemetry.uploads import parse_samples, parse_signals, without_redeliveries
+from brookmill.jobs.telemetry.uploads import distinct_samples, parse_signals
 from brookmill.operators.joins import lookup_join
 from brookmill.operators.reshape import sanitize_names
 from brookmill.sources.topics import MESSAGE_ID
@@ -28,7 +28,7 @@ def breach() -> Column:
 
 def long_table(messages: DataFrame) -> DataFrame:
     """One row per sample."""
-    return parse_samples(without_redeliveries(messages)).drop("tenant_id")
+    return distinct_samples(messages).drop("tenant_id")
 
 
 def wide_table(messages: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +49,7 @@ def wide_table(messages: DataFrame, numbers: Sequence[str], texts: Sequence[str]
 def hourly_statistics(messages: DataFrame) -> DataFrame:
     """Count, range and mean of the numeric samples per tenant, signal and hour."""
     return (
-        parse_samples(without_redeliveries(messages))
+        distinct_samples(messages, "value", "time")
         .dropna(subset=["value_number", "sample_time"])
         .groupBy("tenant_id", "signal_name", utc_hour(F.col("sample_time")).alias("hour_start"))
         .agg(
@@ -66,7 +66,7 @@ def approximate_quantiles(messages: DataFrame, quantiles: Mapping[str, float] =
     """Quantiles of each numeric signal from mergeable summaries; every estimate is a value that occurs."""
     estimates = F.percentile_approx("value_number", list(quantiles.values()), QUANTILE_ACCURACY)
     return (
-        parse_samples(without_redeliveries(messages))
+        distinct_samples(messages, "value")
         .where("value_number IS NOT NULL")
         .groupBy("signal_name")
         .agg(F.count("*").alias("sample_count"), *(estimates[no].alias(name) for no, name in enumerate(quantiles)))
@@ -90,7 +90,7 @@ def check_against_catalog(messages: DataFrame, catalog: DataFrame) -> DataFrame:
         },
         otherwise="ok",
     )
-    samples = parse_samples(without_redeliveries(messages))
+    samples = distinct_samples(messages)
     return (
         lookup_join(samples, rules, ["signal_name"], "left", spread_by=MESSAGE_ID)
         .groupBy("signal_name", verdict.alias("verdict"))

@@ -137,11 +137,27 @@ IDENTITY_GROUPS = f"""{SAMPLES.replace("WITH", "WITH RECURSIVE", 1)}, links AS (
 )
 SELECT vehicle_name, group_name, vehicle_count, unit_count FROM members JOIN sizes USING (group_name)"""
 
-UNIT_MOVES = f"""{SAMPLES}
-SELECT vid, lag(vehicle_name) OVER w AS from_vehicle, epoch_ms(lag(collected_ms) OVER w) AS last_seen_at,
-       vehicle_name AS to_vehicle, epoch_ms(collected_ms) AS moved_at
-FROM uploads WHERE vehicle_name != '' AND vid != '' AND collected_ms IS NOT NULL
-WINDOW w AS (PARTITION BY vid ORDER BY collected_ms, vehicle_name) QUALIFY from_vehicle != to_vehicle"""
+UNIT_MOVES = f"""{SAMPLES}, sightings AS (
+    SELECT vid, vehicle_name, if(year(epoch_ms(collected_ms)) < 2000, sent_at, epoch_ms(collected_ms)) AS seen_at
+    FROM uploads WHERE vehicle_name != '' AND vid != '' AND collected_ms IS NOT NULL
+)
+SELECT vid, lag(vehicle_name) OVER w AS from_vehicle, lag(seen_at) OVER w AS last_seen_at,
+       vehicle_name AS to_vehicle, seen_at AS moved_at
+FROM sightings WINDOW w AS (PARTITION BY vid ORDER BY seen_at, vehicle_name) QUALIFY from_vehicle != to_vehicle"""
+
+ARCHIVED_UPLOADS = f"""{SAMPLES}, sizes AS (
+    SELECT msg_partition, msg_offset, count(*) AS lists, count(*) FILTER (items IS NULL) AS null_lists
+    FROM lists GROUP BY ALL
+), contents AS (
+    SELECT msg_partition, msg_offset, count(*) AS items, sum(strlen(value_text)) AS bytes, max(sample_time) AS latest
+    FROM samples GROUP BY ALL
+)
+SELECT msg_partition, msg_offset, vehicle_name, epoch_ms(collected_ms) AS event_time, tenant_id,
+       coalesce(lists, zero)::INTEGER AS signal_count, coalesce(null_lists, zero)::INTEGER AS null_lists,
+       coalesce(items, zero)::INTEGER AS sample_count, coalesce(bytes, zero)::BIGINT AS value_bytes,
+       latest AS last_sample_time
+FROM (SELECT *, CASE WHEN json_type(signals) = 'OBJECT' THEN 0 END AS zero FROM uploads)
+LEFT JOIN sizes USING (msg_partition, msg_offset) LEFT JOIN contents USING (msg_partition, msg_offset)"""
 
 DRIVING_FEATURES = f"""{SAMPLES}
 SELECT vehicle_name, avg(value_number) AS mean_speed, avg((value_number = 0)::INTEGER) AS stop_share

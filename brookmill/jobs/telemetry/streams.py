@@ -14,7 +14,7 @@ from brookmill.operators.joins import lookup_join
 from brookmill.operators.latest import latest_per_key
 from brookmill.operators.payloads import to_messages
 from brookmill.plans.stages import cached
-from brookmill.sinks.keyed import KeyedTable, key_bucket
+from brookmill.sinks.layered import LayeredTable
 from brookmill.sinks.partitioned import PartitionedTable
 from brookmill.sources.topics import MESSAGE_ID, Topic
 from brookmill.streaming.control import start_batches
@@ -23,33 +23,21 @@ SAMPLE_ID = "msg_partition int, msg_offset bigint, signal_name string, sample_no
 ALERT = f"{SAMPLE_ID}, vehicle_name string, sample_time timestamp, value_number double, breach string"
 
 
-def vehicle_state_table(path: str) -> KeyedTable:
-    return KeyedTable(
+def vehicle_state_table(path: str) -> LayeredTable:
+    return LayeredTable(
         path=path,
-        schema="vehicle_name string, signal_name string, sample_time timestamp, value_text string, bucket int",
-        partition_by=["bucket"],
-        keys=["vehicle_name", "signal_name"],
-        order_by=["sample_time", "value_text"],
-        allow_empty_keys=True,
+        schema="vehicle_name string, signal_name string, sample_time timestamp, value_text string",
+        combine=lambda rows: latest_per_key(rows, ["vehicle_name", "signal_name"], ["sample_time", "value_text"]),
     )
 
 
 def start_vehicle_state(
-    spark: SparkSession, topic: Topic, output: str, checkpoint: str, trigger: str | None = None, buckets: int = 16
+    spark: SparkSession, topic: Topic, output: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of the latest sample of every signal of every vehicle. A late, older sample changes nothing.
-
-    The table is partitioned into ``buckets`` by vehicle; that number must stay the same for its lifetime.
-    """
+    """Keep a table of the latest sample of every signal of every vehicle. A late, older sample changes nothing."""
     table = vehicle_state_table(output)
-    samples = parse_samples(topic.stream(spark)).select(*table.keys, *table.order_by).dropna()
-
-    def upsert(batch: DataFrame, batch_name: str) -> None:
-        latest = latest_per_key(batch, table.keys, table.order_by)
-        with cached(latest.withColumn("bucket", key_bucket("vehicle_name", buckets))) as changes:
-            table.upsert(changes)
-
-    return start_batches(samples, upsert, "vehicle-state", checkpoint, trigger)
+    samples = parse_samples(topic.stream(spark)).select(as_type(table.schema).names).dropna()
+    return start_batches(samples, table.add, "vehicle-state", checkpoint, trigger)
 
 
 def start_signal_alerts(

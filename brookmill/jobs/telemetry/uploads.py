@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from brookmill.functions.names import field, quote
+from brookmill.functions.names import field, pick, quote
 from brookmill.functions.text import plain_number
 from brookmill.functions.times import from_epoch_millis
 from brookmill.operators.payloads import parse_json
@@ -15,10 +16,10 @@ from brookmill.plans.stages import with_column_once
 from brookmill.sources.topics import MESSAGE_ID
 
 # The fields that vehicles send. Times are epoch milliseconds.
-SAMPLE_LIST = "array<struct<value: string, time: bigint, dataType: string>>"
+SAMPLE = "value string, time bigint, dataType string"
 PAYLOAD = f"""
     campaignName string, vehicleName string, eventId string, collectionEventTime bigint,
-    dimensions map<string, string>, signals map<string, {SAMPLE_LIST}>"""
+    dimensions map<string, string>, signals map<string, array<struct<{SAMPLE}>>>"""
 
 # The entries of ``dimensions`` that name the on-board unit and the tenant.
 UNIT_DIMENSION = "TestVehicle.virtualId"
@@ -28,19 +29,17 @@ SPEED = "Vehicle.Speed"
 CHARGE = "Vehicle.Battery.Charge"
 
 
-def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. Reports that take a maximum or a set can do without this shuffle."""
-    return messages.select(*MESSAGE_ID, "msg_value").distinct()
-
-
-def parse_signals(messages: DataFrame, only: Sequence[str] = (), keep: Sequence[str] = MESSAGE_ID) -> DataFrame:
+def parse_signals(
+    messages: DataFrame, only: Sequence[str] = (), keep: Sequence[str] = MESSAGE_ID, sample_fields: Sequence[str] = ()
+) -> DataFrame:
     """``vehicle_name``, ``tenant_id`` and the ``signals`` map of each readable message.
 
-    With ``only``, the parser skips all other signals instead of building them.
+    With ``only`` or ``sample_fields``, the parser skips all other signals or fields instead of building them.
     """
-    signals_type, signals = f"map<string, {SAMPLE_LIST}>", F.col("signals")
+    samples = T.ArrayType(pick(SAMPLE, *sample_fields)).simpleString()
+    signals_type, signals = f"map<string, {samples}>", F.col("signals")
     if only:
-        signals_type = "struct<" + ", ".join(f"{quote(name)}: {SAMPLE_LIST}" for name in only) + ">"
+        signals_type = "struct<" + ", ".join(f"{quote(name)}: {samples}" for name in only) + ">"
         signals = F.map_from_arrays(F.lit(list(only)), F.array(*(field("signals", name) for name in only)))
     schema = f"vehicleName string, dimensions struct<{quote(TENANT_DIMENSION)}: string>, signals {signals_type}"
     return parse_json(messages, "msg_value", schema, keep=keep, drop_unreadable=True).select(
@@ -52,20 +51,28 @@ def parse_signals(messages: DataFrame, only: Sequence[str] = (), keep: Sequence[
 
 
 def parse_samples(messages: DataFrame, only: Sequence[str] = (), keep: Sequence[str] = MESSAGE_ID) -> DataFrame:
-    """One row per sample. ``value_number`` is the value where that is a plain decimal number."""
-    return (
-        parse_signals(messages, only, keep)
-        .selectExpr("*", "explode_outer(signals) AS (signal_name, samples)")
-        .selectExpr("*", "posexplode(samples) AS (sample_no, sample)")
-        .select(
-            *keep,
-            "signal_name",
-            "sample_no",
-            "vehicle_name",
-            "tenant_id",
-            from_epoch_millis(F.col("sample.time")).alias("sample_time"),
-            F.col("sample.dataType").alias("data_type"),
-            F.col("sample.value").alias("value_text"),
-        )
-        .transform(with_column_once, "value_number", plain_number(F.col("value_text")))
-    )
+    """One row per sample and delivery. ``value_number`` is the value where that is a plain decimal number."""
+    return _flattened(parse_signals(messages, only, keep).withColumn("signals", F.map_entries("signals")), keep)
+
+
+def distinct_samples(messages: DataFrame, *sample_fields: str) -> DataFrame:
+    """:func:`parse_samples` with each message once, and only the columns that come from ``sample_fields``.
+
+    Redeliveries are dropped by shuffling just those values, which are far smaller than the payloads. Reports that take
+    a maximum or a set can do without even that.
+    """
+    signals = parse_signals(messages, sample_fields=sample_fields).withColumn("signals", F.map_entries("signals"))
+    return _flattened(signals.distinct(), MESSAGE_ID)
+
+
+def _flattened(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
+    lists = uploads.selectExpr("*", "inline_outer(signals) AS (signal_name, samples)")
+    samples = lists.selectExpr("*", "posexplode(samples) AS (sample_no, sample)")
+    columns = {
+        "time": from_epoch_millis(F.col("sample.time")).alias("sample_time"),
+        "dataType": F.col("sample.dataType").alias("data_type"),
+        "value": F.col("sample.value").alias("value_text"),
+    }
+    parsed = (column for name, column in columns.items() if name in samples.schema["sample"].dataType.names)
+    flat = samples.select(*keep, "signal_name", "sample_no", "vehicle_name", "tenant_id", *parsed)
+    return with_column_once(flat, "value_number", plain_number(F.col("value_text")))

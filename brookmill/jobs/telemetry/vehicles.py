@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from brookmill.plans.stages import materialize
 from brookmill.sources.topics import MESSAGE_ID
 
 MAX_SPEED_KMH = 260
+EARLIEST_TRUE_TIME = datetime(2000, 1, 1, tzinfo=UTC)
 
 
 def trips(messages: DataFrame, pause: timedelta = timedelta(minutes=5)) -> DataFrame:
@@ -104,8 +105,13 @@ def identity_groups(messages: DataFrame) -> DataFrame:
 
 
 def unit_moves(messages: DataFrame) -> DataFrame:
-    """Each time that an on-board unit reports from another vehicle than it last did, by event time."""
-    sightings = materialize(_unit_sightings(messages).dropna().distinct(), "unit-sightings")
+    """Each time that an on-board unit reports from another vehicle than it last did, by event time.
+
+    A unit whose clock has been reset reports times near 1970. Such a sighting counts from when it was sent instead.
+    """
+    time = F.when(F.col("time") < EARLIEST_TRUE_TIME, F.col("msg_timestamp")).otherwise(F.col("time"))
+    sightings = _unit_sightings(messages).withColumn("time", time).drop("msg_timestamp")
+    sightings = materialize(sightings.dropna().distinct(), "unit-sightings")
 
     def last_sighting(in_order: WindowSpec) -> dict[str, Column]:
         return {"from_vehicle": F.lag("vehicle_name").over(in_order), "last_seen_at": F.lag("time").over(in_order)}
@@ -142,7 +148,8 @@ def driving_profiles(messages: DataFrame, profiles: int = 3) -> DataFrame:
 
 def _unit_sightings(messages: DataFrame) -> DataFrame:
     schema = f"vehicleName string, collectionEventTime bigint, dimensions struct<{quote(UNIT_DIMENSION)}: string>"
-    sightings = parse_json(messages, "msg_value", schema).select(
+    sightings = parse_json(messages, "msg_value", schema, keep=["msg_timestamp"]).select(
+        "msg_timestamp",
         F.col("vehicleName").alias("vehicle_name"),
         field("dimensions", UNIT_DIMENSION).alias("unit"),
         from_epoch_millis(F.col("collectionEventTime")).alias("time"),

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brookmill.functions.text import lower_hex
 from brookmill.jobs.users import records
+from brookmill.jobs.users.table import evolve_table
 from brookmill.operators.evolution import schema_drift
+from brookmill.operators.reshape import cast_to
 from brookmill.plans.sizes import on_all_cores
+from brookmill.sinks.catalog import scratch_database
 from brookmill.sources.dataset import captured_topic, load_table
 from brookmill.sources.topics import MESSAGE_ID, FolderTopic
 from brookmill.storage import scratch_path
 
+USERS = "id bigint, schema_version bigint, name string, age string, email string, country string, full_name string"
+
 
 def user_avro_old_reads_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a consumer that still uses version 1 makes of Avro records of all versions."""
@@ -29,7 +34,7 @@ def user_avro_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all Avro records that version 2 can read under that version, and return them in hexadecimal."""
     work = scratch_path(spark, "avro-migration")
     registry, target = load_table(spark, data_dir, "user_schemas"), FolderTopic(f"{work}/out", "user_avro_v2")
-    records.migrate_avro(_messages(spark, data_dir, "user_avro"), registry, 2, target, f"{work}/quarantine")
+    records.migrate_avro(_messages(spark, data_dir, "user_avro"), registry, 2, target, f"{work}/ledger")
     return target.read(spark).select(lower_hex("msg_value").alias("value_hex"))
 
 
@@ -51,5 +56,13 @@ def user_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(_messages(spark, data_dir, "user_json"), "msg_value", records.VERSION_FIELD)
 
 
+def user_table_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the JSON records version by version into one catalog table whose columns follow them, and return it."""
+    database, location = scratch_database(spark)
+    table, registry = f"{database}.users", load_table(spark, data_dir, "user_schemas")
+    evolve_table(_messages(spark, data_dir, "user_json"), registry, table, scratch_path(spark, "rejects"), location)
+    return cast_to(spark.table(table) if spark.catalog.tableExists(table) else spark.range(0), USERS)
+
+
 def _messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return on_all_cores(captured_topic(data_dir, "user_messages", topic).read(spark))

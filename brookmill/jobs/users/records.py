@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from brookmill.formats.avro import AvroSchema, decode_versioned_avro, encode_versioned_avro, load_versions
+from brookmill.formats.avro import decode_versioned_avro, encode_versioned_avro, load_reader, load_writers
 from brookmill.operators.contracts import Contract, check_contract
 from brookmill.operators.evolution import conform
+from brookmill.operators.joins import lookup_join
 from brookmill.operators.payloads import payload_only_where
-from brookmill.plans.stages import cached
-from brookmill.sinks.files import write_files
+from brookmill.plans.stages import temporary_stages
+from brookmill.sinks.ledger import enter, not_entered, with_entry
 from brookmill.sources.topics import ENVELOPE, MESSAGE_ID, Topic
 
 VERSION_FIELD = "schemaVersion"
@@ -21,24 +21,36 @@ USER_CONTRACT = Contract(types={"id": ["integer"], "name": ["string"]}, required
 
 CHECKED = f"{ENVELOPE}, reason string, outcome string"
 
+_OUTCOME = ("writer_version", "status", "lost_fields")
+
 
 def read_avro_as(messages: DataFrame, registry: DataFrame, reader_version: int) -> DataFrame:
     """Decode versioned Avro messages as a consumer of ``reader_version`` sees them, each with a status."""
-    versions = load_versions(registry)
-    return decode_versioned_avro(messages, versions, _registered(versions, reader_version), keep=MESSAGE_ID)
+    reader = load_reader(registry, reader_version)
+    return decode_versioned_avro(messages, load_writers(registry, messages), reader, keep=MESSAGE_ID)
 
 
-def migrate_avro(messages: DataFrame, registry: DataFrame, version: int, target: Topic, quarantine: str) -> None:
-    """Publish Avro messages of mixed versions again under one version, so that the others can be retired.
+def migrate_avro(messages: DataFrame, registry: DataFrame, version: int, target: Topic, ledger: str) -> DataFrame:
+    """Publish Avro messages of mixed versions again under one version, and report what that loses.
 
-    Messages that this version cannot read are appended to ``quarantine`` with their status.
+    The folder ``ledger`` lists every message with its ``status`` and the ``lost_fields`` that its writer has and this
+    version lacks. It also keeps the payload of each message that lost fields or could not be read. Listed messages are
+    not published again; only a crash between publishing and listing repeats any. Returns the ledger's totals.
     """
-    versions = load_versions(registry)
-    schema = _registered(versions, version)
-    decoded = decode_versioned_avro(messages, versions, schema, keep=messages.columns)
-    with cached(payload_only_where(decoded, "status != 'ok'")) as records:
-        write_files(records.where("status != 'ok'").select(*messages.columns, "status"), quarantine, mode="append")
-        target.publish(records.where("status = 'ok'").withColumn("msg_value", encode_versioned_avro(schema, version)))
+    reader, writers = load_reader(registry, version), load_writers(registry, messages)
+    kept = set(reader.spark_schema.names)
+    losses = [(no, [f.name for f in writer.fields if f.name not in kept]) for no, writer in writers.items() if writer]
+    losses = messages.sparkSession.createDataFrame(losses, "writer_version bigint, lost_fields array<string>")
+    new = not_entered(with_entry(messages), ledger)
+    decoded = decode_versioned_avro(new, writers, reader, keep=new.columns)
+    checked = lookup_join(decoded, losses, ["writer_version"], "left", spread_by=MESSAGE_ID)
+    with temporary_stages() as store:
+        records = store(payload_only_where(checked, "status != 'ok' OR size(lost_fields) > 0"), "migrated")
+        target.publish(records.where("status = 'ok'").withColumn("msg_value", encode_versioned_avro(reader, version)))
+        entries = records.select(*new.columns, *_OUTCOME)
+        enter(entries, ledger)
+    listed = messages.sparkSession.read.schema(entries.schema).parquet(ledger)
+    return listed.groupBy(*_OUTCOME).agg(F.count("*").alias("message_count"))
 
 
 def conform_json(messages: DataFrame) -> DataFrame:
@@ -54,9 +66,3 @@ def split_by_contract(messages: DataFrame, output: str, contract: Contract = USE
     checked = check_contract(messages, "msg_value", contract)
     sorted_out = checked.selectExpr("*", "if(reason IS NULL, 'valid', 'quarantine') AS outcome")
     sorted_out.write.partitionBy("outcome").parquet(output)
-
-
-def _registered(versions: Mapping[int, AvroSchema], version: int) -> AvroSchema:
-    if version not in versions:
-        raise ValueError(f"schema version {version} is not registered")
-    return versions[version]

@@ -51,3 +51,28 @@ SELECT p.schema_version, p.field_name, new.kind AS field_kind, coalesce(new.pres
 FROM pairs p
 LEFT JOIN fields new ON new.schema_version = p.schema_version AND new.field_name = p.field_name
 LEFT JOIN fields old ON old.schema_version = p.earlier AND old.field_name = p.field_name"""
+
+
+def _latest(name: str) -> str:
+    return f"arg_max_null(value, schema_version) FILTER (field_name = '{name}') AS {name}"
+
+
+EVOLVED_USERS = f"""
+WITH winners AS (
+    SELECT j, {integer("id", "BIGINT")} AS id, {integer("schemaVersion", "BIGINT")} AS schema_version
+    FROM {with_payload("user_messages")} WHERE topic = 'user_json' AND id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, schema_version
+                               ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC) = 1
+), declared AS (
+    SELECT schema_version, item ->> 'name' AS field_name, (item ->> 'type') = 'int' AS is_integer
+    FROM (SELECT schema_version, unnest((avro_schema -> 'fields')::JSON[]) AS item FROM user_schemas)
+), delivered AS (
+    SELECT id, schema_version, field_name,
+           CASE WHEN NOT is_integer THEN j ->> field_name
+                WHEN json_type(j, '$.' || field_name) IN ('BIGINT', 'UBIGINT')
+                THEN try_cast(j ->> field_name AS INTEGER)::VARCHAR END AS value
+    FROM winners JOIN declared USING (schema_version)
+)
+SELECT id, max(schema_version) AS schema_version,
+       {", ".join(map(_latest, ("name", "age", "email", "country", "full_name")))}
+FROM delivered GROUP BY id"""

@@ -37,7 +37,7 @@ def stream_viewing_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "viewing-deduplicate")
     topic = captured_topic(data_dir, TABLE)
     await_all(streams.start_deduplication(spark, topic, f"{work}/out", f"{work}/checkpoint", DRAIN))
-    return streams.distinct_events_table(f"{work}/out").read(spark).drop("event_day")
+    return streams.read_distinct_events(spark, f"{work}/out")
 
 
 def stream_channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:

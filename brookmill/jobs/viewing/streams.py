@@ -6,22 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brookmill.functions.times import parse_iso_time, utc_day
+from brookmill.functions.json import row_to_json
+from brookmill.functions.times import HOUR, parse_iso_time, period_number, utc_day
 from brookmill.jobs.viewing.events import LIKE_TO, PAYLOAD, labelled_events, parse_events, timed_events
 from brookmill.operators.payloads import to_messages
+from brookmill.operators.skew import is_among
 from brookmill.plans.stages import cached
 from brookmill.session import scoped_settings
 from brookmill.sinks.keyed import KeyedTable
-from brookmill.sinks.partitioned import PartitionedTable
-from brookmill.sources.topics import Topic
+from brookmill.sinks.layered import LayeredTable
+from brookmill.sources.topics import Start, Topic
 from brookmill.streaming.control import configure, start_batches
 
+# Stored events are grouped by their hour, in a cycle of seven years, or by their digest if they have no time.
+_HOUR_SLOTS = 2**16
+
 
 def start_ingest(
-    spark: SparkSession, topic: Topic, output: str, checkpoint: str, trigger: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    start: Start = "earliest",
 ) -> StreamingQuery:
-    """Append every viewing event, labelled with its impression, to a Parquet folder, exactly once."""
-    writer = labelled_events(topic.stream(spark)).writeStream.format("parquet")
+    """Append every viewing event, labelled with its impression, to a Parquet folder, exactly once.
+
+    ``start`` is where the first run under a checkpoint begins.
+    """
+    writer = labelled_events(topic.stream(spark, start, checkpoint)).writeStream.format("parquet")
     return configure(writer, "viewing-ingest", checkpoint, trigger).start(output)
 
 
@@ -30,8 +43,13 @@ def publish_events(events: DataFrame, topic: Topic) -> None:
     topic.publish(to_messages(events, key="userid"))
 
 
-def distinct_events_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path=path, schema=f"{PAYLOAD}, event_day date", partition_by=["event_day"])
+def read_distinct_events(spark: SparkSession, output: str) -> DataFrame:
+    """The events that :func:`start_deduplication` has stored."""
+    return _distinct_events_table(output).read(spark).drop("slot", "digest")
+
+
+def _distinct_events_table(path: str) -> LayeredTable:
+    return LayeredTable(path=path, schema=f"{PAYLOAD}, slot bigint, digest binary", sort_by=["slot", "digest"])
 
 
 def start_deduplication(
@@ -39,16 +57,21 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append each viewing event once, however far apart its copies arrive.
 
-    A watermark would let late copies through, and a state store without one would grow for ever. Copies share
-    their event day, so each batch is instead compared with what the output holds for the days that it mentions.
+    A watermark would let late copies through, and a state store without one would grow for ever. Copies share their
+    hour and their SHA-256 digest, so each batch is instead compared with the stored digests of the hours it mentions.
     """
-    table = distinct_events_table(output)
+    table = _distinct_events_table(output)
     events = parse_events(topic.stream(spark)).dropna(how="all")
 
     def append_new(batch: DataFrame, batch_name: str) -> None:
-        day = utc_day(parse_iso_time(F.col("lastactive")))
-        with cached(batch.distinct().withColumn("event_day", day)) as candidates:
-            table.append(table.unseen(candidates, batch.columns))
+        hour = F.pmod(period_number(parse_iso_time(F.col("lastactive")), HOUR), _HOUR_SLOTS)
+        slot = F.coalesce(hour, F.expr("-1 - bigint(conv(hex(substring(digest, 1, 2)), 16, 10))"))
+        digested = batch.distinct().withColumn("digest", F.unhex(F.sha2(row_to_json(batch.columns), 256)))
+        with cached(digested.withColumn("slot", slot)) as candidates:
+            slots = [row.slot for row in candidates.select("slot").distinct().collect()]
+            stored = table.read(batch.sparkSession).where(is_among("slot", slots)).select("digest")
+            known = stored.join(candidates.select("digest"), "digest", "left_semi")
+            table.add(candidates.join(known, "digest", "left_anti"), batch_name)
 
     return start_batches(events, append_new, "viewing-deduplication", checkpoint, trigger)
 
