@@ -260,6 +260,15 @@ class _Builder(random.Random):
             for _ in range(200)
         ] + [(None, "2024-03-01", None, None, 4)]
 
+    def record_changes(self) -> list[tuple]:
+        # A generator of its own leaves the rows of the other tables as they are.
+        chance = _Builder(2)
+        rows = [
+            (no, key if no % 3 else f"new{no % 12}", *values, chance.choice([True, False, None]), batch + 8)
+            for no, (key, *values, batch) in enumerate(chance.record_updates()[:90])
+        ]
+        return rows + rows[:5]
+
     def employees(self) -> list[tuple]:
         return [
             (

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -21,6 +22,14 @@ from brookmill.sources.topics import ENVELOPE
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
 
+class Interrupted(Exception):
+    """Stands for a crash."""
+
+
+def interrupt(*arguments, **options):
+    raise Interrupted
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(as_type(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
@@ -90,6 +99,20 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that afterwards holds the formatted plans of all that ran inside the block, in streams too."""
+
+    def executions() -> dict[int, object]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return {each.executionId(): each for each in map(listed.apply, range(listed.size()))}
+
+    plans, before = [], executions()
+    yield plans
+    plans += [each.physicalPlanDescription() for number, each in executions().items() if number not in before]
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files of a table, without those in its hidden folders."""
     found = (file.relative_to(folder) for file in folder.rglob("*.parquet"))

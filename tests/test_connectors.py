@@ -1,4 +1,4 @@
-"""What the Kafka and Hudi adapters hand to their connectors, which are replaced here by recording stand-ins."""
+"""What the Kafka, Hudi and Iceberg adapters hand to their connectors, which are replaced here by stand-ins."""
 
 import json
 import pickle
@@ -13,13 +13,18 @@ from pyspark.sql.datasource import (
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
+from pyspark.sql.streaming import DataStreamWriter
 
+from brookmill.jobs.records.changes import load_records, upsert_batches
+from brookmill.jobs.sensors import ingest as sensor_ingest
 from brookmill.jobs.telemetry.ingest import start_ingest
 from brookmill.jobs.topics.transport import replay, start_relay
 from brookmill.operators.payloads import to_messages
+from brookmill.sinks.catalog import create_table_statement
+from brookmill.sources.dataset import SCHEMAS
 from brookmill.sources.topics import FolderTopic, KafkaTopic
-from brookmill.streaming.control import await_all
-from tests.support import NOON, assert_rows, deliver, message
+from brookmill.streaming.control import DRAIN, await_all
+from tests.support import NOON, assert_rows, deliver, frame, message
 
 KAFKA_RECORD = (b"key", b"value", "events", 3, 7, NOON, 0)
 
@@ -64,7 +69,7 @@ def register_stand_in(spark, format_name, folder):
             return StreamReader()
 
         def writer(self, schema, overwrite):
-            return Writer(self.options)
+            return Writer({**self.options, "overwrite": overwrite})
 
         streamWriter = writer
 
@@ -112,3 +117,31 @@ def test_hudi_gets_the_accepted_telemetry_and_its_keys(spark, tmp_path):
     ((options, rows),) = written_tasks(tmp_path)
     assert [row.vid for row in rows] == ["u"] and options["path"].endswith("/lake/uploads")
     assert options["hoodie.datasource.write.recordkey.field"] == "vid,msg_partition,msg_offset"
+
+
+def test_records_are_loaded_upserted_and_read_back_through_hudi(spark, tmp_path):
+    register_stand_in(spark, "hudi", tmp_path)
+    paths, schema = (str(tmp_path / "records"), str(tmp_path / "rejects")), SCHEMAS["record_updates"]
+    load_records(frame(spark, [("a", "01", "t", "", 1), ("", "01", "t", "", 1)], schema), *paths, table_format="hudi")
+    read_back = upsert_batches(frame(spark, [("b", "01", "t", "", 2)], schema), *paths, table_format="hudi")
+    written = {row.record_id: options for options, rows in written_tasks(tmp_path) for row in rows}
+    assert {key: options["overwrite"] for key, options in written.items()} == {"a": True, "b": False}
+    assert written["b"]["hoodie.table.name"] == "records" and read_back.count() == 1
+
+
+def test_iceberg_gets_its_table_at_the_given_location_and_the_readings(spark, tmp_path, monkeypatch):
+    def as_parquet(table, schema, time, target_bytes, location):
+        return create_table_statement(table, schema, location=location)
+
+    def note_format(writer, name):
+        formats.append(name)
+        return set_format(writer, "parquet")
+
+    formats, set_format = [], DataStreamWriter.format
+    monkeypatch.setattr(sensor_ingest, "iceberg_daily_table", as_parquet)
+    monkeypatch.setattr(DataStreamWriter, "format", note_format)
+    deliver(tmp_path / "in", [message(0, {"count": 4})])
+    arguments = spark, FolderTopic(str(tmp_path / "in")), "frozen.readings", str(tmp_path / "checkpoint"), DRAIN
+    await_all(sensor_ingest.start_ingest(*arguments, table_format="iceberg", table_location=str(tmp_path / "here")))
+    assert formats == ["iceberg"]
+    assert_rows(spark.read.parquet(str(tmp_path / "here")).select("message_count"), [(4,)])

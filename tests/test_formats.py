@@ -5,19 +5,23 @@ import random
 
 import pyarrow as pa
 import pytest
+from google.protobuf import descriptor_pb2, message_factory
+from google.protobuf.message import DecodeError
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from brookmill.formats import avro_binary
+from brookmill.formats import avro_binary, protobuf_binary
 from brookmill.formats.avro import AvroSchema, decode_avro, decode_versioned_avro, encode_avro
 from brookmill.formats.protobuf import MessageType, decode_protobuf, encode_protobuf
 from brookmill.jobs.people import queries as people
 from brookmill.jobs.people.conversions import PERSON_DESCRIPTOR
-from brookmill.jobs.people.merge import merge_people
+from brookmill.jobs.people.merge import merge_people, people_table
 from brookmill.jobs.users import queries as users
+from brookmill.jobs.users.records import migrate_avro, read_avro_as
 from brookmill.operators.payloads import unpack
-from brookmill.sources.topics import ENVELOPE
+from brookmill.sources.dataset import SCHEMAS
+from brookmill.sources.topics import ENVELOPE, FolderTopic
 from tests import wire
 from tests.odd_tables import USER_SCHEMAS
 from tests.support import assert_rows, frame, message, messages, rows_of, run_sql
@@ -206,7 +210,9 @@ def test_rejected_people_are_quarantined_with_their_payload(spark, tmp_path):
     ]
     sent = [message(no, payload, topic=topic) for no, (topic, payload, _) in enumerate(refused)]
     rows = frame(spark, [*sent, message(9, {"id": 1}, topic="person_json")], ENVELOPE)
-    merge_people(rows, str(tmp_path / "table"), str(tmp_path / "quarantine"))
+    for _ in range(2):
+        merge_people(rows, str(tmp_path / "table"), str(tmp_path / "quarantine"))
+    assert people_table(str(tmp_path / "table")).read(spark).count() == 1
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("topic", "msg_value", "reason"), refused)
 
 
@@ -242,3 +248,76 @@ def test_migration_rewrites_exactly_the_readable_records(spark, data_dir):
     readable = users.user_avro_new_reads_old(spark, data_dir).where("status = 'ok'").toArrow().to_pylist()
     expected = [("0000000002" + wire.avro_record(USER_SCHEMAS[2], user).hex(),) for user in readable]
     assert_rows(users.user_avro_migrate(spark, data_dir), expected)
+
+
+def test_a_migration_reports_lost_fields_and_a_repeat_adds_nothing(spark, tmp_path):
+    registry = frame(spark, [(no, wire.avro_schema(USER_SCHEMAS[no])) for no in (1, 2, 3)], SCHEMAS["user_schemas"])
+    user = {"name": "n", "age": 3, "email": None, "country": "far"}
+    payloads = [no.to_bytes(5) + wire.avro_record(USER_SCHEMAS[no], user) for no in (1, 3)] + [b"junk"]
+    target, ledger = FolderTopic(str(tmp_path / "out"), "migrated"), str(tmp_path / "ledger")
+    for _ in range(2):
+        report = migrate_avro(messages(spark, payloads), registry, 2, target, ledger)
+        assert_rows(report, [(1, "ok", [], 1), (3, "ok", ["country"], 1), (None, "corrupt", None, 1)])
+    assert target.read(spark).count() == 2
+    assert_rows(spark.read.parquet(ledger).select("msg_value"), [(None,), (payloads[1],), (payloads[2],)])
+
+
+def test_a_large_registry_with_enum_fixed_union_and_nested_fields(spark):
+    plain = [("name", "string"), ("age", "int")]
+    colour, pair = {"type": "enum", "name": "Colour", "symbols": ["R", "G"]}, {"type": "fixed", "name": "P", "size": 2}
+    extras = [("a", colour), ("b", pair), ("c", ["null", "Colour", "string"]), ("d", "null")]
+    schemas = {2: extras + plain, 3: [("list", {"type": "array", "items": "int"}), *plain]}
+    texts = (
+        (no, json.dumps({"type": "record", "fields": [{"name": n, "type": t} for n, t in schemas.get(no, plain)]}))
+        for no in range(10_002)
+    )
+    bodies = [(2, b"\2xy\0"), (2, b"\0xy\2\2"), (2, b"\0xy\4\2z"), (2, b"\0xy\6"), (3, b"\0"), (10_001, b"")]
+    sent = messages(spark, [no.to_bytes(5) + body + b"\2n\6" for no, body in bodies])
+    read = read_avro_as(sent, frame(spark, texts, SCHEMAS["user_schemas"]), 1).select("status", "name", "age")
+    assert_rows(read, [("ok", "n", 3)] * 4 + [("corrupt", None, None), ("incompatible", None, None)])
+
+
+def test_protobuf_columns_agree_with_the_protobuf_package_also_on_damaged_payloads():
+    descriptors = descriptor_pb2.FileDescriptorSet()
+    declared = descriptors.file.add(name="every.proto", syntax="proto3").message_type.add(name="Every")
+    declared.oneof_decl.add(name="either")
+    kinds = [kind for kind in protobuf_binary.SCALARS if kind != "enum"]
+    for number, kind in enumerate(kinds):
+        exclusive = {"oneof_index": 0} if kind in ("sint32", "sint64") else {}
+        declared.field.add(name=kind, number=40 - 3 * number, type=f"TYPE_{kind.upper()}", **exclusive)
+    every = message_factory.GetMessages(descriptors.file)["Every"]
+    fields, chance = MessageType(descriptors.SerializeToString(), "Every").fields, random.Random(5)
+    options = {"bool": [False, True], "string": ["", "Ωa"], "bytes": [b"", b"\xff"], "float": [0, 0.5], "sint64": []}
+    options |= dict.fromkeys(["uint32", "fixed32"], [0, 2**32 - 1]) | {"int64": [-(2**63), 300]}
+    options = dict.fromkeys(kinds, [0, -1, 2**31 - 1]) | options
+    records = [{kind: chance.choice([None, *options[kind]]) for kind in kinds} for _ in range(3000)]
+    columns = [pa.array([each[kind] for each in records], protobuf_binary.SCALARS[kind].column_type) for kind in kinds]
+    whole = protobuf_binary.encode(columns, fields).to_pylist()
+    assert whole == [every(**record).SerializeToString() for record in records]
+
+    def parse(payload):
+        try:
+            return {kind: getattr(every.FromString(payload), kind) for kind in kinds}
+        except DecodeError:
+            return None
+
+    # The payloads are made up for the test: joined, cut, damaged, and wrapped in groups that do or do not end.
+    cut = [payload[: chance.randrange(len(payload) + 1)] + chance.randbytes(chance.randrange(2)) for payload in whole]
+    damaged = [first + second for first, second in zip(whole, cut[1:])]
+    damaged += [b"\x13\x1b" + whole[0] + end for end in (b"\x1c\x14", b"\x14\x1c", b"\x1c", b"\x1c\x14\x14")]
+    damaged.append(every(sint32=5).SerializeToString() + every(sint64=-7).SerializeToString())
+    found = protobuf_binary.decode(pa.array(whole + damaged), fields).to_pylist()
+    assert list(map(repr, found)) == [repr(parse(payload)) for payload in whole + damaged]
+
+
+def test_sparks_own_functions_are_used_where_their_modules_are_loaded(spark, monkeypatch):
+    def stand_in(data, *arguments, **options):
+        return F.lit(str([*arguments, options.get("options", {}).get("mode")]))
+
+    for module, functions in {"avro": ["to_avro"], "protobuf": ["to_protobuf", "from_protobuf"]}.items():
+        monkeypatch.setattr(f"brookmill.formats.{module}.has_jvm_class", lambda name: True)
+        for function in functions:
+            monkeypatch.setattr(f"pyspark.sql.{module}.functions.{function}", stand_in)
+    person, schema = MessageType.load(spark, PERSON_DESCRIPTOR, "Person"), schema_of(wire.PERSON_AVRO)
+    calls = spark.range(1).select(encode_avro(schema), encode_protobuf(person), decode_protobuf(F.col("id"), person))
+    assert_rows(calls, [(str([schema.text, None]), "['Person', None]", "['Person', 'PERMISSIVE']")])

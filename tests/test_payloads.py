@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from brookmill.functions import times
 from brookmill.functions.names import field
 from brookmill.functions.text import plain_integer, plain_number
+from brookmill.jobs.telemetry import signals
+from brookmill.jobs.users.records import USER_CONTRACT
 from brookmill.jobs.viewing.events import impression
 from brookmill.operators.contracts import Contract, check_contract
 from brookmill.operators.evolution import conform
@@ -32,6 +34,44 @@ def test_a_mistyped_field_is_null_and_leaves_the_others(spark):
     assert_rows(parse_json(rows, "msg_value", "a int, b int"), [(None, 2)] * len(values))
 
 
+def test_a_payload_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    # The payloads are made up for the test and broken on purpose.
+    endings = ['],"ended":true} junk', '],"x":[', "}} junk", ',"x":{}', ',"record":{}', '},"x":{"y":1', ",{}"]
+    checked = check_contract(messages(spark, ['{"id":1}' + ending for ending in endings]), "msg_value", USER_CONTRACT)
+    assert_rows(checked.select("reason"), [("not_object",)] * len(endings))
+
+
+def test_a_value_with_a_repeated_key_still_has_a_type(spark):
+    reasons = {
+        '{"id":1,"name":{"k":1,"k":2}}': "name_type",
+        '{"name":[{"k":1,"k":2},{"id":"x"}],"id":1}': "name_type",
+        '{"id":{"k":1,"k":2}}': "id_type",
+    }
+    checked = check_contract(messages(spark, reasons), "msg_value", USER_CONTRACT)
+    assert_rows(checked.selectExpr("string(msg_value)", "reason"), reasons.items())
+
+
+@pytest.mark.parametrize("more", ["", ", m map<string, string>"])
+def test_a_string_field_keeps_the_spelling_of_a_number(spark, more):
+    numbers = ["1.50", "1e3", "12345678.9", "0.0001", "-0", "-1.0E+2", "123456789012345678901234"]
+    texts = [":1.50,", 'x"s":1.50,', "a :1.50}"]
+    written = [*numbers, *map(json.dumps, texts), "01.5", "1.", "1e"]
+    rows = messages(spark, [f'{{"s" : {value}, "d":1.50, "m": {{"k":{value}}}}}' for value in written])
+    parsed = parse_json(rows, "msg_value", f"s string, d double{more}", drop_unreadable=True)
+    assert_rows(parsed.select("s", "m.k" if more else "s", "d").toDF(*"abc"), [(v, v, 1.5) for v in numbers + texts])
+
+
+def test_a_malformed_signal_leaves_its_neighbours_alone(spark):
+    speed = [{"value": 0.0001, "time": 5}]
+    others = ["oops", [5], {"value": "1"}, [[1], {"value": "kept", "time": "late"}]]
+    payloads = [{"signals": {"A": other, "Vehicle.Speed": speed}, "vehicleName": "v"} for other in others]
+    rows, speeds = messages(spark, payloads), [(no, "v", 0.0001) for no in range(len(others))]
+    long = signals.long_table(rows)
+    assert_rows(long.where("signal_name != 'A'").select("msg_offset", "vehicle_name", "value_number"), speeds)
+    assert_rows(signals.wide_table(rows, ["Vehicle.Speed"]).drop("msg_partition", "tenant_id"), speeds)
+    assert_rows(long.where("signal_name = 'A'").select("msg_offset", "value_text"), [(1, None), (3, None), (3, "kept")])
+
+
 def test_decimals_take_only_numbers_and_halves_go_away_from_zero(spark):
     rows = messages(spark, [f'{{"a": {value}}}' for value in ["17.96", "-0.0000005", '"1.5"', "10000", "true", "1e2"]])
     expected = [Decimal("17.96"), Decimal("-0.000001"), None, None, None, Decimal(100)]

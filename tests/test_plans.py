@@ -7,12 +7,17 @@ import pytest
 from brookmill.jobs.commits import queries as commits
 from brookmill.jobs.purchases import queries as purchases
 from brookmill.jobs.telemetry import queries as telemetry
+from brookmill.jobs.telemetry import signals
+from brookmill.jobs.telemetry.ingest import start_ingest
 from brookmill.jobs.topics import queries as topics
 from brookmill.jobs.users import queries as users
 from brookmill.jobs.viewing import queries as viewing
 from brookmill.plans.sizes import on_all_cores
 from brookmill.sinks.catalog import write_bucketed
-from tests.support import physical_plan
+from brookmill.sources.dataset import load_table
+from brookmill.sources.topics import FolderTopic
+from brookmill.streaming.control import await_all
+from tests.support import deliver, executed_plans, message, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -20,11 +25,31 @@ from tests.support import physical_plan
 )
 def test_filters_do_not_repeat_the_parsing(spark, sample_dir, query):
     plan = physical_plan(query(spark, sample_dir))
-    # One parse of every payload, and one syntax check that only faulty payloads reach.
-    assert plan.count("from_json(") == 2 and plan.count("FileScan") == 1
+    # One step parses every payload once. Its further parses sit in the branch that only faulty payloads reach.
+    (parsing,) = (step for step in plan.splitlines() if "from_json(" in step)
+    assert parsing.partition("CASE WHEN")[0].count("from_json(") == 1 and plan.count("FileScan") == 1
     assert "Python" not in plan
 
 
+def test_signal_reports_parse_before_they_shuffle(spark, sample_dir):
+    messages, catalog = (load_table(spark, sample_dir, name) for name in ("telemetry_messages", "signal_catalog"))
+    reports = signals.hourly_statistics(messages), signals.approximate_quantiles(messages)
+    for report in (*reports, signals.check_against_catalog(messages, catalog)):
+        above_parsing, _, below_parsing = physical_plan(report).partition("from_json(")
+        assert "msg_value" not in above_parsing and "Exchange hash" not in below_parsing
+
+
+def test_the_telemetry_ingest_shuffles_its_signals_once(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("rejects", "checkpoint", "lake")]
+    for offsets in ([0, 0, 1], [1, 2]):
+        deliver(tmp_path / "in", [message(no, {"dimensions": {"TestVehicle.virtualId": "u"}}) for no in offsets])
+        with executed_plans(spark) as plans:
+            await_all(start_ingest(spark, FolderTopic(str(tmp_path / "in")), "planned.uploads", *paths))
+        exchanges = re.findall(r"\) Exchange\nInput .*signals#.*\nArguments: (.*), \[plan_id", "".join(plans))
+        assert len(set(exchanges)) == 1
+    assert spark.table("planned.uploads").count() == 3
+
+
 def test_binary_payloads_cross_to_python_once_and_only_for_their_topic(spark, sample_dir):
     plan = physical_plan(users.user_avro_new_reads_old(spark, sample_dir).where("status = 'ok' AND age > 5"))
     assert plan.count("ArrowEvalPython") == 1 and "EqualTo(topic,user_avro)" in plan and "Exchange" not in plan

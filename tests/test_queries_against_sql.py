@@ -61,6 +61,11 @@ STATEMENTS = {
     records.keyed_table_upsert: records_sql.UPSERTED_TABLE,
     records.keyed_upsert_audit: records_sql.UPSERT_AUDIT,
     records.record_version_history: records_sql.VERSION_HISTORY,
+    telemetry.telemetry_avro_archive: telemetry_sql.ARCHIVED_UPLOADS,
+    sensors.sensor_quarantine_replay: sensors_sql.REPLAYED_READINGS,
+    users.user_table_evolve: users_sql.EVOLVED_USERS,
+    records.keyed_table_delete: records_sql.TABLE_AFTER_DELETIONS,
+    records.keyed_snapshot_diff: records_sql.SNAPSHOT_CHANGES,
     commits.commits_per_employee_project: commits_sql.COMMITS_PER_PROJECT,
     commits.architect_commits: commits_sql.ARCHITECT_COMMITS,
     commits.commits_skewed_join: commits_sql.COMMITS_WITH_AUTHORS,

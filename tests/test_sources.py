@@ -1,14 +1,17 @@
 """Topics, text files and Parquet folders."""
 
 import json
+import random
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from brookmill.jobs.landing.files import describe_json, load_delimited, rank_words_in_files
 from brookmill.jobs.topics.transport import replay, start_relay
 from brookmill.operators.payloads import to_messages
-from brookmill.sources.parquet import read_evolved, read_tree
+from brookmill.sources.parquet import read_evolved, read_tree, widest_schema
 from brookmill.sources.text_files import read_json_lines
 from brookmill.sources.topics import FolderTopic, KafkaTopic, open_topic
 from brookmill.streaming.control import DRAIN, await_all
@@ -55,7 +58,7 @@ def test_kafka_options_and_backlog():
     assert topic.sink_options()["kafka.acks"] == "all"
     assert "made-up-secret" not in repr(topic)
     source = {"endOffset": {"events": {"0": 5}}, "latestOffset": {"events": {"0": 9, "1": 2}}}
-    assert topic.backlog(None, {"sources": [source]}, rows_read=5) == 6
+    assert topic.backlog_meter(None, "checkpoint")(source) == 6
 
 
 def test_word_count_keeps_empty_words_case_and_tabs(spark, tmp_path, capsys):
@@ -94,6 +97,19 @@ def test_describing_unusual_json_files(spark, tmp_path, content, expected):
     assert_rows(describe_json(spark, str(tmp_path)), expected)
 
 
+def test_any_number_of_field_names_is_described(spark, tmp_path):
+    (tmp_path / "rows.json").write_text("\n".join(f'{{"f{no}": 1}}' for no in range(10_001)))
+    assert_rows(describe_json(spark, str(tmp_path)), [(f"f{no}", "bigint", 1) for no in range(10_001)])
+
+
+def test_a_relay_keeps_the_order_of_a_large_file(spark, tmp_path):
+    payloads = [random.Random(no).randbytes(3000) for no in range(1000)]
+    deliver(tmp_path / "in", map(message, range(1000), payloads))
+    source, copy = FolderTopic(str(next((tmp_path / "in").iterdir()))), FolderTopic(str(tmp_path / "out"), "copy")
+    await_all(start_relay(spark, source, copy, str(tmp_path / "checkpoint"), DRAIN))
+    assert copy.read(spark).toArrow()["msg_value"].to_pylist() == payloads
+
+
 def test_rows_of_a_tree_know_their_folder(spark, tmp_path):
     root, folders = tmp_path / "my tree", ["", "2024", "2024/07", "a b+c/100%/year=1"]
     for number, folder in enumerate(folders):
@@ -107,3 +123,9 @@ def test_files_of_several_generations_are_read_in_their_widest_types(spark, tmp_
     frame(spark, [(True, 2**40, 0.1)], "added boolean, id bigint, score double").write.parquet(folder, mode="append")
     table = read_evolved(spark, folder).select("id", "score", "gone", "added")
     assert_rows(table, [(1, 0.5, "x", None), (2**40, 0.1, None, True)])
+
+
+def test_any_number_of_file_layouts_is_read(spark, tmp_path):
+    for number in range(1, 1024):
+        pq.write_table(pa.table({f"c{bit}": [1] for bit in range(10) if number >> bit & 1}), tmp_path / str(number))
+    assert widest_schema(spark, str(tmp_path)).names == [f"c{bit}" for bit in range(10)]

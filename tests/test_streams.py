@@ -16,6 +16,7 @@ from brookmill.jobs.people import conversions
 from brookmill.jobs.sensors import ingest as sensor_ingest
 from brookmill.jobs.sensors import sql as sensor_sql
 from brookmill.jobs.sensors import streams as sensors
+from brookmill.jobs.telemetry import daily
 from brookmill.jobs.telemetry import ingest as telemetry_ingest
 from brookmill.jobs.telemetry import sql as telemetry_sql
 from brookmill.jobs.telemetry import streams as telemetry
@@ -28,7 +29,7 @@ from brookmill.sources.dataset import load_table, table_path
 from brookmill.sources.topics import MESSAGE_ID, FolderTopic
 from brookmill.streaming.control import DRAIN, StreamFailed, await_all
 from brookmill.streaming.outputs import read_batches
-from tests.support import NOON, assert_matches_sql, assert_rows, data_files, deliver, message, rows_of
+from tests.support import NOON, assert_matches_sql, assert_rows, data_files, deliver, interrupt, message, rows_of
 
 
 @dataclass
@@ -82,7 +83,7 @@ def test_viewing_ingest(spark, rig):
 def test_viewing_deduplication(spark, rig):
     arguments = spark, rig.topic, rig.output, rig.checkpoint, DRAIN
     rig.run_roughly("viewing_messages", lambda: viewing.start_deduplication(*arguments))
-    rig.expect(viewing.distinct_events_table(rig.output).read(spark).drop("event_day"), viewing_sql.DISTINCT_EVENTS)
+    rig.expect(viewing.read_distinct_events(spark, rig.output), viewing_sql.DISTINCT_EVENTS)
 
 
 def test_channel_activity(spark, rig):
@@ -140,8 +141,8 @@ def test_ingest_resumes_after_the_catalog_has_forgotten_its_table(spark, rig):
 
 def test_vehicle_state(spark, rig):
     arguments = spark, rig.topic, rig.output, rig.checkpoint, DRAIN
-    rig.run_roughly("telemetry_messages", lambda: telemetry.start_vehicle_state(*arguments, buckets=3))
-    rig.expect(telemetry.vehicle_state_table(rig.output).read(spark).drop("bucket"), telemetry_sql.VEHICLE_STATE)
+    rig.run_roughly("telemetry_messages", lambda: telemetry.start_vehicle_state(*arguments))
+    rig.expect(telemetry.vehicle_state_table(rig.output).read(spark), telemetry_sql.VEHICLE_STATE)
 
 
 def test_signal_alerts(spark, rig):
@@ -236,7 +237,7 @@ def test_a_tail_starts_at_the_end_only_once(spark, rig):
 def test_csv_files_are_published_one_per_batch_and_once(spark, rig, tmp_path):
     folder, topic = tmp_path / "landing", FolderTopic(rig.output, "people")
     folder.mkdir()
-    (folder / "a.csv").write_text('\n  \nname,age\n"b, \\"c\\"",1\n d ,\n\n')
+    (folder / "a.csv").write_text('\n  \n\u3000\nname,age\n"b, \\"c\\"",1\n\u00a0\n d ,\n\n')
     (folder / "b.csv").write_text('name,age\nname,age\n"",2,surplus\n')
     for _ in range(2):
         await_all(files.start_csv_to_topic(spark, str(folder), topic, rig.checkpoint, DRAIN))
@@ -296,3 +297,54 @@ def test_the_monitor_counts_the_backlog_down_across_restarts(spark, rig):
         log = sensor_ingest.run_monitored_ingest(*arguments)
     assert_rows(log.select("batch_id", "input_rows", "backlog_rows"), [(0, 2, 2), (1, 2, 0), (2, 3, 3), (3, 3, 0)])
     assert_rows(log.selectExpr("interval_ms", "keeps_up", "duration_ms > 0").distinct(), [(100_000, True, True)])
+
+
+def test_the_backlog_is_true_after_batches_that_nobody_watched(spark, rig):
+    arguments = spark, rig.topic, "unwatched.readings"
+    rig.deliver([message(offset, {}) for offset in range(5)])
+    await_all(sensor_ingest.start_ingest(*arguments, rig.checkpoint, DRAIN, rig.output))
+    (taken,) = (rig.folder / "topic").iterdir()
+    taken.write_bytes(b"damaged on purpose: counting the whole topic would fail")
+    for _ in range(3):
+        rig.deliver([message(9, {})])
+    with scoped_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": 2}):
+        log = sensor_ingest.run_monitored_ingest(*arguments, rig.side, rig.checkpoint, DRAIN, rig.output)
+    assert_rows(log.select("batch_id", "input_rows", "backlog_rows"), [(0, None, 3), (1, 1, 2), (2, 1, 1), (3, 1, 0)])
+
+
+def test_the_ingest_jobs_can_start_at_the_end(spark, rig):
+    for number in (1, 2):
+        fields = {"channelid": number, "count": number, "dimensions": {"TestVehicle.virtualId": "u"}}
+        rig.deliver([message(number, fields)])
+        events, readings, uploads = (f"{rig.checkpoint}/{name}" for name in "abc")
+        await_all(
+            viewing.start_ingest(spark, rig.topic, f"{rig.side}/events", events, DRAIN, start="latest"),
+            sensor_ingest.start_ingest(spark, rig.topic, "late.readings", readings, DRAIN, rig.output, start="latest"),
+            telemetry_ingest.start_ingest(spark, rig.topic, "late.uploads", rig.side, uploads, start="latest"),
+        )
+    assert_rows(spark.read.parquet(f"{rig.side}/events").select("channelid"), [(2,)])
+    assert_rows(spark.table("late.readings").select("message_count"), [(2,)])
+    assert_rows(spark.table("late.uploads").select("msg_offset"), [(2,)])
+
+
+def test_a_daily_refresh_redoes_only_the_touched_days_and_survives_a_crash(spark, rig, tmp_path, monkeypatch):
+    def refresh():
+        await_all(daily.start_refresh(spark, rig.topic, str(tmp_path / "raw"), rig.output, rig.side, rig.checkpoint))
+
+    def upload(offset, day, **signals):
+        return message(offset, {"vehicleName": "v", "collectionEventTime": day * 86_400_000, "signals": signals})
+
+    rig.deliver([upload(0, 0, a=[{}]), upload(1, 1, a=[{}, {}], b=[]), message(2, "{")])
+    refresh()
+    (untouched,) = (tmp_path / "raw/event_day=1970-01-01").glob("*.parquet")
+    untouched.write_bytes(b"damaged on purpose: reading this file would fail")
+    rig.deliver([upload(1, 1, a=[{}, {}], b=[]), upload(3, 1, a=[{}], c=[None])])
+    with monkeypatch.context() as patch, pytest.raises(StreamFailed):
+        patch.setattr(daily, "_summarize", interrupt)
+        refresh()
+    refresh()
+    written = data_files(tmp_path / "out")
+    refresh()
+    summary = daily.summary_table(rig.output).read(spark).select("message_count", "sample_count", "signal_count")
+    assert_rows(summary, [(1, 1, 1), (2, 4, 2)])
+    assert data_files(tmp_path / "out") == written and read_batches(spark, rig.side).count() == 1

@@ -14,29 +14,21 @@ from brookmill.jobs.commits import stored
 from brookmill.jobs.commits.sql import MONTHLY_ROLE_TOTALS
 from brookmill.jobs.purchases.exports import backfill_months, load_months
 from brookmill.jobs.records.changes import load_records, upsert_batches
-from brookmill.plans.stages import saved_stage
+from brookmill.plans.stages import saved_stage, temporary_stages
 from brookmill.session import scoped_settings
 from brookmill.sinks import catalog
 from brookmill.sinks.compaction import compact, file_statistics
 from brookmill.sinks.files import read_with_positions, write_evenly, write_files, write_sorted
 from brookmill.sinks.keyed import KeyedTable
-from brookmill.sinks.partitioned import PartitionedTable
+from brookmill.sinks.layered import LayeredTable
 from brookmill.sinks.table_formats import hudi_options, iceberg_daily_table
 from brookmill.sources.dataset import SCHEMAS, table_path
-from brookmill.storage import scratch_path
-from tests.support import assert_matches_sql, assert_rows, data_files, frame, rows_of
+from brookmill.storage import Location, scratch_path
+from tests.support import Interrupted, assert_matches_sql, assert_rows, data_files, frame, interrupt, rows_of
 
 RECORD = "id string, day string, version int, note string"
 
 
-class Interrupted(Exception):
-    pass
-
-
-def interrupt(*arguments, **options):
-    raise Interrupted
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(path=str(tmp_path), schema=RECORD, partition_by=["day"], keys=["id"], order_by=["version"])
@@ -95,7 +87,7 @@ def test_a_partition_that_a_crash_removed_comes_back(spark, table, tmp_path, mon
     table.upsert(frame(spark, [("a", "01", 1, ""), ("b", "01", 1, "")], RECORD))
     batch = frame(spark, [("a", "01", 2, "")], RECORD)
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(PartitionedTable, "_publish", interrupt)
+        patch.setattr(KeyedTable, "_publish", interrupt)
         table.upsert(batch)
     # The worst moment: the old partition is gone and the new one is not yet in place.
     shutil.rmtree(tmp_path / "day=01")
@@ -106,24 +98,99 @@ def test_a_partition_that_a_crash_removed_comes_back(spark, table, tmp_path, mon
 
 
 @pytest.mark.parametrize(
-    "step", ["sinks.partitioned.write_files", "storage.Location.write_bytes", "storage.WorkFolder.remove"]
+    "step",
+    [
+        "sinks.partitioned.write_files",
+        "sinks.partitioned.PartitionedTable.overwrite_partitions",
+        "storage.Location.write_bytes",
+        "storage.Location.rename",
+        "storage.WorkFolder.remove",
+    ],
 )
-def test_a_named_batch_is_added_once_wherever_it_was_interrupted(spark, tmp_path, monkeypatch, step):
-    sums = PartitionedTable(path=str(tmp_path), schema="day int, n bigint", partition_by=["day"])
+def test_an_upsert_can_be_repeated_wherever_it_was_interrupted(spark, table, monkeypatch, step):
+    table.upsert(frame(spark, [("a", "01", 1, ""), ("b", "01", 1, "")], RECORD))
+    batch = [("a", "01", 2, ""), ("c", "02", 1, "")]
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(f"brookmill.{step}", interrupt)
+        table.upsert(frame(spark, batch, RECORD))
+    table.upsert(frame(spark, batch, RECORD))
+    assert_rows(table.read(spark), [("b", "01", 1, ""), *batch])
+
+
+def test_stale_rows_and_inserts_rewrite_nothing(spark, table, tmp_path):
+    table.upsert(frame(spark, [("a", "01", 5, ""), ("a", "02", 5, "")], RECORD))
+    before = data_files(tmp_path)
+    table.upsert(frame(spark, [("a", "01", 4, ""), ("a", "02", None, "")], RECORD))
+    assert data_files(tmp_path) == before
+    table.upsert(frame(spark, [("a", "01", 4, ""), ("b", "01", 1, ""), ("a", "02", 6, "")], RECORD))
+    assert [file.parent.name for file in before - data_files(tmp_path)] == ["day=02"]
+
+
+def test_batches_may_lack_add_and_retype_columns(spark, table):
+    def upsert(schema, *rows):
+        replace(table, schema=schema).upsert(frame(spark, rows, schema))
+
+    upsert(RECORD, ("1", "01", 1, "one"), ("2", "01", 1, "two"), ("9", "02", 1, "nine"))
+    upsert("version int, day string, id string, size int", (2, "01", "2", 20), (1, "01", "3", 30))
+    stored = [("1", "01", 1, "one", None), ("2", "01", 2, "two", 20), ("3", "01", 1, None, 30)]
+    assert_rows(table.read(spark), [*stored, ("9", "02", 1, "nine", None)])
+    upsert("id string, day string, version bigint, size string", ("9", "02", 2**40, "large"))
+    as_text = [(*row[:4], row[4] and str(row[4])) for row in stored]
+    assert_rows(table.read(spark), [*as_text, ("9", "02", 2**40, "nine", "large")])
+
 
-    def add(batch_name):
-        batch = frame(spark, [(1, 1)], sums.schema)
-        sums.merge(batch, lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")), batch_name)
+@pytest.mark.parametrize("other", [{"buckets": 64}, {"keys": ["note"]}])
+def test_a_writer_that_would_place_records_elsewhere_is_refused(spark, table, other):
+    bucketed, rows = replace(table, buckets=16), frame(spark, [("a", None, 1, "x")], RECORD)
+    bucketed.upsert(rows)
+    with pytest.raises(ValueError, match="'buckets': 16"):
+        replace(bucketed, **other).upsert(rows)
+    assert bucketed.read(spark).count() == 1
 
-    add("first")
+
+def sums_in(folder, **options):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    return LayeredTable(path=str(folder), schema="id bigint, n bigint", combine=add_up, **options)
+
+
+@pytest.mark.parametrize(
+    "step", ["sinks.layered.write_files", "storage.Location.write_bytes", "sinks.layered._first_to_merge"]
+)
+def test_a_named_batch_is_added_once_wherever_it_was_interrupted(spark, tmp_path, monkeypatch, step):
+    sums = sums_in(tmp_path, max_layers=1)
+    batch = frame(spark, [(1, 1)], sums.schema)
+    sums.add(batch, "first")
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(f"brookmill.{step}", interrupt)
-        add("second")
-    add("second")
-    add("second")
+        sums.add(batch, "second")
+    sums.add(batch, "second")
+    sums.add(batch, "second")
     assert_rows(sums.read(spark), [(1, 2)])
 
 
+def test_thirty_small_batches_leave_a_large_table_alone_and_its_files_few(spark, tmp_path):
+    sums = sums_in(tmp_path, max_layers=5)
+    sums.add(spark.range(100_000).withColumn("n", F.lit(1)))
+    large = data_files(tmp_path)
+    for number in range(30):
+        sums.add(frame(spark, [(number % 3, 10)], sums.schema), str(number))
+        assert large < data_files(tmp_path) and len(data_files(tmp_path) - large) <= 5
+    assert sums.spent_folders(spark) == []
+    assert_rows(sums.read(spark).where("id < 4"), [(0, 101), (1, 101), (2, 101), (3, 1)])
+
+
+def test_layers_of_an_earlier_application_are_merged_but_not_removed(spark, tmp_path, monkeypatch):
+    sums = sums_in(tmp_path, max_layers=1)
+    sums.add(frame(spark, [(1, 1)], sums.schema))
+    (earlier,) = tmp_path.glob("layer.*")
+    monkeypatch.setattr("brookmill.sinks.layered._own_folders", {})
+    sums.add(frame(spark, [(1, 2)], sums.schema))
+    assert sums.spent_folders(spark) == [str(earlier)]
+    assert_rows(sums.read(spark), [(1, 3)])
+
+
 def test_files_that_a_crashed_append_left_behind_are_not_published(spark, table, tmp_path):
     batch = frame(spark, [("a", "01", 1, "")], RECORD)
     batch.write.partitionBy("day").parquet(str(tmp_path / "_temporary/0/task_202403010000_0001_m_000000"))
@@ -199,6 +266,12 @@ def test_a_large_partition_is_compacted_without_a_shuffle(spark, tmp_path, monke
     assert spark.read.parquet(target).count() == 6000 * cores
 
 
+def test_compaction_names_the_partitions_that_cannot_meet_the_size(spark, tmp_path):
+    frame(spark, [(1, 7)], "id int, day int").write.partitionBy("day").parquet(str(tmp_path / "small"))
+    with pytest.raises(ValueError, match='"day":7'):
+        compact(spark, str(tmp_path / "small"), str(tmp_path / "compact"), "id int, day int", ["day"], 100)
+
+
 def test_compaction_refuses_to_overwrite_its_source(spark, tmp_path):
     with pytest.raises(ValueError, match="contain each other"):
         compact(spark, str(tmp_path / "archive"), str(tmp_path), "id int, day int", ["day"])
@@ -263,11 +336,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
             assert scratch_path(spark, "stage").startswith(f"{tmp_path}/")
 
 
+def test_temporary_stages_are_freed(spark):
+    with temporary_stages() as store:
+        (file,) = store(spark.range(0, 5, 1, 1), "numbers").inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists()
+
+
 def test_table_format_settings(spark):
     options = hudi_options("raw.telemetry", ["vid", "msg_offset"], ["event_time"], ["year", "month"])
     assert options["hoodie.table.name"] == "telemetry"
     assert options["hoodie.datasource.hive_sync.database"] == "raw"
     assert options["hoodie.datasource.write.recordkey.field"] == "vid,msg_offset"
-    statement = iceberg_daily_table("lake.raw.readings", "id int, at timestamp", "at", 512)
-    assert "USING iceberg PARTITIONED BY (days(`at`))" in statement
+    statement = iceberg_daily_table("lake.raw.readings", "id int, at timestamp", "at", 512, "/lake/readings")
+    assert "USING iceberg PARTITIONED BY (days(`at`)) LOCATION '/lake/readings'" in statement
     spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
