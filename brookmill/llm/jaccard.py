@@ -84,7 +84,8 @@ def similar_groups(
         profile_schema = "id bigint, size bigint, hash1 bigint, hash2 bigint, prefix array<bigint>"
         profiles = store(texts.mapInArrow(functools.partial(_profile, join=join), profile_schema), "profiles")
         copies = materialize(_first_copies(profiles.drop("prefix")), "copies")
-        distinct = lookup_join(profiles, copies.where("id != first").select("id", "hash1"), ["id", "hash1"], "left_anti")
+        later_copies = copies.where("id != first").select("id", "hash1")
+        distinct = lookup_join(profiles, later_copies, later_copies.columns, "left_anti")
         members = store(_families(store(_shared_prefix_tokens(distinct, join), "postings"), join), "families")
         member_texts = store(lookup_join(texts, members.select("id").distinct(), ["id"], "left_semi"), "texts")
         links = _link_families(members, member_texts, join, store)
@@ -100,10 +101,12 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **opti
 
     Rows with a null id and texts without words link with nothing and stay. Of a repeated row, one copy stays.
     """
-    groups = similar_groups(documents, id_column, **options)
+    groups = materialize(similar_groups(documents, id_column, **options), "groups")
     later = groups.where(field(id_column) != F.col("component_id")).select(field(id_column))
-    named = documents.where(field(id_column).isNotNull()).join(later, id_column, "left_anti")
-    kept = named.dropDuplicates([id_column]).select(*map(field, documents.columns))
+    named = documents.where(field(id_column).isNotNull())
+    # Only a table that has repeated rows is shuffled to drop them.
+    named = named.dropDuplicates([id_column]) if named.count() > groups.count() else named
+    kept = lookup_join(named, later, [id_column], "left_anti", spread_by=[id_column]).select(*map(field, named.columns))
     return kept.union(documents.where(field(id_column).isNull()))
 
 
@@ -193,7 +196,8 @@ def _link_families(
     divided = within.where("divided")
     if not divided.count():
         return links
-    cores = divided.groupBy("group", "root").count().groupBy("group").agg(F.max(F.struct("count", "root")).alias("core"))
+    reached = divided.groupBy("group", "root").count()
+    cores = reached.groupBy("group").agg(F.max(F.struct("count", "root")).alias("core"))
     strays_lead = (
         balanced_join(divided, cores, ["group"], spread_by=["id"])
         .groupBy("group", "id", "size", "divided")

@@ -32,7 +32,9 @@ def link_similar(sets: Sets, allowed: np.ndarray, threshold: Fraction, levels: n
     return roots
 
 
-def candidate_pairs(sets: Sets, allowed: np.ndarray, threshold: Fraction, levels: np.ndarray, orders: int) -> np.ndarray:
+def candidate_pairs(
+    sets: Sets, allowed: np.ndarray, threshold: Fraction, levels: np.ndarray, orders: int
+) -> np.ndarray:
     """The allowed pairs of fitting sizes that share a prefix token under every one of the global orders."""
     sizes = sets.sizes()
     large_enough = sizes[:, None] * threshold.denominator >= sizes * threshold.numerator

@@ -8,7 +8,7 @@ from typing import NamedTuple
 CATEGORIES = ("proprietary", "restricted", "copyleft", "weak_copyleft", "unknown", "permissive", "public_domain")
 
 # Words that make a sentence legal text. One that has them and is not known is counted as unknown.
-LEGAL_WORDS = "licen[cs]|copyright|rights reserved|public domain|warrant|redistribut|creative commons"
+LEGAL_WORDS = r"licen[cs]|copyright|rights\W+reserved|public\W+domain|warrant|redistribut|creative\W+commons"
 
 _VERSION = "(?:version |v ?)?"
 _GNU = "(?:gnu )?"
@@ -53,11 +53,16 @@ SENTENCES = {
     "Confidential": "proprietary and confidential|unauthori[sz]ed copying",
 }
 # Known sentences that grant nothing and may stand anywhere between those of a rule.
-DISCLAIMER = "provided (?:[a-z]+ ){0,8}as is|as is basis|without any warranty|in no event|copy of the|except in compliance"
+DISCLAIMER = (
+    "provided (?:[a-z]+ ){0,8}as is|as is basis|without any warranty|in no event|copy of the|except in compliance"
+)
 # A sentence with one of these names a licence without granting it.
 DENIAL = "(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available|covered|in the public)"
 # Every pattern above that can begin a rule contains one of these, or of LEGAL_WORDS.
-HINTS = "permission|advertising|endorse|proprietary|unauthori|gpl|bsd|apache|cc.by|cc0|\\b(?:mpl|epl)\\b|under.{0,20}(?:mit|isc)\\b"
+HINTS = (
+    r"permission|advertising|endorse|proprietary|unauthori|gpl|bsd|apache|cc\W+by|cc0|\b(?:mpl|epl)\b"
+    r"|(?:under|subject to|governed by).{0,20}\b(?:mit|isc)\b"
+)
 
 
 class Rule(NamedTuple):

@@ -6,12 +6,12 @@ and the resulting sequence is rewritten by the ordered rules of :mod:`brookmill.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.functions.names import field
+from brookmill.functions.names import field, using
 from brookmill.llm.arrays import with_fields
 from brookmill.llm.licence_rules import (
     CATEGORIES,
@@ -43,11 +43,12 @@ def scan_licences(documents: DataFrame, text_column: str = "text", rules: Sequen
     ones are replaced.
     """
     text = field(text_column)
-    sentences = _using(F.lower(text), lambda lowered: F.when(_may_be_legal(lowered), _identifiers(lowered)))
+    sentences = using(F.lower(text), lambda lowered: F.when(_may_be_legal(lowered), _identifiers(lowered)))
 
     def verdict(identifiers: Column) -> Column:
         licences = F.array_sort(F.array_union(_apply_rules(identifiers, rules), _tagged_licences(text)))
-        found = _using(_using(licences, lambda names: _settle(names, identifiers)), lambda names: result(names, identifiers))
+        settled = using(licences, lambda names: _settle(names, identifiers))
+        found = using(settled, lambda names: result(names, identifiers))
         return F.when(F.size(identifiers) > 0, found).otherwise(result(_no_names(), _no_names()))
 
     def result(licences: Column, identifiers: Column) -> Column:
@@ -56,12 +57,7 @@ def scan_licences(documents: DataFrame, text_column: str = "text", rules: Sequen
             licences.alias("licences"), category.alias("licence_category"), identifiers.alias("licence_sentences")
         )
 
-    return with_fields(documents, F.explode(F.array(_using(sentences, verdict))))
-
-
-def _using(value: Column, function: Callable[[Column], Column]) -> Column:
-    """``function(value)``, with the value computed once however often the function mentions it."""
-    return F.transform(F.array(value), function)[0]
+    return with_fields(documents, F.explode(F.array(using(sentences, verdict))))
 
 
 def _no_names() -> Column:
@@ -82,7 +78,7 @@ def _identifiers(lowered: Column) -> Column:
 
         known = F.array_compact(F.array(*(F.when(has(pattern), name) for name, pattern in SENTENCES.items())))
         other = F.array_compact(F.array(F.when(sentence.rlike(LEGAL_WORDS) & ~has(DISCLAIMER), UNKNOWN)))
-        return _using(known, lambda names: F.when((F.size(names) > 0) & ~has(DENIAL), names).otherwise(other))
+        return using(known, lambda names: F.when((F.size(names) > 0) & ~has(DENIAL), names).otherwise(other))
 
     sentences = F.filter(F.transform(F.split(lowered, _SENTENCE_END), normalise), _may_be_legal)
     return F.flatten(F.transform(sentences, identify))
@@ -98,8 +94,9 @@ def _apply_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _tagged_licences(text: Column) -> Column:
-    tags = F.regexp_replace(F.array_join(F.regexp_extract_all(text, F.lit(_SPDX_TAG)), " "), r"(?i) (OR|AND|WITH \S+)\b", "")
-    return F.regexp_extract_all(tags, F.lit(r"([\w.-]*\w\+?)"))
+    expressions = F.array_join(F.regexp_extract_all(text, F.lit(_SPDX_TAG)), " ")
+    names = F.regexp_replace(expressions, r"(?i) (OR|AND|WITH \S+)\b", "")
+    return F.regexp_extract_all(names, F.lit(r"([\w.-]*\w\+?)"))
 
 
 def _settle(names: Column, identifiers: Column) -> Column:

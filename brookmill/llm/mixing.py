@@ -2,8 +2,8 @@
 
 Every document draws a *lot* from its id. A source that is to give 1.4 times its size gives every document once, and
 once more those whose lot is below a threshold. Histograms of size by lot find that threshold: first the bucket in which
-the budget runs out, then the bucket within that one, and so on. Thresholds are nested, so a larger budget only ever adds
-documents to a smaller one.
+the budget runs out, then the bucket within that one, and so on. Thresholds are nested, so a larger budget only ever
+adds documents to a smaller one.
 """
 
 from __future__ import annotations
@@ -69,13 +69,17 @@ def plan_mix(
 
 
 def mix(
-    documents: DataFrame, weights: Mapping[str | None, float] | Sequence[float], size: Column, **options: object
+    documents: DataFrame,
+    weights: Mapping[str | None, float] | Sequence[float],
+    size: Column,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    **options: float,
 ) -> DataFrame:
     """The documents, with their columns unchanged, each as often as :func:`plan_mix` takes it."""
-    keys = {option: options.pop(option, name) for option, name in (("id_column", "doc_id"), ("source_column", "source"))}
     packed = documents.select(
-        field(keys["id_column"]).alias("doc_id"),
-        field(keys["source_column"]).alias("source"),
+        field(id_column).alias("doc_id"),
+        field(source_column).alias("source"),
         size.alias("size"),
         F.struct(*map(quote, documents.columns)).alias("document"),
     )
@@ -112,7 +116,7 @@ def _thresholds(lots: DataFrame, targets: DataFrame, store: Callable[[DataFrame,
     While a source is ``open``, its threshold is the start of its boundary bucket, which has ``missing`` to give.
     """
     state = targets.selectExpr("*", "coalesce(int(try_divide(target, source_size)), 0) AS epochs", "0L AS threshold")
-    state = state.withColumn("missing", F.expr("target - epochs * source_size")).withColumn("open", F.expr("missing > 0"))
+    state = state.selectExpr("*", "target - epochs * source_size AS missing").withColumn("open", F.expr("missing > 0"))
     for shift in range(LOT_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         boundaries = _boundary_buckets(lots, state.where("open").select("source", "threshold", "missing"), shift)
         joined = state.join(boundaries, F.expr("source <=> boundary_source"), "left")

@@ -31,6 +31,7 @@ SHARD_COMPONENTS = 2**19
 RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 
 _PIECE_COMPONENTS = 2**16
+_CANDIDATES = "query_id bigint, vec_id bigint, score double"
 _MEMBERS = "group bigint, id bigint, buckets array<bigint>"
 
 Store = Callable[[DataFrame, str], DataFrame]
@@ -180,7 +181,7 @@ def _rerank(
 
     tiles = into_tiles(store(both(stored, probing), "tables"), block_rows, among_leading=False)
     tiles = tiles.join(both(vectors, queries), ["id", "leading"])
-    nearest = map_groups(tiles, TILE_KEY, functools.partial(_nearest_in_tile, k=k), "query_id long, vec_id long, score double")
+    nearest = map_groups(tiles, TILE_KEY, functools.partial(_nearest_in_tile, k=k), _CANDIDATES)
     # Several tables may find the same vector. Its rows are equal and share a dense rank.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return nearest.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}").distinct()

@@ -96,7 +96,8 @@ def load_model(path: str | os.PathLike | None = None) -> PieceModel:
     ids = {p.piece.replace(SPACE_MARK, " "): no for no, p in enumerate(proto.pieces) if p.type == _Piece.NORMAL}
     if trainer.model_type not in (_Trainer.UNIGRAM, _Trainer.BPE):
         raise ValueError("only unigram and BPE models are supported")
-    if any(p.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for p in proto.pieces) or any(" " in p.lstrip(" ") for p in ids):
+    has_special = any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in proto.pieces)
+    if has_special or any(" " in text.lstrip(" ") for text in ids):
         raise ValueError("user-defined pieces, unused pieces and pieces that span words are not supported")
     scores = [piece.score for piece in proto.pieces]
     merges, usable = _replay_merges(ids, scores) if trainer.model_type == _Trainer.BPE else (None, ids)

@@ -42,7 +42,8 @@ def decode(rows: DataFrame, model: PieceModel, ids_column: str = "token_ids", te
     A null list gives null. Control ids give nothing, null and out-of-range ids count as unknown, and byte ids that
     form no character give U+FFFD.
     """
-    return rows.withColumn(text_column, piecewise_udf(functools.partial(decode_ids, model), "string")(field(ids_column)))
+    to_text = piecewise_udf(functools.partial(decode_ids, model), "string")
+    return rows.withColumn(text_column, to_text(field(ids_column)))
 
 
 def encode_texts(model: PieceModel, texts: pa.Array) -> pa.Array:

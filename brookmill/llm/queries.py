@@ -53,7 +53,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document, and its text without them."""
-    scanned = scan_secrets(load_table(spark, data_dir, "documents"), starter_classifier(whole_words()), "text", "source")
+    classifier = starter_classifier(whole_words())
+    scanned = scan_secrets(load_table(spark, data_dir, "documents"), classifier, path_column="source")
     return scanned.selectExpr("doc_id", "n_candidates", "size(secrets) AS n_secrets", "secrets", "redacted")
 
 

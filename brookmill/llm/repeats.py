@@ -112,7 +112,7 @@ def repeated_spans(
     """
     if not KEY_BYTES <= length <= MAX_LENGTH:
         raise ValueError(f"length must be from {KEY_BYTES} to {MAX_LENGTH} bytes, not {length}")
-    texts = documents.select(field(id_column).cast("bigint").alias("id"), field(text_column).cast("binary").alias("text"))
+    texts = documents.select(field(id_column).cast("bigint"), field(text_column).cast("binary")).toDF("id", "text")
     texts = texts.where(f"id IS NOT NULL AND octet_length(text) >= {length}")
     splitters = _choose_splitters(texts, length, bucket_bytes)
     parcels = texts.mapInArrow(functools.partial(_send, splitters=splitters, length=length), _PARCELS)

@@ -79,7 +79,8 @@ def find_candidates(text: str) -> list[Candidate]:
 def in_context(text: str, candidate: Candidate, path: str | None) -> Finding:
     kind, start, stop = candidate
     before = text[max(0, start - CONTEXT_CHARACTERS) : start].rpartition("\n")[2]
-    return Finding(kind, text[start:stop], before, text[stop : stop + CONTEXT_CHARACTERS].partition("\n")[0], path or "")
+    after = text[stop : stop + CONTEXT_CHARACTERS].partition("\n")[0]
+    return Finding(kind, text[start:stop], before, after, path or "")
 
 
 def features(finding: Finding, dictionary: Container[str]) -> list[float]:

@@ -13,4 +13,5 @@ WITH stated AS (
         ('All-Rights-Reserved', 'all rights reserved')
     ) AS notices(licence, wording) ON contains(lower(text), wording)
 )
-SELECT doc_id, licence FROM stated QUALIFY licence != 'All-Rights-Reserved' OR count(*) OVER (PARTITION BY doc_id) = 1"""
+SELECT doc_id, licence FROM stated
+QUALIFY licence != 'All-Rights-Reserved' OR count(*) OVER (PARTITION BY doc_id) = 1"""

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from brookmill.llm.arrays import binaries, flat_bytes, offsets_of, run_bounds, spans
+from brookmill.llm.arrays import binaries, flat_bytes, offsets_of, run_bounds
 from brookmill.llm.suffix_sort import KEY_BYTES, multikey_quicksort, shared_with_previous, words_at_every_byte
 
 # A run: its document, its anchor's place in the document, and the least and greatest lead of its windows.

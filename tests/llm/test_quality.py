@@ -32,7 +32,8 @@ def test_held_out_accuracy_on_the_sample_documents(spark, large_sample_dir):
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in rows)
     for label, least in ((1, 0.99), (0, 0.85)):
-        assert np.mean([row["predicted"] == label for row in rows if row["held_out"] and row["quality"] == label]) > least
+        unseen = [row for row in rows if row["held_out"] and row["quality"] == label]
+        assert np.mean([row["predicted"] == label for row in unseen]) > least
 
 
 def test_held_out_labels_have_no_effect(spark, small_sample_dir, tmp_path):
@@ -42,7 +43,8 @@ def test_held_out_labels_have_no_effect(spark, small_sample_dir, tmp_path):
         row["quality"] ^= zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0
     pq.write_table(pa.Table.from_pylist(rows[::-1], labels.schema), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{small_sample_dir}/documents.parquet")
-    assert_rows(queries.document_quality(spark, str(tmp_path)), rows_of(queries.document_quality(spark, small_sample_dir)))
+    expected = rows_of(queries.document_quality(spark, small_sample_dir))
+    assert_rows(queries.document_quality(spark, str(tmp_path)), expected)
 
 
 def test_odd_rows_in_training_and_scoring(spark):

@@ -33,7 +33,8 @@ def classifier():
 def test_a_forest_learns_what_no_single_feature_tells():
     features = np.random.default_rng(4).uniform(-1, 1, (1500, 4))
     labels = (features[:, 0] * features[:, 1] > 0).astype(int)
-    assert ((grow_forest(features[:1000], labels[:1000], 16).predict(features[1000:]) > 0.5) == labels[1000:]).mean() > 0.9
+    forest = grow_forest(features[:1000], labels[:1000], 16)
+    assert ((forest.predict(features[1000:]) > 0.5) == labels[1000:]).mean() > 0.9
 
 
 def test_accuracy_on_findings_that_were_not_learned_from(classifier):
