@@ -175,5 +175,6 @@ def _labelled_tokens(page: str, known: str | None) -> list[tuple[Kind, int, bool
         return [(kind, size, kind.zone == "inside") for kind, size in zip(kinds, sizes) if kind.zone != "unmarked"]
     lines = set(known.splitlines())
     places = [place for text, members in _blocks(tokens, 0, len(tokens)) if text in lines for place in members]
-    region = range(places[0], places[-1] + 1) if places else range(0)
+    # The tags that open the first block and close the last one are content too.
+    region = range(places[0] - 1, places[-1] + 2) if places else range(0)
     return [(kind, size, place in region) for place, (kind, size) in enumerate(zip(kinds, sizes))]
