@@ -115,7 +115,9 @@ def repeated_spans(
     texts = documents.select(field(id_column).cast("bigint"), field(text_column).cast("binary")).toDF("id", "text")
     texts = texts.where(f"id IS NOT NULL AND octet_length(text) >= {length}")
     splitters = _choose_splitters(texts, length, bucket_bytes)
-    parcels = texts.mapInArrow(functools.partial(_send, splitters=splitters, length=length), _PARCELS)
+    # Which copies a task settles by itself depends on the order of its rows, so a retry must see the same order.
+    in_fixed_order = texts.sortWithinPartitions("id", "text")
+    parcels = in_fixed_order.mapInArrow(functools.partial(_send, splitters=splitters, length=length), _PARCELS)
     tasks = (len(splitters.cuts) + 1) * splitters.buckets_per_range // BUCKETS_PER_TASK
     sort_bucket = functools.partial(_sort_bucket, length=length)
     stretches = materialize(map_groups(parcels, ["bucket"], sort_bucket, "id bigint, start int, stop int", tasks))
