@@ -39,6 +39,7 @@ SENTENCES = {
     "Lesser": "(?:lesser|library) general public license|lgpl(?:v[23])?",
     "Gpl": f"gnu general public license|{_UNDER}{_GNU}gpl(?:v[23])?",
     "Version2": "(?:version |v ?|gpl ?v?|lgpl ?v?)2",
+    "Version21": "(?:version |v ?|lgpl ?v?)2 1",
     "Version3": "(?:version |v ?|[al]?gpl ?v?)3",
     "OrLater": "any later version|or later",
     "Attribution": _COMMONS,
@@ -105,7 +106,7 @@ RULES = (
     Rule("MPL-2.0", "weak_copyleft", "Mozilla2"),
     Rule("EPL-2.0", "weak_copyleft", "Eclipse2"),
     *_gnu("AGPL", "copyleft", "Affero", {"3.0": "Version3"}),
-    *_gnu("LGPL", "weak_copyleft", "Lesser", {"2.1": "Version2", "3.0": "Version3"}),
+    *_gnu("LGPL", "weak_copyleft", "Lesser", {"2.1": "Version2 Version21", "2.0": "Version2", "3.0": "Version3"}),
     *_gnu("GPL", "copyleft", "Gpl", {"2.0": "Version2", "3.0": "Version3"}),
     *_commons("BY-NC-SA", "restricted", "Attribution NonCommercial ShareAlike"),
     *_commons("BY-NC-ND", "restricted", "Attribution NonCommercial NoDerivatives"),

@@ -8,6 +8,8 @@ infinity.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 from brookmill.llm.arrays import offsets_of, spans, weighed_ranges
@@ -17,6 +19,7 @@ from brookmill.llm.piece_model import HASH_FACTOR, NO_PIECE, PieceModel
 INSIDE = -2
 
 _BLOCK_CHARACTERS = 2**18
+_FEW_WORDS = 4
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -48,6 +51,10 @@ def _viterbi(model: PieceModel, characters: np.ndarray, lengths: np.ndarray) ->
     totals, backpointers = np.zeros(len(characters)), np.full(len(characters), NO_PIECE, np.int32)
     for done, n_words in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
         ends = starts[:n_words] + done
+        if n_words <= _FEW_WORDS and done >= lattice.shape[1]:
+            places = spans(ends, lengths[:n_words] - done)
+            _advance_singly(model, lattice, places, unknown_score, totals, backpointers)
+            break
         options = lattice[ends, : done + 1]
         before = ends[:, None] - np.arange(1, min(done, options.shape[1]) + 1)
         scores = model.scores[options]
@@ -68,6 +75,30 @@ def _viterbi(model: PieceModel, characters: np.ndarray, lengths: np.ndarray) ->
     return endings
 
 
+def _advance_singly(
+    model: PieceModel,
+    lattice: np.ndarray,
+    places: np.ndarray,
+    unknown_score: float,
+    totals: np.ndarray,
+    backpointers: np.ndarray,
+) -> None:
+    """The same steps for the last few words, which may be so long that array calls for each would take minutes."""
+    scores, before, last = (memoryview(values) for values in (model.scores, totals, backpointers))
+
+    @functools.lru_cache(2**16)
+    def stay_apart(left: int, right: int) -> bool:
+        return not (model.merges and _would_merge(model, np.array([left]), np.array([right]))[0])
+
+    for end in places.tolist():
+        best = (before[end - 1] + unknown_score if lattice[end, 0] == NO_PIECE else -np.inf), NO_PIECE
+        for size, piece in enumerate(lattice[end].tolist(), 1):
+            if piece != NO_PIECE and stay_apart(last[end - size], piece):
+                total = before[end - size] + scores[piece]
+                best = (total, piece) if total >= best[0] else best
+        before[end], last[end] = best
+
+
 def _lattice(model: PieceModel, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each character and each length, the piece of that length that ends there."""
     lattice = np.full((len(characters), min(model.lengths.max(), lengths[0])), NO_PIECE, np.int32)

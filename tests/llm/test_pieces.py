@@ -58,6 +58,12 @@ def test_the_same_vocabulary_as_a_normalising_unigram_model(glued_pieces, tmp_pa
     assert sum(map(list.__eq__, found, expected)) > 0.9 * len(expected)
 
 
+def test_very_long_words(piece_model, library):
+    chance = random.Random(3)
+    texts = ["b" + "a" * 200_000, " " * 9999, "".join(chance.choices("ACGT", k=20_000)), "thereisnoend" * 999]
+    assert encode_texts(piece_model, pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+
+
 def test_columns_of_null_empty_repeated_and_very_long_texts(spark, piece_model, library):
     texts = ["", " ", "twice", "twice", "a▁b", "ab" * 600, prose(random.Random(2), 100_000)]
     rows = frame(spark, [(text, 1, 2) for text in [None, *texts]], "text string, token_ids int, c0 int")
