@@ -58,7 +58,9 @@ class AvroSchema:
 
     @property
     def spark_schema(self) -> T.StructType:
-        return T.StructType([T.StructField(item.name, from_arrow_type(ARROW_TYPES[item.kind])) for item in self.fields])
+        """A column per field. Those of no single primitive type are text."""
+        kinds = {item.name: item.kind if isinstance(item, AvroField) else "string" for item in self.fields}
+        return T.StructType([T.StructField(name, from_arrow_type(ARROW_TYPES[kind])) for name, kind in kinds.items()])
 
     def can_read(self, writer: AvroSchema) -> bool:
         """Whether every record of ``writer`` resolves: each field has a default or a fitting writer's field."""

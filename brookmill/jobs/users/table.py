@@ -52,7 +52,8 @@ def evolve_table(
     report = []
     for version, text in sorted(delivered.select("schema_version", "avro_schema").collect()):
         sent = deliveries.rows.where(F.col("schema_version") == version)
-        fields = AvroSchema.parse(text).spark_schema
+        declared = AvroSchema.parse(text, as_writer=True).spark_schema
+        fields = T.StructType([item for item in declared if item.name != "id"])
         records = parse_json(sent, "msg_value", fields, keep=["id", "schema_version", *_ARRIVAL])
         with cached(latest_per_key(records, ["id"], _ARRIVAL).drop(*_ARRIVAL)) as delivery:
             report += [(version, *change) for change in upsert_delivery(delivery, table, buckets)]

@@ -183,8 +183,9 @@ class KeyedTable(PartitionedTable):
         return self._with_layout_in(Location(spark, self.path))
 
     def _with_layout_in(self, folder: Location) -> KeyedTable | None:
+        """The table as the folder describes it. The order of versions is each writer's own affair."""
         layout = (folder / _LAYOUT).read_json()
-        return layout and replace(self, **layout | {"schema": T.StructType.fromJson(layout["schema"])})
+        return layout and replace(self, order_by=(), **layout | {"schema": T.StructType.fromJson(layout["schema"])})
 
     def _save_layout(self, folder: Location) -> None:
         schema = json.loads(as_type(self.schema).toNullable().json())
