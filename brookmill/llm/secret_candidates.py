@@ -89,6 +89,7 @@ def features(finding: Finding, dictionary: Container[str]) -> list[float]:
     counts, classes = Counter(value), [_CLASS_OF.get(character, len(_CLASSES)) for character in value]
     steps = [ord(second) - ord(first) for first, second in pairwise(value)]
     entropy = -sum(count / size * math.log2(count / size) for count in counts.values())
+    spelled = list(_dictionary_words(value.lower(), dictionary))
     before, after, path = (_words(part) for part in (finding.before, finding.after, finding.path))
     return [
         *(finding.kind == kind for kind in ("private_key", "url_password", "assignment", "random_string")),
@@ -101,7 +102,9 @@ def features(finding: Finding, dictionary: Container[str]) -> list[float]:
         sum(first != second for first, second in pairwise(classes)) / size,
         steps.count(0) / size,
         steps.count(1) / size,
-        sum(map(len, _dictionary_words(value.lower(), dictionary))) / size,
+        sum(map(len, spelled)) / size,
+        max(map(len, spelled), default=0),
+        any(word in value.lower() for word in EXAMPLE_WORDS),
         *(_nearness(before[::-1], group) for group in (SECRET_WORDS, IDENTIFIER_WORDS, EXAMPLE_WORDS)),
         _nearness(after, EXAMPLE_WORDS),
         *(_nearness(path, group) > 0 for group in (EXAMPLE_WORDS, SETTINGS_WORDS, GENERATED_WORDS)),

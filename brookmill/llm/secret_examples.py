@@ -12,11 +12,14 @@ from random import Random
 from brookmill.llm.secret_candidates import Finding, find_candidates, in_context
 
 _HEX = "0123456789abcdef"
+_BASE32 = string.ascii_uppercase + "234567"
 _UPPER = string.ascii_uppercase + string.digits
 _MIXED = string.ascii_letters + string.digits
 # Self-describing credentials: the frame, the alphabet and the length of each random part.
 _FORMATS = (
     ("AKIA{}", _UPPER, 16),
+    ("AKIA{}", _BASE32, 16),
+    ("ASIA{}", _BASE32, 16),
     ("ghp_{}", _MIXED, 36),
     ("ghp_{}", _HEX, 36),
     ("xoxb-{}-{}", _MIXED, 18),
@@ -51,6 +54,9 @@ def starter_findings(dictionary: Collection[str], count: int = 6000, seed: int =
 
 def _secret_line(random: Random, words: Sequence[str]) -> str:
     frame, alphabet, length = random.choice(_FORMATS)
+    if random.random() < 0.2:
+        # Some random keys happen to have no digit, and the forest must not take that for a sign of a word.
+        alphabet = "".join(filter(str.isalpha, alphabet))
     issued = frame.format(*(_draw(random, alphabet, length) for _ in range(3)))
     password = _draw(random, _MIXED + "!#%*", random.randint(10, 20))
     chosen = random.choice(words).title() + _draw(random, string.digits, 4) + random.choice("!#%")

@@ -108,4 +108,6 @@ def scan_secrets(
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts that one linear pass of RE2 cannot clear, and None for the others."""
-    return as_text(pc.if_else(pc.match_substring_regex(texts, ANY_CANDIDATE), texts, None)).to_pylist()
+    # Arrow 23 garbles a sliced text array that if_else mixes with nulls, so the choice is made among row numbers.
+    chosen = pc.if_else(pc.match_substring_regex(texts, ANY_CANDIDATE), np.arange(len(texts)), None)
+    return as_text(texts.take(chosen)).to_pylist()

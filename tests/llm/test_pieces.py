@@ -32,6 +32,7 @@ def glued_pieces(library):
 def test_ids_are_those_of_the_library(piece_model, library, glued_pieces):
     ids = encode_texts(piece_model, pa.array(glued_pieces))
     assert ids.to_pylist() == library.encode(glued_pieces, num_threads=1)
+    assert encode_texts(piece_model, pa.array(glued_pieces)[5:]).equals(ids[5:])
     assert decode_ids(piece_model, ids[5:]).to_pylist() == glued_pieces[5:]
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brookmill.llm import queries
+from brookmill.llm.arrays import PIECE_SIZE
 from brookmill.llm.forest import grow_forest
 from brookmill.llm.piece_model import whole_words
 from brookmill.llm.secret_candidates import ANY_CANDIDATE, find_candidates
@@ -74,6 +75,12 @@ def test_secrets_are_redacted_and_their_look_alikes_are_not(spark, classifier):
     assert_rows(scan_secrets(table.limit(0), classifier), [])
 
 
+def test_secrets_are_found_in_every_piece_of_a_large_batch(spark, classifier):
+    texts = [("and so on " * (PIECE_SIZE // 25) + f"token = {drawn(30)}",) for _ in range(8)]
+    scanned = scan_secrets(frame(spark, texts, "text string").coalesce(1), classifier)
+    assert_rows(scanned.selectExpr("right(redacted, 19)"), [("on token = [SECRET]",)] * 8)
+
+
 def test_a_team_can_teach_that_its_fixtures_are_harmless(spark):
     def files(count):
         rows = [(f"token = {drawn(30)}", ["deploy/.env", "tests/fixtures.py"][no % 2]) for no in range(count)]
