@@ -3,7 +3,7 @@
 Similar sets share a token of their prefixes under *every* global order of the tokens (Rong et al., 2013). The first
 order decides which documents meet; inside a task the filters of all orders are intersected before a pair is verified.
 
-1. Counters over all documents tell frequent shingles from rare ones. Every order puts the rare ones first.
+1. Counters over all documents tell frequent shingles and words from rare ones. Every order puts the rare ones first.
 2. Documents with the same set are reduced to one.
 3. A token's *hub* is the first document that has it in its prefix, and a *family* is all documents with a token of
    one hub. Each candidate pair lies in a family, and a thousand near copies make a few families, not a million pairs.
@@ -30,7 +30,16 @@ from brookmill.functions.names import field
 from brookmill.llm.arrays import lists, pieces
 from brookmill.llm.jaccard_tiles import link_similar
 from brookmill.llm.links import smallest_reachable
-from brookmill.llm.shingles import HASH_BITS, counter_of, frequency_levels, prefix_lengths, prefixes, shingle_sets
+from brookmill.llm.shingles import (
+    TIE_BITS,
+    Sets,
+    counter_of,
+    frequency_levels,
+    prefix_lengths,
+    prefixes,
+    shingle_sets,
+    word_hashes,
+)
 from brookmill.llm.tiles import TILE_KEY, into_tiles, map_groups
 from brookmill.operators.joins import balanced_join, lookup_join
 from brookmill.plans.stages import materialize, temporary_stages
@@ -47,12 +56,17 @@ _SHINGLES_PER_SPARE = 32
 
 
 class _Join(NamedTuple):
+    """``levels`` holds the frequency levels of the shingle counters and of the word counters, as two rows."""
+
     width: int
     threshold: Fraction
     orders: int
     block_shingles: int
     levels: Broadcast
 
+    def sets_of(self, texts: pa.Array) -> Sets:
+        return shingle_sets(word_hashes(texts), self.width, self.levels.value[1])
+
 
 def similar_groups(
     documents: DataFrame,
@@ -66,10 +80,10 @@ def similar_groups(
 ) -> DataFrame:
     """One row per document: its id, ``n_shingles``, and as ``component_id`` the smallest id that links lead to.
 
-    Two documents link if their sets of ``width``-word shingles (see :func:`brookmill.llm.shingles.shingle_sets`)
-    have a Jaccard similarity of at least ``threshold``, in whole-number arithmetic. Shingles are compared by 64-bit
-    hashes. ``orders``, ``counter_bits`` (2 to that power bytes are broadcast) and ``block_shingles`` change only the
-    cost; more counters pay off on a larger corpus.
+    Two documents link if their sets of ``width``-word shingles (see :mod:`brookmill.llm.shingles`) have a Jaccard
+    similarity of at least ``threshold``, in whole-number arithmetic. Shingles are compared by 57-bit hashes.
+    ``orders``, ``counter_bits`` and ``block_shingles`` change only the cost. Two tables of ``2 ** counter_bits`` bytes
+    are broadcast; larger ones pay off on a larger corpus.
 
     Null and wordless texts link with nothing. Ids are integers: rows with a null id are left out, and a repeated row
     counts once. Other columns are ignored, and an empty table gives no rows.
@@ -116,10 +130,12 @@ def _count_shingles(texts: DataFrame, width: int, n_counters: int) -> np.ndarray
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = None
         for piece in pieces(batches, _PIECE_BYTES):
-            counts = np.zeros(n_counters, np.uint32) if counts is None else counts
-            np.add.at(counts, counter_of(shingle_sets(piece["text"], width).values, n_counters), np.uint32(1))
+            counts = np.zeros((2, n_counters), np.uint32) if counts is None else counts
+            words = word_hashes(piece["text"])
+            for counters, counted in zip(counts, (shingle_sets(words, width), words)):
+                np.add.at(counters, counter_of(counted.values, n_counters), np.uint32(1))
         if counts is not None:
-            parts = [zstandard.compress(part.tobytes(), 1) for part in np.array_split(counts, _COUNTER_SLICES)]
+            parts = [zstandard.compress(part.tobytes(), 1) for part in counts.reshape(_COUNTER_SLICES, -1)]
             yield pa.record_batch({"slice": np.arange(_COUNTER_SLICES), "counts": parts})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,17 +148,17 @@ def _count_shingles(texts: DataFrame, width: int, n_counters: int) -> np.ndarray
 
     counted = texts.select("text").mapInArrow(count, "slice bigint, counts binary")
     slices = sorted(counted.repartition("slice").mapInArrow(add_up, "slice bigint, levels binary").collect())
-    return np.frombuffer(b"".join(row.levels for row in slices) or bytes(n_counters), np.uint8)
+    return np.frombuffer(b"".join(row.levels for row in slices) or bytes(2 * n_counters), np.uint8).reshape(2, -1)
 
 
 def _profile(batches: Iterator[pa.RecordBatch], join: _Join) -> Iterator[pa.RecordBatch]:
     """Each document's number of shingles, a 128-bit hash of its set, and its prefix in the first order."""
     for piece in pieces(batches, _PIECE_BYTES):
-        sets = shingle_sets(piece["text"], join.width)
+        sets = join.sets_of(piece["text"])
         sizes = sets.sizes()
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets.each())), np.int64)
         lengths = np.minimum(sizes, prefix_lengths(sizes, join.threshold) + sizes // _SHINGLES_PER_SPARE)
-        prefix = prefixes(sets, lengths, join.levels.value, order=0)
+        prefix = prefixes(sets, lengths, join.levels.value[0], order=0)
         columns = [piece["id"], sizes, digests[::2], digests[1::2], lists(prefix.values.view(np.int64), prefix.offsets)]
         yield pa.record_batch(columns, ["id", "size", "hash1", "hash2", "prefix"])
 
@@ -166,7 +182,7 @@ def _shared_prefix_tokens(profiles: DataFrame, join: _Join) -> DataFrame:
     Tokens that the counters call frequent pass as shared uncounted, so only rare ones are a shuffle key here.
     """
     postings = profiles.selectExpr("explode(prefix) AS token", "id", "size")
-    is_rare = F.col("token") < 2**HASH_BITS
+    is_rare = F.col("token") < 2**TIE_BITS
     rare = postings.where(is_rare).withColumn("holders", F.count("*").over(Window.partitionBy("token")))
     shared = rare.where("holders > 1").drop("holders").union(postings.where(~is_rare))
     counted = shared.withColumn("n_shared", F.count("*").over(Window.partitionBy("id")))
@@ -226,11 +242,11 @@ def _join_tiles(tiles: DataFrame, texts: DataFrame, join: _Join) -> DataFrame:
 
     def join_tile(tile: pa.RecordBatch) -> list[np.ndarray]:
         tile = tile.take(np.lexsort((tile["id"].to_numpy(), ~tile["pilot"].to_numpy(zero_copy_only=False))))
-        ids, blocks, sets = tile["id"].to_numpy(), tile["block"].to_numpy(), shingle_sets(tile["text"], join.width)
+        ids, blocks, sets = tile["id"].to_numpy(), tile["block"].to_numpy(), join.sets_of(tile["text"])
         allowed = ~np.tri(len(tile), dtype=bool)
         if tile["low_block"][0] != tile["high_block"][0]:
             allowed &= blocks[:, None] != blocks
-        roots = link_similar(sets, allowed, join.threshold, join.levels.value, join.orders)
+        roots = link_similar(sets, allowed, join.threshold, join.levels.value[0], join.orders)
         return [tile["group"].to_numpy(), ids, sets.sizes(), tile["divided"].to_numpy(zero_copy_only=False), ids[roots]]
 
     rows = tiles.join(texts, "id").select(*TILE_KEY, "block", "id", "pilot", "divided", "text")

@@ -13,9 +13,12 @@ import xxhash
 
 from brookmill.llm.arrays import offsets_of, scramble, spans, starts_run
 
-# A key in a global order is a frequency level followed by this many bits of a hash.
-HASH_BITS = 57
+# A key in a global order is a frequency level followed by this many bits that settle ties.
+TIE_BITS = 57
 
+# The lowest bits of a shingle's value tell how common its words are. The others are a hash.
+_WORD_BITS = 7
+_WORD_MASK = np.uint64(2**_WORD_BITS - 1)
 _MAX_LEVEL = 63
 _SIGNIFICANT_DEVIATIONS = 5
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -45,30 +48,42 @@ class Sets(NamedTuple):
         return Sets(self.values[chosen], offsets_of(chosen)[self.offsets])
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Sets:
-    """The sorted hashes of each text's distinct ``width``-word shingles.
+def word_hashes(texts: pa.Array) -> Sets:
+    """The words of each text in order. They are parted by ASCII white space, and only A to Z are lower-cased."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = split.flatten().dictionary_encode()
+    distinct, numbers = words.dictionary.cast(pa.large_binary()), words.indices.to_numpy()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)
+    is_word = pc.binary_length(distinct).to_numpy() > 0
+    return Sets(hashes[numbers], split.offsets.to_numpy()).keep(is_word[numbers])
+
 
-    Words are parted by ASCII white space, and only A to Z are lower-cased. A text of fewer words is one shingle,
-    and a null or wordless text has none.
+def shingle_sets(words: Sets, width: int, word_levels: np.ndarray | None = None) -> Sets:
+    """The sorted values of each text's distinct ``width``-word shingles.
+
+    A text of fewer words is one shingle, and one without words has none.
     """
-    words = _word_hashes(texts)
     counts = words.sizes()
     spaced_starts = words.offsets[:-1] + np.arange(len(counts)) * width
     spaced = np.zeros(len(words.values) + (len(counts) + 1) * width, np.uint64)
     spaced[spans(spaced_starts, counts)] = words.values
-    hashes = spaced[:-width].copy()
+    values = spaced[:-width].copy()
     for position in range(1, width):
-        hashes *= _WORD_FACTOR
-        hashes += spaced[position : position - width]
+        values *= _WORD_FACTOR
+        values += spaced[position : position - width]
+    values &= ~_WORD_MASK
+    if word_levels is not None:
+        totals = offsets_of(word_levels[counter_of(spaced[:-1], len(word_levels))]).view(np.uint64)
+        values |= np.minimum(totals[width:] - totals[:-width], _WORD_MASK)
     n_shingles = np.maximum(counts - width + 1, counts > 0)
-    shingles = Sets(hashes[spans(spaced_starts, n_shingles)], offsets_of(n_shingles)).sort()
+    shingles = Sets(values[spans(spaced_starts, n_shingles)], offsets_of(n_shingles)).sort()
     distinct = starts_run(shingles.values)
     distinct[shingles.offsets[:-1][n_shingles > 0]] = True
     return shingles.keep(distinct)
 
 
 def counter_of(hashes: np.ndarray, n_counters: int) -> np.ndarray:
-    """Which of a power of two of counters counts each shingle."""
+    """Which of a power of two of counters counts each word or shingle."""
     return (hashes >> np.uint64(65 - n_counters.bit_length())).view(np.int64)
 
 
@@ -86,17 +101,14 @@ def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def prefixes(sets: Sets, lengths: np.ndarray, levels: np.ndarray, order: int) -> Sets:
-    """The keys of each set's first members in the global order of that number: rare ones first, then by a hash."""
-    keys = levels[counter_of(sets.values, len(levels))].astype(np.uint64) << np.uint64(HASH_BITS)
-    keys |= scramble(sets.values, order) >> np.uint64(64 - HASH_BITS)
+    """The keys of each set's first members in the global order of that number.
+
+    Every order puts frequent shingles last and settles ties by a hash of its own. Counters cannot tell a shingle that
+    occurs once from one that occurs a few times by chance, so order 0 also prefers those made of rare words.
+    """
+    ties = scramble(sets.values, order) >> np.uint64(64 - TIE_BITS)
+    if order == 0:
+        ties = (sets.values & _WORD_MASK) << np.uint64(TIE_BITS - _WORD_BITS) | ties >> np.uint64(_WORD_BITS)
+    keys = levels[counter_of(sets.values, len(levels))].astype(np.uint64) << np.uint64(TIE_BITS) | ties
     Sets(keys, sets.offsets).sort()
     return Sets(keys[spans(sets.offsets[:-1], lengths)], offsets_of(lengths))
-
-
-def _word_hashes(texts: pa.Array) -> Sets:
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    words = split.flatten().dictionary_encode()
-    distinct, numbers = words.dictionary.cast(pa.large_binary()), words.indices.to_numpy()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)
-    is_word = pc.binary_length(distinct).to_numpy() > 0
-    return Sets(hashes[numbers], split.offsets.to_numpy()).keep(is_word[numbers])

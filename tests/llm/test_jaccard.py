@@ -11,7 +11,7 @@ import pytest
 from brookmill.llm import queries
 from brookmill.llm.jaccard import drop_near_duplicates, similar_groups
 from brookmill.llm.jaccard_tiles import candidate_pairs
-from brookmill.llm.shingles import shingle_sets
+from brookmill.llm.shingles import shingle_sets, word_hashes
 from tests.llm.support import components, edited, prose
 from tests.support import assert_rows, frame, rows_of, run_sql
 
@@ -61,7 +61,7 @@ def test_each_further_order_removes_candidates_and_no_link():
     phrases = [prose(chance, 7) for _ in range(40)]
     texts = [" ".join(chance.sample(phrases, 9)) for _ in range(80)]
     texts += [edited(chance, text, 1) for text in texts[:20]]
-    sets, allowed = shingle_sets(pa.array(texts), 5), ~np.tri(len(texts), dtype=bool)
+    sets, allowed = shingle_sets(word_hashes(pa.array(texts)), 5), ~np.tri(len(texts), dtype=bool)
     one, two, three = (candidate_pairs(sets, allowed, Fraction(4, 5), np.zeros(64, np.uint8), n) for n in (1, 2, 3))
     links = similar_pairs({no: shingles(text, 5) for no, text in enumerate(texts)}, 80)
     assert one.sum() > two.sum() > three.sum() and len(links) == 20 and all(three[link] for link in links)
