@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import json
 import os
@@ -100,8 +101,16 @@ class Location:
             stream.close()
 
     def read_json(self) -> object | None:
-        """The file's value, or None if there is no file."""
-        return json.loads(self.read_bytes()) if self.exists() else None
+        """The value that :meth:`write_json` last wrote, or None.
+
+        Some file systems drop the old file before they rename. After a crash in between, the draft holds the value.
+        """
+        if self.exists():
+            return json.loads(self.read_bytes())
+        draft = Location(self._spark, f"{self.path}.draft")
+        with contextlib.suppress(json.JSONDecodeError):
+            return json.loads(draft.read_bytes()) if draft.exists() else None
+        return None
 
     def write_json(self, value: object) -> None:
         """Write a draft and rename it over the file, as Spark does with checkpoints, so that it is never half there."""

@@ -336,6 +336,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
             assert scratch_path(spark, "stage").startswith(f"{tmp_path}/")
 
 
+def test_a_value_survives_a_crash_while_it_is_replaced(spark, tmp_path):
+    file = Location(spark, tmp_path / "value.json")
+    for draft, found in (("[1, ", None), ("[1, 2]", [1, 2])):
+        (tmp_path / "value.json.draft").write_text(draft)
+        assert file.read_json() == found
+    file.write_json([3])
+    assert file.read_json() == [3]
+
+
 def test_temporary_stages_are_freed(spark):
     with temporary_stages() as store:
         (file,) = store(spark.range(0, 5, 1, 1), "numbers").inputFiles()
