@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from brookmill.functions.names import as_type
 
-PIECE_SIZE = 4 * 2**20
+PIECE_SIZE = 2 * 2**20
 
 
 def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_SIZE) -> Iterator[pa.RecordBatch]:
@@ -27,6 +27,8 @@ def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_SIZE) -> Iterato
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         for start, stop in weighed_ranges(measure(values).fill_null(0).to_numpy(), size):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and would otherwise hold on to the most that Arrow ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def piecewise_udf(

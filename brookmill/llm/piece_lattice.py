@@ -18,7 +18,7 @@ from brookmill.llm.piece_model import HASH_FACTOR, NO_PIECE, PieceModel
 # Marks a character that does not end a piece. One that no piece covers ends NO_PIECE.
 INSIDE = -2
 
-_BLOCK_CHARACTERS = 2**18
+_BLOCK_CHARACTERS = 2**17
 _FEW_WORDS = 4
 _UNKNOWN_PENALTY = 10.0
 
