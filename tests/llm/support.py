@@ -1,4 +1,4 @@
-"""Made-up prose and plain reference computations that several of these tests share."""
+"""Made-up prose and plain computations that several of these tests share."""
 
 from __future__ import annotations
 
