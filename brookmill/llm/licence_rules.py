@@ -7,8 +7,10 @@ from typing import NamedTuple
 # From most to least restrictive.
 CATEGORIES = ("proprietary", "restricted", "copyleft", "weak_copyleft", "unknown", "permissive", "public_domain")
 
-# Words that make a sentence legal text. One that has them and is not known is counted as unknown.
-LEGAL_WORDS = r"licen[cs]|copyright|rights\W+reserved|public\W+domain|warrant|redistribut|creative\W+commons"
+# Beginnings of words that make a sentence legal text. One that has them and is not known is counted as unknown.
+LEGAL_WORDS = (
+    r"licen[cs] unlicen[cs] copyright rights\W+reserved public\W+domain warrant redistribut creative\W+commons".split()
+)
 
 _VERSION = "(?:version |v ?)?"
 _GNU = "(?:gnu )?"
@@ -59,10 +61,10 @@ DISCLAIMER = (
 )
 # A sentence with one of these names a licence without granting it.
 DENIAL = "(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available|covered|in the public)"
-# Every pattern above that can begin a rule contains one of these, or of LEGAL_WORDS.
+# A sentence can only be a known one if a word in it begins with one of these, or of LEGAL_WORDS.
 HINTS = (
-    r"permission|advertising|endorse|proprietary|unauthori|gpl|bsd|apache|cc\W+by|cc0|\b(?:mpl|epl)\b"
-    r"|(?:under|subject to|governed by).{0,20}\b(?:mit|isc)\b"
+    *r"permission advertising endorse proprietary unauthori gpl agpl lgpl bsd apache cc\W+by cc0 mpl epl".split(),
+    *(rf"{word}.{{0,24}}\b(?:mit|isc)\b" for word in ("under", "subject", "governed")),
 )
 
 

@@ -65,7 +65,10 @@ def _no_names() -> Column:
 
 
 def _may_be_legal(lowered: Column) -> Column:
-    return lowered.rlike(f"{LEGAL_WORDS}|{HINTS}")
+    """The JVM would try every cue at every place. Two letters at the start of a word rule out nearly all places."""
+    cues = [*LEGAL_WORDS, *HINTS]
+    first, second = ("".join(sorted({cue[place] for cue in cues})) for place in (0, 1))
+    return lowered.rlike(f"(?<![a-z])(?=[{first}][{second}])(?:{'|'.join(cues)})")
 
 
 def _identifiers(lowered: Column) -> Column:
@@ -77,7 +80,7 @@ def _identifiers(lowered: Column) -> Column:
             return sentence.rlike(rf"\b(?:{pattern})\b")
 
         known = F.array_compact(F.array(*(F.when(has(pattern), name) for name, pattern in SENTENCES.items())))
-        other = F.array_compact(F.array(F.when(sentence.rlike(LEGAL_WORDS) & ~has(DISCLAIMER), UNKNOWN)))
+        other = F.array_compact(F.array(F.when(sentence.rlike("|".join(LEGAL_WORDS)) & ~has(DISCLAIMER), UNKNOWN)))
         return using(known, lambda names: F.when((F.size(names) > 0) & ~has(DENIAL), names).otherwise(other))
 
     sentences = F.filter(F.transform(F.split(lowered, _SENTENCE_END), normalise), _may_be_legal)
