@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from brookmill.llm.arrays import spans
 from brookmill.llm.vectors import unit_rows
 
 _ROTATION_STEPS = 3
@@ -62,8 +63,8 @@ class CrossPolytopeHash:
             axes = np.argsort(-nearness, axis=1, kind="stable")
             behind = np.square(nearness.max(axis=1, keepdims=True) - np.take_along_axis(nearness, axes, axis=1))
             # The pair of the i-th bucket and the j-th axis has i * j pairs that are no worse.
-            ranks = np.outer(np.arange(costs.shape[1]) + 1, np.arange(behind.shape[1]) + 1)
-            earlier, added = np.nonzero(ranks <= count)
+            widths = np.minimum(count // np.arange(1, costs.shape[1] + 1), behind.shape[1])
+            earlier, added = np.repeat(np.arange(len(widths)), widths), spans(np.zeros_like(widths), widths)
             costs, buckets = costs[:, earlier] + behind[:, added], buckets[:, earlier] * axes.shape[1] + axes[:, added]
             best = np.argsort(costs, axis=1, kind="stable")[:, :count]
             costs, buckets = np.take_along_axis(costs, best, axis=1), np.take_along_axis(buckets, best, axis=1)

@@ -31,6 +31,7 @@ SHARD_COMPONENTS = 2**19
 RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 
 _PIECE_COMPONENTS = 2**16
+_PIECE_PROBES = 2**18
 _CANDIDATES = "query_id bigint, vec_id bigint, score double"
 _MEMBERS = "group bigint, id bigint, buckets array<bigint>"
 
@@ -64,6 +65,8 @@ def nearest_neighbours(
     null id. A repeated row counts once. Vectors of different lengths are searched apart. Other columns are ignored,
     and an empty table gives no rows.
     """
+    if not 0 < recall <= 1 or min(k, tables, tuning_queries) < 1:
+        raise ValueError("recall must be above 0 and at most 1, and k, tables and tuning_queries at least 1")
     search = functools.partial(_search, k=k, recall=recall, tables=tables, tuning_queries=tuning_queries, seed=seed)
     return _for_each_length(vectors, queries, k, id_column, vector_column, search)
 
@@ -138,20 +141,28 @@ def _search(
 
 def _probes_for_recall(index: _Index, queries: np.ndarray, neighbours: np.ndarray, recall: float) -> int:
     """The fewest probes per table with which a share ``recall`` of the queries find the neighbour in their row."""
-    hashing = index.hashing
-    distinct, query_of_pair = np.unique(queries, axis=0, return_inverse=True)
-    asked, wanted = hashing.to_sphere(distinct), hashing.to_sphere(neighbours)
     needed, tried = np.full(len(queries), np.inf), 16
     while np.isfinite(needed).mean() < recall:
-        tried *= 4
-        for table in range(index.tables):
-            hits = hashing.probes(asked, table, tried)[query_of_pair] == hashing.buckets(wanted, table)[:, None]
-            needed = np.minimum(needed, np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, np.inf))
+        tried, missed = 4 * tried, np.flatnonzero(np.isinf(needed))
+        step = max(_PIECE_PROBES // tried, 1)
+        for rows in np.split(missed, range(step, len(missed), step)):
+            needed[rows] = _probes_until_found(index, queries[rows], neighbours[rows], tried)
     probes = int(np.sort(needed)[math.ceil(recall * len(needed)) - 1])
-    logger.info("%d of %d buckets give a recall of %.3f", probes, 2**hashing.bits, (needed <= probes).mean())
+    logger.info("%d of %d buckets give a recall of %.3f", probes, 2**index.hashing.bits, (needed <= probes).mean())
     return probes
 
 
+def _probes_until_found(index: _Index, queries: np.ndarray, neighbours: np.ndarray, tried: int) -> np.ndarray:
+    """After how many probes per table each query finds the neighbour in its row; infinite if not within ``tried``."""
+    hashing = index.hashing
+    distinct, query_of_pair = np.unique(queries, axis=0, return_inverse=True)
+    asked, wanted, needed = hashing.to_sphere(distinct), hashing.to_sphere(neighbours), np.full(len(queries), np.inf)
+    for table in range(index.tables):
+        hits = hashing.probes(asked, table, tried)[query_of_pair] == hashing.buckets(wanted, table)[:, None]
+        needed = np.minimum(needed, np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, np.inf))
+    return needed
+
+
 def _place(batches: Iterator[pa.RecordBatch], index: _Index, probes: int) -> Iterator[pa.RecordBatch]:
     """A row for each vector and each shard in which it has buckets."""
     hashing = index.hashing

@@ -99,6 +99,21 @@ def test_recall_with_uneven_lengths_an_offset_and_a_third_of_copies(spark, monke
     assert recall_of(exact_neighbours(table, asked), matrix, range(0, 3000, 20)) == 1
 
 
+def test_tuning_in_small_pieces_finds_the_same_neighbours(spark, monkeypatch):
+    table = embeddings(spark, np.random.default_rng(5).normal(size=(4000, 40)))
+    options = {"queries": table.where("vec_id % 200 = 0"), "tables": 1}
+    at_once = rows_of(nearest_neighbours(table, **options))
+    monkeypatch.setattr(neighbours, "_PIECE_PROBES", 200)
+    assert_rows(nearest_neighbours(table, **options), at_once)
+
+
+@pytest.mark.parametrize("options", [{"recall": 1.1}, {"recall": 0}, {"tables": 0}, {"tuning_queries": 0}, {"k": 0}])
+def test_a_search_that_cannot_succeed_is_refused(spark, options):
+    table = embeddings(spark, np.eye(3))
+    with pytest.raises(ValueError, match="at least 1"):
+        nearest_neighbours(table, table, **options)
+
+
 def test_few_candidates_ties_and_odd_vectors(spark):
     rows = [(0, [1.0, 0.0], 0), (7, [1.0, 2.0], None), (5, [-1.0, 0.0], 0), (6, [1.0, 0.0], 0), (8, [1.0] * 3, 0)]
     rows += [rows[1], (None, [1.0, 0.0], 0), *((10 + no, vector, 0) for no, vector in enumerate(UNUSABLE))]
