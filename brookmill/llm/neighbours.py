@@ -21,7 +21,7 @@ from brookmill.functions.names import field
 from brookmill.llm.arrays import lists, pieces, run_bounds, spans
 from brookmill.llm.cross_polytope import CrossPolytopeHash
 from brookmill.llm.tiles import TILE_KEY, into_tiles, map_groups, sides
-from brookmill.llm.vectors import is_usable, matrix_of
+from brookmill.llm.vectors import is_usable, matrix_of, vectors_in
 from brookmill.plans.stages import materialize, temporary_stages
 
 logger = logging.getLogger(__name__)
@@ -82,7 +82,7 @@ def _for_each_length(
     vectors: DataFrame, queries: DataFrame, k: int, id_column: str, vector_column: str, search: Callable
 ) -> DataFrame:
     def usable(rows: DataFrame) -> DataFrame:
-        named = rows.select(field(id_column).cast("bigint"), field(vector_column).cast("array<double>"))
+        named = rows.select(field(id_column).cast("bigint"), vectors_in(rows, vector_column))
         named = named.toDF("id", "vector")
         return named.where(F.col("id").isNotNull() & is_usable(F.col("vector"))).dropDuplicates(["id"])
 

@@ -25,7 +25,7 @@ from brookmill.functions.names import field
 from brookmill.llm.arrays import pieces, scramble
 from brookmill.llm.links import smallest_reachable, unite
 from brookmill.llm.tiles import TILE_KEY, into_tiles, map_groups, sides
-from brookmill.llm.vectors import is_usable, matrix_of, unit_rows
+from brookmill.llm.vectors import is_usable, matrix_of, unit_rows, vectors_in
 from brookmill.operators.joins import balanced_join
 from brookmill.plans.stages import materialize, temporary_stages
 
@@ -105,7 +105,7 @@ def near_duplicate_vectors(
     Other columns are ignored, and an empty table gives no rows.
     """
     label = field(label_column) if label_column else F.lit(0)
-    vector = field(vector_column).cast("array<double>")
+    vector = vectors_in(embeddings, vector_column)
     takes_part = is_usable(vector) & label.isNotNull()
     rows = embeddings.where(field(id_column).isNotNull()).select(
         field(id_column).cast("bigint").alias("id"),

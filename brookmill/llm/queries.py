@@ -17,7 +17,7 @@ from brookmill.llm.quality import quality_score, train_quality_model
 from brookmill.llm.recipe import HELD_OUT, LEAST_QUALITY, MIX
 from brookmill.llm.repeats import remove_repeats
 from brookmill.llm.secret_scan import scan_secrets, starter_classifier
-from brookmill.llm.tables import load_table
+from brookmill.llm.tables import load_embeddings, load_table
 from brookmill.plans.stages import materialize
 
 
@@ -82,11 +82,11 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among the vectors of its label with a cosine of 0.98 or more."""
-    embeddings = load_table(spark, data_dir, "embeddings")
+    embeddings = load_embeddings(spark, data_dir)
     return near_duplicate_vectors(embeddings, label_column="label", search=CollisionSearch(threshold=0.98))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all vectors to each vector whose id is divisible by 100."""
-    embeddings = load_table(spark, data_dir, "embeddings")
+    embeddings = load_embeddings(spark, data_dir)
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)

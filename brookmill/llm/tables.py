@@ -11,10 +11,14 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<double>, label int",
 }
 
 
 def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table under its declared schema, ready for costly work on each row."""
     return on_all_cores(spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table)))
+
+
+def load_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id``, ``label`` and ``embedding``, the last in whichever precision it is stored."""
+    return on_all_cores(spark.read.parquet(table_path(data_dir, "embeddings"))).select("vec_id", "label", "embedding")

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brookmill.functions.names import field
+
+
+def vectors_in(rows: DataFrame, name: str) -> Column:
+    """A column as lists of doubles or, if it is stored so, of floats, which take half the room in a shuffle."""
+    [(_, stored_as)] = rows.select(field(name)).dtypes
+    return field(name) if stored_as == "array<float>" else field(name).cast("array<double>")
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has a direction: it is not null or zero, and has no null or non-finite component."""
@@ -15,8 +23,8 @@ def is_usable(vector: Column) -> Column:
 
 
 def matrix_of(vectors: pa.Array) -> np.ndarray:
-    """One row for each of at least one list of equal length."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    """One row, in double precision, for each of at least one list of equal length."""
+    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -122,6 +122,18 @@ def test_few_candidates_ties_and_odd_vectors(spark):
     assert_rows(found, [(0, 1, 6, 0.0), (0, 2, 5, 2.0), (0, 3, 7, 2.0)])
 
 
+def test_floats_give_the_same_rows_as_their_doubles(spark):
+    chance = np.random.default_rng(6)
+    matrix = np.repeat(chance.normal(size=(40, 16)), 5, axis=0) + chance.normal(size=(200, 16)) * 0.14
+    # The squares of the last two overflow and vanish in single precision.
+    vectors = [*matrix.tolist(), *UNUSABLE, [1e30] * 16, [1e-30] * 16]
+    table = frame(spark, [(no, vector, 0) for no, vector in enumerate(vectors)], EMBEDDINGS)
+    floats = table.selectExpr("vec_id", "CAST(embedding AS array<float>)")
+    doubles = floats.selectExpr("vec_id", "CAST(embedding AS array<double>)")
+    assert_rows(nearest_neighbours(floats, floats), rows_of(nearest_neighbours(doubles, doubles)))
+    assert_rows(near_duplicate_vectors(floats), rows_of(near_duplicate_vectors(doubles)))
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [], EMBEDDINGS)
     assert_rows(near_duplicate_vectors(empty), [])
