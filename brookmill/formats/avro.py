@@ -1,18 +1,18 @@
-"""Avro messages to typed columns and back, on tables and streams.
+"""Avro messages to typed columns and back, on tables and streams. A payload that cannot be decoded fails no job.
 
-Records are flat: each field is a primitive type or its union with null. A writer's enum, fixed and wider union fields
-are skipped. No connector jar is needed, only the payload column leaves the JVM, and a payload that cannot be decoded
-does not fail the job. Spark's own encoder is used where the ``spark-avro`` module is loaded. Its decoder is not,
-because it gives the same row for a broken payload as for a record of nulls.
+Where the ``spark-avro`` module is loaded, Spark's own functions code bare records, which may then be nested. Elsewhere,
+and for messages of mixed versions, records are flat: each field is a primitive type, a date or a timestamp, or its
+union with null. A writer's enum, fixed and wider union fields are skipped, and only the payload leaves the JVM.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from importlib.resources.abc import Traversable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from brookmill.formats.avro_binary import ARROW_TYPES, AvroField, SkippedField, decode, encode
 from brookmill.functions.labels import first_label
-from brookmill.functions.names import field
+from brookmill.functions.names import field, using
+from brookmill.functions.times import from_epoch_millis
 from brookmill.plans.stages import with_column_once
 from brookmill.session import has_jvm_class
 from brookmill.storage import read_definition
@@ -36,34 +37,83 @@ _BUILT_IN_CLASS = "org.apache.spark.sql.avro.CatalystDataToAvro"
 _WIDENING = ("int", "long", "float", "double")
 
 
+class _Meaning(NamedTuple):
+    column_type: T.DataType
+    from_number: Callable[[Column], Column]
+    to_number: Callable[[Column], Column]
+
+
+# The logical types that flat records can have, and how their columns and the numbers on the wire are converted.
+_MEANINGS = {
+    "date": _Meaning(T.DateType(), F.date_from_unix_date, F.unix_date),
+    "timestamp-millis": _Meaning(T.TimestampType(), from_epoch_millis, F.unix_millis),
+    "timestamp-micros": _Meaning(T.TimestampType(), F.timestamp_micros, F.unix_micros),
+}
+# Those that only Spark's module converts. Any other is read as its base type, as the Avro specification asks.
+_NEED_MODULE = ("decimal", "local-timestamp-millis", "local-timestamp-micros")
+
+
+@dataclass(frozen=True)
+class ModuleSchema:
+    """Any record schema, nested or not, as the ``spark-avro`` module understands it."""
+
+    text: str
+
+    @property
+    def spark_schema(self) -> T.StructType:
+        jvm = SparkSession.active()._jvm
+        parsed = jvm.org.apache.avro.Schema.Parser().parse(self.text)
+        columns = jvm.org.apache.spark.sql.avro.SchemaConverters.toSqlType(parsed).dataType()
+        return T.StructType.fromJson(json.loads(columns.json())).toNullable()
+
+
 @dataclass(frozen=True)
 class AvroSchema:
+    """The schema of a flat record."""
+
     fields: tuple[AvroField | SkippedField, ...]
     defaults: Mapping[str, object]
+    logical_types: Mapping[str, str]
     text: str
 
     @classmethod
     def parse(cls, text: str | bytes, *, as_writer: bool = False) -> AvroSchema:
         """Only a schema that is read ``as_writer``, to resolve it against another, may have fields to skip."""
-        record = json.loads(text)
-        if not isinstance(record, dict) or record.get("type") != "record":
-            raise ValueError("an Avro message schema must be a record")
+        record = _record_schema(text)
         defaults, named = {item["name"]: item["default"] for item in record["fields"] if "default" in item}, {}
         fields = tuple(_parse_field(item["name"], item["type"], named, as_writer) for item in record["fields"])
-        return cls(fields, defaults, json.dumps(record))
+        logical_types = {item["name"]: kind for item in record["fields"] if (kind := _logical_type(item["type"]))}
+        for name, kind in logical_types.items():
+            if kind in _NEED_MODULE and not as_writer:
+                raise ValueError(f"field {name} is a {kind}, which only the spark-avro module converts")
+        return cls(fields, defaults, logical_types, json.dumps(record))
 
     @classmethod
-    def load(cls, spark: SparkSession, file: str | Traversable) -> AvroSchema:
-        return cls.parse(read_definition(spark, file, "Avro schema"))
+    def load(cls, spark: SparkSession, file: str | Traversable) -> AvroSchema | ModuleSchema:
+        """The schema of bare records. It has to be flat unless the ``spark-avro`` module is loaded."""
+        text = json.dumps(_record_schema(read_definition(spark, file, "Avro schema")))
+        return ModuleSchema(text) if has_jvm_class(_BUILT_IN_CLASS) else cls.parse(text)
 
     @property
     def spark_schema(self) -> T.StructType:
         """A column per field. Those of no single primitive type are text."""
         kinds = {item.name: item.kind if isinstance(item, AvroField) else "string" for item in self.fields}
-        return T.StructType([T.StructField(name, from_arrow_type(ARROW_TYPES[kind])) for name, kind in kinds.items()])
+        types = {name: from_arrow_type(ARROW_TYPES[kind]) for name, kind in kinds.items()}
+        types |= {name: meaning.column_type for name, meaning in self.meanings.items()}
+        return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+    @property
+    def meanings(self) -> dict[str, _Meaning]:
+        """The fields whose numbers stand for dates or times."""
+        return {name: _MEANINGS[kind] for name, kind in self.logical_types.items() if kind in _MEANINGS}
 
     def can_read(self, writer: AvroSchema) -> bool:
-        """Whether every record of ``writer`` resolves: each field has a default or a fitting writer's field."""
+        """Whether every record of ``writer`` resolves: each field has a default or a fitting writer's field.
+
+        A field does not fit if the two give it different logical types, such as milliseconds and microseconds.
+        """
+        if any(writer.logical_types.get(name, kind) != kind for name, kind in self.logical_types.items()):
+            return False
         written = {item.name: item for item in writer.fields}
         return all(
             _fits(written[item.name], item) if item.name in written else item.name in self.defaults
@@ -92,17 +142,19 @@ def load_writers(registry: DataFrame, messages: DataFrame) -> dict[int, AvroSche
     return writers
 
 
-def encode_avro(schema: AvroSchema) -> Column:
+def encode_avro(schema: AvroSchema | ModuleSchema) -> Column:
     """The columns that ``schema`` names, as one bare Avro record."""
-    fields, values = schema.fields, [field(f.name).cast(f.dataType).alias(f.name) for f in schema.spark_schema]
+    values = {item.name: field(item.name).cast(item.dataType) for item in schema.spark_schema}
     if has_jvm_class(_BUILT_IN_CLASS):
-        return built_in.to_avro(F.struct(*values), schema.text)
+        return built_in.to_avro(F.struct(*(value.alias(name) for name, value in values.items())), schema.text)
+    values |= {name: meaning.to_number(values[name]) for name, meaning in schema.meanings.items()}
+    fields = schema.fields
 
     @F.arrow_udf("binary")
     def to_avro(*columns: pa.Array) -> pa.Array:
         return encode(columns, fields)
 
-    return to_avro(*values)
+    return to_avro(*values.values())
 
 
 def encode_versioned_avro(schema: AvroSchema, version: int) -> Column:
@@ -110,8 +162,12 @@ def encode_versioned_avro(schema: AvroSchema, version: int) -> Column:
     return F.concat(F.lit(b"\0" + version.to_bytes(4, "big")), encode_avro(schema))
 
 
-def decode_avro(payload: Column, schema: AvroSchema) -> Column:
+def decode_avro(payload: Column, schema: AvroSchema | ModuleSchema) -> Column:
     """A bare record as a struct; null where it cannot be decoded. Bytes after a whole record are ignored."""
+    if has_jvm_class(_BUILT_IN_CLASS):
+        # Spark gives a row of nulls for a broken payload. Inside a frame, which takes no bytes, that is a null record.
+        frame = {"type": "record", "name": "_Frame", "fields": [{"name": "record", "type": json.loads(schema.text)}]}
+        return built_in.from_avro(payload, json.dumps(frame), {"mode": "PERMISSIVE"})["record"]
     return _resolved_record(F.lit(0), payload, {0: schema}, schema)
 
 
@@ -160,7 +216,7 @@ def _resolved_record(version: Column, body: Column, writers: Mapping[int, AvroSc
         ]
         return pa.StructArray.from_arrays(columns, fields=wanted, mask=pa.array(~intact))
 
-    @F.arrow_udf(reader.spark_schema)
+    @F.arrow_udf(from_arrow_type(pa.struct(wanted)))
     def from_avro(versions: pa.Array, bodies: pa.Array) -> pa.Array:
         numbers = versions.to_numpy()
         records = [pa.nulls(1, pa.struct(wanted))]
@@ -171,7 +227,25 @@ def _resolved_record(version: Column, body: Column, writers: Mapping[int, AvroSc
             records.append(resolve(bodies.take(rows), layouts[number]))
         return pa.concat_arrays(records).take(places)
 
-    return from_avro(version, body)
+    def with_times(record: Column) -> Column:
+        for name, meaning in reader.meanings.items():
+            record = record.withField(name, meaning.from_number(record[name]))
+        return record
+
+    return using(from_avro(version, body), with_times) if reader.meanings else from_avro(version, body)
+
+
+def _record_schema(text: str | bytes) -> dict:
+    record = json.loads(text)
+    if not isinstance(record, dict) or record.get("type") != "record":
+        raise ValueError("an Avro message schema must be a record")
+    return record
+
+
+def _logical_type(declared: object) -> str | None:
+    """That of a field's only type besides null."""
+    branches = [branch for branch in declared if branch != "null"] if isinstance(declared, list) else [declared]
+    return branches[0].get("logicalType") if len(branches) == 1 and isinstance(branches[0], dict) else None
 
 
 def _parse_field(name: str, declared: object, named: dict[str, str | int], may_skip: bool) -> AvroField | SkippedField:

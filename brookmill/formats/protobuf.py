@@ -1,7 +1,7 @@
 """Protobuf messages to typed columns and back, on tables and streams.
 
-Messages are flat: each field is a single scalar. Spark's own functions do the coding where the ``spark-protobuf``
-module is loaded, and :mod:`brookmill.formats.protobuf_binary` does it elsewhere. A broken payload fails no job.
+Spark's own functions do the coding where the ``spark-protobuf`` module is loaded, and messages may then be nested.
+Elsewhere :mod:`brookmill.formats.protobuf_binary` does it, for fields of single scalars. A broken payload fails no job.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ _BUILT_IN_CLASS = "org.apache.spark.sql.protobuf.ProtobufDataToCatalyst"
 _OPTIONS = {"enums.as.ints": "true", "upcast.unsigned.ints": "true"}
 
 
+class NestedMessage(ValueError):
+    """A message has a field that only Spark's module can code."""
+
+
 @dataclass(frozen=True)
 class MessageType:
     """One message of a serialized ``FileDescriptorSet``."""
@@ -56,22 +60,30 @@ class MessageType:
         for item in classes[self.name].DESCRIPTOR.fields:
             kind = descriptor_pb2.FieldDescriptorProto.Type.Name(item.type).removeprefix("TYPE_").lower()
             if kind not in SCALARS or isinstance(item.default_value, list):
-                raise ValueError(f"field {item.name} of {self.name} is not a single scalar")
+                raise NestedMessage(f"field {item.name} of {self.name} is not a single scalar; load spark-protobuf")
             oneof = item.containing_oneof and item.containing_oneof.name
             fields.append(ProtobufField(item.name, item.number, kind, item.default_value, item.has_presence, oneof))
         return fields
 
     @property
     def spark_schema(self) -> T.StructType:
-        return T.StructType([T.StructField(f.name, from_arrow_type(SCALARS[f.kind].column_type)) for f in self.fields])
+        try:
+            fields = self.fields
+        except NestedMessage:
+            if not has_jvm_class(_BUILT_IN_CLASS):
+                raise
+            decoded = SparkSession.active().range(0).select(decode_protobuf(F.lit(b""), self))
+            return decoded.schema[0].dataType.toNullable()
+        return T.StructType([T.StructField(f.name, from_arrow_type(SCALARS[f.kind].column_type)) for f in fields])
 
 
 def encode_protobuf(message_type: MessageType) -> Column:
     """The columns that the message names, as one payload. Null fields are left out, as are proto3 defaults."""
-    fields, values = message_type.fields, [_field_value(item) for item in message_type.spark_schema]
+    values = [_field_value(item) for item in message_type.spark_schema]
     if has_jvm_class(_BUILT_IN_CLASS):
         record, descriptors = F.struct(*values), message_type.descriptors
         return built_in.to_protobuf(record, message_type.name, options=_OPTIONS, binaryDescriptorSet=descriptors)
+    fields = message_type.fields
 
     @F.arrow_udf("binary")
     def to_protobuf(*columns: pa.Array) -> pa.Array:
@@ -82,12 +94,12 @@ def encode_protobuf(message_type: MessageType) -> Column:
 
 def decode_protobuf(payload: Column, message_type: MessageType) -> Column:
     """A message as a struct; null where it cannot be decoded. Absent fields have their type's default, such as 0."""
-    fields = message_type.fields
     if has_jvm_class(_BUILT_IN_CLASS):
         options = {**_OPTIONS, "mode": "PERMISSIVE", "emit.default.values": "true"}
         return built_in.from_protobuf(
             payload, message_type.name, options=options, binaryDescriptorSet=message_type.descriptors
         )
+    fields = message_type.fields
 
     @F.arrow_udf(message_type.spark_schema)
     def from_protobuf(payloads: pa.Array) -> pa.Array:

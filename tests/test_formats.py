@@ -2,10 +2,11 @@
 
 import json
 import random
+from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
-from google.protobuf import descriptor_pb2, message_factory
+from google.protobuf import descriptor_pb2, message_factory, text_format
 from google.protobuf.message import DecodeError
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -321,3 +322,74 @@ def test_sparks_own_functions_are_used_where_their_modules_are_loaded(spark, mon
     person, schema = MessageType.load(spark, PERSON_DESCRIPTOR, "Person"), schema_of(wire.PERSON_AVRO)
     calls = spark.range(1).select(encode_avro(schema), encode_protobuf(person), decode_protobuf(F.col("id"), person))
     assert_rows(calls, [(str([schema.text, None]), "['Person', None]", "['Person', 'PERMISSIVE']")])
+
+
+def logical(base, name, **details):
+    return {"type": base, "logicalType": name, **details}
+
+
+def record_of(name="Visit", **types):
+    return {"type": "record", "name": name, "fields": [{"name": key, "type": kind} for key, kind in types.items()]}
+
+
+def test_avro_dates_and_timestamps_are_typed_columns(spark):
+    millis, micros = ["null", logical("long", "timestamp-millis")], logical("long", "timestamp-micros")
+    schema = AvroSchema.parse(json.dumps(record_of(day=logical("int", "date"), began=millis, ended=micros)))
+    plain = [("day", "int"), ("began", ["null", "long"]), ("ended", "long")]
+    numbers = [(19782, 1709208000123, -1), (-1, None, 0), (0, 2**62, 0)]
+    payloads = [wire.avro_record(plain, dict(zip(("day", "began", "ended"), row))) for row in numbers]
+    table = frame(spark, [(payload,) for payload in [*payloads, b""]], "msg_value binary")
+    rows, epoch = unpack(table, decode_avro(F.col("msg_value"), schema)), datetime(1970, 1, 1)
+    expected = [
+        (date(2024, 2, 29), datetime(2024, 2, 29, 12, 0, 0, 123000), datetime(1969, 12, 31, 23, 59, 59, 999999), False),
+        (date(1969, 12, 31), None, epoch, False),
+        (epoch.date(), None, epoch, False),
+        (None, None, None, True),
+    ]
+    assert_rows(rows, expected)
+    assert_rows(rows.where("day != DATE '1970-01-01'").select(encode_avro(schema)), [(payloads[0],), (payloads[1],)])
+
+
+def test_avro_times_of_another_unit_and_decimals_are_not_misread():
+    def schema(kind, **options):
+        return AvroSchema.parse(json.dumps(record_of(value=kind)), **options)
+
+    millis, decimal = schema(logical("long", "timestamp-millis")), logical("bytes", "decimal", precision=9, scale=2)
+    assert millis.can_read(millis) and millis.can_read(schema("long")) and schema("long").can_read(millis)
+    assert not millis.can_read(schema(logical("long", "timestamp-micros")))
+    assert schema("bytes").can_read(schema(decimal, as_writer=True))
+    assert schema(logical("string", "uuid")).spark_schema.simpleString() == "struct<value:string>"
+    with pytest.raises(ValueError, match="value is a decimal"):
+        schema(decimal)
+
+
+def test_nested_avro_records_go_to_sparks_module_in_a_frame_that_takes_no_bytes(spark, tmp_path, monkeypatch):
+    def stand_in(data, schema, options):
+        return F.struct(F.lit([schema, options["mode"]]).alias("record"))
+
+    file = tmp_path / "visit.avsc"
+    file.write_text(json.dumps(record_of(tags={"type": "array", "items": "int"}, at=record_of("Place", city="string"))))
+    with pytest.raises(ValueError, match="primitive"):
+        AvroSchema.load(spark, str(file))
+    monkeypatch.setattr("brookmill.formats.avro.has_jvm_class", lambda name: True)
+    monkeypatch.setattr("pyspark.sql.avro.functions.from_avro", stand_in)
+    schema = AvroSchema.load(spark, str(file))
+    assert schema.spark_schema.simpleString() == "struct<tags:array<int>,at:struct<city:string>>"
+    framed, mode = spark.range(1).select(decode_avro(F.col("id"), schema)).first()[0]
+    avro = spark._jvm.org.apache.avro
+    decoder = avro.io.DecoderFactory.get().binaryDecoder(b"\x02\x0e\x00\x06Ulm", None)
+    read = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(framed)).read(None, decoder)
+    assert (json.loads(read.toString()), mode) == ({"record": {"tags": [7], "at": {"city": "Ulm"}}}, "PERMISSIVE")
+
+
+def test_nested_protobuf_messages_need_sparks_module(spark, monkeypatch):
+    text = """file { name: "visit.proto" syntax: "proto3" message_type {
+        name: "Visit" field { name: "tags" number: 1 type: TYPE_INT32 label: LABEL_REPEATED } } }"""
+    visit = MessageType(text_format.Parse(text, descriptor_pb2.FileDescriptorSet()).SerializeToString(), "Visit")
+    with pytest.raises(ValueError, match="load spark-protobuf"):
+        encode_protobuf(visit)
+    monkeypatch.setattr("brookmill.formats.protobuf.has_jvm_class", lambda name: True)
+    decoded = F.expr("struct(array(1) AS tags)")
+    monkeypatch.setattr("pyspark.sql.protobuf.functions.from_protobuf", lambda *_, **__: decoded)
+    monkeypatch.setattr("pyspark.sql.protobuf.functions.to_protobuf", lambda record, *_, **__: F.to_json(record))
+    assert_rows(frame(spark, [([7, 8],)], "tags array<bigint>").select(encode_protobuf(visit)), [('{"tags":[7,8]}',)])
