@@ -43,7 +43,7 @@ def start_hourly(
     Messages without device or time, or sent more than ``max_delay`` after the reading, go to ``set_aside``.
     """
     table = _hourly_table(output)
-    messages = topic.stream(spark)
+    messages = topic.stream_unordered(spark)
     reason = first_label(
         {
             "no_device": F.isnull("client_id"),
@@ -98,7 +98,7 @@ def start_online_periods(
         )
         table.add(spans, batch_name)
 
-    return start_batches(timed_readings(topic.stream(spark)), add_batch, "sensor-online", checkpoint, trigger)
+    return start_batches(timed_readings(topic.stream_unordered(spark)), add_batch, "sensor-online", checkpoint, trigger)
 
 
 def read_online_periods(spark: SparkSession, output: str, max_silence: timedelta = MAX_SILENCE) -> DataFrame:

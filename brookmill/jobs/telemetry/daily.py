@@ -52,7 +52,7 @@ def start_refresh(
     Messages without vehicle or event time go to ``rejects``. A run that is interrupted between the two tables has not
     moved its checkpoint, so the next one takes the same messages, finds them stored, and refreshes their days.
     """
-    stored, summarized, messages = raw_table(raw), summary_table(summary), topic.stream(spark)
+    stored, summarized, messages = raw_table(raw), summary_table(summary), topic.stream_unordered(spark)
     event_time = from_epoch_millis(F.col("collectionEventTime"))
     uploads = parse_json(messages, "msg_value", _SUMMARIZED_FIELDS, keep=messages.columns).select(
         *messages.columns,

@@ -81,7 +81,7 @@ def start_ingest(
     Redelivered messages collapse into one row, and late ones are appended to their own hour without rewriting it.
     Messages without a key go unchanged to the folder ``rejects``. ``start`` is where the first run begins.
     """
-    rows = table_rows(topic.stream(spark, start, checkpoint), layout)
+    rows = table_rows(topic.stream_unordered(spark, start, checkpoint), layout)
     create_database_for(spark, table, database_location)
     open_table = _hudi_table if table_format == "hudi" else _parquet_table
     upsert = open_table(spark, table, rows.drop("rejected").schema, layout)

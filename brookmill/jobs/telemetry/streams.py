@@ -36,7 +36,7 @@ def start_vehicle_state(
 ) -> StreamingQuery:
     """Keep a table of the latest sample of every signal of every vehicle. A late, older sample changes nothing."""
     table = vehicle_state_table(output)
-    samples = parse_samples(topic.stream(spark)).select(as_type(table.schema).names).dropna()
+    samples = parse_samples(topic.stream_unordered(spark)).select(as_type(table.schema).names).dropna()
     return start_batches(samples, table.add, "vehicle-state", checkpoint, trigger)
 
 
@@ -56,7 +56,7 @@ def start_signal_alerts(
     """
     raised = PartitionedTable(path=ledger, schema=f"{SAMPLE_ID}, msg_day date", partition_by=["msg_day"])
     limits = catalog.select("signal_name", "min_allowed", "max_allowed")
-    samples = parse_samples(topic.stream(spark), keep=[*MESSAGE_ID, "msg_timestamp"])
+    samples = parse_samples(topic.stream_unordered(spark), keep=[*MESSAGE_ID, "msg_timestamp"])
 
     def publish_new(batch: DataFrame, batch_name: str) -> None:
         breaches = (

@@ -61,7 +61,7 @@ def start_deduplication(
     hour and their SHA-256 digest, so each batch is instead compared with the stored digests of the hours it mentions.
     """
     table = _distinct_events_table(output)
-    events = parse_events(topic.stream(spark)).dropna(how="all")
+    events = parse_events(topic.stream_unordered(spark)).dropna(how="all")
 
     def append_new(batch: DataFrame, batch_name: str) -> None:
         hour = F.pmod(period_number(parse_iso_time(F.col("lastactive")), HOUR), _HOUR_SLOTS)
@@ -104,7 +104,7 @@ def start_channel_activity(
     such as ``"30 days"`` lets Spark forget older windows and ignore events for them.
     """
     table = channel_activity_table(output)
-    events = timed_events(topic.stream(spark), "channelid", "watchfrequency").where("channelid IS NOT NULL")
+    events = timed_events(topic.stream_unordered(spark), "channelid", "watchfrequency").where("channelid IS NOT NULL")
     if max_lateness:
         events = events.withWatermark("event_time", max_lateness)
     counts = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal
 from urllib.parse import parse_qsl, urlsplit
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from brookmill.operators.ordered import OrderedGroups
+from brookmill.plans.sizes import has_too_few_files
 from brookmill.sinks.files import MIB, isolated_writer
 from brookmill.sources.waiting_files import WaitingFiles
 from brookmill.storage import Location
@@ -52,6 +53,12 @@ class Topic(ABC):
     def stream(self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None) -> DataFrame:
         """The messages as a stream. ``start`` only applies to the first run under a checkpoint."""
 
+    @abstractmethod
+    def stream_unordered(
+        self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None
+    ) -> DataFrame:
+        """The same batches as :meth:`stream`, in any order within each, so that all cores can share their parsing."""
+
     @abstractmethod
     def publish(self, messages: DataFrame) -> None:
         """Publish a table of messages in no particular order."""
@@ -103,6 +110,14 @@ class FolderTopic(Topic):
             raise ValueError("start is 'earliest', or 'latest' together with the stream's checkpoint")
         return _where_offset(messages, self._ends_at_first_start(spark, checkpoint), f"{_POSITION} >= bound")
 
+    def stream_unordered(
+        self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None
+    ) -> DataFrame:
+        messages = self.stream(spark, start, checkpoint)
+        if Location(spark, self.path).exists() and has_too_few_files(self.read(spark)):
+            return messages.repartition(spark.sparkContext.defaultParallelism)
+        return messages
+
     def publish(self, messages: DataFrame) -> None:
         self._append(self._enveloped(messages))
 
@@ -171,6 +186,13 @@ class KafkaTopic(Topic):
         options = {"maxOffsetsPerTrigger": limit, **self.source_options(start)}
         return _from_kafka(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
+    def stream_unordered(
+        self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None
+    ) -> DataFrame:
+        # The connector cuts few or uneven partitions into ranges of offsets, which takes no shuffle.
+        options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.options}
+        return replace(self, options=options).stream(spark, start, checkpoint)
+
     def publish(self, messages: DataFrame) -> None:
         _to_kafka(messages).write.format(KAFKA_FORMAT).options(**self.sink_options()).save(mode="append")
 

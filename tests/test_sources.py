@@ -14,7 +14,7 @@ from brookmill.operators.payloads import to_messages
 from brookmill.sources.parquet import read_evolved, read_tree, widest_schema
 from brookmill.sources.text_files import read_json_lines
 from brookmill.sources.topics import FolderTopic, KafkaTopic, open_topic
-from brookmill.streaming.control import DRAIN, await_all
+from brookmill.streaming.control import DRAIN, await_all, start_batches
 from tests.support import assert_rows, deliver, frame, message
 
 
@@ -41,6 +41,27 @@ def test_batch_writes_into_a_streams_folder_are_refused(spark, tmp_path):
         target.publish(source.read(spark))
 
 
+def test_only_an_unordered_stream_shares_one_large_file_among_the_cores(spark, tmp_path):
+    chance, tasks = random.Random(0), {}
+    deliver(tmp_path / "in", [message(offset, chance.randbytes(3000).hex()) for offset in range(1000)])
+    topic, cores = FolderTopic(str(tmp_path / "in")), spark.sparkContext.defaultParallelism
+    for name, stream in {"ordered": topic.stream(spark), "unordered": topic.stream_unordered(spark)}.items():
+        seen = tasks[name] = []
+        placed = stream.selectExpr("spark_partition_id() AS task", "msg_offset")
+        checkpoint = str(tmp_path / name)
+        await_all(start_batches(placed, lambda batch, _: seen.extend(batch.collect()), name, checkpoint, DRAIN))
+    assert [row.msg_offset for row in tasks["ordered"]] == list(range(1000))
+    assert sorted(row.msg_offset for row in tasks["unordered"]) == list(range(1000))
+    assert len({row.task for row in tasks["unordered"]}) == (cores if cores > 2 else 1)
+
+
+def test_an_unordered_kafka_stream_asks_for_a_task_per_core(spark, monkeypatch):
+    monkeypatch.setattr(KafkaTopic, "stream", lambda topic, spark, start, checkpoint: topic.source_options(start))
+    asked = KafkaTopic("broker:9092", "events").stream_unordered(spark, "latest")
+    assert (asked["minPartitions"], asked["startingOffsets"]) == (str(spark.sparkContext.defaultParallelism), "latest")
+    assert KafkaTopic("broker:9092", "events", {"minPartitions": "3"}).stream_unordered(spark)["minPartitions"] == "3"
+
+
 def test_topic_addresses():
     assert open_topic("s3a://bucket/t?name=a&max_files=2") == FolderTopic("s3a://bucket/t", "a", 2)
     assert open_topic("kafka://a:1,b:2/t?minPartitions=5") == KafkaTopic("a:1,b:2", "t", {"minPartitions": "5"})
