@@ -13,6 +13,7 @@ import re
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,9 +31,9 @@ from brookmill.jobs.sensors import replay as sensor_replay
 from brookmill.jobs.sensors import streams as sensor_streams
 from brookmill.jobs.telemetry import ingest as telemetry_ingest
 from brookmill.jobs.telemetry import streams as telemetry_streams
-from brookmill.jobs.topics import transport
 from brookmill.jobs.telemetry.archive import archive_as_avro
 from brookmill.jobs.telemetry.daily import start_refresh
+from brookmill.jobs.topics import transport
 from brookmill.jobs.users.records import migrate_avro
 from brookmill.jobs.users.table import evolve_table
 from brookmill.jobs.viewing import streams as viewing_streams
@@ -45,7 +46,10 @@ from brookmill.streaming.outputs import preview
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every job package's ``queries`` module, by name."""
     packages = (package.name for package in pkgutil.iter_modules(jobs.__path__) if package.ispkg)
-    modules = [importlib.import_module(f"{jobs.__name__}.{package}.queries") for package in packages]
+    return public_functions(*(importlib.import_module(f"{jobs.__name__}.{package}.queries") for package in packages))
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: function
         for module in modules
@@ -119,6 +123,7 @@ def _named_topics(text: str) -> dict[str, Topic]:
 # How an option is read, by the type of its parameter. All others are text.
 _OPTION_KINDS: dict[object, dict] = {
     int: {"type": int},
+    float: {"type": float},
     Topic: {"type": open_topic, "metavar": "kafka://HOST/NAME|FOLDER?name=NAME"},
     DataFrame: {"metavar": "PARQUET"},
     Sequence[str]: {"nargs": "+"},
@@ -130,20 +135,32 @@ _OPTION_KINDS: dict[object, dict] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="brookmill", description="Stream ingestion and table analytics.")
+    return parser_for("brookmill", "Stream ingestion and table analytics.", JOBS, ready_made_queries())
+
+
+def parser_for(
+    program: str, description: str, functions: Mapping[str, Callable], queries: Mapping[str, Callable]
+) -> argparse.ArgumentParser:
+    """A command for each of ``functions``, and the command ``query`` for ``queries``."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in JOBS.items():
+    for name, job in functions.items():
         _add_command(commands, name, job)
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
     names = query.add_subparsers(required=True, metavar="NAME")
-    for name, function in ready_made_queries().items():
+    for name, function in queries.items():
         _add_command(names, name, function)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
+    """Call the function that the arguments name, and wait for its stream, or save or preview its table."""
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("brookmill").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options["conf"])
