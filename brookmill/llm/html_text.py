@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from brookmill.functions.names import field
 from brookmill.llm.arrays import as_text, pieces, piecewise_udf
-from brookmill.llm.html_tokens import ARTICLE, HEADINGS, INLINE, MAIN, PLAIN, TEXT, Token, tokenize
+from brookmill.llm.html_tokens import HEADINGS, INLINE, PLAIN, TEXT, Token, tokenize
+from brookmill.llm.html_zones import marked_level, zones
 
 # The cost of a tag that never lies in content, in words that always do.
 TAG_COST = 3.25
@@ -35,7 +36,7 @@ _WHITE_SPACE = re.compile(r"\s+")
 class Kind(NamedTuple):
     """What a weight belongs to. There are fewer than a thousand kinds.
 
-    ``zone`` is ``inside`` or ``outside`` the part that the page marks as its article, or ``unmarked`` if it marks none.
+    ``zone`` is ``inside`` or ``outside`` the part that looks like the article, or ``unmarked``; see :func:`zones`.
     ``linked`` tells if the text, or the text that the tag leads to or closes, is that of a link.
     """
 
@@ -116,27 +117,12 @@ def _sizes(tokens: Sequence[Token]) -> list[int]:
     return [max(len(text.split()), len(text.strip()) // 12) if name == TEXT else 1 for name, text, _ in tokens]
 
 
-def _marked_level(tokens: Sequence[Token], sizes: Sequence[int]) -> int:
-    """The narrowest landmark that holds the title or a third of the words. A mere teaser holds neither."""
-    words = Counter()
-    for (name, _, element), size in zip(tokens, sizes):
-        if name == TEXT and not element.in_link:
-            words[element.landmark] += size
-    titled = {element.landmark for name, _, element in tokens if name == "h1"}
-    for level, held in ((ARTICLE, words[ARTICLE]), (MAIN, words[ARTICLE] + words[MAIN])):
-        if held and (level in titled or 3 * held >= words.total()):
-            return level
-    return PLAIN
-
-
 def _kinds(tokens: Sequence[Token], sizes: Sequence[int]) -> list[Kind]:
-    level = _marked_level(tokens, sizes)
     links = [element.in_link for (name, _, element), size in zip(tokens, sizes) if name == TEXT and size]
     links, kinds, texts_seen = [False, *links, False], [], 0
-    for (name, _, element), size in zip(tokens, sizes):
+    for (name, _, element), size, zone in zip(tokens, sizes, zones(tokens, sizes)):
         texts_seen += name == TEXT and size > 0
         tag, looks_ahead = name.removeprefix("/"), name[0] not in "/#"
-        zone = "unmarked" if level == PLAIN else "inside" if element.landmark >= level else "outside"
         named = "furniture" if element.furniture else tag if tag in _NAMED_TAGS else "other"
         kinds.append(Kind(zone, named, links[texts_seen + looks_ahead]))
     return kinds
@@ -172,7 +158,8 @@ def _labelled_tokens(page: str, known: str | None) -> list[tuple[Kind, int, bool
     sizes = _sizes(tokens)
     kinds = _kinds(tokens, sizes)
     if known is None:
-        return [(kind, size, kind.zone == "inside") for kind, size in zip(kinds, sizes) if kind.zone != "unmarked"]
+        labelled = [(kind, size, kind.zone == "inside") for kind, size in zip(kinds, sizes)]
+        return labelled if marked_level(tokens, sizes) != PLAIN else []
     lines = set(known.splitlines())
     places = [place for text, members in _blocks(tokens, 0, len(tokens)) if text in lines for place in members]
     # The tags that open the first block and close the last one are content too.

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 TEXT = "#text"
 
@@ -43,7 +44,15 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_NUMBER = re.compile(r"&#0*+(\d{0,8})\d*")
 
 
-@dataclass(slots=True)
+class Nesting(NamedTuple):
+    """Where a block lies: its parent, a hash of the element names down to it, and one of their names and classes."""
+
+    holder: Element | None = None
+    shape: int = 0
+    style: int = 0
+
+
+@dataclass(slots=True, eq=False)
 class Element:
     """``landmark`` and ``in_link`` are inherited. ``furniture`` is the outermost enclosing element that is such."""
 
@@ -53,8 +62,16 @@ class Element:
     in_link: bool = False
     is_furniture: bool = False
     is_header: bool = False
+    nesting: Nesting = Nesting()
     furniture: Element | None = None
 
+    def lineage(self) -> Iterator[Element]:
+        """The element and those around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 # A tag's name with a slash if it closes, or TEXT; the decoded text; and the element that the token belongs to.
 Token = tuple[str, str, Element]
@@ -136,7 +153,10 @@ def _element(name: str, attributes: str, parent: Element) -> Element:
     else:
         landmark = max(parent.landmark, MAIN if "main" in (name, values.get("role")) else PLAIN)
     in_link = parent.in_link or name == "a" and "href" in values
-    return Element(name, parent, landmark, in_link, bool(declared), declared == {"header"})
+    nesting = parent.nesting
+    if name not in INLINE:
+        nesting = Nesting(parent, hash((nesting.shape, name)), hash((nesting.style, name, values.get("class"))))
+    return Element(name, parent, landmark, in_link, bool(declared), declared == {"header"}, nesting)
 
 
 def _mark_furniture(elements: list[Element]) -> None:
@@ -144,9 +164,9 @@ def _mark_furniture(elements: list[Element]) -> None:
     wrappers = set()
     for element in reversed(elements):
         is_title = element.name == "h1" and element.landmark == ARTICLE
-        if id(element) in wrappers or is_title or element.landmark == MAIN > element.parent.landmark:
+        if element in wrappers or is_title or element.landmark == MAIN > element.parent.landmark:
             element.is_furniture = element.is_header and element.landmark != PLAIN
-            wrappers.add(id(element.parent))
+            wrappers.add(element.parent)
     for element in elements:
         outer = element.parent.furniture
         if element.name in HEADINGS and outer and outer.is_header and outer.landmark != PLAIN:

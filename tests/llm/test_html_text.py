@@ -59,7 +59,33 @@ def test_marked_and_unmarked_layouts(weights):
     assert [extract_page(weights, page) for page in PAGES] == list(PAGES.values())
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<a href='", "<p><b>", "</i>", "<!--", "<a b=", "9"])
+@pytest.mark.parametrize("wrapper", ["div", "main"])
+@pytest.mark.parametrize(
+    "story",
+    [
+        f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>",
+        f"<h2>Title</h2>{FIRST}<br><br>{SECOND}",
+        f'<div class="a"><h1>Title</h1><p>{FIRST}</p></div><div class="b"><p>{SECOND}</p></div>',
+        f"<div><h1>Title</h1></div><div><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></div>",
+    ],
+    ids=["paragraphs", "line breaks", "two parts", "wrapped blocks"],
+)
+def test_notices_comments_and_sidebars_that_no_name_gives_away(weights, wrapper, story):
+    comments = f'<div class="c3"><div><a href="/user">Reader</a></div><p>{OTHER}</p></div>' * 3
+    page = f"""<div class="c0"><p>{OTHER}</p></div><{wrapper}><div class="c1">{story}</div>
+        <div class="c2"><h3>Opinions</h3>{comments}</div><div class="c4"><h3>About</h3><p>{OTHER}</p></div>
+        </{wrapper}><div class="c5">{OTHER}</div>"""
+    assert extract_page(weights, page) == f"Title\n{FIRST}\n{SECOND}"
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=2000)
+@given(st.lists(st.sampled_from("<h1> </h1> <h2> <div> </div> <p> <main> <header> <nav> <b> </b> x".split() + [FIRST])))
+def test_any_tag_soup_gives_only_text_of_the_page(parts):
+    words = "".join(part for part in parts if part[0] != "<")
+    assert all(line in words for line in extract_page(TokenWeights({}), "".join(parts)).splitlines())
+
+
+@pytest.mark.parametrize("unit", ["<div>", "<h1>a</h1><div>b c", "<a href='", "<p><b>", "</i>", "<!--", "<a b=", "9"])
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     extract_page(TokenWeights({}), "&#" + unit * 30_000)
