@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from brookmill.functions.json import row_to_json
 from brookmill.functions.names import Schema
-from brookmill.operators.joins import balanced_join
+from brookmill.operators.joins import lookup_join
 from brookmill.session import scoped_settings
-from brookmill.sinks.files import DEFAULT_FILE_BYTES
+from brookmill.sinks.files import DEFAULT_FILE_BYTES, WRITE_AS_ROWS_COME
 from brookmill.storage import Location
 
 MAX_OVERSHOOT = 1.25
@@ -97,14 +97,14 @@ def _write_shuffled(rows: DataFrame, files: Mapping[str, int], path: str, partit
         {"_partition": list(files), "_files": list(files.values()), "_first_task": first_tasks},
         pa.schema({"_partition": pa.string(), "_files": pa.int32(), "_first_task": pa.int32()}),
     )
-    # Rows keep their original order within a file, which is what made them compress well.
     placed = rows.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _index")
-    planned = balanced_join(placed, rows.sparkSession.createDataFrame(layout), ["_partition"], spread_by=["_index"])
+    planned = lookup_join(placed, rows.sparkSession.createDataFrame(layout), ["_partition"], spread_by=["_index"])
+    # The shuffle delivers each scan task's rows in their original order, which is what made them compress well.
     dealt = planned.repartitionById(tasks, F.expr("_first_task + pmod(hash(_file, _index), _files)"))
-    ordered = dealt.sortWithinPartitions(*partition_by, "_file", "_index")
-    _replace_partitions(ordered.drop("_files", "_first_task", "_file", "_index"), path, partition_by)
+    _replace_partitions(dealt.drop("_files", "_first_task", "_file", "_index"), path, partition_by)
 
 
 def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     writer = rows.drop("_partition").write.partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).parquet(path, mode="overwrite")
+    with scoped_settings(rows.sparkSession, WRITE_AS_ROWS_COME):
+        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).parquet(path, mode="overwrite")

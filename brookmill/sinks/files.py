@@ -17,6 +17,10 @@ from brookmill.storage import Location
 
 MIB = 2**20
 DEFAULT_FILE_BYTES = 128 * MIB
+MAX_OPEN_FILES = 8
+# By default a task sorts all its rows by folder before it writes any, and uncompressed they take many times the size
+# of their files. With this it writes them as they come, and sorts only what is left once that many files are open.
+WRITE_AS_ROWS_COME = {"spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_FILES}
 
 
 def file_size_settings(target_bytes: int, partitioned: bool) -> dict[str, object]:
@@ -31,6 +35,7 @@ def file_size_settings(target_bytes: int, partitioned: bool) -> dict[str, object
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_bytes,
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": partitioned,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+        **WRITE_AS_ROWS_COME,
     }
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from brookmill.jobs.commits import stored
@@ -18,13 +19,22 @@ from brookmill.plans.stages import saved_stage, temporary_stages
 from brookmill.session import scoped_settings
 from brookmill.sinks import catalog
 from brookmill.sinks.compaction import compact, file_statistics
-from brookmill.sinks.files import read_with_positions, write_evenly, write_files, write_sorted
+from brookmill.sinks.files import MAX_OPEN_FILES, read_with_positions, write_evenly, write_files, write_sorted
 from brookmill.sinks.keyed import KeyedTable
 from brookmill.sinks.layered import LayeredTable
 from brookmill.sinks.table_formats import hudi_options, iceberg_daily_table
 from brookmill.sources.dataset import SCHEMAS, table_path
 from brookmill.storage import Location, scratch_path
-from tests.support import Interrupted, assert_matches_sql, assert_rows, data_files, frame, interrupt, rows_of
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    executed_plans,
+    frame,
+    interrupt,
+    rows_of,
+)
 
 RECORD = "id string, day string, version int, note string"
 
@@ -243,6 +253,27 @@ def test_a_large_partition_is_written_as_several_files(one_large_day, spark, tmp
     assert days[None][0] == 1 and days[1][0] > 4 and days[1][2] <= 1.25 * 500_000
 
 
+def assert_written_without_a_sort(plans):
+    writes = [plan for plan in plans if "WriteFiles" in plan]
+    assert writes and not any(") Sort" in plan for plan in writes)
+
+
+def test_partitions_are_written_without_holding_their_rows(one_large_day, spark, tmp_path):
+    with executed_plans(spark) as plans:
+        write_files(one_large_day, str(tmp_path / "out"), ["day"])
+    assert_written_without_a_sort(plans)
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), rows_of(one_large_day))
+
+
+def test_a_task_with_more_partitions_than_open_files_writes_one_file_for_each(spark, tmp_path):
+    days = 3 * MAX_OPEN_FILES
+    rows = spark.range(1000).selectExpr("id", f"int(nullif(id % {days}, 0)) AS day")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        write_files(rows, str(tmp_path / "out"), ["day"])
+    assert len(data_files(tmp_path / "out")) == days
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), rows_of(rows))
+
+
 @pytest.mark.parametrize(("codec", "files"), [("snappy", 30), ("uncompressed", 30), ("gzip", 30), ("snappy", 1)])
 def test_compaction_meets_its_target_however_the_source_was_written(one_large_day, spark, tmp_path, codec, files):
     source, target, size = str(tmp_path / "small"), str(tmp_path / "compact"), 400_000
@@ -266,6 +297,20 @@ def test_a_large_partition_is_compacted_without_a_shuffle(spark, tmp_path, monke
     assert spark.read.parquet(target).count() == 6000 * cores
 
 
+@pytest.mark.parametrize("size", [300_000, 3_000_000, 30_000_000])
+def test_compaction_keeps_rows_in_order_without_holding_them(one_large_day, spark, tmp_path, no_broadcast, size):
+    source, target = str(tmp_path / "small"), str(tmp_path / "compact")
+    one_large_day.write.partitionBy("day").parquet(source)
+    with executed_plans(spark) as plans:
+        compact(spark, source, target, one_large_day.schema, ["day"], size)
+    assert_written_without_a_sort(plans)
+    assert_rows(spark.read.parquet(target), rows_of(one_large_day))
+    before = spark.read.parquet(source).selectExpr("id", "_metadata.file_path AS origin", "_metadata.row_index AS was")
+    after = spark.read.parquet(target).select("id", "_metadata.file_path", "_metadata.row_index")
+    previous = F.lag("was").over(Window.partitionBy("file_path", "origin").orderBy("row_index"))
+    assert after.join(before, "id").withColumn("previous", previous).where("previous > was").isEmpty()
+
+
 def test_compaction_names_the_partitions_that_cannot_meet_the_size(spark, tmp_path):
     frame(spark, [(1, 7)], "id int, day int").write.partitionBy("day").parquet(str(tmp_path / "small"))
     with pytest.raises(ValueError, match='"day":7'):
